@@ -1,0 +1,35 @@
+"""Logistic regression on an array of features, with the model kept in the warehouse."""
+
+import uuid
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shopmart.sources.tables import literal_rows
+from shopmart.sources.warehouse import Warehouse
+
+
+def train(
+    warehouse: Warehouse, name: str, examples: DataFrame, features: list[Column], label: str
+) -> None:
+    """Fit a model of a boolean ``label``, and publish it as the current model ``name``."""
+    rows = examples.select(F.array(*features).cast("array<double>"), F.col(label).cast("double"))
+    # One neutral example of each outcome keeps the fit defined if history is empty or one-sided.
+    neutral = [([0.0] * len(features), outcome) for outcome in (0.0, 1.0)]
+    rows = literal_rows(warehouse.spark, neutral, "features array<double>, label double").union(rows)
+    learner = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-5, maxIter=50)
+    model = learner.fit(rows.withColumn("features", array_to_vector("features")))
+
+    folder = f"_models/{name}-{uuid.uuid4().hex}"
+    model.save(f"{warehouse.path}/{folder}")
+    warehouse.publish(**{name: folder})
+
+
+def probability(warehouse: Warehouse, name: str, features: list[Column]) -> Column:
+    """The stored model's probability as plain arithmetic, so that scoring builds no vectors."""
+    model = LogisticRegressionModel.load(f"{warehouse.path}/{warehouse.progress[name]}")
+    terms = zip(features, model.coefficients.toArray().tolist(), strict=True)
+    log_odds = sum((feature * weight for feature, weight in terms), F.lit(model.intercept))
+    return 1 / (1 + F.exp(-log_odds))
