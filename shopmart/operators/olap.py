@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shopmart.functions import ColumnOrName
 from shopmart.functions.money import ratio, total
 from shopmart.operators.joins import group_totals, join_null_safe
+from shopmart.operators.quality import deduplicate
 from shopmart.scratch import materialize
 
 
@@ -30,8 +31,15 @@ def subtotals(
         grouped = df.cube(*by)
     else:
         grouped = df.groupingSets(sets, *by)
-    level = F.grouping_id().cast("int").alias("grouping_level")
-    totals = grouped.agg(level, *[measure.alias(name) for name, measure in measures.items()])
+    aggregates = [measure.alias(name) for name, measure in measures.items()]
+    totals = grouped.agg(F.grouping_id().cast("int").alias("grouping_level"), *aggregates)
+    if sets in ("rollup", "cube") or not all(sets):
+        # Unlike standard SQL, Spark gives no grand total for an empty input.
+        of_nothing = df.limit(0).agg(F.lit(2 ** len(by) - 1).alias("grouping_level"), *aggregates)
+        both = totals.withColumn("_has_rows", F.lit(True)).unionByName(
+            of_nothing, allowMissingColumns=True
+        )
+        totals = deduplicate(both, ["grouping_level", *by], ["_has_rows"])
     return totals.select("grouping_level", *by, *measures)
 
 

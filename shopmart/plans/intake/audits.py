@@ -1,5 +1,6 @@
 """Audits of the raw extracts, to run before loading them."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 from decimal import Decimal
 from functools import reduce
@@ -41,7 +42,7 @@ def find_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
 def profile_columns(
     spark: SparkSession,
     source_dir: str,
-    tables: tuple[str, ...] = ("order_lines", "shop_customers"),
+    tables: Sequence[str] = ("order_lines", "shop_customers"),
 ) -> DataFrame:
     """Rows, nulls, distinct values and range of every column, exactly as delivered."""
     shop = Shop(spark, source_dir)

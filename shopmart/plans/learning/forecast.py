@@ -20,10 +20,9 @@ _WEEKS_PER_YEAR = 52
 _SHARE_HALF_LIFE_WEEKS = 26
 
 
-def _seasonal_factors(history: DataFrame) -> DataFrame:
+def _seasonal_factors(totals: DataFrame) -> DataFrame:
     """How each week ahead sold in earlier years, against the base weeks of those years."""
     season_week = F.pmod(F.col("week") + _BASE_WEEKS, _WEEKS_PER_YEAR) - _BASE_WEEKS
-    totals = history.groupBy("week").agg(F.sum("units").alias("units"))
     seasons = totals.withColumns({"year": F.col("week") - season_week, "week": season_week})
     year, base_units = Window.partitionBy("year"), F.when(F.col("week") < 0, F.col("units"))
     # A year in which the shop did not sell in every base week would exaggerate the season.
@@ -35,16 +34,19 @@ def _seasonal_factors(history: DataFrame) -> DataFrame:
 
 def _forecast(history: DataFrame, weeks: int) -> DataFrame:
     """Forecast the weeks from 0 on, given ``units`` per category for the weeks before."""
+    # Weeks are averaged on a square-root scale, which keeps one bulk order from passing for demand.
     weight = F.pow(0.5, -F.col("week") / _SHARE_HALF_LIFE_WEEKS)
+    level = F.sum(weight * F.sqrt(F.greatest("units", F.lit(0)))) ** 2
+    baseline = total("units", where=F.col("week") >= -_BASE_WEEKS) / _BASE_WEEKS
     categories = history.groupBy("category_id").agg(
-        (total("units", where=F.col("week") >= -_BASE_WEEKS) / _BASE_WEEKS).alias("baseline_units"),
-        F.sum(weight * F.col("units")).alias("weighted_units"),
+        baseline.alias("baseline_units"), level.alias("level")
     )
-    scale = categories.agg(ratio(F.sum("baseline_units"), F.sum("weighted_units"))).scalar()
-    expected = F.col("weighted_units") * scale * F.coalesce("factor", F.lit(1.0))
+    totals = history.groupBy("week").agg(F.sum("units").alias("units"))
+    units_per_level = totals.agg(ratio(baseline, level)).scalar()
+    expected = F.col("level") * units_per_level * F.coalesce("factor", F.lit(1.0))
     return (
         categories.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
-        .join(_seasonal_factors(history), "week", "left")
+        .join(_seasonal_factors(totals), "week", "left")
         .withColumn("forecast_units", F.greatest(expected, F.lit(0.0)))
     )
 

@@ -7,19 +7,20 @@ from shopmart.functions.dates import month_of
 from shopmart.functions.money import total
 from shopmart.operators.dimensions import UNKNOWN, look_up
 from shopmart.operators.olap import subtotals
-from shopmart.plans.ledger.star_schema import (
-    build_customer_dimension,
-    build_part_dimension,
-    build_supplier_dimension,
-    ledger_lines,
-    ledger_orders,
-    order_totals,
-)
+from shopmart.plans.ledger.star_schema import geography, ledger_lines, ledger_orders, order_totals
+from shopmart.sources.tables import read_table
+
+
+def _with_region(parties: DataFrame, source_dir: str, key: str) -> DataFrame:
+    """Turn rows of a party's key and its nation's key into ``key`` and ``region``."""
+    nations = geography(parties.sparkSession, source_dir)
+    return parties.toDF(key, "nation_key").join(nations, "nation_key").select(key, "region")
 
 
 def _orders_with_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    customers = build_customer_dimension(spark, source_dir).select("customer_key", "region")
-    return ledger_orders(spark, source_dir).join(customers, "customer_key", "left")
+    customers = read_table(spark, source_dir, "customer").select("c_custkey", "c_nationkey")
+    regions = _with_region(customers, source_dir, "customer_key")
+    return ledger_orders(spark, source_dir).join(regions, "customer_key", "left")
 
 
 def sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -48,18 +49,16 @@ def supplier_grouping_sets(spark: SparkSession, source_dir: str) -> DataFrame:
     The levels are supplier region by customer region, supplier region by category, category
     alone, and the grand total. A known product without a category keeps a null one.
     """
-    suppliers = build_supplier_dimension(spark, source_dir).select(
-        "supplier_key", F.col("region").alias("supplier_region")
-    )
-    orders = _orders_with_region(spark, source_dir).select(
-        "order_id", F.col("region").alias("customer_region")
-    )
-    parts = build_part_dimension(spark, source_dir).withColumn("is_known", F.lit(True))
-    lines = (
-        look_up(look_up(ledger_lines(spark, source_dir), orders, "order_id"), suppliers, "supplier_key")
-        .join(parts, "product_key", "left")
-        .withColumn("category", F.when(F.col("is_known"), F.col("category")).otherwise(UNKNOWN))
-    )
+    suppliers = read_table(spark, source_dir, "supplier").select("s_suppkey", "s_nationkey")
+    sellers = _with_region(suppliers, source_dir, "supplier_key")
+    buyers = _orders_with_region(spark, source_dir).select("order_id", "region")
+    lines = ledger_lines(spark, source_dir)
+    lines = look_up(lines, buyers.withColumnRenamed("region", "customer_region"), "order_id")
+    lines = look_up(lines, sellers.withColumnRenamed("region", "supplier_region"), "supplier_key")
+
+    part_key = F.col("p_partkey")
+    lines = lines.join(read_table(spark, source_dir, "part"), lines.product_key == part_key, "left")
+    lines = lines.withColumn("category", F.nvl2(part_key, "p_type", F.lit(UNKNOWN)))
     return subtotals(
         lines,
         by=["supplier_region", "customer_region", "category"],

@@ -56,7 +56,8 @@ def order_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def _geography(spark: SparkSession, source_dir: str) -> DataFrame:
+def geography(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``nation`` and ``region`` of each ``nation_key``."""
     nations = read_table(spark, source_dir, "nation").toDF("nation_key", "nation", "region_key")
     regions = read_table(spark, source_dir, "region").toDF("region_key", "region")
     return nations.join(regions, "region_key", "left").drop("region_key")
@@ -77,7 +78,7 @@ def build_customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("c_mktsegment").alias("segment"),
         F.col("c_nationkey").alias("nation_key"),
     )
-    lookups = {"nation_key": _geography(spark, source_dir)}
+    lookups = {"nation_key": geography(spark, source_dir)}
     attributes = ["name", "segment", "nation", "region"]
     return build_dimension(customers, lookups, "customer_key", attributes)
 
@@ -89,7 +90,7 @@ def build_supplier_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("s_name").alias("name"),
         F.col("s_nationkey").alias("nation_key"),
     )
-    lookups = {"nation_key": _geography(spark, source_dir)}
+    lookups = {"nation_key": geography(spark, source_dir)}
     return build_dimension(suppliers, lookups, "supplier_key", ["name", "nation", "region"])
 
 

@@ -1,6 +1,9 @@
 """The full load of the shop's extracts into a stored star schema."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.concurrency import run_together
@@ -9,6 +12,7 @@ from shopmart.operators.calendar import date_dimension
 from shopmart.operators.dimensions import UNKNOWN_KEY, build_dimension, resolve_key
 from shopmart.operators.olap import drill_across
 from shopmart.operators.quality import validate
+from shopmart.operators.star import Star, query_star
 from shopmart.plans.products.catalogue import build_product_dimension
 from shopmart.plans.shop import Shop, line_totals, with_net_amount
 from shopmart.scratch import materialize
@@ -23,7 +27,15 @@ SOURCES = (
     "shop_products",
     "product_categories",
 )
-_LINE_VALUES = ("quantity", "gross_amount", "discount_rate", "tax_rate", "shipped_on", "is_returned")
+_DIMENSIONS = ("date", "customer", "product")
+_LINE_VALUES = (
+    "quantity",
+    "gross_amount",
+    "discount_rate",
+    "tax_rate",
+    "shipped_on",
+    "is_returned",
+)
 
 
 def _customer_dimension(shop: Shop) -> DataFrame:
@@ -153,4 +165,36 @@ def load_warehouse(
     return control_totals(warehouse)
 
 
-JOBS = (load_warehouse,)
+def stored_star(warehouse: Warehouse) -> Star:
+    """The loaded sales fact with its date, customer and product dimensions."""
+    dimensions = {f"{name}_key": warehouse.read(f"dim_{name}") for name in _DIMENSIONS}
+    measures = {
+        "line_count": F.count("*"),
+        "order_count": F.count_distinct("order_id"),
+        "known_buyers": F.count_distinct(F.nullif("customer_key", F.lit(UNKNOWN_KEY))),
+        "units": F.sum("quantity"),
+        "net_sales": F.sum("net_amount").cast("double"),
+    }
+    return Star(warehouse.read("fact_sales"), dimensions, measures)
+
+
+def query_warehouse(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    by: Sequence[str] = ("year", "department", "region_name"),
+    measures: Sequence[str] = ("order_count", "units", "net_sales"),
+    where: Mapping[str, Any] | None = None,
+    having: Column | str | None = None,
+) -> DataFrame:
+    """Answer a question from the stored star, loading it first if the extracts have changed.
+
+    The default question is what each department sold per year and customer region. A filter on
+    ``order_month`` keeps the other months from being read at all.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    store_star_schema(Shop(spark, source_dir), warehouse)
+    return query_star(stored_star(warehouse), by, measures, where, having)
+
+
+JOBS = (load_warehouse, query_warehouse)

@@ -7,11 +7,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmart.functions.money import as_doubles
+from shopmart.functions.money import as_doubles, total
 from shopmart.functions.text import upper_label
 from shopmart.operators import star
-from shopmart.operators.olap import crosstab, subtotals
+from shopmart.operators.olap import crosstab, drill_across, subtotals
 from shopmart.plans.shop import Shop
+from shopmart.sources.tables import literal_rows
 
 ONLINE_HOUSEHOLDS_2024 = MappingProxyType(
     {"order_year": 2024, "channel": ("web", "app"), "segment": ("CONSUMER", "FAMILY", "PREMIUM")}
@@ -75,10 +76,10 @@ def calendar_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
         }
     )
     measures = {
-        "line_count": F.sum("line_count"),
-        "order_count": F.sum("order_count"),
-        "units": F.sum("units"),
-        "net_sales": F.sum("net_sales").cast("double"),
+        "line_count": total("line_count"),
+        "order_count": total("order_count"),
+        "units": total("units"),
+        "net_sales": total("net_sales").cast("double"),
     }
     return subtotals(days, periods, measures, "rollup")
 
@@ -96,10 +97,10 @@ def market_cube(spark: SparkSession, source_dir: str) -> DataFrame:
         .join(shop.regions(), "ship_country", "left")
     )
     measures = {
-        "order_count": F.sum("order_count"),
+        "order_count": total("order_count"),
         "buyers": F.count_distinct("customer_id"),
-        "units": F.sum("units"),
-        "net_sales": F.sum("net_sales").cast("double"),
+        "units": total("units"),
+        "net_sales": total("net_sales").cast("double"),
     }
     return subtotals(cells, ["region_name", "segment", "channel"], measures, "cube")
 
@@ -137,7 +138,10 @@ def distinct_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
         sets=[[*categories, "order_month"], categories],
     )
     level = F.col("grouping_level") + 2 * F.col("all_categories")
-    return counts.withColumn("grouping_level", level).drop("all_categories")
+    counts = counts.withColumn("grouping_level", level).drop("all_categories")
+    # A shop without sales still gets its overall row.
+    nothing = literal_rows(spark, [(3, None, None, 0, 0)], counts.schema)
+    return drill_across([counts, nothing], ["grouping_level", "category_id", "order_month"])
 
 
 JOBS = (query_star, calendar_rollup, market_cube, channel_crosstab, distinct_rollup)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shopmart.functions.records import csv_fields, json_object, quote_json_numbers
 from shopmart.functions.text import null_if_empty, parse_integer, parse_price, strip_padding
-from shopmart.sources.tables import CORRUPT_RECORD
+from shopmart.sources.files import Folder
+from shopmart.sources.tables import CORRUPT_RECORD, literal_rows
 
 LINE_FIELDS = ("order_no", "sku", "quantity", "price", "ordered_at", "account_no")
 ORDER_DOCUMENT = """
@@ -32,6 +33,8 @@ def land_records(records: DataFrame, folder: str) -> None:
 
 def read_landed_records(spark: SparkSession, folder: str) -> DataFrame:
     """The non-empty records that :func:`land_records` wrote, as ``(file_name, raw_text)``."""
+    if not Folder(spark, folder).children(""):
+        return literal_rows(spark, [], "file_name string, raw_text string")
     reader = spark.read.schema("raw_text string, file_name string")
     records = reader.text(folder, lineSep=_LANDED_RECORD_END).where(F.col("raw_text") != "")
     file_name = F.url_decode(F.coalesce("file_name", F.lit("")))

@@ -11,7 +11,7 @@ from shopmart.sources.schemas import SCHEMAS
 
 CORRUPT_RECORD = "corrupt_record"
 
-# Options under which the text formats give back exactly what was written.
+# Options under which the text formats keep microseconds, padding, line breaks and empty strings.
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 _TEXT_FORMATS = {
     "json": {"timestampNTZFormat": _MICROSECONDS},
@@ -19,6 +19,7 @@ _TEXT_FORMATS = {
         "timestampNTZFormat": _MICROSECONDS,
         "header": "true",
         "escape": '"',
+        "nullValue": "\\N",
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",

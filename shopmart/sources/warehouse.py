@@ -12,7 +12,8 @@ The same file records how far each load has got, so data and progress cannot dis
 
 import json
 import uuid
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Iterator
 from dataclasses import asdict, dataclass
 from datetime import date
 from typing import Any
@@ -84,6 +85,9 @@ class Warehouse:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(sorted(self._tables))
+
     def partitions(self, name: str) -> set[Partition]:
         """The partitions of a partitioned table that hold rows."""
         return {_partition_of(folder) for folder in self._tables[name].folders}
@@ -134,6 +138,16 @@ class Warehouse:
         added = [f"{write}/{child}" for child in self._folder.children(f"{table.home}/{write}")]
         return table.with_folders(table.folders + added)
 
+    def compact(self, name: str) -> None:
+        """Rewrite the partitions that several appends have left in many small files."""
+        table = self._tables[name]
+        if table.partition_by:
+            writes = Counter(map(_partition_of, table.folders))
+            if scattered := {partition for partition, count in writes.items() if count > 1}:
+                self.replace_partitions(name, self.read(name, scattered), scattered)
+        elif len(table.folders) > 1:
+            self.replace(name, self.read(name).hint("rebalance"))
+
     def rename(self, name: str, new_name: str) -> None:
         """Put a table in the place of another, without moving any data."""
         self._tables[new_name] = self._tables.pop(name)
