@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from shopmart.jobs import Job, all_jobs
 from shopmart.session import build_session
-from shopmart.sources.tables import write_table
+from shopmart.sources.tables import FILE_FORMATS, write_table
 from shopmart.sources.warehouse import Warehouse
 
 
@@ -86,7 +86,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=_run_job, job=job)
         command.add_argument("source_dir", help="the folder of raw extracts")
         command.add_argument("--output", help="a new folder for the result; else rows are shown")
-        command.add_argument("--format", choices=("parquet", "orc", "csv", "json"), default="parquet")
+        command.add_argument("--format", choices=FILE_FORMATS, default="parquet")
         for setting in _settings(job):
             command.add_argument(
                 f"--{setting.name.replace('_', '-')}",

@@ -1,4 +1,4 @@
-"""Running independent steps of a job side by side, so that small ones fill idle executors."""
+"""Keeping the executors busy: independent steps side by side, and enough tasks per step."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -13,3 +13,8 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's tasks per shuffle. Asking for them by number keeps Spark from merging them."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -21,6 +21,11 @@ def month_of(moment: ColumnOrName) -> Column:
     return F.trunc(day_of(moment), "month")
 
 
+def quarter_of(moment: ColumnOrName) -> Column:
+    """The first day of the quarter of a date or timestamp."""
+    return F.trunc(day_of(moment), "quarter")
+
+
 def date_key(day: ColumnOrName) -> Column:
     """The number yyyymmdd that joins facts to the date dimension, -1 for a missing date."""
     number = F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)

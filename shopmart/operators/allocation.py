@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmart.functions.money import AMOUNT
-from shopmart.operators.joins import crowded_keys, group_totals
+from shopmart.operators.joins import broadcast_if_few, crowded_keys, group_totals
 from shopmart.operators.ordering import running_sums
 from shopmart.scratch import materialize
 
@@ -40,19 +40,20 @@ def _allocate_in_windows(parts: DataFrame, key: str, amount: str, tie_break: str
     return shares.select(*parts.columns, _final_share(amount, place, F.sum("_cents").over(group)))
 
 
-def _allocate_across_tasks(parts: DataFrame, key: str, amount: str, tie_break: str) -> DataFrame:
+def _allocate_across_tasks(
+    parts: DataFrame, key: str, amount: str, tie_break: str, key_count: int
+) -> DataFrame:
+    def per_key(rows: DataFrame, *aggregates: Column) -> DataFrame:
+        return broadcast_if_few(materialize(group_totals(rows, [key], *aggregates)), key_count)
+
     parts = materialize(parts)
-    sizes = group_totals(parts, [key], F.sum("_weight").alias("_sum"), F.count("*").alias("_size"))
+    sizes = per_key(parts, F.sum("_weight").alias("_sum"), F.count("*").alias("_size"))
     shares = _rounded_down(parts.join(sizes, key), amount, F.col("_sum"), F.col("_size"))
-    ranked = running_sums(
-        shares.select(*parts.columns, "_due", "_cents", "_remainder"),
-        [key, F.desc("_remainder"), tie_break],
-        {"_row": F.lit(1)},
-    )
-    ranked = materialize(ranked.drop("_remainder"))
-    groups = group_totals(ranked, [key], F.min("_row").alias("_first"), F.sum("_cents").alias("_sum"))
-    share = _final_share(amount, F.col("_row") - F.col("_first") + 1, F.col("_sum"))
-    return ranked.join(groups, key).select(*parts.columns, share)
+    shares = shares.select(*parts.columns, "_due", "_cents", "_remainder")
+    ranked = running_sums(shares, [F.desc("_remainder"), tie_break], {"_place": F.lit(1)}, by=[key])
+    given = per_key(shares, F.sum("_cents").alias("_given"))
+    share = _final_share(amount, F.col("_place"), F.col("_given"))
+    return ranked.join(given, key).select(*parts.columns, share)
 
 
 def allocate(
@@ -62,7 +63,7 @@ def allocate(
     amount: str,
     weight: str,
     tie_break: str,
-    rows_per_task: int = ROWS_PER_TASK,
+    crowded: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``allocated`` to the parts of each whole: their share of its amount, by weight.
 
@@ -70,18 +71,22 @@ def allocate(
     then to the lowest ``tie_break``, so they add up exactly. Negative and null weights count as
     0, and parts that all weigh 0 share equally. A null amount is 0.
 
-    A whole with more than ``rows_per_task`` parts gets the same result by a slower route that
-    spreads it over many tasks.
+    The keys in ``crowded``, by default those with more than ``ROWS_PER_TASK`` parts, get the
+    same result by a slower route that spreads each of them over many tasks.
     """
     wholes = wholes.select(key, F.coalesce(amount, F.lit(0)).alias(amount))
     weighted = parts.withColumn("_weight", F.greatest(weight, F.lit(0)))
-    crowded = materialize(crowded_keys(parts, [key], rows_per_task))
-    if crowded.isEmpty():
-        shares = _allocate_in_windows(weighted.join(wholes, key), key, amount, tie_break)
-    else:
-        ordinary = materialize(weighted.join(crowded, key, "left_anti")).join(wholes, key)
-        large = weighted.join(materialize(wholes.join(crowded, key, "left_semi")), key)
+    if crowded is None:
+        crowded = crowded_keys(parts, [key], ROWS_PER_TASK)
+    crowded = materialize(crowded.select(key))
+    if key_count := crowded.count():
+        crowded = broadcast_if_few(crowded, key_count)
+        large_wholes = broadcast_if_few(wholes.join(crowded, key, "left_semi"), key_count)
+        ordinary = weighted.join(crowded, key, "left_anti").join(wholes, key)
+        large = weighted.join(large_wholes, key)
         shares = _allocate_in_windows(ordinary, key, amount, tie_break).unionByName(
-            _allocate_across_tasks(large, key, amount, tie_break)
+            _allocate_across_tasks(large, key, amount, tie_break, key_count)
         )
+    else:
+        shares = _allocate_in_windows(weighted.join(wholes, key), key, amount, tie_break)
     return shares.select(*parts.columns, "allocated")

@@ -5,6 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_few(df: DataFrame, row_count: int) -> DataFrame:
+    """Have a narrow table broadcast if its counted rows are few; else leave the join to Spark."""
+    return F.broadcast(df) if row_count <= BROADCAST_ROWS else df
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"

@@ -1,61 +1,76 @@
-"""Running sums and neighbours in orders too long for one task."""
+"""Running sums and neighbours in orders too long for one task.
+
+The table is cut into consecutive ranges of about equal size, whatever the sizes of its groups.
+Each range is worked through by one task, and only a row or two per range crosses the borders.
+"""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopmart.concurrency import shuffle_tasks
 from shopmart.functions import ColumnOrName
+from shopmart.operators.joins import join_null_safe
 from shopmart.scratch import materialize
 
 
+def _in_ranges(df: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
+    # Spark estimates the borders anew on each read, so they are fixed before reading twice.
+    ranged = df.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id())
+    return materialize(ranged)
+
+
+def _task_per_range(ranged: DataFrame) -> DataFrame:
+    """Hashing the range numbers would give some tasks several ranges and others none."""
+    return ranged.repartitionById(shuffle_tasks(ranged.sparkSession), "_range")
+
+
 def running_sums(
-    df: DataFrame, order_by: Sequence[ColumnOrName], sums: Mapping[str, Column]
+    df: DataFrame,
+    order_by: Sequence[ColumnOrName],
+    sums: Mapping[str, Column],
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Add sums over the whole table up to and including each row. ``lit(1)`` numbers the rows.
+    """Add sums up to and including each row, per group or over the whole table.
 
-    The table is cut into ranges of about equal size, each range is summed on its own, and the
-    totals of the earlier ranges are added. ``order_by`` must leave no ties.
+    ``lit(1)`` numbers the rows. ``order_by`` must leave no ties within a group.
     """
-    # Range bounds come from a sample, so they are fixed before the ranges are read twice.
-    ranged = materialize(
-        df.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id())
-    )
-    totals = ranged.groupBy("_range").agg(*[F.sum(sums[name]).alias(name) for name in sums])
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = [F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in sums]
-    offsets = totals.select("_range", F.struct(*starts).alias("_start"))
-
-    so_far = Window.partitionBy("_range").orderBy(*order_by)
+    ranged = _in_ranges(df, [*by, *order_by])
+    piece = ["_range", *by]
+    totals = ranged.groupBy(*piece).agg(*[F.sum(sums[name]).alias(name) for name in sums])
+    if by:
+        group, one_range = F.struct(*by), Window.partitionBy("_range")
+        at_border = group.isin(F.min(group).over(one_range), F.max(group).over(one_range))
+        totals = totals.withColumn("_at_border", at_border).where("_at_border")
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(*[F.sum(name).over(earlier).alias(name) for name in sums])
+    # At most two rows per range: its first group and its last.
+    offsets = F.broadcast(totals.select(*piece, carried.alias("_carried")))
+
+    so_far = Window.partitionBy(*piece).orderBy(*order_by)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = [
-        (F.col("_start")[name] + F.coalesce(F.sum(term).over(so_far), F.lit(0))).alias(name)
+    running = {
+        name: F.zeroifnull(F.col("_carried")[name]) + F.zeroifnull(F.sum(term).over(so_far))
         for name, term in sums.items()
-    ]
-    # There is one offset per shuffle partition.
-    return ranged.join(F.broadcast(offsets), "_range").select(*df.columns, *running)
+    }
+    rows = join_null_safe(_task_per_range(ranged), offsets, piece, "left")
+    return rows.withColumns(running).select(*df.columns, *sums)
 
 
 def with_next(
-    df: DataFrame, key: str, at: str, tie_break: Sequence[str], value: Column, name: str
+    df: DataFrame, key: str, order_by: Sequence[str], value: Column, name: str
 ) -> DataFrame:
-    """Add ``value`` of the key's next row in time as ``name``; null for the key's last row.
+    """Add ``value`` of the key's next row as ``name``; null for the key's last row."""
+    order = [key, *order_by]
+    ranged = _in_ranges(df, order)
+    link = F.struct(F.col(key).alias("key"), value.alias("value"))
+    heads = ranged.groupBy("_range").agg(F.min_by(link, F.struct(*order)).alias("_head"))
+    # One row per range: the first row of the range after it.
+    beyond = F.broadcast(heads.withColumn("_head", F.lead("_head").over(Window.orderBy("_range"))))
 
-    Rows first look for their successor within their own hour. Only the first and last row of
-    each hour go on to a window over the whole key, so a hot key is never sorted in one task.
-    """
-    hourly = Window.partitionBy(key, F.to_date(at), F.extract(F.lit("HOUR"), at))
-    hourly = hourly.orderBy(at, *tie_break)
-    linked = df.withColumns(
-        {
-            name: F.lead(value).over(hourly),
-            "_opens": F.lag(at).over(hourly).isNull(),
-            "_closes": F.lead(at).over(hourly).isNull(),
-        }
-    )
-    is_edge = F.col("_opens") | F.col("_closes")
-    # Inner rows are finished, and pass through the second window in groups of their own.
-    across = Window.partitionBy(key, F.when(~is_edge, F.hash(at, *tie_break)))
-    successor = F.lead(value).over(across.orderBy(at, *tie_break))
-    bridged = linked.withColumn(name, F.when(F.col("_closes"), successor).otherwise(F.col(name)))
-    return bridged.select(*df.columns, name)
+    within = F.lead(link).over(Window.partitionBy("_range").orderBy(*order))
+    linked = _task_per_range(ranged).withColumn("_next", within).join(beyond, "_range")
+    following = F.coalesce("_next", "_head")
+    is_same_key = following["key"].eqNullSafe(F.col(key))
+    return linked.select(*df.columns, F.when(is_same_key, following["value"]).alias(name))

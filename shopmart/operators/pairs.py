@@ -7,6 +7,7 @@ and the pairs of one such group are spread over the whole cluster.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopmart.concurrency import shuffle_tasks
 from shopmart.operators.joins import crowded_keys
 from shopmart.scratch import materialize
 
@@ -19,10 +20,11 @@ def chunk_members(rows: DataFrame, group: str, member: str, size: int = CHUNK_SI
     Gives ``group``, its number of ``chunks``, the ``chunk`` number and the ``members``.
     """
     chunks = F.coalesce(F.ceil(F.col("row_count") / size), F.lit(1))
+    chunk = F.pmod(F.xxhash64(member), chunks)
     sized = rows.join(crowded_keys(rows, [group], size), group, "left")
     # The salted name hides from Spark that the join already clustered the rows by group, which
     # would keep all chunks of a group in one task.
-    salted = F.struct(group, chunks.alias("chunks"), F.pmod(F.xxhash64(member), chunks).alias("chunk"))
+    salted = F.struct(group, chunks.alias("chunks"), chunk.alias("chunk"))
     gathered = sized.groupBy(salted.alias("name")).agg(F.collect_list(member).alias("members"))
     return materialize(gathered.select("name.*", F.sort_array("members").alias("members")))
 
@@ -30,7 +32,7 @@ def chunk_members(rows: DataFrame, group: str, member: str, size: int = CHUNK_SI
 def pair_up(chunk_pairs: DataFrame, *carried: str) -> DataFrame:
     """Pair each of the array ``members`` with each of ``partners``, as ``low`` and ``high``."""
     # These rows are small but yield many pairs, so adaptive execution must not merge them.
-    tasks = int(chunk_pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(chunk_pairs.sparkSession)
     spread = chunk_pairs.repartition(tasks, F.col("members")[0], F.col("partners")[0])
     pairs = spread.select(*carried, "partners", F.explode("members").alias("member")).select(
         *carried, "member", F.explode("partners").alias("partner")

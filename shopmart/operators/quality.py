@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,11 +41,16 @@ def deduplicate(
 
 
 def validate(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """Add ``failed_rules``, the sorted names of the rules that are false or null, and
-    ``accepted``, which is true if there are none."""
-    failures = [F.when(~rules[name].eqNullSafe(True), name) for name in sorted(rules)]
-    checked = df.withColumn("failed_rules", F.array_compact(F.array(*failures)))
-    return checked.withColumn("accepted", F.size("failed_rules") == 0)
+    """Check each row against named rules. A rule that gives null has failed.
+
+    Adds ``failed_rules``, their sorted names, and ``accepted``, which is true if there are none.
+    """
+    passed = {name: rules[name].eqNullSafe(True) for name in sorted(rules)}
+    # Unlike array_compact, array_remove stays inside Spark's generated code.
+    names = F.array(*[F.when(holds, "").otherwise(name) for name, holds in passed.items()])
+    return df.withColumns(
+        {"failed_rules": F.array_remove(names, ""), "accepted": reduce(and_, passed.values())}
+    )
 
 
 def find_orphans(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:

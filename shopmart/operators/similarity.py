@@ -27,7 +27,9 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
         .distinct()
     )
     # The index holds hashes, so every candidate is checked against the texts themselves.
-    others = spellings.select("spelling", "block", "text").toDF("other", "other_block", "other_text")
+    others = spellings.withColumnsRenamed(
+        {"spelling": "other", "block": "other_block", "text": "other_text"}
+    )
     return (
         candidates.join(spellings, "spelling")
         .join(others, "other")

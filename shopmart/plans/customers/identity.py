@@ -8,7 +8,6 @@ from shopmart.operators import history
 from shopmart.operators.dimensions import UNKNOWN
 from shopmart.operators.graph import connected_components, link_by_shared_values
 from shopmart.operators.joins import group_totals
-from shopmart.operators.quality import find_orphans
 from shopmart.operators.similarity import near_duplicates
 from shopmart.plans.loads.customers import customer_versions
 from shopmart.plans.shop import Shop
@@ -45,14 +44,14 @@ def infer_late_customers(spark: SparkSession, source_dir: str) -> DataFrame:
         "country_code",
         F.col("signed_up_on").alias("known_since"),
     )
-    unknown = find_orphans(shop.orders(), customers, ["customer_id"]).groupBy("customer_id")
-    inferred = unknown.agg(
+    orders = shop.orders().dropna(subset=["customer_id"])
+    placeholders = orders.groupBy("customer_id").agg(
         F.lit(True).alias("is_inferred"),
         F.lit(UNKNOWN).alias("segment"),
         F.min_by("ship_country", F.struct("ordered_at", "order_id")).alias("country_code"),
         F.min("order_date").alias("known_since"),
     )
-    return registered.unionByName(inferred)
+    return registered.unionByName(placeholders.join(customers, "customer_id", "left_anti"))
 
 
 def match_customer_accounts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -92,7 +92,8 @@ def validate_lines(
     """
     shop, warehouse = Shop(spark, source_dir), Warehouse(spark, warehouse_dir)
     checked = check_lines(shop.table("dirty_lines"), shop)
-    checked = materialize(checked.withColumn("original", F.when(~F.col("accepted"), F.col("original"))))
+    original_if_rejected = F.when(~F.col("accepted"), F.col("original"))
+    checked = materialize(checked.withColumn("original", original_if_rejected))
     accepted = checked.where("accepted").select(
         "record_id", "received_at", *LINE_FIELDS, "product_key", "customer_key"
     )

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from shopmart.sources.tables import literal_rows
 from shopmart.sources.warehouse import Warehouse
 
+_EXAMPLE = "features array<double>, label double"
+
 
 def train(
     warehouse: Warehouse, name: str, examples: DataFrame, features: list[Column], label: str
@@ -18,7 +20,7 @@ def train(
     rows = examples.select(F.array(*features).cast("array<double>"), F.col(label).cast("double"))
     # One neutral example of each outcome keeps the fit defined if history is empty or one-sided.
     neutral = [([0.0] * len(features), outcome) for outcome in (0.0, 1.0)]
-    rows = literal_rows(warehouse.spark, neutral, "features array<double>, label double").union(rows)
+    rows = literal_rows(warehouse.spark, neutral, _EXAMPLE).union(rows)
     learner = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-5, maxIter=50)
     model = learner.fit(rows.withColumn("features", array_to_vector("features")))
 

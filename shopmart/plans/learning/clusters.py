@@ -52,7 +52,10 @@ def nearest_cluster(clusters: list[Row]) -> Column:
 
     if not clusters:
         return F.lit(None).cast("int")
-    options = [F.struct(distance(c).alias("distance"), F.lit(c.cluster_no).alias("no")) for c in clusters]
+    options = [
+        F.struct(distance(cluster).alias("distance"), F.lit(cluster.cluster_no).alias("no"))
+        for cluster in clusters
+    ]
     return F.array_min(F.array(*options))["no"]
 
 

@@ -1,7 +1,9 @@
 """Suggesting products from what customers with the same favourite categories buy.
 
-No customer is ever scored against the whole catalogue: the candidates are a short list per
-favourite category, and just enough best sellers to fill the places whatever the customer owns.
+A customer belongs to a few audiences: the fans of each of their favourite categories, and all
+buyers. Their score for a product is its best score in any of these. Each audience ranks all the
+products that it bought, and a customer reads down each ranking just far enough to get past what
+they own. That finds their best products exactly, without scoring the whole catalogue for them.
 """
 
 from datetime import date
@@ -9,7 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmart.operators.joins import group_totals
+from shopmart.concurrency import shuffle_tasks
+from shopmart.operators.joins import group_totals, join_null_safe
 from shopmart.operators.olap import top_n
 from shopmart.operators.ordering import running_sums
 from shopmart.plans.shop import Shop
@@ -18,7 +21,6 @@ from shopmart.sources.warehouse import Warehouse
 
 SUGGESTIONS = "product_suggestions"
 _FAVOURITES = 2
-_SHORTLIST_PER_PLACE = 3
 # What a category's fans buy counts as much as what everyone buys once there are this many fans.
 _PRIOR_FANS = 30
 _RANKS_PER_ROW = 1000
@@ -41,8 +43,8 @@ def _favourite_categories(interests: DataFrame, customers: int) -> DataFrame:
     return favourites.select("customer_id", "category_id")
 
 
-def _shortlists(fan_purchases: DataFrame, popularity: DataFrame, length: int) -> DataFrame:
-    """Per category, the products that its fans are most likely to buy."""
+def _rankings(fan_purchases: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Each audience's products with ``score`` and ``rank``. All buyers have a null category."""
     bought = materialize(fan_purchases.groupBy("category_id", "product_id").count())
     # Counting fans in units of an average customer keeps heavy buyers from inflating all scores.
     average_purchases = popularity.agg(F.sum("share")).scalar()
@@ -50,20 +52,25 @@ def _shortlists(fan_purchases: DataFrame, popularity: DataFrame, length: int) ->
     score = (F.col("count") + _PRIOR_FANS * F.col("share")) / (
         F.col("purchases") / average_purchases + _PRIOR_FANS
     )
-    scored = bought.join(audiences, "category_id").join(popularity, "product_id")
-    scored = scored.select("category_id", "product_id", score.alias("score"))
-    return top_n(scored, ["category_id"], [F.desc("score"), "product_id"], length)
+    among_fans = bought.join(audiences, "category_id").join(popularity, "product_id")
+    scores = among_fans.select("category_id", "product_id", score.alias("score")).unionByName(
+        popularity.withColumnRenamed("share", "score"), allowMissingColumns=True
+    )
+    order = [F.desc("score"), "product_id"]
+    return running_sums(scores, order, {"rank": F.lit(1)}, by=["category_id"])
 
 
-def _best_sellers(owners: DataFrame, popularity: DataFrame, places: int) -> DataFrame:
-    """For each customer, so many best sellers that ``places`` of them must be new to them."""
-    ranked = running_sums(popularity, [F.desc("share"), "product_id"], {"rank": F.lit(1)})
+def _ranks_to_read(members: DataFrame, places: int) -> DataFrame:
+    """So many ranks for each member of an audience that ``places`` of them are new to them."""
     needed = F.col("products") + places
-    # Two steps, so that a customer who owns half the catalogue needs no array of that size.
+    # In two steps, so that a customer who owns half the catalogue is spread over many tasks.
     firsts = F.explode(F.sequence(F.lit(1), needed, F.lit(_RANKS_PER_ROW)))
     ranks = F.explode(F.sequence("first", F.least(F.col("first") + _RANKS_PER_ROW - 1, needed)))
-    wanted = owners.withColumn("first", firsts).select("customer_id", ranks.alias("rank"))
-    return wanted.join(ranked, "rank").withColumnRenamed("share", "score")
+    return (
+        members.withColumn("first", firsts)
+        .repartition(shuffle_tasks(members.sparkSession), "customer_id", "first")
+        .select("customer_id", "category_id", ranks.alias("rank"))
+    )
 
 
 def suggest(purchases: DataFrame, places: int) -> DataFrame:
@@ -78,12 +85,11 @@ def suggest(purchases: DataFrame, places: int) -> DataFrame:
     favourites = materialize(_favourite_categories(interests, customers))
 
     fan_purchases = purchases.drop("category_id").join(favourites, "customer_id")
-    shortlists = _shortlists(fan_purchases, popularity, _SHORTLIST_PER_PLACE * places)
+    members = favourites.join(owners, "customer_id").unionByName(owners, allowMissingColumns=True)
+    wanted = _ranks_to_read(members, places)
     pair = ["customer_id", "product_id"]
     candidates = (
-        favourites.join(shortlists, "category_id")
-        .select(*pair, "score")
-        .union(_best_sellers(owners, popularity, places).select(*pair, "score"))
+        join_null_safe(wanted, _rankings(fan_purchases, popularity), ["category_id", "rank"])
         .groupBy(*pair)
         .agg(F.max("score").alias("score"))
         .join(purchases, pair, "left_anti")

@@ -37,7 +37,7 @@ def _with_rates(lines: DataFrame, warehouse: Warehouse, leave_own_out: bool) ->
     own_lines, own_returns = (1, F.col("is_returned").cast("int")) if leave_own_out else (0, 0)
     priors = ("overall_rate", "category_id_rate", "overall_rate")
     for kind, (key, prior) in enumerate(zip(_KEYS, priors)):
-        record = warehouse.read(TRACK_RECORDS, [kind]).select(F.col("key").alias(key), "lines", "returns")
+        record = warehouse.read(TRACK_RECORDS, [kind]).drop("kind").withColumnRenamed("key", key)
         rate = (F.col("returns") - own_returns + _PRIOR_LINES * F.col(prior)) / (
             F.col("lines") - own_lines + _PRIOR_LINES
         )
@@ -65,13 +65,14 @@ def predict_returns(
     """
     shop, warehouse = Shop(spark, source_dir), Warehouse(spark, warehouse_dir)
     unit_price = F.coalesce(ratio("gross_amount", "quantity"), "list_price", F.lit(0))
+    discount = F.least(F.greatest(rate_or_zero("discount_rate"), F.lit(0.0)), F.lit(1.0))
     sales = shop.with_product(shop.sales(), "category_id", "list_price").select(
         "line_id",
         "is_returned",
         *_KEYS,
         (F.col("order_date") < as_of).alias("is_history"),
         F.abs(unit_price).alias("price"),
-        F.least(F.greatest(rate_or_zero("discount_rate"), F.lit(0.0)), F.lit(1.0)).alias("discount"),
+        discount.alias("discount"),
     )
     sales = materialize(sales)
 

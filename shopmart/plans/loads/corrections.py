@@ -33,18 +33,13 @@ def latest_restatements(corrections: DataFrame) -> DataFrame:
     return corrections.join(latest, ["order_id", "batch_no"])
 
 
-def restate_orders(sales: DataFrame, restatements: DataFrame) -> DataFrame:
-    """Replace all lines of each restated order with its restated lines that are not deleted."""
-    kept_lines = restatements.where(~F.col("is_deleted"))
-    return replace_groups(sales, restatements.select("order_id"), kept_lines)
-
-
 def _pending_corrections(shop: Shop, warehouse: Warehouse) -> DataFrame:
     """Create the fact if it is missing, and give the batches that it has not taken yet."""
     if FACT not in warehouse:
         warehouse.replace(FACT, uncorrected_sales(shop), "order_month")
         warehouse.publish(applied_batches=[], stale_months=[])
-    pending = shop.corrections().where(~F.col("batch_no").isin(warehouse.progress["applied_batches"]))
+    applied = warehouse.progress["applied_batches"]
+    pending = shop.corrections().where(~F.col("batch_no").isin(applied))
     return materialize(pending.select(*LINE_COLUMNS, "batch_no", "order_month", "is_deleted"))
 
 
@@ -55,6 +50,7 @@ def _months_by_batch(fact: DataFrame, corrections: DataFrame) -> dict[int, set[d
         corrections.where(~F.col("is_deleted"))
         .select("order_id", "order_month", F.col("batch_no").alias("placed_by"))
         .unionByName(fact.select("order_id", "order_month"), allowMissingColumns=True)
+        .distinct()
     )
     is_in_time = F.col("placed_by").isNull() | (F.col("placed_by") <= F.col("batch_no"))
     touched = placed.join(named, "order_id").where(is_in_time).select("batch_no", "order_month")
@@ -70,7 +66,8 @@ def _rewrite_months(
     applied = warehouse.progress["applied_batches"]
     if applied and min(batches) < max(applied):
         raise ValueError(f"Batch {min(batches)} arrived after batch {max(applied)} was applied")
-    lines = restate_orders(warehouse.read(FACT, months), corrections)
+    new_lines = corrections.where(~F.col("is_deleted"))
+    lines = replace_groups(warehouse.read(FACT, months), corrections.select("order_id"), new_lines)
     warehouse.replace_partitions(FACT, lines, months)
     stale = {*warehouse.progress["stale_months"], *map(date.isoformat, months)}
     warehouse.publish(applied_batches=sorted([*applied, *batches]), stale_months=sorted(stale))
@@ -104,8 +101,9 @@ def _catch_up(warehouse: Warehouse, pending: DataFrame) -> None:
 def _summarize(lines: DataFrame, refreshed: bool) -> DataFrame:
     line_count, units, net_sales = line_totals()
     order_count = F.count_distinct("order_id").alias("order_count")
-    summary = lines.groupBy("order_month", "product_id").agg(line_count, order_count, units, net_sales)
-    return summary.withColumn("refreshed", F.lit(refreshed))
+    return lines.groupBy("order_month", "product_id").agg(
+        line_count, order_count, units, net_sales, F.lit(refreshed).alias("refreshed")
+    )
 
 
 def refresh_aggregate(

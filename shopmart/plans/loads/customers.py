@@ -53,10 +53,11 @@ def apply_scd1(spark: SparkSession, source_dir: str, warehouse_dir: str | None =
 
 def _merge_changes(run: Run, warehouse: Warehouse) -> None:
     """Rebuild the versions of the customers that a run names, and keep all others."""
-    touched = distinct_keys(run.rows, ["customer_id"])
+    named = run.rows.select("customer_id")
+    touched = distinct_keys(named, ["customer_id"])
     earlier = warehouse.read(CHANGE_LOG).join(touched, "customer_id", "left_semi")
     rebuilt = customer_versions(earlier.unionByName(run.rows))
-    merged = history.replace_groups(warehouse.read(HISTORY), run.rows.select("customer_id"), rebuilt)
+    merged = history.replace_groups(warehouse.read(HISTORY), named, rebuilt)
     run_together(
         warehouse.spark,
         lambda: warehouse.replace(HISTORY, merged),

@@ -49,7 +49,8 @@ def export_orders(
         "order_year",
         F.col("checksum").alias("source_checksum"),
     )
-    compared = expected.join(reduce(DataFrame.union, written), ["file_format", "order_year"], "full")
+    found = reduce(DataFrame.union, written)
+    compared = expected.join(found, ["file_format", "order_year"], "full")
     verified = F.col("checksum").eqNullSafe(F.col("source_checksum"))
     return compared.withColumn("verified", verified).drop("checksum", "source_checksum")
 

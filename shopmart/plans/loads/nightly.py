@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from shopmart.functions.money import as_doubles
 from shopmart.operators.history import lookup_as_of
 from shopmart.operators.quality import reconcile
-from shopmart.plans.loads.corrections import LINE_COLUMNS, latest_restatements, restate_orders
+from shopmart.plans.loads.corrections import LINE_COLUMNS, latest_restatements
 from shopmart.plans.loads.customers import customer_versions
 from shopmart.plans.shop import Shop
 from shopmart.scratch import materialize
-from shopmart.sources.tables import source_stamps
 from shopmart.sources.warehouse import Warehouse
 
 SOURCES = ("order_lines", "shop_orders", "order_corrections", "customer_changes")
@@ -31,8 +30,8 @@ def draft(table: str) -> str:
 def segment_sales(shop: Shop, versions: DataFrame) -> DataFrame:
     """The corrected sales, each with the segment that its customer had on its day.
 
-    Segments are looked up per order and day rather than per line, so the lines, which are by
-    far the largest table, are joined only once.
+    Restated orders are taken out, and segments looked up, on the order headers. The lines, which
+    are by far the largest table, are thus joined only once.
     """
     orders = shop.orders().select("order_id", "customer_id", "order_date", "order_month")
     restated = materialize(
@@ -45,9 +44,11 @@ def segment_sales(shop: Shop, versions: DataFrame) -> DataFrame:
         open_versions = versions.where(~F.col("is_deleted"))
         return lookup_as_of(rows, open_versions, ["customer_id"], "order_date", ["segment"])
 
-    sales = shop.lines().join(with_segment(orders), "order_id")
+    untouched = orders.join(restated.select("order_id").distinct(), "order_id", "left_anti")
+    kept_lines = shop.lines().join(with_segment(untouched), "order_id")
+    new_lines = with_segment(restated.where(~F.col("is_deleted")))
     columns = [*LINE_COLUMNS, "customer_id", "segment", "order_month"]
-    return restate_orders(sales.select(columns), with_segment(restated))
+    return kept_lines.select(columns).union(new_lines.select(columns))
 
 
 def summarize(fact: DataFrame) -> DataFrame:
@@ -99,10 +100,10 @@ def nightly_refresh(
     summary adds up to the fact. A run that was stopped keeps its finished drafts, and a run on
     unchanged extracts does nothing.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    extracts = source_stamps(spark, source_dir, SOURCES)
+    shop, warehouse = Shop(spark, source_dir), Warehouse(spark, warehouse_dir)
+    extracts = shop.stamps(SOURCES)
     if warehouse.progress.get("refreshed_from") != extracts:
-        _refresh(Shop(spark, source_dir), warehouse, extracts)
+        _refresh(shop, warehouse, extracts)
     return warehouse.read(SUMMARY).withColumns(as_doubles("net_sales"))
 
 

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.functions.dates import day_of, timestamp_literal
@@ -29,6 +29,12 @@ def arrived_since(
 
 def yearly_runs(rows: DataFrame, arrived_at: str) -> list[Run]:
     """One run per calendar year in which rows arrived, oldest first."""
-    year = F.year(day_of(arrived_at))
-    ends = rows.groupBy(year).agg(F.max(arrived_at).cast("string")).collect()
-    return [Run(last, rows.where(year == number)) for number, last in sorted(ends)]
+
+    def since_start_of(year: int) -> Column:
+        return F.col(arrived_at) >= timestamp_literal(f"{year:04d}-01-01")
+
+    ends = rows.groupBy(F.year(day_of(arrived_at))).agg(F.max(arrived_at).cast("string"))
+    return [
+        Run(last, rows.where(since_start_of(year) & ~since_start_of(year + 1)))
+        for year, last in sorted(ends.collect())
+    ]

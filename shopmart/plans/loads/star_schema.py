@@ -15,8 +15,6 @@ from shopmart.operators.quality import validate
 from shopmart.operators.star import Star, query_star
 from shopmart.plans.products.catalogue import build_product_dimension
 from shopmart.plans.shop import Shop, line_totals, with_net_amount
-from shopmart.scratch import materialize
-from shopmart.sources.tables import source_stamps
 from shopmart.sources.warehouse import Warehouse
 
 SOURCES = (
@@ -28,6 +26,7 @@ SOURCES = (
     "product_categories",
 )
 _DIMENSIONS = ("date", "customer", "product")
+_LINE_KEYS = ("line_id", "order_id", "customer_key", "product_key", "date_key")
 _LINE_VALUES = (
     "quantity",
     "gross_amount",
@@ -68,36 +67,32 @@ def _order_headers(shop: Shop) -> DataFrame:
         "shipping_fee",
         "header_total",
     )
-    return resolve_key(headers, _customer_dimension(shop), "customer_key")
+    customers = shop.table("shop_customers").withColumnRenamed("customer_id", "customer_key")
+    return resolve_key(headers, customers, "customer_key")
 
 
 def _checked_lines(shop: Shop, headers: DataFrame) -> DataFrame:
+    """Each line with its dimension keys and the verdict of the quality rules."""
+    products = shop.table("shop_products").withColumnRenamed("product_id", "product_key")
+    lines = shop.lines().drop("net_amount").withColumn("product_key", F.col("product_id"))
     on_lines = headers.select("order_id", "customer_key", "date_key", "order_month", "channel")
+    lines = resolve_key(lines, products, "product_key").join(on_lines, "order_id", "left")
     rate = F.col("discount_rate")
     rules = {
         "order_known": F.col("order_month").isNotNull(),
         "discount_in_range": rate.isNull() | rate.between(0, 1),
     }
-    return validate(shop.lines().drop("net_amount").join(on_lines, "order_id", "left"), rules)
-
-
-def _sales_fact(shop: Shop, accepted: DataFrame) -> DataFrame:
-    products = shop.table("shop_products").withColumnRenamed("product_id", "product_key")
-    lines = accepted.withColumnRenamed("product_id", "product_key")
-    keys = ["line_id", "order_id", "customer_key", "product_key", "date_key", "order_month"]
-    fact = resolve_key(lines, products, "product_key").select(*keys, "channel", *_LINE_VALUES)
-    return with_net_amount(fact)
+    return validate(with_net_amount(lines), rules)
 
 
 def _store_facts(shop: Shop, warehouse: Warehouse) -> None:
     """Write both facts, the quarantine, and the calendar that covers the facts' dates."""
     headers = _order_headers(shop)
-    lines = materialize(_checked_lines(shop, headers))
-    warehouse.replace("fact_sales", _sales_fact(shop, lines.where("accepted")), "order_month")
+    columns = [*_LINE_KEYS, "order_month", "channel", *_LINE_VALUES, "net_amount"]
+    rejected = warehouse.replace_with_accepted(
+        "fact_sales", _checked_lines(shop, headers), columns, "order_month"
+    ).select("line_id", "order_id", "product_id", "order_month", *_LINE_VALUES, "failed_rules")
 
-    rejected = lines.where(~F.col("accepted")).select(
-        "line_id", "order_id", "product_id", "order_month", *_LINE_VALUES, "failed_rules"
-    )
     sales = warehouse.read("fact_sales")
     orders = headers.join(sales.groupBy("order_id").agg(*line_totals()), "order_id", "left")
     orders = orders.fillna(0, ["line_count", "units", "net_sales"])
@@ -138,8 +133,7 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 
 def store_star_schema(shop: Shop, warehouse: Warehouse) -> None:
     """Write and publish the star, unless the warehouse holds it for these very extracts."""
-    spark = shop.spark
-    extracts = source_stamps(spark, shop.source_dir, SOURCES)
+    spark, extracts = shop.spark, shop.stamps(SOURCES)
     if warehouse.progress.get("star_loaded_from") == extracts:
         return
     run_together(

@@ -43,7 +43,7 @@ def next_order_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
         .join(contents, "order_id", "left")
     )
     categories = F.coalesce("categories", F.array())
-    steps = with_next(orders, "customer_id", "ordered_at", ["order_id"], categories, "next")
+    steps = with_next(orders, "customer_id", ["ordered_at", "order_id"], categories, "next")
     # Every step also leads to a null category, whose count is thus the number of all steps.
     targets = F.array_append("next", F.lit(None).cast("bigint"))
     counts = (

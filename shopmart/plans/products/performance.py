@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmart.functions.dates import quarter_of
 from shopmart.functions.money import ratio
 from shopmart.operators import olap
 from shopmart.operators.ordering import running_sums
@@ -127,9 +128,9 @@ def price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     shop = Shop(spark, source_dir)
     key = ["product_id", "quarter"]
-    sales = shop.sales().withColumn("quarter", F.trunc("order_date", "quarter"))
+    sales = shop.sales().withColumn("quarter", quarter_of("order_date"))
     units = sales.groupBy(*key).agg(F.sum("quantity").alias("units"))
-    listings = shop.table("price_snapshots").withColumn("quarter", F.trunc("snapshot_on", "quarter"))
+    listings = shop.table("price_snapshots").withColumn("quarter", quarter_of("snapshot_on"))
     prices = listings.groupBy(*key).agg(F.min_by("list_price", "snapshot_on").alias("price"))
     observations = units.join(prices, key).where((F.col("units") > 0) & (F.col("price") > 0))
 

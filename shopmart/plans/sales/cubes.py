@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmart.functions.dates import quarter_of
 from shopmart.functions.money import as_doubles, total
 from shopmart.functions.text import upper_label
 from shopmart.operators import star
@@ -26,8 +27,12 @@ def sales_star(shop: Shop) -> star.Star:
         "product_id", "sku", "product_name", "category_id", upper_label("brand").alias("brand")
     )
     return star.Star(
-        fact=shop.sales().withColumn("quarter_start", F.trunc("order_date", "quarter")),
-        dimensions={"customer_id": customers, "product_id": products, "ship_country": shop.regions()},
+        fact=shop.sales().withColumn("quarter_start", quarter_of("order_month")),
+        dimensions={
+            "customer_id": customers,
+            "product_id": products,
+            "ship_country": shop.regions(),
+        },
         measures={
             "line_count": F.count("*"),
             "order_count": F.count_distinct("order_id"),

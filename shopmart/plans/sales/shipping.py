@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopmart.functions.money import ratio, total
-from shopmart.operators.allocation import allocate
+from shopmart.operators.allocation import ROWS_PER_TASK, allocate
 from shopmart.operators.calendar import fill_periods
+from shopmart.operators.joins import crowded_keys
 from shopmart.operators.olap import drill_across
 from shopmart.plans.shop import Shop
 from shopmart.scratch import materialize
@@ -18,7 +19,8 @@ def shipping_delays(spark: SparkSession, source_dir: str, target_days: int = 3)
     were ordered, are counted apart and left out of the measures.
     """
     by = ["order_year", "ship_country"]
-    sales = Shop(spark, source_dir).sales().withColumn("delay", F.datediff("shipped_on", "order_date"))
+    sales = Shop(spark, source_dir).sales()
+    sales = sales.withColumn("delay", F.datediff("shipped_on", "order_date"))
     # Delays are whole days, so their histogram is small and the exact percentile is cheap.
     delays = sales.groupBy(*by, "delay").agg(F.count("*").alias("lines"))
     delay = F.col("delay")
@@ -73,7 +75,11 @@ def allocate_shipping_fees(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spread each order's shipping fee over its lines by gross amount, exactly to the cent."""
     shop = Shop(spark, source_dir)
     lines = shop.lines().select("line_id", "order_id", "product_id", "gross_amount")
-    shares = allocate(shop.orders(), lines, "order_id", "shipping_fee", "gross_amount", "line_id")
+    # Counting rows as delivered may overrate an order, which does no harm and saves a shuffle.
+    crowded = crowded_keys(shop.table("order_lines"), ["order_id"], ROWS_PER_TASK)
+    shares = allocate(
+        shop.orders(), lines, "order_id", "shipping_fee", "gross_amount", "line_id", crowded
+    )
     return shares.drop("gross_amount").withColumnRenamed("allocated", "allocated_fee")
 
 

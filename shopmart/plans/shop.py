@@ -6,7 +6,7 @@
   lines with negative amounts are sales too; returns are reported on their own.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,21 @@ from pyspark.sql import functions as F
 from shopmart.functions import ColumnOrName
 from shopmart.functions.dates import day_of, month_of
 from shopmart.functions.money import net_amount
+from shopmart.sources.files import Folder
 from shopmart.sources.tables import read_table
+from shopmart.sources.warehouse import Warehouse
+
+# What a sale tells of its order, beside the order's id and year.
+ORDER_COLUMNS = (
+    "customer_id",
+    "channel",
+    "ship_country",
+    "order_status",
+    "order_date",
+    "order_month",
+)
+SALES_SOURCES = ("order_lines", "shop_orders")
+PREPARED_LINES, PREPARED_ORDERS = "prepared_lines", "prepared_orders"
 
 
 def with_order_dates(df: DataFrame) -> DataFrame:
@@ -39,37 +53,67 @@ def line_totals() -> list[Column]:
     ]
 
 
-@dataclass(frozen=True)
 class Shop:
-    """Lazy views of the extracts in one folder. Spark reads only the columns that a job uses."""
+    """Lazy views of the extracts in one folder. Spark reads only the columns that a job uses.
+
+    The folder may also be one that ``prepare_sales`` has filled. Lines and sales are then read
+    from there without any shuffle, for as long as the extracts behind them have not changed.
+    """
 
-    spark: SparkSession
-    source_dir: str
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self.spark, self.source_dir = spark, source_dir
+        self._prepared: Warehouse | None = None
+        folder = Warehouse(spark, source_dir)
+        if origin := folder.progress.get("sales_prepared_from"):
+            self.source_dir = origin["source_dir"]
+            if origin["stamps"] == self.stamps(SALES_SOURCES):
+                self._prepared = folder
 
     def table(self, name: str) -> DataFrame:
         """An extract as it was delivered."""
         return read_table(self.spark, self.source_dir, name)
 
+    def stamps(self, names: Iterable[str]) -> dict[str, str]:
+        """A stamp for each extract that changes when the extract is delivered anew."""
+        folder = Folder(self.spark, self.source_dir)
+        return {name: folder.stamp(f"{name}.parquet") for name in names}
+
+    def _read_prepared(self, name: str) -> DataFrame:
+        # Taking the year from the partition column lets a filter on it skip whole months.
+        return self._prepared.read(name).withColumn("order_year", F.year("order_month"))
+
     def orders(self) -> DataFrame:
         """Order headers with their day, month and year."""
         return with_order_dates(self.table("shop_orders"))
 
+    def with_order(self, df: DataFrame, how: str = "inner") -> DataFrame:
+        """Add the customer, channel, country, status and dates of the row's order."""
+        orders = self.orders().select("order_id", *ORDER_COLUMNS, "order_year")
+        return df.join(orders, "order_id", how)
+
     def lines(self) -> DataFrame:
         """Each order line once, with its net amount, whether or not its order is known."""
+        if self._prepared:
+            return self._prepared.read(PREPARED_LINES).drop(*ORDER_COLUMNS)
         return with_net_amount(self.table("order_lines").dropDuplicates(["order_id", "line_id"]))
 
     def sales(self) -> DataFrame:
         """One row per sale, with the columns of its order."""
-        return self.lines().join(self.orders(), "order_id")
+        if self._prepared:
+            return self._read_prepared(PREPARED_LINES).where(F.col("order_month").isNotNull())
+        return self.with_order(self.lines())
 
     def order_sales(self) -> DataFrame:
         """One row per order that has lines, with their totals. Rows count distinct orders."""
-        return self.lines().groupBy("order_id").agg(*line_totals()).join(self.orders(), "order_id")
+        if self._prepared:
+            return self._read_prepared(PREPARED_ORDERS)
+        return self.with_order(self.lines().groupBy("order_id").agg(*line_totals()))
 
     def orders_with_lines(self) -> DataFrame:
         """The orders of :meth:`order_sales`, for jobs that need no totals."""
-        ordered = self.table("order_lines").select("order_id").distinct()
-        return self.orders().join(ordered, "order_id")
+        if self._prepared:
+            return self.order_sales().drop("line_count", "units", "net_sales")
+        return self.with_order(self.table("order_lines").select("order_id").distinct())
 
     def corrections(self) -> DataFrame:
         """Each correction row once, with its net amount and its own dates."""

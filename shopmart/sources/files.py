@@ -17,6 +17,10 @@ class Folder:
     def _locate(self, name: str):
         return self._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
 
+    def full_path(self) -> str:
+        """The path with its file system, so that it holds from any working directory."""
+        return self._system.makeQualified(self._locate("")).toString()
+
     def children(self, name: str) -> list[str]:
         """The sorted names in a subfolder, leaving out hidden files and markers."""
         if not self._system.exists(self._locate(name)):

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from shopmart.sources.files import Folder
 from shopmart.sources.schemas import SCHEMAS
 
 CORRUPT_RECORD = "corrupt_record"
+FILE_FORMATS = ("parquet", "orc", "csv", "json")
 
 # Options under which the text formats keep microseconds, padding, line breaks and empty strings.
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
@@ -54,12 +54,6 @@ def literal_rows(
     return spark.sql("SELECT 1").select(F.inline(F.array(*structs).cast(ArrayType(schema))))
 
 
-def source_stamps(spark: SparkSession, source_dir: str, names: Iterable[str]) -> dict[str, str]:
-    """A stamp for each extract that changes when the extract is delivered anew."""
-    folder = Folder(spark, source_dir)
-    return {name: folder.stamp(f"{name}.parquet") for name in names}
-
-
 def write_table(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
 ) -> None:

@@ -13,12 +13,13 @@ The same file records how far each load has got, so data and progress cannot dis
 import json
 import uuid
 from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from shopmart.scratch import new_folder
@@ -49,6 +50,12 @@ class _Table:
     def with_folders(self, folders: list[str]) -> "_Table":
         return _Table(self.home, self.schema, self.partition_by, folders)
 
+    def only(self, partitions: Collection[Partition]) -> "_Table":
+        return self.with_folders([f for f in self.folders if _partition_of(f) in partitions])
+
+    def without(self, partitions: Collection[Partition]) -> "_Table":
+        return self.with_folders([f for f in self.folders if _partition_of(f) not in partitions])
+
 
 def _partition_of(folder: str) -> Partition:
     text = folder.rpartition("=")[2]
@@ -95,16 +102,15 @@ class Warehouse:
     def read(self, name: str, partitions: Collection[Partition] | None = None) -> DataFrame:
         """A table, or just the given partitions, in which case no others are even listed."""
         table = self._tables[name]
+        return self._scan(table if partitions is None else table.only(partitions))
+
+    def _scan(self, table: _Table) -> DataFrame:
         schema = StructType.fromJson(table.schema)
-        home = f"{self.path}/{table.home}"
-        paths = [
-            f"{home}/{folder}"
-            for folder in table.folders
-            if partitions is None or _partition_of(folder) in partitions
-        ]
-        if not paths:
+        if not table.folders:
             # The limit tells the optimizer that joins and unions with this table can be skipped.
             return literal_rows(self.spark, [], schema).limit(0)
+        home = f"{self.path}/{table.home}"
+        paths = [f"{home}/{folder}" for folder in table.folders]
         reader = self.spark.read.schema(schema).option("basePath", home)
         return reader.parquet(*paths).select(*schema.names)
 
@@ -116,6 +122,23 @@ class Warehouse:
         """Create a table, or replace its rows and schema."""
         self._tables[name] = self._extended(_Table.empty(name, df.schema, partition_by), df)
 
+    def replace_with_accepted(
+        self, name: str, df: DataFrame, columns: Sequence[str], partition_by: str
+    ) -> DataFrame:
+        """Make a table of the rows that are ``accepted`` and have a partition; return the rest.
+
+        ``df`` is computed only once. The other rows are written along, whole, to the null
+        partition, which is then left out of the table.
+        """
+        partition = F.when(F.col("accepted"), F.col(partition_by))
+        routed = df.withColumns(
+            {"set_aside": F.when(partition.isNull(), F.struct("*")), partition_by: partition}
+        ).select(*columns, "set_aside")
+        written = self._extended(_Table.empty(name, routed.schema, partition_by), routed)
+        table = _Table.empty(name, df.select(*columns).schema, partition_by)
+        self._tables[name] = table.with_folders(written.without([None]).folders)
+        return self._scan(written.only([None])).select("set_aside.*")
+
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to a table. Columns are matched by name, and surplus ones are ignored."""
         self._tables[name] = self._extended(self._tables[name], df)
@@ -124,9 +147,7 @@ class Warehouse:
         self, name: str, df: DataFrame, partitions: Collection[Partition]
     ) -> None:
         """Drop the given partitions, also those for which ``df`` has no rows, and add ``df``."""
-        table = self._tables[name]
-        kept = [folder for folder in table.folders if _partition_of(folder) not in partitions]
-        self._tables[name] = self._extended(table.with_folders(kept), df)
+        self._tables[name] = self._extended(self._tables[name].without(partitions), df)
 
     def _extended(self, table: _Table, df: DataFrame) -> _Table:
         write = f"write=w{uuid.uuid4().hex}"

@@ -1,6 +1,7 @@
 """Matching the stream of tracked purchases against the stream of orders."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,7 @@ from shopmart.concurrency import run_together
 from shopmart.plans.shop import with_order_dates
 from shopmart.scratch import materialize
 from shopmart.sources.warehouse import Warehouse, partitions_in
-from shopmart.streaming.batches import (
-    days_around,
-    merge_stream,
-    read_events,
-    read_stream,
-)
+from shopmart.streaming.batches import days_around, merge_stream, read_events, read_stream
 
 OUTCOMES, SEEN_ORDERS = "purchase_outcomes", "streamed_orders"
 _PURCHASE = ("event_id", "order_id", "amount", "event_at", "event_date")
@@ -34,7 +30,7 @@ def match_purchases(purchases: DataFrame, orders: DataFrame, tolerance: timedelt
     return joined.select(*purchases.columns, "header_total", outcome.alias("outcome"))
 
 
-def _match_batch(warehouse: Warehouse, batch: DataFrame, tolerance: timedelta) -> None:
+def _match_batch(warehouse: Warehouse, tolerance: timedelta, batch: DataFrame) -> None:
     """Match anew the days that received purchases, and those within reach of a new order."""
     batch = materialize(batch)
     purchases = batch.where(F.col("event_id").isNotNull()).select(*_PURCHASE)
@@ -78,7 +74,7 @@ def stream_purchase_matching(
     warehouse.declare(OUTCOMES, match_purchases(purchases, orders, tolerance).schema, "event_date")
 
     both = purchases.unionByName(orders, allowMissingColumns=True)
-    merge_stream(both, warehouse, "matching", lambda batch: _match_batch(warehouse, batch, tolerance))
+    merge_stream(both, warehouse, "matching", partial(_match_batch, warehouse, tolerance))
     return warehouse.read(OUTCOMES).drop("event_at", "event_date")
 
 

@@ -21,10 +21,10 @@ from shopmart.streaming.batches import (
     unseen_events,
 )
 
-HOURLY_SALES, COUNTED_PURCHASES, LATE_PURCHASES = "hourly_sales", "counted_purchases", "late_purchases"
+HOURLY_SALES = "hourly_sales"
+COUNTED_PURCHASES, LATE_PURCHASES = "counted_purchases", "late_purchases"
 CATEGORY_VIEWS, COUNTED_VIEWS = "category_views", "counted_views"
 CUSTOMER_TOTALS = "customer_totals"
-CUSTOMER_BUCKETS = 16
 
 
 def sales_per_window(purchases: DataFrame, duration: timedelta) -> DataFrame:
@@ -153,16 +153,19 @@ def stream_customer_totals(
     source_dir: str,
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
+    buckets: int = 16,
 ) -> DataFrame:
     """Upsert each customer's running totals into ``customer_totals`` as orders stream in.
 
     An old order that arrives late adds to the totals but does not displace the channel of a
     newer one. The table is kept in hash buckets, and a batch rewrites those that it touches.
+    The first run fixes the number of ``buckets``.
     """
     warehouse = Warehouse(spark, warehouse_dir)
+    buckets = warehouse.progress.setdefault("customer_buckets", buckets)
     orders = read_stream(spark, source_dir, "shop_orders", files_per_batch)
     orders = orders.where(F.col("customer_id").isNotNull()).select(
-        F.pmod(F.xxhash64("customer_id"), CUSTOMER_BUCKETS).alias("bucket"),
+        F.pmod(F.xxhash64("customer_id"), buckets).alias("bucket"),
         "customer_id",
         F.lit(1).alias("order_count"),
         F.col("header_total").alias("total_charged"),
@@ -175,9 +178,9 @@ def stream_customer_totals(
 
     def merge(batch: DataFrame) -> None:
         increments = materialize(_combine_customers(batch))
-        buckets = partitions_in(increments, "bucket")
-        both = warehouse.read(CUSTOMER_TOTALS, buckets).unionByName(increments)
-        warehouse.replace_partitions(CUSTOMER_TOTALS, _combine_customers(both), buckets)
+        touched = partitions_in(increments, "bucket")
+        both = warehouse.read(CUSTOMER_TOTALS, touched).unionByName(increments)
+        warehouse.replace_partitions(CUSTOMER_TOTALS, _combine_customers(both), touched)
 
     merge_stream(orders, warehouse, "customer_totals", merge)
     stored = warehouse.read(CUSTOMER_TOTALS).drop("bucket", "last_order_id")

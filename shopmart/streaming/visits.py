@@ -1,6 +1,7 @@
 """Following visitors through the event stream: their sessions and their abandoned carts."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,21 +89,22 @@ def stream_sessions(
     return sessions.drop("purchases", "end_date")
 
 
+def _as_alerts(carts: DataFrame, patience: timedelta) -> DataFrame:
+    deadline = (F.col("event_at") + F.lit(patience)).alias("abandoned_at")
+    return carts.select("event_id", "visitor_id", "product_id", deadline, "event_date")
+
+
 def abandoned_carts(events: DataFrame, patience: timedelta) -> DataFrame:
     """Among cart and purchase events, the carts that no other follows within ``patience``."""
     # Within one instant, carts sort before purchases, so such a purchase saves the cart.
-    tie_break = ["event_type", "event_id"]
-    linked = with_next(events, "visitor_id", "event_at", tie_break, F.col("event_at"), "next_at")
-    carts = linked.where(F.col("event_type") == "cart").withColumn(
-        "abandoned_at", F.col("event_at") + F.lit(patience)
-    )
-    left_alone = F.col("next_at").isNull() | (F.col("next_at") > F.col("abandoned_at"))
-    return carts.where(left_alone).select(
-        "event_id", "visitor_id", "product_id", "abandoned_at", "event_date"
-    )
+    order = ["event_at", "event_type", "event_id"]
+    linked = with_next(events, "visitor_id", order, F.col("event_at"), "next_at")
+    pause = F.col("next_at") - F.col("event_at")
+    left_alone = pause.isNull() | (pause > F.lit(patience))
+    return _as_alerts(linked.where((F.col("event_type") == "cart") & left_alone), patience)
 
 
-def _decide_carts(warehouse: Warehouse, batch: DataFrame, patience: timedelta) -> None:
+def _decide_carts(warehouse: Warehouse, patience: timedelta, batch: DataFrame) -> None:
     """Decide anew the carts near the batch's events, and those whose time has now run out."""
     batch = materialize(batch)
     latest = batch.agg(F.max("event_at")).first()[0]
@@ -144,8 +146,8 @@ def stream_abandoned_carts(
     warehouse = Warehouse(spark, warehouse_dir)
     events = _visitor_events(read_events(spark, source_dir, files_per_batch), lateness)
     warehouse.declare(CART_EVENTS, events.schema, "event_date")
-    warehouse.declare(ALERTS, abandoned_carts(events, patience).schema, "event_date")
-    merge_stream(events, warehouse, "carts", lambda batch: _decide_carts(warehouse, batch, patience))
+    warehouse.declare(ALERTS, _as_alerts(events, patience).schema, "event_date")
+    merge_stream(events, warehouse, "carts", partial(_decide_carts, warehouse, patience))
     return warehouse.read(ALERTS).drop("event_date")
 
 

@@ -36,12 +36,17 @@ def _agree(found, expected) -> bool:
     return found == expected
 
 
+def _rows_agree(found: tuple, expected: tuple) -> bool:
+    return len(found) == len(expected) and all(map(_agree, found, expected))
+
+
 def assert_rows(result: DataFrame, expected: DataFrame | Iterable[tuple]) -> None:
     """The rows are the expected ones, in any order and up to floating-point error."""
     if isinstance(expected, DataFrame):
         expected = expected.collect()
-    found, wanted = (sorted(map(tuple, rows), key=_sort_key) for rows in (result.collect(), expected))
-    wrong = [(a, b) for a, b in zip(found, wanted) if len(a) != len(b) or not all(map(_agree, a, b))]
+    found = sorted(map(tuple, result.collect()), key=_sort_key)
+    wanted = sorted(map(tuple, expected), key=_sort_key)
+    wrong = [pair for pair in zip(found, wanted) if not _rows_agree(*pair)]
     assert not wrong, f"found, expected: {wrong[:3]}"
     assert len(found) == len(wanted)
 

@@ -27,6 +27,26 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def configure(spark):
+    """Changes settings of the session for one test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    change(dict(before))
+
+
+@pytest.fixture
+def many_tasks(configure):
+    """Spreads even a few rows over all shuffle partitions, as a large input would be."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample extracts at three scales."""

@@ -21,8 +21,9 @@ def _arrow_table(rows: list[dict], schema: str) -> pa.Table:
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     """A DataFrame of the given tuples."""
-    names = StructType.fromDDL(schema).names
-    return spark.createDataFrame(_arrow_table([dict(zip(names, row)) for row in rows], schema))
+    fields = StructType.fromDDL(schema)
+    table = _arrow_table([dict(zip(fields.names, row)) for row in rows], schema)
+    return spark.createDataFrame(table, fields)
 
 
 def write_extracts(folder: Path, **tables: list[dict]) -> str:
@@ -164,6 +165,9 @@ def _sales(dice: _Dice) -> dict[str, list[dict]]:
             discount_rate=dice.money("0", "0", "0.10", "0.01", "1", "1.01", "-0.10", None),
         )
 
+    def shipping_days(placed: dict) -> list[date]:
+        return [placed["ordered_at"].date() + timedelta(days) for days in (-1, 0, 3, 40)]
+
     orders = [
         dict(
             order_id=n,
@@ -184,10 +188,7 @@ def _sales(dice: _Dice) -> dict[str, list[dict]]:
             line_id=n,
             order_id=(order_id := dice.pick(5, *[dice.randint(0, 310) for _ in range(5)])),
             tax_rate=dice.money("0", "0.08", None),
-            shipped_on=dice.pick(
-                None,
-                *[orders[order_id % 300]["ordered_at"].date() + timedelta(d) for d in (-1, 0, 3, 40)],
-            ),
+            shipped_on=dice.pick(None, *shipping_days(orders[order_id % 300])),
             is_returned=dice.pick(True, False, None),
             **values(),
         )
@@ -276,7 +277,11 @@ def _text_lines(dice: _Dice) -> dict[str, list[dict]]:
 
     def json_record() -> str:
         values = fields()
-        lines = [fields(), {"quantity": dice.pick(3, -3, 1.5, True), "price": dice.pick(2.5, 7)}, {}]
+        lines = [
+            fields(),
+            {"quantity": dice.pick(3, -3, 1.5, True), "price": dice.pick(2.5, 7)},
+            {},
+        ]
         document = dict(order_no=values["order_no"], extra=[1], lines=dice.pick(lines, [], None))
         text = json.dumps(document | dice.pick({}, {"buyer": None}, {"buyer": values}))
         return mostly((text,), (text[:-1], f"[{text}]", f"{text} {text}", "timed out", "{}")) or ""

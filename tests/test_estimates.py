@@ -20,7 +20,8 @@ def source(request):
 
 def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, source):
     exact = connect(source).sql("""
-        SELECT category_id, list_sort(list((gross_amount * (1 - coalesce(discount_rate, 0)))::DOUBLE))
+        SELECT category_id,
+            list_sort(list((gross_amount * (1 - coalesce(discount_rate, 0)))::DOUBLE))
         FROM (SELECT DISTINCT * FROM order_lines) LEFT JOIN shop_products USING (product_id)
         GROUP BY ALL""")
     values = dict(exact.fetchall())
@@ -37,7 +38,8 @@ def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, source):
 
 def test_buyer_estimates_are_close_in_every_period(spark, source):
     exact = connect(source).sql("""
-        SELECT kind, if(kind = 'all', NULL, date_trunc(replace(kind, 'all', 'day'), ordered_at))::DATE,
+        SELECT kind,
+            if(kind = 'all', NULL, date_trunc(replace(kind, 'all', 'day'), ordered_at))::DATE,
             count(*), count(DISTINCT customer_id)
         FROM (SELECT *, unnest(['day', 'month', 'year', 'all']) AS kind FROM shop_orders)
         WHERE customer_id IS NOT NULL
@@ -66,7 +68,9 @@ def test_approximate_scores_follow_the_quintiles(spark, source):
             assert cuts_below(row) / 5 - 0.01 <= share_below <= (cuts_below(row) + 1) / 5 + 0.01
 
 
-def test_searches_ignore_case_padding_repeats_and_broken_payloads(spark, awkward_shop, awkward_rows):
+def test_searches_ignore_case_padding_repeats_and_broken_payloads(
+    spark, awkward_shop, awkward_rows
+):
     searches = {
         row["event_id"]
         for row in awkward_rows["shop_events"]

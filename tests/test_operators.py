@@ -15,6 +15,7 @@ from shopmart.operators.allocation import allocate
 from shopmart.operators.baskets import association_rules, frequent_pairs
 from shopmart.operators.graph import ancestor_paths, connected_components
 from shopmart.operators.history import apply_scd1
+from shopmart.operators.joins import crowded_keys
 from shopmart.operators.ordering import running_sums, with_next
 from shopmart.operators.quantiles import exact_quantiles
 from shopmart.operators.similarity import near_duplicates
@@ -36,7 +37,16 @@ def test_running_sums_carry_across_ranges(spark, dice):
     assert_rows(summed.select("place", "sum"), expected)
 
 
-def test_the_next_row_is_found_within_and_across_hours(spark, dice):
+def test_running_sums_restart_in_each_group_however_many_ranges_it_spans(spark, dice, many_tasks):
+    groups = [*[50] * 100, *[None] * 40, *range(100)]
+    rows = [(dice.choice(groups), n, dice.choice([None, -3, 5])) for n in range(2000)]
+    table = frame(spark, "key int, id int, value int", rows)
+    plain = F.zeroifnull(F.sum("value").over(Window.partitionBy("key").orderBy("id")))
+    summed = running_sums(table, ["id"], {"sum": F.col("value")}, by=["key"])
+    assert_rows(summed, table.select("*", plain))
+
+
+def test_the_next_row_is_found_within_and_across_ranges(spark, dice, many_tasks):
     start = datetime(2024, 3, 10)
     rows = [
         (dice.choice([1, 1, 2, None]), start + timedelta(minutes=dice.randrange(0, 3000, 10)), n)
@@ -45,7 +55,7 @@ def test_the_next_row_is_found_within_and_across_hours(spark, dice):
     events = frame(spark, "key int, at timestamp_ntz, id int", rows)
     value = F.nullif(F.col("id") % 7, F.lit(0))
     plain = F.lead(value).over(Window.partitionBy("key").orderBy("at", "id"))
-    assert_rows(with_next(events, "key", "at", ["id"], value, "next"), events.select("*", plain))
+    assert_rows(with_next(events, "key", ["at", "id"], value, "next"), events.select("*", plain))
 
 
 @pytest.mark.parametrize(("interpolate", "method"), [(True, "linear"), (False, "inverted_cdf")])
@@ -61,12 +71,15 @@ def test_exact_quantiles(spark, dice, interpolate, method):
     values = frame(spark, "name string, value bigint", rows)
     assert_rows(
         exact_quantiles(values, ["name"], "value", shares, interpolate),
-        [(n, *np.quantile(v, [*shares.values()], method=method).tolist()) for n, v in groups.items()],
+        [
+            (name, *np.quantile(numbers, [*shares.values()], method=method).tolist())
+            for name, numbers in groups.items()
+        ],
     )
 
 
 @pytest.mark.parametrize("rows_per_task", [1000, 2])
-def test_allocation_is_the_same_in_one_task_or_many(spark, rows_per_task):
+def test_allocation_is_the_same_in_one_task_or_many(spark, rows_per_task, many_tasks):
     cases = [
         ("1.00", [1, 1, 1], ["0.34", "0.33", "0.33"]),
         ("-1.00", [0, None, -4], ["-0.34", "-0.33", "-0.33"]),
@@ -78,8 +91,9 @@ def test_allocation_is_the_same_in_one_task_or_many(spark, rows_per_task):
     weights = [(key, *part) for key, case in enumerate(cases) for part in enumerate(case[1])]
     wholes = frame(spark, "key int, fee decimal(18,2)", fees)
     parts = frame(spark, "key int, no int, weight decimal(18,2)", weights)
+    crowded = crowded_keys(parts, ["key"], rows_per_task)
     assert_rows(
-        allocate(wholes, parts, "key", "fee", "weight", "no", rows_per_task).drop("weight"),
+        allocate(wholes, parts, "key", "fee", "weight", "no", crowded).drop("weight"),
         [(key, no, Decimal(x)) for key, case in enumerate(cases) for no, x in enumerate(case[2])],
     )
 
@@ -141,7 +155,8 @@ def test_near_duplicates_are_all_found_once(spark, dice):
         for (low, a), (high, b) in combinations(members, 2)
         if (edits := edit_distance(a, b)) <= 1
     ]
-    names = frame(spark, "id int, land string, name string", [*rows, (-1, None, "a"), (-2, "X", None)])
+    incomplete = [(-1, None, "a"), (-2, "X", None)]
+    names = frame(spark, "id int, land string, name string", rows + incomplete)
     assert_rows(near_duplicates(names, "id", "land", "name", chunk_size=4), expected)
 
 

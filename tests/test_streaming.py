@@ -66,8 +66,8 @@ def test_an_alert_waits_for_the_deadline_and_yields_to_a_delayed_purchase(
     spark, deliver, warehouse_dir
 ):
     def alerts_after(*events):
-        source = deliver(shop_events=list(events))
-        return [row.event_id for row in stream_abandoned_carts(spark, source, warehouse_dir).collect()]
+        alerts = stream_abandoned_carts(spark, deliver(shop_events=list(events)), warehouse_dir)
+        return [row.event_id for row in alerts.collect()]
 
     cart, at_deadline = event(1, "2024-01-01 23:00", "cart"), event(2, "2024-01-02 01:00", "view")
     assert alerts_after(cart, at_deadline) == []
@@ -94,5 +94,6 @@ def test_live_sales_survive_a_restart_and_drop_only_what_is_behind_the_watermark
     with stopped_at_release(1, published=True):
         run_after(first)
     run_after(first)
-    windows = run_after(event(2, "2024-03-10 02:31", "purchase"), event(3, "2024-03-01", "purchase"))
+    too_old = event(3, "2024-03-01", "purchase")
+    windows = run_after(event(2, "2024-03-10 02:31", "purchase"), too_old)
     assert_rows(windows, [(datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 2, 45), 2, 0.0)])

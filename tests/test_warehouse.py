@@ -48,6 +48,14 @@ def test_replacing_partitions_empties_those_without_new_rows(spark, warehouse):
     assert warehouse.read("sales", [FEBRUARY]).inputFiles() == untouched
 
 
+def test_rows_that_are_not_accepted_come_back_whole(spark, warehouse):
+    rows = [(JANUARY, 1, True), (JANUARY, 2, False), (FEBRUARY, 3, None), (None, 4, True)]
+    checked = frame(spark, "month date, n int, accepted boolean", rows)
+    others = warehouse.replace_with_accepted("sales", checked, ["month", "n"], "month")
+    assert_rows(warehouse.read("sales"), [(JANUARY, 1)])
+    assert_rows(others, rows[1:])
+
+
 def test_the_second_of_two_writers_is_refused(spark, warehouse):
     rival = Warehouse(spark, warehouse.path)
     warehouse.publish(step=2)
