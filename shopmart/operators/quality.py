@@ -3,11 +3,12 @@
 from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopmart.functions.money import total
 from shopmart.functions.text import strip_padding
 
 Parser = Callable[[Column], Column]
@@ -53,6 +54,31 @@ def validate(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     )
 
 
+def row_checksum(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of a row. The hash function skips nulls, so their positions are hashed too."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
+def audit_keys(df: DataFrame, key: Sequence[str], required: Sequence[str]) -> DataFrame:
+    """One row that counts the flaws of a keyed table.
+
+    ``incomplete_rows`` lack a key or required value, ``repeated_rows`` are those beyond the first
+    of each key, and ``conflicting_keys`` have rows that differ. Only checksums are shuffled.
+    """
+    checksum = row_checksum(df.columns)
+    keys = df.groupBy(*key).agg(
+        F.count("*").alias("_rows"),
+        F.count_if(reduce(or_, map(F.isnull, [*key, *required]))).alias("_incomplete"),
+        (F.min(checksum) < F.max(checksum)).alias("_conflicts"),
+    )
+    return keys.agg(
+        total("_rows").alias("row_count"),
+        total("_incomplete").alias("incomplete_rows"),
+        total(F.col("_rows") - 1).alias("repeated_rows"),
+        F.count_if("_conflicts").alias("conflicting_keys"),
+    )
+
+
 def find_orphans(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The child rows whose foreign key is filled in but matches no parent."""
     return child.dropna(subset=list(keys)).join(parent.select(*keys), list(keys), "left_anti")

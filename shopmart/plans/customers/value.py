@@ -3,10 +3,12 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopmart.concurrency import run_together
 from shopmart.functions.money import as_doubles, ratio
 from shopmart.operators.olap import top_n
 from shopmart.operators.quantiles import exact_quantiles
@@ -57,9 +59,9 @@ def top_customers(spark: SparkSession, source_dir: str, places: int = 100) -> Da
     )
 
 
-def rfm_measures(shop: Shop, as_of: date) -> DataFrame:
+def rfm_measures(orders: DataFrame, as_of: date) -> DataFrame:
     """Days since the last order, number of orders and net spent, from sales before ``as_of``."""
-    return _customer_totals(shop.order_sales().where(F.col("order_date") < as_of)).select(
+    return _customer_totals(orders.where(F.col("order_date") < as_of)).select(
         "customer_id",
         F.datediff(F.lit(as_of), "last_order_date").alias("recency_days"),
         F.col("order_count").alias("frequency"),
@@ -84,6 +86,13 @@ def rfm_scores(measures: DataFrame, cuts: Mapping[str, Sequence[Decimal | float]
     return measures.withColumns(scores).withColumns(as_doubles("monetary"))
 
 
+def _exact_rfm_scores(orders: DataFrame, as_of: date) -> DataFrame:
+    measures = materialize(rfm_measures(orders, as_of))
+    values = measures.unpivot([], list(RFM), "measure", "value")
+    quintiles = exact_quantiles(values, ["measure"], "value", QUINTILES, interpolate=False)
+    return rfm_scores(measures, {measure: cuts for measure, *cuts in quintiles.collect()})
+
+
 def segment_customers(
     spark: SparkSession,
     source_dir: str,
@@ -94,10 +103,7 @@ def segment_customers(
 
     The scores are stored in ``customer_segments``; an ``rfm_cell`` of 555 marks the best.
     """
-    measures = materialize(rfm_measures(Shop(spark, source_dir), as_of))
-    values = measures.unpivot([], list(RFM), "measure", "value")
-    quintiles = exact_quantiles(values, ["measure"], "value", QUINTILES, interpolate=False)
-    scored = rfm_scores(measures, {measure: cuts for measure, *cuts in quintiles.collect()})
+    scored = _exact_rfm_scores(Shop(spark, source_dir).order_sales(), as_of)
     cell = F.format_string("%d%d%d", "r_score", "f_score", "m_score")
 
     warehouse = Warehouse(spark, warehouse_dir)
@@ -113,10 +119,45 @@ def rfm_scores_approx(
 
     The measures are exact. Each cut is off by at most ``rank_error`` of the customers.
     """
-    measures = rfm_measures(Shop(spark, source_dir), as_of).withColumns(as_doubles("monetary"))
-    measures = materialize(measures)
+    measures = rfm_measures(Shop(spark, source_dir).order_sales(), as_of)
+    measures = materialize(measures.withColumns(as_doubles("monetary")))
     cuts = measures.approxQuantile(RFM, list(QUINTILES.values()), rank_error)
     return rfm_scores(measures, dict(zip(RFM, cuts)))
 
 
-JOBS = (customer_value, top_customers, segment_customers, rfm_scores_approx)
+def _segment_name() -> Column:
+    """What marketing calls a customer, by how recently and how often they bought."""
+    recent, frequent = F.col("r_score"), F.col("f_score")
+    return (
+        F.when((recent >= 4) & (frequent >= 4), "champion")
+        .when((recent >= 3) & (frequent >= 3), "loyal")
+        .when(recent >= 3, "promising")
+        .when(frequent >= 3, "at_risk")
+        .otherwise("dormant")
+    )
+
+
+def segment_migration(
+    spark: SparkSession,
+    source_dir: str,
+    since: date = date(2024, 6, 1),
+    as_of: date = date(2024, 12, 1),
+) -> DataFrame:
+    """How many customers moved from each segment to each other one between two dates.
+
+    The segments follow from the recency and frequency scores of each date. Customers who had
+    not bought before ``since`` start as ``new``.
+    """
+    orders = Shop(spark, source_dir).order_sales().select("customer_id", "order_date", "net_sales")
+    scores_on = partial(_exact_rfm_scores, materialize(orders))
+    before, after = run_together(spark, lambda: scores_on(since), lambda: scores_on(as_of))
+    moves = after.select("customer_id", _segment_name().alias("to_segment")).join(
+        before.select("customer_id", _segment_name().alias("from_segment")), "customer_id", "left"
+    )
+    counts = moves.fillna("new").groupBy("from_segment", "to_segment").count()
+    started_there = F.sum("count").over(Window.partitionBy("from_segment"))
+    shares = counts.withColumn("share_of_segment", ratio("count", started_there))
+    return shares.withColumnRenamed("count", "customers")
+
+
+JOBS = (customer_value, top_customers, segment_customers, rfm_scores_approx, segment_migration)

@@ -12,6 +12,7 @@ from shopmart.functions.dates import day_of, seconds_between
 from shopmart.functions.money import rate_or_zero
 from shopmart.operators import quality
 from shopmart.plans.shop import Shop
+from shopmart.sources.schemas import ASSUMPTIONS
 
 # Child table, the column that it shares with its parent, and the parent table.
 FOREIGN_KEYS = (
@@ -23,6 +24,26 @@ FOREIGN_KEYS = (
 )
 
 
+def check_extracts(
+    spark: SparkSession, source_dir: str, tables: Sequence[str] = tuple(ASSUMPTIONS)
+) -> DataFrame:
+    """Verify what all other jobs assume of the extracts: required values, and sound keys.
+
+    A table has ``passed`` if no required value is missing, and if its key is unique or, where
+    rows may be delivered again, shared only by equal rows.
+    """
+    shop = Shop(spark, source_dir)
+
+    def check(name: str) -> DataFrame:
+        assumed = ASSUMPTIONS[name]
+        counts = quality.audit_keys(shop.table(name), assumed.key, assumed.required)
+        key_flaws = F.col("conflicting_keys" if assumed.may_repeat else "repeated_rows")
+        passed = (F.col("incomplete_rows") == 0) & (key_flaws == 0)
+        return counts.select(F.lit(name).alias("table_name"), "*", passed.alias("passed"))
+
+    return reduce(DataFrame.union, map(check, tables))
+
+
 def find_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the rows whose foreign key leads nowhere, once for each broken key."""
     shop = Shop(spark, source_dir)
@@ -104,4 +125,4 @@ def event_arrival_report(
     )
 
 
-JOBS = (find_orphans, profile_columns, reconcile_order_totals, event_arrival_report)
+JOBS = (check_extracts, find_orphans, profile_columns, reconcile_order_totals, event_arrival_report)

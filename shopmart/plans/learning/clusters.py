@@ -73,8 +73,8 @@ def cluster_customers(
     The measures are logged and standardised first. K-means can settle on a poor solution, so it
     is started several times. The scaling and the centres are stored in ``customer_clusters``.
     """
-    measures = rfm_measures(Shop(spark, source_dir), as_of).withColumns(as_doubles("monetary"))
-    measures = materialize(measures)
+    measures = rfm_measures(Shop(spark, source_dir).order_sales(), as_of)
+    measures = materialize(measures.withColumns(as_doubles("monetary")))
     warehouse = Warehouse(spark, warehouse_dir)
     fitted = _fit_clusters(measures, clusters, seed, starts)
     warehouse.replace(CLUSTERS, literal_rows(spark, fitted, _CLUSTER_SCHEMA))

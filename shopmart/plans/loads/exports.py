@@ -8,18 +8,17 @@ from pyspark.sql import functions as F
 
 from shopmart.concurrency import run_together
 from shopmart.functions.money import total
+from shopmart.operators.quality import row_checksum
 from shopmart.plans.shop import Shop
 from shopmart.scratch import new_folder
 from shopmart.sources.tables import read_source, write_table
 
 
 def _control_totals(orders: DataFrame, columns: Sequence[str]) -> DataFrame:
-    # The hash skips nulls, so their positions are hashed too.
-    row_hash = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20,0)")
     return orders.groupBy("order_year").agg(
         F.count("*").alias("order_count"),
         total("header_total").cast("double").alias("total_charged"),
-        F.sum(row_hash).alias("checksum"),
+        F.sum(row_checksum(columns).cast("decimal(20,0)")).alias("checksum"),
     )
 
 

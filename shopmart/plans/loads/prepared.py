@@ -16,8 +16,7 @@ from shopmart.sources.warehouse import Warehouse
 
 
 def _store_sales(shop: Shop, warehouse: Warehouse) -> None:
-    lines = shop.lines()
-    lines = shop.with_order(lines, "left").select(*lines.columns, *ORDER_COLUMNS)
+    lines = shop.with_order(shop.lines(), "left").drop("order_year")
     warehouse.replace(PREPARED_LINES, lines, "order_month")
 
     sales = warehouse.read(PREPARED_LINES).where(F.col("order_month").isNotNull())

@@ -1,11 +1,10 @@
-"""Which products carry the sales, which do not move, and how they respond to price."""
+"""Which products carry the sales, which sell steadily, and which do not move."""
 
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmart.functions.dates import quarter_of
 from shopmart.functions.money import ratio
 from shopmart.operators import olap
 from shopmart.operators.ordering import running_sums
@@ -119,34 +118,34 @@ def slow_movers(spark: SparkSession, source_dir: str, idle_days: int = 90) -> Da
     )
 
 
-def price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """By how many percent a category's unit sales move when a list price moves by one percent.
+def demand_variability(
+    spark: SparkSession, source_dir: str, weeks: int = 52, x_limit: float = 0.5, y_limit: float = 1
+) -> DataFrame:
+    """Class products by how steadily they sell, which decides how much safety stock they need.
 
-    Regresses the log of quarterly units on the log of the quarter's first list price. Each
-    product is compared only with itself, so products whose price never changed tell nothing
-    and are left out.
+    ``variation`` is the standard deviation of weekly units over their mean, for the ``weeks``
+    that end with the latest order; weeks without sales count as 0. Class X is steady up to
+    ``x_limit``, Y goes up to ``y_limit``, and Z is erratic. Only positive quantities count.
     """
     shop = Shop(spark, source_dir)
-    key = ["product_id", "quarter"]
-    sales = shop.sales().withColumn("quarter", quarter_of("order_date"))
-    units = sales.groupBy(*key).agg(F.sum("quantity").alias("units"))
-    listings = shop.table("price_snapshots").withColumn("quarter", quarter_of("snapshot_on"))
-    prices = listings.groupBy(*key).agg(F.min_by("list_price", "snapshot_on").alias("price"))
-    observations = units.join(prices, key).where((F.col("units") > 0) & (F.col("price") > 0))
-
-    log_price, log_units, count = F.log("price"), F.log("units"), F.count("*")
-    products = observations.groupBy("product_id").agg(
-        count.alias("observations"),
-        (F.min("price") < F.max("price")).alias("was_repriced"),
-        (F.covar_pop(log_price, log_units) * count).alias("covariation"),
-        (F.var_pop(log_price) * count).alias("variation"),
+    report_day = shop.orders().agg(F.max("order_date")).scalar()
+    weekly = (
+        shop.sales()
+        .withColumn("age", F.floor(F.datediff(report_day, "order_date") / 7))
+        .where((F.col("age") < weeks) & (F.col("quantity") > 0) & F.col("product_id").isNotNull())
+        .groupBy("product_id", "age")
+        .agg(F.sum("quantity").cast("decimal(17,0)").alias("units"))
     )
-    repriced = products.where("was_repriced").join(shop.table("shop_products"), "product_id")
-    return repriced.groupBy("category_id").agg(
-        F.count("*").alias("products"),
-        F.sum("observations").alias("observations"),
-        F.round(ratio(F.sum("covariation"), F.sum("variation")), 8).alias("elasticity"),
+    # Weeks without sales add nothing to either sum, so they need no rows.
+    units, squares = F.sum("units"), F.sum(F.col("units") * F.col("units"))
+    products = weekly.groupBy("product_id").agg(
+        F.count("*").alias("selling_weeks"),
+        ratio(units, F.lit(weeks)).alias("mean_units"),
+        ratio(F.sqrt(weeks * squares - units * units), units).alias("variation"),
     )
+    variation = F.col("variation")
+    xyz_class = F.when(variation <= x_limit, "X").when(variation <= y_limit, "Y").otherwise("Z")
+    return products.withColumn("xyz_class", xyz_class)
 
 
-JOBS = (top_products, share_of_parent, abc_classes, sales_by_tag, slow_movers, price_elasticity)
+JOBS = (top_products, share_of_parent, abc_classes, sales_by_tag, slow_movers, demand_variability)

@@ -83,4 +83,36 @@ def allocate_shipping_fees(spark: SparkSession, source_dir: str) -> DataFrame:
     return shares.drop("gross_amount").withColumnRenamed("allocated", "allocated_fee")
 
 
-JOBS = (shipping_delays, shipping_backlog, allocate_shipping_fees)
+def build_fulfilment_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An accumulating snapshot of orders: the milestones that each has reached, and when.
+
+    An order is complete once all its lines have shipped. ``status_by_lines`` is the status that
+    the lines imply, so a header that says otherwise stands out.
+    """
+    shop = Shop(spark, source_dir)
+    open_lines = F.count("*") - F.count("shipped_on")
+    lines_by_order = shop.lines().groupBy("order_id")
+    progress = lines_by_order.agg(
+        F.count("*").alias("line_count"),
+        open_lines.alias("open_lines"),
+        F.count_if("is_returned").alias("returned_lines"),
+        F.min("shipped_on").alias("first_shipped_on"),
+        F.when(open_lines == 0, F.max("shipped_on")).alias("completed_on"),
+    )
+    status = (
+        F.when(F.col("completed_on").isNotNull(), "fulfilled")
+        .when(F.col("first_shipped_on").isNotNull(), "partial")
+        .otherwise("open")
+    )
+    orders = shop.orders().select("order_id", "order_date", "order_status")
+    fact = orders.join(progress, "order_id", "left").fillna(0)
+    return fact.withColumns(
+        {
+            "days_to_first_shipment": F.datediff("first_shipped_on", "order_date"),
+            "days_to_completion": F.datediff("completed_on", "order_date"),
+            "status_by_lines": status,
+        }
+    )
+
+
+JOBS = (shipping_delays, shipping_backlog, allocate_shipping_fees, build_fulfilment_fact)

@@ -88,8 +88,8 @@ class Shop:
 
     def with_order(self, df: DataFrame, how: str = "inner") -> DataFrame:
         """Add the customer, channel, country, status and dates of the row's order."""
-        orders = self.orders().select("order_id", *ORDER_COLUMNS, "order_year")
-        return df.join(orders, "order_id", how)
+        joined = df.join(self.orders(), "order_id", how)
+        return joined.select(*df.columns, *ORDER_COLUMNS, "order_year")
 
     def lines(self) -> DataFrame:
         """Each order line once, with its net amount, whether or not its order is known."""

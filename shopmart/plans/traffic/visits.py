@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from shopmart.functions.dates import month_of
 from shopmart.functions.money import as_doubles, ratio, total
 from shopmart.functions.records import json_string_member
-from shopmart.functions.text import lower_label, null_if_empty
+from shopmart.functions.text import null_if_empty
 from shopmart.operators import olap
 from shopmart.operators.events import funnel, look_back, merge_sessions, session_fragments
-from shopmart.operators.sketches import frequent_items
 from shopmart.plans.shop import Shop
 from shopmart.scratch import materialize
 
@@ -95,17 +94,4 @@ def drill_across(spark: SparkSession, source_dir: str) -> DataFrame:
     return both.withColumns({**as_doubles("net_sales"), "units_per_view": ratio("units", "views")})
 
 
-def frequent_searches_approx(
-    spark: SparkSession, source_dir: str, share: float = 0.005, error: float = 0.001
-) -> DataFrame:
-    """The search terms that make up at least ``share`` of all searches, from one small sketch.
-
-    Counts are off by less than ``error`` of all searches. Case and padding are ignored.
-    """
-    term = lower_label(json_string_member("props", "q")).alias("term")
-    events = Shop(spark, source_dir).events("event_type", term)
-    searches = events.where((F.col("event_type") == "search") & F.col("term").isNotNull())
-    return frequent_items(searches, "term", share, error).toDF("term", "searches", "total_searches")
-
-
-JOBS = (sessionize, conversion_funnel, purchase_attribution, drill_across, frequent_searches_approx)
+JOBS = (sessionize, conversion_funnel, purchase_attribution, drill_across)

@@ -21,6 +21,16 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine inputs are small, so the fixed cost of each task and file is what counts.
+LOCAL_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    # Write no checksum file beside each data file.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master comes from ``spark-submit`` or from ``settings``."""
@@ -29,14 +39,6 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session for one machine, where inputs are small and listing folders is cheap."""
-    return build_session(
-        {
-            "spark.master": f"local[{cores}]",
-            "spark.sql.shuffle.partitions": str(cores),
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
-            "spark.ui.showConsoleProgress": "false",
-            **(settings or {}),
-        }
-    )
+    """Start a session for one machine."""
+    machine = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session({**LOCAL_SETTINGS, **machine, **(settings or {})})

@@ -1,4 +1,10 @@
-"""The declared schema of every raw extract. Timestamps carry no zone and hold UTC."""
+"""The declared schema of every raw extract, and the little that jobs assume about its rows.
+
+Timestamps carry no zone and hold UTC.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 SHOP = {
     "order_lines": """
@@ -56,3 +62,41 @@ LEDGER = {
 }
 
 SCHEMAS = {**SHOP, **LEDGER}
+
+
+@dataclass(frozen=True)
+class Assumptions:
+    """The ``key`` and the ``required`` columns are never null, and the key is unique.
+
+    Where rows ``may_repeat``, all rows of one key are equal in every column instead.
+    """
+
+    key: Sequence[str]
+    required: Sequence[str] = ()
+    may_repeat: bool = False
+
+
+ASSUMPTIONS = {
+    "order_lines": Assumptions(
+        ["line_id"], ["order_id", "quantity", "gross_amount"], may_repeat=True
+    ),
+    "shop_orders": Assumptions(["order_id"], ["ordered_at", "loaded_at", "order_status"]),
+    "order_corrections": Assumptions(
+        ["batch_no", "line_id"],
+        ["order_id", "ordered_at", "quantity", "gross_amount", "is_deleted"],
+        may_repeat=True,
+    ),
+    "shop_customers": Assumptions(["customer_id"], ["account_no", "signed_up_on"]),
+    "customer_changes": Assumptions(
+        ["change_id"], ["customer_id", "effective_on", "recorded_at", "is_deleted"], may_repeat=True
+    ),
+    "shop_products": Assumptions(["product_id"], ["sku"]),
+    "price_snapshots": Assumptions(["product_id", "snapshot_on"], may_repeat=True),
+    "shop_events": Assumptions(
+        ["event_id"], ["event_at", "received_at", "event_type"], may_repeat=True
+    ),
+    "dirty_lines": Assumptions(["record_id"], ["received_at"]),
+    "feed_records": Assumptions(["record_id"], ["file_name", "file_format", "raw_text"]),
+    "product_categories": Assumptions(["category_id"], ["category_name"]),
+    "shop_countries": Assumptions(["country_code"], ["country_name"]),
+}

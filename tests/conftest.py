@@ -8,6 +8,7 @@ import pytest
 from shopmart.session import local_session
 from shopmart.sources.schemas import SCHEMAS
 from tests.extracts import awkward_extracts, write_extracts
+from tests.inspecting import task_log_settings
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +21,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with daylight saving time exposes any result that depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.crossJoin.enabled": "false",
+            **task_log_settings(tmp_path_factory.mktemp("task-log")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -242,6 +242,7 @@ def _events(dice: _Dice, orders: list[dict]) -> list[dict]:
                 event_at=at,
                 received_at=at + timedelta(hours=dice.pick(0, 0, 0, 1, 1.0001, 100, -0.5)),
                 visitor_id=dice.key(25),
+                customer_id=n % 3 if n % 23 == 0 else None,
                 event_type=kind,
                 product_id=dice.key(34),
                 order_id=dice.pick(placed["order_id"], placed["order_id"], 999, None),

@@ -1,9 +1,46 @@
 """Looking at how Spark plans and runs a job."""
 
 import io
+import json
+from collections.abc import Callable
 from contextlib import redirect_stdout
+from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+_UNREAD_EVENTS = (
+    "SparkListenerJobStart",
+    "SparkListenerStageSubmitted",
+    "SparkListenerStageCompleted",
+    "SparkListenerTaskStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
+
+def task_log_settings(folder: Path) -> dict[str, str]:
+    """Settings that make Spark record its finished tasks in one plain file."""
+    return {
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(folder),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.includeTaskMetricsAccumulators": "false",
+        "spark.eventLog.excludedPatterns": ",".join(_UNREAD_EVENTS),
+    }
+
+
+def most_rows_in_a_task(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
+    """Run a job, and tell how many shuffled rows its busiest task had to read."""
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("*.inprogress")
+    listeners = spark.sparkContext._jsc.sc().listenerBus()
+    listeners.waitUntilEmpty()
+    with log.open() as lines:
+        lines.seek(0, io.SEEK_END)
+        job().write.format("noop").mode("append").save()
+        listeners.waitUntilEmpty()
+        tasks = [json.loads(line)["Task Metrics"] for line in lines if '"Task Metrics"' in line]
+    return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
 
 
 def plan_of(df: DataFrame) -> str:
@@ -11,3 +48,9 @@ def plan_of(df: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         df.explain("formatted")
     return printed.getvalue()
+
+
+def scans_of(df: DataFrame, table: str) -> list[str]:
+    """The steps of the plan that read a table's files."""
+    steps = plan_of(df).split("\n\n")
+    return [step for step in steps if "ReadSchema" in step and f"/{table}" in step]

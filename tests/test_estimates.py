@@ -8,7 +8,7 @@ import pytest
 from shopmart.plans.customers.retention import distinct_rollup_approx
 from shopmart.plans.customers.value import rfm_scores_approx
 from shopmart.plans.sales.figures import distribution_approx
-from shopmart.plans.traffic.visits import frequent_searches_approx
+from shopmart.plans.traffic.searches import frequent_searches_approx
 from tests.comparing import assert_rows, connect
 from tests.extracts import event
 

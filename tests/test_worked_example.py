@@ -1,7 +1,4 @@
-"""Reports on seven lines, against answers worked out by hand.
-
-The lines hold an empty month, a return, a tie, and a product that repeats within an order.
-"""
+"""Reports on a few rows, against answers worked out by hand."""
 
 from datetime import date
 from decimal import Decimal
@@ -10,8 +7,10 @@ import pytest
 
 from shopmart.plans.customers.retention import cohort_retention
 from shopmart.plans.customers.value import segment_customers
+from shopmart.plans.intake.audits import check_extracts
 from shopmart.plans.products.affinity import basket_pairs
 from shopmart.plans.products.performance import abc_classes
+from shopmart.plans.products.pricing import price_index
 from shopmart.plans.sales.figures import return_rates, sales_kpis
 from tests.comparing import assert_rows
 from tests.extracts import line, order
@@ -19,6 +18,7 @@ from tests.extracts import line, order
 
 @pytest.fixture
 def source(deliver):
+    """Lines with an empty month, a return, a tie, and a product that repeats within an order."""
     return deliver(
         shop_countries=[],
         shop_products=[],
@@ -70,3 +70,36 @@ def test_cohorts_include_the_empty_month(spark, source):
 
 def test_basket_pairs(spark, source):
     assert_rows(basket_pairs(spark, source, min_orders=2), [(1, 2, 2, 0.5, 2 / 3, 1.0, 4 / 3)])
+
+
+def test_the_price_index_ignores_a_shift_to_dearer_products(spark, deliver):
+    source = deliver(
+        shop_products=[],
+        shop_orders=[order(month, f"2024-0{month}-01") for month in (1, 2, 3)],
+        order_lines=[
+            line(1, 1, 1, "90", quantity=9),
+            line(2, 1, 2, "100"),
+            line(3, 2, 1, "10"),
+            line(4, 2, 2, "900", quantity=9),
+            line(5, 3, 1, "11"),
+        ],
+    )
+    index = price_index(spark, source).select("order_month", "price_index")
+    assert_rows(index, [(date(2024, 2, 1), 100.0), (date(2024, 3, 1), 110.0)])
+
+
+def test_broken_assumptions_about_the_extracts_are_reported(spark, deliver):
+    country = dict(country_code="XA", country_name="Land")
+    source = deliver(
+        order_lines=[line(1, 1, 1, "10"), line(1, 1, 1, "10"), line(1, 1, None, "10")],
+        shop_orders=[order(1, "2024-01-01", order_status=None)],
+        shop_countries=[country, country],
+    )
+    assert_rows(
+        check_extracts(spark, source, ["order_lines", "shop_orders", "shop_countries"]),
+        [
+            ("order_lines", 3, 0, 2, 1, False),
+            ("shop_orders", 1, 1, 0, 0, False),
+            ("shop_countries", 2, 0, 1, 0, False),
+        ],
+    )
