@@ -53,11 +53,6 @@ def to_instant(moment: ColumnOrName) -> Column:
     return F.timestamp_micros((seconds * 1_000_000).cast("bigint"))
 
 
-def to_zoneless(instant: ColumnOrName) -> Column:
-    """An instant as a zoneless UTC timestamp."""
-    return timestamp_literal(_EPOCH) + F.unix_micros(instant) * F.lit(timedelta(microseconds=1))
-
-
 def duration_text(duration: timedelta) -> str:
     """A duration in the form that Spark's time windows and watermarks take."""
     return f"{duration // timedelta(microseconds=1)} microseconds"

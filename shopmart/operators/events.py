@@ -60,13 +60,17 @@ def funnel(
     A key starts at its earliest event of the first step. It reaches each further step at that
     step's earliest later event, provided that is no more than ``within`` after the start.
     """
-    events = events.dropna(subset=[key])
-    starts = events.where(steps[0]).groupBy(key).agg(F.min(at).alias("_reached_at"))
-    stages = [materialize(starts.withColumn("_deadline", F.col("_reached_at") + F.lit(within)))]
-    for step in steps[1:]:
+    step = F.col("_step")
+    tries = events.select(key, at, F.posexplode(F.array(*steps)).alias("_step", "_is_taken"))
+    # One pass keeps each key's earliest first step, and the distinct times of its other steps.
+    taken = tries.dropna().where("_is_taken").groupBy(key, step, F.when(step > 0, F.col(at)))
+    taken = materialize(taken.agg(F.min(at).alias(at)).select(key, step, at))
+    start = {"_reached_at": F.col(at), "_deadline": F.col(at) + F.lit(within)}
+    stages = [taken.where(step == 0).withColumns(start).select(key, *start)]
+    for number in range(1, len(steps)):
         # Joining on the day as well spreads a hot key, and skips its events on other days.
         open_days = F.explode(F.sequence(day_of("_reached_at"), day_of("_deadline")))
-        candidates = events.where(step).select(key, at, day_of(at).alias("_day"))
+        candidates = taken.where(step == number).select(key, at, day_of(at).alias("_day"))
         in_time = candidates.join(stages[-1].withColumn("_day", open_days), [key, "_day"]).where(
             (F.col(at) > F.col("_reached_at")) & (F.col(at) <= F.col("_deadline"))
         )

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmart.operators.joins import distinct_keys
 from shopmart.operators.quality import deduplicate
 
 
@@ -130,9 +129,9 @@ def lookup_as_of(
 
 
 def replace_groups(stored: DataFrame, keys: DataFrame, replacements: DataFrame) -> DataFrame:
-    """Drop all stored rows of the given ``keys`` and add ``replacements``.
+    """Drop all stored rows of the distinct ``keys`` and add ``replacements``.
 
     A key without replacements is thereby deleted, and doing it twice changes nothing.
     """
-    kept = stored.join(distinct_keys(keys, keys.columns), keys.columns, "left_anti")
+    kept = stored.join(keys, keys.columns, "left_anti")
     return kept.select(stored.columns).unionByName(replacements.select(stored.columns))

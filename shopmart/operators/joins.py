@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 100_000
+# A hash table of this many narrow rows takes some tens of megabytes.
+BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_few(df: DataFrame, row_count: int) -> DataFrame:

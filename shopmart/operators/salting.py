@@ -1,0 +1,59 @@
+"""Lookups for rows that may be copies of one another and cannot be aggregated first.
+
+Adaptive execution finds a hot key by the size of its compressed rows. Identical rows compress to
+almost nothing, so it overlooks them. Here the rows are counted instead.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MIN_ROWS_PER_SALT = 10_000
+_BUCKETS = 4096
+# A salt takes the rows of this many average buckets, so a lookup grows by a quarter at most.
+_BUCKETS_PER_SALT = 4
+
+
+def _bucket_of(key: str) -> Column:
+    return F.pmod(F.hash(key), _BUCKETS)
+
+
+def _salts_of_hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[str, dict[int, int]]:
+    """Per key, the hash buckets that need more than one salt, and how many each needs."""
+    hashed = rows.select(F.posexplode(F.array(*map(_bucket_of, keys))).alias("position", "bucket"))
+    sizes = hashed.groupBy("position", "bucket").count().collect()
+    mean_size = sum(size for _, _, size in sizes) / (len(keys) * _BUCKETS)
+    rows_per_salt = max(_BUCKETS_PER_SALT * mean_size, MIN_ROWS_PER_SALT)
+    salts = {key: {} for key in keys}
+    for position, bucket, size in sizes:
+        if size > rows_per_salt:
+            salts[keys[position]][bucket] = math.ceil(size / rows_per_salt)
+    return salts
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, row_no: str, hot: Mapping[int, int]
+) -> DataFrame:
+    if not hot:
+        return rows.join(lookup, key, "left")
+    by_bucket = F.create_map(*map(F.lit, chain.from_iterable(hot.items())))
+    salts = F.coalesce(by_bucket[_bucket_of(key)], F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(row_no, salts))
+    # Equal keys of different types would hash to different buckets.
+    lookup = lookup.withColumn(key, F.col(key).cast(rows.schema[key].dataType))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [key, "_salt"], "left").drop("_salt")
+
+
+def salted_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame], row_no: str) -> DataFrame:
+    """Left-join each lookup on its key, dealing the rows of hot keys out over many tasks.
+
+    ``row_no`` must tell copies apart and stay the same when a task is retried, as the position
+    in a file does. ``rows`` is read twice, the first time for its keys only.
+    """
+    for key, hot in _salts_of_hot_buckets(rows, list(lookups)).items():
+        rows = _salted_join(rows, lookups[key], key, row_no, hot)
+    return rows

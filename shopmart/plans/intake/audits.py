@@ -49,15 +49,16 @@ def find_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     shop = Shop(spark, source_dir)
 
     def orphans_of(child_table: str, column: str, parent_table: str) -> DataFrame:
-        child = shop.table(child_table)
+        rows = shop.table(child_table)
+        child = rows.select(F.col(rows.columns[0]).alias("child_id"), column).distinct()
         return quality.find_orphans(child, shop.table(parent_table), [column]).select(
             F.lit(child_table).alias("child_table"),
             F.lit(column).alias("child_column"),
-            F.col(child.columns[0]).alias("child_id"),
+            "child_id",
             F.col(column).alias("missing_id"),
         )
 
-    return reduce(DataFrame.union, [orphans_of(*link) for link in FOREIGN_KEYS]).distinct()
+    return reduce(DataFrame.union, [orphans_of(*link) for link in FOREIGN_KEYS])
 
 
 def profile_columns(

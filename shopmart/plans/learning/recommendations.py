@@ -28,10 +28,9 @@ _RANKS_PER_ROW = 1000
 
 def _purchases(shop: Shop, as_of: date) -> DataFrame:
     """Each catalogue product that a customer bought before ``as_of``, once."""
-    orders = shop.orders().where(F.col("customer_id").isNotNull() & (F.col("order_date") < as_of))
-    bought = shop.table("order_lines").join(orders, "order_id").select("customer_id", "product_id")
+    sales = shop.sales().where(F.col("customer_id").isNotNull() & (F.col("order_date") < as_of))
     products = shop.table("shop_products").select("product_id", "category_id")
-    return bought.distinct().join(products, "product_id")
+    return sales.select("customer_id", "product_id").distinct().join(products, "product_id")
 
 
 def _favourite_categories(interests: DataFrame, customers: int) -> DataFrame:

@@ -5,9 +5,16 @@ from pyspark.sql import functions as F
 
 from shopmart.functions.dates import month_of
 from shopmart.functions.money import total
-from shopmart.operators.dimensions import UNKNOWN, look_up
+from shopmart.operators.dimensions import UNKNOWN
 from shopmart.operators.olap import subtotals
-from shopmart.plans.ledger.star_schema import geography, ledger_lines, ledger_orders, order_totals
+from shopmart.operators.salting import salted_lookups
+from shopmart.plans.ledger.star_schema import (
+    geography,
+    ledger_lines,
+    ledger_net,
+    ledger_orders,
+    order_totals,
+)
 from shopmart.sources.tables import read_table
 
 
@@ -52,17 +59,24 @@ def supplier_grouping_sets(spark: SparkSession, source_dir: str) -> DataFrame:
     suppliers = read_table(spark, source_dir, "supplier").select("s_suppkey", "s_nationkey")
     sellers = _with_region(suppliers, source_dir, "supplier_key")
     buyers = _orders_with_region(spark, source_dir).select("order_id", "region")
-    lines = ledger_lines(spark, source_dir)
-    lines = look_up(lines, buyers.withColumnRenamed("region", "customer_region"), "order_id")
-    lines = look_up(lines, sellers.withColumnRenamed("region", "supplier_region"), "supplier_key")
-
-    part_key = F.col("p_partkey")
-    lines = lines.join(read_table(spark, source_dir, "part"), lines.product_key == part_key, "left")
-    lines = lines.withColumn("category", F.nvl2(part_key, "p_type", F.lit(UNKNOWN)))
+    parts = read_table(spark, source_dir, "part").select("p_partkey", F.struct("p_type"))
+    lookups = {
+        "order_id": buyers.toDF("order_id", "customer_region"),
+        "supplier_key": sellers.toDF("supplier_key", "supplier_region"),
+        "product_key": parts.toDF("product_key", "part"),
+    }
+    by = ["supplier_region", "customer_region", "category"]
+    cells = (
+        salted_lookups(ledger_lines(spark, source_dir), lookups, "row_no")
+        .fillna(UNKNOWN, ["supplier_region", "customer_region"])
+        .withColumn("category", F.nvl2("part", "part.p_type", F.lit(UNKNOWN)))
+        .groupBy(*by)
+        .agg(F.count("*").alias("lines"), F.sum(ledger_net()).alias("net"))
+    )
     return subtotals(
-        lines,
-        by=["supplier_region", "customer_region", "category"],
-        measures={"line_count": F.count("*"), "net_sales": total("net_amount").cast("double")},
+        cells,
+        by,
+        measures={"line_count": total("lines"), "net_sales": total("net").cast("double")},
         sets=[
             ["supplier_region", "customer_region"],
             ["supplier_region", "category"],

@@ -5,19 +5,21 @@ before any arithmetic. Numbers that are not finite, or too large for their type,
 Ledger lines have no key, and so every row counts, however alike two of them look.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.functions.dates import date_key, day_of, month_of
 from shopmart.functions.money import AMOUNT, RATE, total
 from shopmart.operators.calendar import date_dimension
 from shopmart.operators.dimensions import UNKNOWN_KEY, build_dimension, resolve_key
-from shopmart.sources.tables import read_table
+from shopmart.operators.salting import salted_lookups
+from shopmart.sources.tables import read_table, with_row_no
 
 
 def ledger_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ledger's lines under warehouse names, with exact money and unchecked keys."""
-    lines = read_table(spark, source_dir, "lineitem").select(
+    return with_row_no(read_table(spark, source_dir, "lineitem")).select(
+        "row_no",
         F.col("l_orderkey").alias("order_id"),
         F.col("l_linenumber").alias("line_number"),
         F.col("l_partkey").alias("product_key"),
@@ -29,8 +31,11 @@ def ledger_lines(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("l_tax").try_cast(RATE).alias("tax_rate"),
         F.col("l_returnflag").eqNullSafe("R").alias("is_returned"),
     )
-    net = F.col("gross_amount") * (1 - F.col("discount_rate"))
-    return lines.withColumns({"net_amount": net, "tax_amount": net * F.col("tax_rate")})
+
+
+def ledger_net() -> Column:
+    """A ledger line's amount after discount, which is null if the discount is."""
+    return F.col("gross_amount") * (1 - F.col("discount_rate"))
 
 
 def ledger_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,7 +57,7 @@ def order_totals(lines: DataFrame) -> DataFrame:
     return lines.groupBy("order_id").agg(
         F.count("*").alias("line_count"),
         total("quantity").alias("quantity"),
-        total("net_amount").alias("net_amount"),
+        total(ledger_net()).alias("net_amount"),
     )
 
 
@@ -112,17 +117,20 @@ def build_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
     No line is lost: a key that leads nowhere points to the Unknown member instead.
     """
-    lines = ledger_lines(spark, source_dir)
-    lines = resolve_key(lines, build_part_dimension(spark, source_dir), "product_key")
-    lines = resolve_key(lines, build_supplier_dimension(spark, source_dir), "supplier_key")
     customers = build_customer_dimension(spark, source_dir)
-    orders = resolve_key(ledger_orders(spark, source_dir), customers, "customer_key")
-    return lines.join(orders, "order_id", "left").select(
+    parts = build_part_dimension(spark, source_dir)
+    suppliers = build_supplier_dimension(spark, source_dir)
+    lookups = {
+        "product_key": parts.select("product_key", parts.product_key.alias("product")),
+        "supplier_key": suppliers.select("supplier_key", suppliers.supplier_key.alias("supplier")),
+        "order_id": resolve_key(ledger_orders(spark, source_dir), customers, "customer_key"),
+    }
+    return salted_lookups(ledger_lines(spark, source_dir), lookups, "row_no").select(
         "order_id",
         "line_number",
         F.coalesce("customer_key", F.lit(UNKNOWN_KEY)).alias("customer_key"),
-        "product_key",
-        "supplier_key",
+        F.coalesce("product", F.lit(UNKNOWN_KEY)).alias("product_key"),
+        F.coalesce("supplier", F.lit(UNKNOWN_KEY)).alias("supplier_key"),
         date_key("order_date").alias("date_key"),
         "order_date",
         month_of("order_date").alias("order_month"),
@@ -131,8 +139,8 @@ def build_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
         "gross_amount",
         "discount_rate",
         "tax_rate",
-        "net_amount",
-        "tax_amount",
+        ledger_net().alias("net_amount"),
+        (ledger_net() * F.col("tax_rate")).alias("tax_amount"),
         "is_returned",
     )
 

@@ -6,6 +6,7 @@ lose or gain lines are rewritten.
 """
 
 from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shopmart.functions.money import as_doubles
 from shopmart.operators.history import replace_groups
+from shopmart.operators.joins import broadcast_if_few, distinct_keys
 from shopmart.plans.shop import Shop, line_totals
 from shopmart.scratch import materialize
 from shopmart.sources.warehouse import Warehouse
@@ -21,6 +23,14 @@ FACT, SUMMARY = "corrected_sales", "monthly_product_sales"
 LINE_COLUMNS = ("order_id", "line_id", "order_date", "product_id", "quantity", "net_amount")
 
 
+@dataclass(frozen=True)
+class _Reach:
+    """The months that some corrections may change, and how many orders they name."""
+
+    months: set[date]
+    order_count: int
+
+
 def uncorrected_sales(shop: Shop) -> DataFrame:
     """The sales as first delivered, in the layout of the fact that takes corrections."""
     batch_no = F.lit(None).cast("int").alias("batch_no")
@@ -43,9 +53,10 @@ def _pending_corrections(shop: Shop, warehouse: Warehouse) -> DataFrame:
     return materialize(pending.select(*LINE_COLUMNS, "batch_no", "order_month", "is_deleted"))
 
 
-def _months_by_batch(fact: DataFrame, corrections: DataFrame) -> dict[int, set[date]]:
-    """The months that each batch may change, from one pass over the fact's order ids."""
-    named = corrections.select("order_id", "batch_no").distinct()
+def _reach_by_batch(fact: DataFrame, corrections: DataFrame) -> dict[int, _Reach]:
+    """What each batch may change, in batch order, from one pass over the fact's order ids."""
+    named = materialize(corrections.select("order_id", "batch_no").distinct())
+    order_counts = dict(named.groupBy("batch_no").count().collect())
     placed = (
         corrections.where(~F.col("is_deleted"))
         .select("order_id", "order_month", F.col("batch_no").alias("placed_by"))
@@ -53,23 +64,26 @@ def _months_by_batch(fact: DataFrame, corrections: DataFrame) -> dict[int, set[d
         .distinct()
     )
     is_in_time = F.col("placed_by").isNull() | (F.col("placed_by") <= F.col("batch_no"))
-    touched = placed.join(named, "order_id").where(is_in_time).select("batch_no", "order_month")
-    batches = touched.unionByName(named.select("batch_no"), allowMissingColumns=True)
-    found = batches.distinct().groupBy("batch_no").agg(F.collect_list("order_month")).collect()
-    return {batch_no: set(months) for batch_no, months in sorted(found)}
+    touched = placed.join(broadcast_if_few(named, sum(order_counts.values())), "order_id")
+    found = touched.where(is_in_time).select("batch_no", "order_month").distinct().collect()
+    return {
+        batch_no: _Reach({month for number, month in found if number == batch_no}, order_count)
+        for batch_no, order_count in sorted(order_counts.items())
+    }
 
 
 def _rewrite_months(
-    warehouse: Warehouse, corrections: DataFrame, batches: Collection[int], months: set[date]
+    warehouse: Warehouse, corrections: DataFrame, batches: Collection[int], reach: _Reach
 ) -> None:
     """Merge corrections that name each order in one batch only, and record that as done."""
     applied = warehouse.progress["applied_batches"]
     if applied and min(batches) < max(applied):
         raise ValueError(f"Batch {min(batches)} arrived after batch {max(applied)} was applied")
+    orders = broadcast_if_few(distinct_keys(corrections, ["order_id"]), reach.order_count)
     new_lines = corrections.where(~F.col("is_deleted"))
-    lines = replace_groups(warehouse.read(FACT, months), corrections.select("order_id"), new_lines)
-    warehouse.replace_partitions(FACT, lines, months)
-    stale = {*warehouse.progress["stale_months"], *map(date.isoformat, months)}
+    lines = replace_groups(warehouse.read(FACT, reach.months), orders, new_lines)
+    warehouse.replace_partitions(FACT, lines, reach.months)
+    stale = {*warehouse.progress["stale_months"], *map(date.isoformat, reach.months)}
     warehouse.publish(applied_batches=sorted([*applied, *batches]), stale_months=sorted(stale))
 
 
@@ -84,8 +98,8 @@ def refresh_fact(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     pending = _pending_corrections(Shop(spark, source_dir), warehouse)
-    for batch_no, months in _months_by_batch(warehouse.read(FACT), pending).items():
-        _rewrite_months(warehouse, pending.where(F.col("batch_no") == batch_no), [batch_no], months)
+    for batch_no, reach in _reach_by_batch(warehouse.read(FACT), pending).items():
+        _rewrite_months(warehouse, pending.where(F.col("batch_no") == batch_no), [batch_no], reach)
     return warehouse.read(FACT).drop("order_month")
 
 
@@ -94,8 +108,9 @@ def _catch_up(warehouse: Warehouse, pending: DataFrame) -> None:
     batches = [row.batch_no for row in pending.select("batch_no").distinct().collect()]
     if batches:
         latest = materialize(latest_restatements(pending))
-        months = set().union(*_months_by_batch(warehouse.read(FACT), latest).values())
-        _rewrite_months(warehouse, latest, batches, months)
+        as_one_batch = latest.withColumn("batch_no", F.lit(0))
+        (reach,) = _reach_by_batch(warehouse.read(FACT), as_one_batch).values()
+        _rewrite_months(warehouse, latest, batches, reach)
 
 
 def _summarize(lines: DataFrame, refreshed: bool) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shopmart.concurrency import run_together
 from shopmart.operators import history
 from shopmart.operators.dimensions import UNKNOWN_KEY
-from shopmart.operators.joins import distinct_keys
+from shopmart.operators.joins import broadcast_if_few, distinct_keys
 from shopmart.operators.quality import deduplicate
 from shopmart.plans.loads.runs import Run, arrived_since, yearly_runs
 from shopmart.plans.shop import Shop
@@ -53,15 +53,15 @@ def apply_scd1(spark: SparkSession, source_dir: str, warehouse_dir: str | None =
 
 def _merge_changes(run: Run, warehouse: Warehouse) -> None:
     """Rebuild the versions of the customers that a run names, and keep all others."""
-    named = run.rows.select("customer_id")
-    touched = distinct_keys(named, ["customer_id"])
+    changes = materialize(run.rows.distinct())
+    touched = broadcast_if_few(distinct_keys(changes, ["customer_id"]), run.row_count)
     earlier = warehouse.read(CHANGE_LOG).join(touched, "customer_id", "left_semi")
-    rebuilt = customer_versions(earlier.unionByName(run.rows))
-    merged = history.replace_groups(warehouse.read(HISTORY), named, rebuilt)
+    rebuilt = customer_versions(earlier.unionByName(changes))
+    merged = history.replace_groups(warehouse.read(HISTORY), touched, rebuilt)
     run_together(
         warehouse.spark,
         lambda: warehouse.replace(HISTORY, merged),
-        lambda: warehouse.append(CHANGE_LOG, run.rows),
+        lambda: warehouse.append(CHANGE_LOG, changes),
     )
     warehouse.publish(changes_merged_until=run.last_arrival)
 
@@ -136,7 +136,8 @@ def erase_closed_accounts(
 
     changes = shop.table("customer_changes").select("customer_id", "is_deleted", *CHANGE_ORDER)
     closed = deduplicate(changes, ["customer_id"], CHANGE_ORDER).where("is_deleted")
-    erase_accounts(warehouse, materialize(closed.select("customer_id")))
+    closed = materialize(closed.select("customer_id"))
+    erase_accounts(warehouse, broadcast_if_few(closed, closed.count()))
     return warehouse.read(ACCOUNT_ORDERS).select(
         "order_id", "customer_id", "ordered_at", "header_total", "buyer_note", "erased"
     )

@@ -10,10 +10,11 @@ from shopmart.functions.dates import day_of, timestamp_literal
 
 @dataclass(frozen=True)
 class Run:
-    """The rows that arrived in one year, and the time of the last arrival as text."""
+    """The rows that arrived in one year, their number, and the time of the last arrival as text."""
 
-    last_arrival: str
     rows: DataFrame
+    row_count: int
+    last_arrival: str
 
 
 def arrived_since(
@@ -33,8 +34,9 @@ def yearly_runs(rows: DataFrame, arrived_at: str) -> list[Run]:
     def since_start_of(year: int) -> Column:
         return F.col(arrived_at) >= timestamp_literal(f"{year:04d}-01-01")
 
-    ends = rows.groupBy(F.year(day_of(arrived_at))).agg(F.max(arrived_at).cast("string"))
+    years = rows.groupBy(F.year(day_of(arrived_at)))
+    found = years.agg(F.count("*"), F.max(arrived_at).cast("string")).collect()
     return [
-        Run(last, rows.where(since_start_of(year) & ~since_start_of(year + 1)))
-        for year, last in sorted(ends.collect())
+        Run(rows.where(since_start_of(year) & ~since_start_of(year + 1)), row_count, last_arrival)
+        for year, row_count, last_arrival in sorted(found)
     ]

@@ -33,7 +33,7 @@ def next_order_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
     steps out of a category that lead to the other one.
     """
     shop = Shop(spark, source_dir)
-    lines = shop.with_product(shop.table("order_lines"), "category_id")
+    lines = shop.ordered_categories()
     # However many lines an order has, it cannot have more categories than the catalogue.
     contents = lines.groupBy("order_id").agg(F.collect_set("category_id").alias("categories"))
     orders = (

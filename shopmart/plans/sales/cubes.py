@@ -128,7 +128,7 @@ def distinct_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     months as well.
     """
     shop = Shop(spark, source_dir)
-    lines = shop.with_product(shop.table("order_lines"), "category_id")
+    lines = shop.ordered_categories()
     # Each order appears once per category and once for all categories, so rows count orders.
     orders = (
         lines.groupingSets([["order_id", "category_id"], ["order_id"]], "order_id", "category_id")

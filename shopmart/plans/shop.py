@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from shopmart.functions import ColumnOrName
 from shopmart.functions.dates import day_of, month_of
 from shopmart.functions.money import net_amount
+from shopmart.operators.salting import salted_lookups
 from shopmart.sources.files import Folder
-from shopmart.sources.tables import read_table
+from shopmart.sources.tables import read_table, with_row_no
 from shopmart.sources.warehouse import Warehouse
 
 # What a sale tells of its order, beside the order's id and year.
@@ -129,6 +130,13 @@ class Shop:
         products = self.table("shop_products").select("product_id", *columns)
         return df.join(products, "product_id", "left")
 
+    def ordered_categories(self) -> DataFrame:
+        """The ``order_id`` and ``category_id`` of every line, for jobs that ignore repeats."""
+        products = self.table("shop_products").select("product_id", "category_id")
+        lines = with_row_no(self.table("order_lines"))
+        categorized = salted_lookups(lines, {"product_id": products}, "row_no")
+        return categorized.select("order_id", "category_id")
+
     def regions(self) -> DataFrame:
         """The ``region_name`` of each ``ship_country``."""
         countries = self.table("shop_countries")

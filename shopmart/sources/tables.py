@@ -45,6 +45,11 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_source(spark, f"{source_dir}/{name}.parquet", "parquet", SCHEMAS[name])
 
 
+def with_row_no(extract: DataFrame) -> DataFrame:
+    """Add ``row_no``, each row's position in its Parquet file."""
+    return extract.withColumn("row_no", F.col("_metadata.row_index"))
+
+
 def literal_rows(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

@@ -5,31 +5,30 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmart.functions.dates import duration_text, month_of, to_instant, to_zoneless
+from shopmart.functions.dates import duration_text, to_instant
 from shopmart.functions.money import as_doubles
-from shopmart.operators.history import replace_groups
-from shopmart.scratch import materialize
-from shopmart.sources.warehouse import Warehouse, partitions_in
-from shopmart.streaming.batches import merge_stream, read_stream
-from shopmart.streaming.totals import sales_per_window
+from shopmart.sources.warehouse import Warehouse
+from shopmart.streaming.batches import add_to_totals, merge_stream, read_stream
+from shopmart.streaming.totals import WINDOW_KEYS, sales_per_window
 
 LIVE_SALES = "live_sales"
 
 
-def watermarked_sales(events: DataFrame, duration: timedelta, delay: timedelta) -> DataFrame:
-    """A stream of purchase count and value per tumbling window, with each purchase counted once.
+def first_deliveries(events: DataFrame, at: str, delay: timedelta) -> DataFrame:
+    """A stream in update mode that holds each distinct row once, in the batch that first has it.
 
-    State is dropped once the newest purchase is ``delay`` ahead of it, and so are purchases that
-    arrive after that.
+    A row is remembered until the newest one is ``delay`` ahead of it, and dropped if it arrives
+    after that. Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, so a
+    storm of redeliveries does not end up in one task.
     """
-    purchases = (
-        events.where(F.col("event_type") == "purchase")
-        .select("event_id", to_instant("event_at").alias("event_at"), "amount")
-        .withWatermark("event_at", duration_text(delay))
-        .dropDuplicatesWithinWatermark(["event_id"])
+    return (
+        events.withColumns({"_instant": to_instant(at), "_batch_time": F.current_timestamp()})
+        .withWatermark("_instant", duration_text(delay))
+        .groupBy("_instant", *events.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .select(events.columns)
     )
-    bounds = {name: to_zoneless(name) for name in ("window_start", "window_end")}
-    return sales_per_window(purchases, duration).withColumns(bounds)
 
 
 def stream_live_sales(
@@ -42,24 +41,22 @@ def stream_live_sales(
 ) -> DataFrame:
     """Keep purchases and their value per short window in ``live_sales``, for a sales dashboard.
 
-    A batch reads no stored events and writes just the windows that it changed. In exchange, a
-    purchase that falls more than ``delay`` behind the stream is not counted;
-    ``event_arrival_report`` shows how long a delay is needed.
+    A batch neither stores events nor reads stored ones. In exchange, a purchase that falls more
+    than ``delay`` behind the stream is not counted; ``event_arrival_report`` shows how long a
+    delay is needed.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    events = read_stream(spark, source_dir, "shop_events", files_per_batch)
-    windows = watermarked_sales(events, duration, delay)
-    windows = windows.withColumn("month", month_of("window_start"))
-    warehouse.declare(LIVE_SALES, windows.schema, "month")
+    purchases = (
+        read_stream(spark, source_dir, "shop_events", files_per_batch)
+        .where(F.col("event_type") == "purchase")
+        .select("event_id", "event_at", "amount")
+    )
+    warehouse.declare(LIVE_SALES, sales_per_window(purchases, duration).schema, "month")
 
     def merge(batch: DataFrame) -> None:
-        changed = materialize(batch)
-        if months := partitions_in(changed, "month"):
-            stored = warehouse.read(LIVE_SALES, months)
-            updated = replace_groups(stored, changed.select("window_start"), changed)
-            warehouse.replace_partitions(LIVE_SALES, updated, months)
+        add_to_totals(warehouse, LIVE_SALES, sales_per_window(batch, duration), WINDOW_KEYS)
 
-    merge_stream(windows, warehouse, "live_sales", merge)
+    merge_stream(first_deliveries(purchases, "event_at", delay), warehouse, "live_sales", merge)
     return warehouse.read(LIVE_SALES).drop("month").withColumns(as_doubles("purchase_value"))
 
 

@@ -26,6 +26,9 @@ COUNTED_PURCHASES, LATE_PURCHASES = "counted_purchases", "late_purchases"
 CATEGORY_VIEWS, COUNTED_VIEWS = "category_views", "counted_views"
 CUSTOMER_TOTALS = "customer_totals"
 
+WINDOW_KEYS = ("month", "window_start", "window_end")
+_HOUR = timedelta(hours=1)
+
 
 def sales_per_window(purchases: DataFrame, duration: timedelta) -> DataFrame:
     """Count and value of purchases per tumbling window of ``event_at``."""
@@ -33,6 +36,7 @@ def sales_per_window(purchases: DataFrame, duration: timedelta) -> DataFrame:
         F.count("*").alias("purchases"), total("amount").alias("purchase_value")
     )
     return windows.select(
+        month_of("window.start").alias("month"),
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
         "purchases",
@@ -40,11 +44,6 @@ def sales_per_window(purchases: DataFrame, duration: timedelta) -> DataFrame:
     )
 
 
-def _hourly_sales(purchases: DataFrame) -> DataFrame:
-    hours = sales_per_window(purchases, timedelta(hours=1))
-    return hours.withColumn("month", month_of("window_start"))
-
-
 def stream_sales(
     spark: SparkSession,
     source_dir: str,
@@ -65,15 +64,15 @@ def stream_sales(
     )
     warehouse.declare(COUNTED_PURCHASES, purchases.schema, "event_date")
     warehouse.declare(LATE_PURCHASES, purchases.schema, "event_date")
-    warehouse.declare(HOURLY_SALES, _hourly_sales(purchases).schema, "month")
+    warehouse.declare(HOURLY_SALES, sales_per_window(purchases, _HOUR).schema, "month")
 
     def merge(batch: DataFrame) -> None:
         unseen = unseen_events(batch, warehouse, COUNTED_PURCHASES, LATE_PURCHASES)
         on_time = unseen.where(~is_late(lateness))
-        keys = ["month", "window_start", "window_end"]
+        hours = sales_per_window(on_time, _HOUR)
         run_together(
             spark,
-            lambda: add_to_totals(warehouse, HOURLY_SALES, _hourly_sales(on_time), keys),
+            lambda: add_to_totals(warehouse, HOURLY_SALES, hours, WINDOW_KEYS),
             lambda: warehouse.append(COUNTED_PURCHASES, on_time),
             lambda: warehouse.append(LATE_PURCHASES, unseen.where(is_late(lateness))),
         )

@@ -18,10 +18,12 @@ from shopmart.operators.history import apply_scd1
 from shopmart.operators.joins import crowded_keys
 from shopmart.operators.ordering import running_sums, with_next
 from shopmart.operators.quantiles import exact_quantiles
+from shopmart.operators.salting import salted_lookups
 from shopmart.operators.similarity import near_duplicates
 from shopmart.operators.star import Star, query_star
 from tests.comparing import assert_rows
 from tests.extracts import frame
+from tests.inspecting import most_rows_in_a_task
 
 
 @pytest.fixture
@@ -98,6 +100,18 @@ def test_allocation_is_the_same_in_one_task_or_many(spark, rows_per_task, many_t
     )
 
 
+def test_salting_spreads_identical_rows_and_changes_no_result(spark, dice, configure, many_tasks):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    row_no = F.col("id")
+    key = F.when(row_no < 100_000, 7).when(row_no >= 200_000, row_no % 3000)
+    rows = spark.range(210_000).select(row_no, key.alias("key"))
+    lookup = frame(spark, "key int, value double", [(n, dice.random()) for n in range(2000)])
+    joined = salted_lookups(rows, {"key": lookup}, "id")
+    plain = rows.join(lookup, "key", "left")
+    assert_rows(joined.groupBy("key", "value").count(), plain.groupBy("key", "value").count())
+    assert most_rows_in_a_task(spark, lambda: joined) < 70_000
+
+
 def test_long_chains_and_hubs_are_connected(spark, dice):
     nodes = dice.sample(range(-500, 500), 500)
     chain, hub, pair = nodes[:200], nodes[200:498], nodes[498:]
