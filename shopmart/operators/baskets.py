@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.functions.money import ratio
-from shopmart.operators.joins import group_totals
+from shopmart.operators.joins import as_lookup, group_totals
 from shopmart.operators.pairs import CHUNK_SIZE, chunk_members, pairs_within
 from shopmart.scratch import materialize
 
@@ -37,10 +37,11 @@ def frequent_pairs(
         bit = F.when(F.col("basket") == row.basket, 1 << position).otherwise(bit)
 
     items = contents.groupBy("item").agg(F.count("*").alias("baskets"), F.sum(bit).alias("bits"))
-    items = materialize(items.where(F.col("baskets") >= min_count))
-    expanded = contents.where(bit == 0).join(items, "item")
-    members = expanded.select("basket", F.struct("item", "bits").alias("member"))
-    pairs = pairs_within(chunk_members(members, "basket", "member", chunk_size), "basket")
+    items = as_lookup(items.where(F.col("baskets") >= min_count))
+    crowded = as_lookup(sizes.where(F.col("count") > chunk_size))
+    expanded = contents.where(bit == 0).join(items, "item").join(crowded, "basket", "left")
+    members = expanded.withColumn("member", F.struct("item", "bits"))
+    pairs = pairs_within(chunk_members(members, "basket", "member", "count", chunk_size), "basket")
 
     shared_bits = F.bit_count(F.col("low.bits").bitwiseAND(F.col("high.bits")))
     counted = (
@@ -74,7 +75,7 @@ def association_rules(
     all_baskets = contents.select("basket").distinct().count()
     min_count = max(math.ceil(Fraction(str(min_support)) * all_baskets), 1)
     items = group_totals(contents, ["item"], F.count("*").alias("item_baskets"))
-    items = materialize(items.where(F.col("item_baskets") >= min_count))
+    items = as_lookup(items.where(F.col("item_baskets") >= min_count))
     gathered = contents.join(items, "item", "left_semi").groupBy("basket")
     baskets = materialize(gathered.agg(F.collect_list("item").alias("items")).select("items"))
 

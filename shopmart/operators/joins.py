@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopmart.scratch import materialize
+
 # A hash table of this many narrow rows takes some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
@@ -14,6 +16,15 @@ def broadcast_if_few(df: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(df) if row_count <= BROADCAST_ROWS else df
 
 
+def as_lookup(df: DataFrame) -> DataFrame:
+    """Compute a narrow table now, and have it broadcast if it turns out to have few rows.
+
+    Spark would find that out too, but only after shuffling the other side of the join.
+    """
+    df = materialize(df)
+    return broadcast_if_few(df, df.count())
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -8,24 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.concurrency import shuffle_tasks
-from shopmart.operators.joins import crowded_keys
 from shopmart.scratch import materialize
 
 CHUNK_SIZE = 512
 
 
-def chunk_members(rows: DataFrame, group: str, member: str, size: int = CHUNK_SIZE) -> DataFrame:
-    """Gather each group into arrays of about ``size`` members at most. Reads ``rows`` twice.
+def chunk_members(
+    rows: DataFrame, group: str, member: str, group_size: str, size: int = CHUNK_SIZE
+) -> DataFrame:
+    """Gather each group into arrays of about ``size`` members at most.
 
-    Gives ``group``, its number of ``chunks``, the ``chunk`` number and the ``members``.
+    ``group_size`` may overrate a group, and may be null for one that fits into a chunk. Gives
+    ``group``, its number of ``chunks``, the ``chunk`` number and the ``members``.
     """
-    chunks = F.coalesce(F.ceil(F.col("row_count") / size), F.lit(1))
+    chunks = F.coalesce(F.ceil(F.col(group_size) / size), F.lit(1))
     chunk = F.pmod(F.xxhash64(member), chunks)
-    sized = rows.join(crowded_keys(rows, [group], size), group, "left")
-    # The salted name hides from Spark that the join already clustered the rows by group, which
+    # The salted name hides from Spark that a join may have clustered the rows by group, which
     # would keep all chunks of a group in one task.
     salted = F.struct(group, chunks.alias("chunks"), chunk.alias("chunk"))
-    gathered = sized.groupBy(salted.alias("name")).agg(F.collect_list(member).alias("members"))
+    gathered = rows.groupBy(salted.alias("name")).agg(F.collect_list(member).alias("members"))
     return materialize(gathered.select("name.*", F.sort_array("members").alias("members")))
 
 

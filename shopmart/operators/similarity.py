@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopmart.operators.joins import group_totals
 from shopmart.operators.pairs import CHUNK_SIZE, chunk_members, pair_up, pairs_within
 from shopmart.scratch import materialize
 
@@ -19,8 +20,9 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
         F.xxhash64("block", shortened).alias("entry"), "spelling", "gap"
     )
     other_gap = F.col("other_gap")
+    # Spark sizes the index as if it had one row per text, and might then try to broadcast it.
     candidates = (
-        index.join(index.toDF("entry", "other", "other_gap"), "entry")
+        index.join(index.toDF("entry", "other", "other_gap").hint("merge"), "entry")
         .where(F.col("spelling") < F.col("other"))
         .where((gap == other_gap) | (gap == 0) | (other_gap == 0))
         .select("spelling", "other")
@@ -48,8 +50,11 @@ def near_duplicates(
     spelling is matched once, however many rows share it. Rows with a null take no part.
     """
     rows = materialize(df.select(key, block, text).toDF("key", "block", "text")).dropna()
-    spellings = materialize(rows.groupBy("block", "text").agg(F.min("key").alias("spelling")))
-    chunks = chunk_members(rows.join(spellings, ["block", "text"]), "spelling", "key", chunk_size)
+    counts = F.min("key").alias("spelling"), F.count("*").alias("size")
+    counted = materialize(group_totals(rows, ["block", "text"], *counts))
+    spelt = rows.join(counted, ["block", "text"])
+    chunks = chunk_members(spelt, "spelling", "key", "size", chunk_size)
+    spellings = counted.drop("size")
 
     equal = pairs_within(chunks, "spelling").join(spellings, "spelling")
     near = pair_up(

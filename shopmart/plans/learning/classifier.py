@@ -10,18 +10,30 @@ from pyspark.sql import functions as F
 from shopmart.sources.tables import literal_rows
 from shopmart.sources.warehouse import Warehouse
 
-_EXAMPLE = "features array<double>, label double"
+_EXAMPLE = "features array<double>, label double, weight double"
+# Features are logs and shares, for which a sixteenth is a fine enough step to train on.
+_STEPS_PER_UNIT = 16
+
+
+def _weighted(examples: DataFrame, features: list[Column], label: str) -> DataFrame:
+    """Merge examples with nearly equal features, so that the fit's many passes stay cheap."""
+    steps = {f"step_{n}": F.rint(feature * _STEPS_PER_UNIT) for n, feature in enumerate(features)}
+    merged = examples.withColumns(steps).groupBy(*steps, label).count()
+    rounded = F.array(*[F.col(step) / _STEPS_PER_UNIT for step in steps])
+    return merged.select(rounded, F.col(label).cast("double"), "count")
 
 
 def train(
     warehouse: Warehouse, name: str, examples: DataFrame, features: list[Column], label: str
 ) -> None:
     """Fit a model of a boolean ``label``, and publish it as the current model ``name``."""
-    rows = examples.select(F.array(*features).cast("array<double>"), F.col(label).cast("double"))
     # One neutral example of each outcome keeps the fit defined if history is empty or one-sided.
-    neutral = [([0.0] * len(features), outcome) for outcome in (0.0, 1.0)]
-    rows = literal_rows(warehouse.spark, neutral, _EXAMPLE).union(rows)
-    learner = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-5, maxIter=50)
+    neutral = [([0.0] * len(features), outcome, 1.0) for outcome in (0.0, 1.0)]
+    rows = literal_rows(warehouse.spark, neutral, _EXAMPLE)
+    rows = rows.union(_weighted(examples, features, label))
+    learner = LogisticRegression(
+        family="binomial", weightCol="weight", regParam=1e-3, tol=1e-5, maxIter=50
+    )
     model = learner.fit(rows.withColumn("features", array_to_vector("features")))
 
     folder = f"_models/{name}-{uuid.uuid4().hex}"

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shopmart.plans.learning import classifier
 from shopmart.plans.shop import Shop
-from shopmart.scratch import materialize
 from shopmart.sources.warehouse import Warehouse
 
 MODEL = "lapse_model"
@@ -54,7 +53,7 @@ def predict_lapse(
     """
     orders, warehouse = Shop(spark, source_dir).orders(), Warehouse(spark, warehouse_dir)
     earlier = [F.add_months(F.lit(as_of), -periods * months) for periods in (1, 2)]
-    examples = materialize(_standing(orders.where(F.col("order_date") < as_of), earlier, months))
+    examples = _standing(orders.where(F.col("order_date") < as_of), earlier, months)
     classifier.train(warehouse, MODEL, examples, _features(), "lapsed")
     return _standing(orders, [F.lit(as_of)], months).select(
         "customer_id",

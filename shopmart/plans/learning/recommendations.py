@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.concurrency import shuffle_tasks
-from shopmart.operators.joins import group_totals, join_null_safe
+from shopmart.operators.joins import as_lookup, join_null_safe
 from shopmart.operators.olap import top_n
 from shopmart.operators.ordering import running_sums
 from shopmart.plans.shop import Shop
@@ -35,7 +35,7 @@ def _purchases(shop: Shop, as_of: date) -> DataFrame:
 
 def _favourite_categories(interests: DataFrame, customers: int) -> DataFrame:
     """The categories that say most about each customer: bought from often, and not by everyone."""
-    reach = group_totals(interests, ["category_id"], F.count("*").alias("buyers"))
+    reach = as_lookup(interests.groupBy("category_id").agg(F.count("*").alias("buyers")))
     evidence = F.col("products") * F.log(customers / F.col("buyers"))
     order = [evidence.desc(), "category_id"]
     favourites = top_n(interests.join(reach, "category_id"), ["customer_id"], order, _FAVOURITES)
@@ -47,7 +47,7 @@ def _rankings(fan_purchases: DataFrame, popularity: DataFrame) -> DataFrame:
     bought = materialize(fan_purchases.groupBy("category_id", "product_id").count())
     # Counting fans in units of an average customer keeps heavy buyers from inflating all scores.
     average_purchases = popularity.agg(F.sum("share")).scalar()
-    audiences = group_totals(bought, ["category_id"], F.sum("count").alias("purchases"))
+    audiences = as_lookup(bought.groupBy("category_id").agg(F.sum("count").alias("purchases")))
     score = (F.col("count") + _PRIOR_FANS * F.col("share")) / (
         F.col("purchases") / average_purchases + _PRIOR_FANS
     )
@@ -85,13 +85,14 @@ def suggest(purchases: DataFrame, places: int) -> DataFrame:
 
     fan_purchases = purchases.drop("category_id").join(favourites, "customer_id")
     members = favourites.join(owners, "customer_id").unionByName(owners, allowMissingColumns=True)
-    wanted = _ranks_to_read(members, places)
-    pair = ["customer_id", "product_id"]
+    wanted, rankings = _ranks_to_read(members, places), _rankings(fan_purchases, popularity)
+    # A purchase has no score, so one aggregate both merges the audiences and strikes what is owned.
     candidates = (
-        join_null_safe(wanted, _rankings(fan_purchases, popularity), ["category_id", "rank"])
-        .groupBy(*pair)
-        .agg(F.max("score").alias("score"))
-        .join(purchases, pair, "left_anti")
+        join_null_safe(wanted, rankings, ["rank", "category_id"])
+        .unionByName(purchases, allowMissingColumns=True)
+        .groupBy("customer_id", "product_id")
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
+        .where(~F.col("is_owned"))
     )
     best = top_n(candidates, ["customer_id"], [F.desc("score"), "product_id"], places)
     return best.select("customer_id", "place", "product_id", "score")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shopmart.concurrency import run_together
 from shopmart.operators import history
 from shopmart.operators.dimensions import UNKNOWN_KEY
-from shopmart.operators.joins import broadcast_if_few, distinct_keys
+from shopmart.operators.joins import as_lookup, broadcast_if_few, distinct_keys
 from shopmart.operators.quality import deduplicate
 from shopmart.plans.loads.runs import Run, arrived_since, yearly_runs
 from shopmart.plans.shop import Shop
@@ -136,8 +136,7 @@ def erase_closed_accounts(
 
     changes = shop.table("customer_changes").select("customer_id", "is_deleted", *CHANGE_ORDER)
     closed = deduplicate(changes, ["customer_id"], CHANGE_ORDER).where("is_deleted")
-    closed = materialize(closed.select("customer_id"))
-    erase_accounts(warehouse, broadcast_if_few(closed, closed.count()))
+    erase_accounts(warehouse, as_lookup(closed.select("customer_id")))
     return warehouse.read(ACCOUNT_ORDERS).select(
         "order_id", "customer_id", "ordered_at", "header_total", "buyer_note", "erased"
     )

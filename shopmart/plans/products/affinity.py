@@ -33,22 +33,20 @@ def next_order_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
     steps out of a category that lead to the other one.
     """
     shop = Shop(spark, source_dir)
-    lines = shop.ordered_categories()
-    # However many lines an order has, it cannot have more categories than the catalogue.
-    contents = lines.groupBy("order_id").agg(F.collect_set("category_id").alias("categories"))
     orders = (
         shop.orders()
         .select("order_id", "customer_id", "ordered_at")
         .dropna(subset=["customer_id"])
-        .join(contents, "order_id", "left")
+        .join(shop.order_categories(), "order_id", "left")
     )
     categories = F.coalesce("categories", F.array())
     steps = with_next(orders, "customer_id", ["ordered_at", "order_id"], categories, "next")
     # Every step also leads to a null category, whose count is thus the number of all steps.
-    targets = F.array_append("next", F.lit(None).cast("bigint"))
+    targets = F.array_union("next", F.array(F.lit(None)))
     counts = (
         steps.withColumn("targets", targets)
         .withColumn("from_category", F.explode("categories"))
+        .dropna(subset=["from_category"])
         .withColumn("to_category", F.explode("targets"))
         .groupBy("from_category", "to_category")
         .agg(F.count("*").alias("step_count"), F.count_distinct("customer_id").alias("customers"))

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmart.functions.money import as_doubles, total
+from shopmart.functions.money import as_doubles
 from shopmart.functions.text import upper_label
 from shopmart.operators import history
 from shopmart.operators.dimensions import UNKNOWN, add_unknown_member, look_up
 from shopmart.operators.graph import ancestor_paths
+from shopmart.operators.joins import as_lookup
+from shopmart.operators.olap import drill_across
 from shopmart.plans.shop import Shop
 
 LISTING = ("list_price", "shelf_state")
@@ -46,21 +48,26 @@ def build_product_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 def category_tree_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Net sales and distinct orders of every category together with all its descendants."""
     shop = Shop(spark, source_dir)
-    lineage = _category_paths(shop).select(
-        "category_id", F.explode("path.category_id").alias("ancestor_id")
+    lineage = as_lookup(
+        _category_paths(shop).select("category_id", F.explode("path.category_id").alias("ancestor"))
     )
-    lines = shop.with_product(shop.lines(), "category_id").join(lineage, "category_id")
-    sales = lines.groupBy("ancestor_id").agg(
-        total("net_amount", where=F.col("category_id") == F.col("ancestor_id")).alias("own_sales"),
-        F.sum("net_amount").alias("subtree_sales"),
-        F.count_distinct("order_id").alias("subtree_orders"),
+    sizes = lineage.select("ancestor", F.lit(1).alias("subtree_size"))
+
+    lines = shop.with_product(shop.lines(), "category_id")
+    own = lines.groupBy("category_id").agg(F.sum("net_amount").alias("net"))
+    sales = own.join(lineage, "category_id").select(
+        "ancestor",
+        F.when(F.col("category_id") == F.col("ancestor"), F.col("net")).alias("own_sales"),
+        F.col("net").alias("subtree_sales"),
     )
-    sizes = lineage.groupBy("ancestor_id").agg(F.count("*").alias("subtree_size"))
+    # Unlike sales, orders cannot be summed up the tree, since one may span several branches.
+    ordered = shop.order_categories().withColumn("category_id", F.explode("categories"))
+    reached = ordered.join(lineage, "category_id").select("order_id", "ancestor").distinct()
+    orders = reached.select("ancestor", F.lit(1).alias("subtree_orders"))
     return (
-        sizes.join(sales, "ancestor_id", "left")
-        .fillna(0)
+        drill_across([sizes, sales, orders], ["ancestor"])
         .withColumns(as_doubles("own_sales", "subtree_sales"))
-        .withColumnRenamed("ancestor_id", "category_id")
+        .withColumnRenamed("ancestor", "category_id")
     )
 
 

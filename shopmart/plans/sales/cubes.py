@@ -128,12 +128,12 @@ def distinct_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     months as well.
     """
     shop = Shop(spark, source_dir)
-    lines = shop.ordered_categories()
-    # Each order appears once per category and once for all categories, so rows count orders.
+    # Each order appears once for all categories and once per category, so rows count orders.
+    entries = F.posexplode(F.concat(F.array(F.lit(None)), "categories"))
     orders = (
-        lines.groupingSets([["order_id", "category_id"], ["order_id"]], "order_id", "category_id")
-        .agg(F.grouping("category_id").alias("all_categories"))
-        .join(shop.orders(), "order_id")
+        shop.with_order(shop.order_categories())
+        .select("customer_id", "order_month", entries.alias("position", "category_id"))
+        .withColumn("all_categories", (F.col("position") == 0).cast("int"))
     )
     categories = ["all_categories", "category_id"]
     counts = subtotals(
