@@ -1,6 +1,7 @@
 """Calendar arithmetic on dates and zoneless timestamps, independent of the session time zone."""
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ def date_key(day: ColumnOrName) -> Column:
     return F.coalesce(number, F.lit(UNKNOWN_DATE_KEY))
 
 
+def is_among(day: ColumnOrName, days: Iterable[date]) -> Column:
+    """Whether a date is one of ``days``. Unlike ``isin``, this takes years before 1000 too."""
+    return as_column(day).isin([F.lit(each.isoformat()).cast("date") for each in days])
+
+
 def months_apart(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """How many calendar months ``later`` lies after ``earlier``, whatever the days."""
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)

@@ -7,8 +7,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmart.functions.money import ratio
+from shopmart.functions.money import ratio, total
 from shopmart.operators.joins import as_lookup, group_totals
+from shopmart.operators.olap import top_n
 from shopmart.operators.pairs import CHUNK_SIZE, chunk_members, pairs_within
 from shopmart.scratch import materialize
 
@@ -25,28 +26,34 @@ def frequent_pairs(
     """Support, confidence and lift of the item pairs that share at least ``min_count`` baskets.
 
     Two exact shortcuts keep most pairs from ever being formed. Items in too few baskets are
-    dropped first. And the ``min_count - 1`` largest baskets are never expanded: a pair needs
-    some other basket to qualify, so each item just carries a bit for each of them that it is
-    in, and the shared bits are added to the pair's count.
+    dropped first. And the largest baskets are counted without pairing: each item carries a bit
+    for each of them that it is in, and a pair adds the bits that it shares. To find the pairs
+    that meet in such baskets alone, each pairs up only its items that are in ``min_count - 1``
+    still larger ones.
     """
     contents = _contents(df, basket, item)
     sizes = materialize(contents.groupBy("basket").count())
-    largest = sizes.orderBy(F.desc("count")).take(min(max(min_count - 1, 0), _MASK_BITS))
-    bit = F.lit(0).cast("long")
-    for position, row in enumerate(largest):
-        bit = F.when(F.col("basket") == row.basket, 1 << position).otherwise(bit)
-
-    items = contents.groupBy("item").agg(F.count("*").alias("baskets"), F.sum(bit).alias("bits"))
+    largest = top_n(sizes, [], [F.desc("count"), "basket"], _MASK_BITS)
+    marks = materialize(largest.select("basket", F.expr("shiftleft(1L, place - 1)").alias("bit")))
+    marked = contents.join(F.broadcast(marks), "basket", "left")
+    items = marked.groupBy("item").agg(F.count("*").alias("baskets"), total("bit").alias("bits"))
     items = as_lookup(items.where(F.col("baskets") >= min_count))
-    crowded = as_lookup(sizes.where(F.col("count") > chunk_size))
-    expanded = contents.where(bit == 0).join(items, "item").join(crowded, "basket", "left")
-    members = expanded.withColumn("member", F.struct("item", "bits"))
+
+    is_unmarked = F.col("bit").isNull()
+    larger_baskets = F.bit_count(F.col("bits").bitwiseAND(F.col("bit") - 1))
+    members = (
+        marked.join(items, "item")
+        .where(is_unmarked | (larger_baskets >= min_count - 1))
+        .join(as_lookup(sizes.where(F.col("count") > chunk_size)), "basket", "left")
+        .withColumn("member", F.struct("item", "bits", is_unmarked.alias("is_unmarked")))
+    )
     pairs = pairs_within(chunk_members(members, "basket", "member", "count", chunk_size), "basket")
 
     shared_bits = F.bit_count(F.col("low.bits").bitwiseAND(F.col("high.bits")))
     counted = (
-        pairs.groupBy(F.col("low.item").alias("item_a"), F.col("high.item").alias("item_b"))
-        .agg((F.count("*") + F.max(shared_bits)).alias("baskets"))
+        pairs.where(F.col("low.is_unmarked") | (shared_bits >= min_count))
+        .groupBy(F.col("low.item").alias("item_a"), F.col("high.item").alias("item_b"))
+        .agg((F.count_if("low.is_unmarked") + F.max(shared_bits)).alias("baskets"))
         .where(F.col("baskets") >= min_count)
         .join(items.select("item", "baskets").toDF("item_a", "baskets_a"), "item_a")
         .join(items.select("item", "baskets").toDF("item_b", "baskets_b"), "item_b")

@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmart.operators.joins import join_null_safe
+from shopmart.operators.joins import as_lookup, join_null_safe
 
 # Bins grow by a factor of e^(1/256), or 0.4%, so any range of amounts has a few thousand.
 _BINS_PER_LOG_UNIT = 256
@@ -58,11 +58,12 @@ def exact_quantiles(
         .drop("_rows")
     )
     in_bin = Window.partitionBy(*by, "_bin").orderBy(value)
-    ranked = join_null_safe(
-        binned.groupBy(*by, "_bin", value).agg(F.count("*").alias("_rows")),
-        wanted_bins,
-        [*by, "_bin"],
-    ).withColumn("_before", F.col("_before") + F.sum("_rows").over(in_bin) - F.col("_rows"))
+    ranked = (
+        join_null_safe(binned, as_lookup(wanted_bins), [*by, "_bin"])
+        .groupBy(*wanted_bins.columns, value)
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_before", F.col("_before") + F.sum("_rows").over(in_bin) - F.col("_rows"))
+    )
 
     def value_at(position: Column) -> Column:
         low = F.max(F.when(_covers(F.floor(position)), F.col(value)))

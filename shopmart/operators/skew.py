@@ -1,7 +1,7 @@
-"""Lookups for rows that may be copies of one another and cannot be aggregated first.
+"""Finding hot keys before a shuffle, by counting the rows in a few thousand hash buckets.
 
-Adaptive execution finds a hot key by the size of its compressed rows. Identical rows compress to
-almost nothing, so it overlooks them. Here the rows are counted instead.
+Adaptive execution finds a hot key only after the shuffle, only for joins, and only by the size
+of its compressed rows. Identical rows compress to almost nothing, so it overlooks those.
 """
 
 import math
@@ -11,6 +11,8 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopmart.concurrency import shuffle_tasks
+
 MIN_ROWS_PER_SALT = 10_000
 _BUCKETS = 4096
 # A salt takes the rows of this many average buckets, so a lookup grows by a quarter at most.
@@ -21,6 +23,21 @@ def _bucket_of(key: str) -> Column:
     return F.pmod(F.hash(key), _BUCKETS)
 
 
+def cluster_unless_skewed(rows: DataFrame, key: str) -> DataFrame:
+    """Bring each key's rows into one task, unless some key would add a quarter to a task's load.
+
+    All steps that group or join by the key then share that one shuffle. Skewed rows are left as
+    they are, so that each such step shuffles on its own and can shrink or split the hot key.
+    """
+    size = F.col("count")
+    buckets = rows.groupBy(_bucket_of(key)).count()
+    # A hot key shows as the amount by which its bucket stands out from the emptiest one.
+    emptiest = F.when(F.count("*") == _BUCKETS, F.min(size)).otherwise(0)
+    task_load = F.sum(size) / shuffle_tasks(rows.sparkSession)
+    (is_even,) = buckets.agg(F.max(size) - emptiest <= task_load / 4).first()
+    return rows.repartition(key) if is_even else rows
+
+
 def _salts_of_hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[str, dict[int, int]]:
     """Per key, the hash buckets that need more than one salt, and how many each needs."""
     hashed = rows.select(F.posexplode(F.array(*map(_bucket_of, keys))).alias("position", "bucket"))

@@ -18,6 +18,7 @@ from shopmart.sources.warehouse import Warehouse
 
 CLUSTERS = "customer_clusters"
 _CLUSTER_SCHEMA = "cluster_no int, centre array<double>, mean array<double>, stddev array<double>"
+_CELLS_PER_DEVIATION = 16
 
 
 def _logs() -> list[Column]:
@@ -28,14 +29,25 @@ def _point(mean: list[float], stddev: list[float]) -> list[Column]:
     return [(x - m) / s if s else F.lit(0.0) for x, m, s in zip(_logs(), mean, stddev)]
 
 
+def _weighted_cells(customers: DataFrame, point: list[Column]) -> DataFrame:
+    """The mean point and the count of each cell of a fine grid, which keeps the fit cheap."""
+    cells = customers.groupBy(*[F.rint(x * _CELLS_PER_DEVIATION) for x in point])
+    features = array_to_vector(F.array(*map(F.avg, point))).alias("features")
+    return materialize(cells.agg(features, F.count("*").alias("count")).select("features", "count"))
+
+
 def _fit_clusters(measures: DataFrame, clusters: int, seed: int, starts: int) -> list[tuple]:
     """One row of the cluster table for each centre of the tightest of several fits."""
     moments = [F.array(*map(moment, _logs())) for moment in (F.avg, F.stddev_pop)]
     customers, mean, stddev = measures.agg(F.count("*"), *moments).first()
     if not customers:
         return []
-    points = measures.select(array_to_vector(F.array(*_point(mean, stddev))).alias("features"))
-    learners = [KMeans(k=clusters, seed=seed + n, maxIter=50, tol=0.01) for n in range(starts)]
+    points = _weighted_cells(measures, _point(mean, stddev))
+    # The block solver fails if there are fewer distinct points than clusters.
+    learners = [
+        KMeans(k=clusters, seed=seed + n, weightCol="count", solver="row", maxIter=50, tol=0.01)
+        for n in range(starts)
+    ]
     fits = run_together(measures.sparkSession, *[partial(each.fit, points) for each in learners])
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     # Numbered by money spent, so that the numbers keep their meaning from one run to the next.

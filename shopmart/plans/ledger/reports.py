@@ -7,7 +7,7 @@ from shopmart.functions.dates import month_of
 from shopmart.functions.money import total
 from shopmart.operators.dimensions import UNKNOWN
 from shopmart.operators.olap import subtotals
-from shopmart.operators.salting import salted_lookups
+from shopmart.operators.skew import salted_lookups
 from shopmart.plans.ledger.star_schema import (
     geography,
     ledger_lines,

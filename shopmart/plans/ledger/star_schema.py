@@ -12,7 +12,7 @@ from shopmart.functions.dates import date_key, day_of, month_of
 from shopmart.functions.money import AMOUNT, RATE, total
 from shopmart.operators.calendar import date_dimension
 from shopmart.operators.dimensions import UNKNOWN_KEY, build_dimension, resolve_key
-from shopmart.operators.salting import salted_lookups
+from shopmart.operators.skew import salted_lookups
 from shopmart.sources.tables import read_table, with_row_no
 
 

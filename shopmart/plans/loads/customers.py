@@ -25,6 +25,28 @@ def customer_versions(changes: DataFrame) -> DataFrame:
     return history.build_scd2(changes, ["customer_id"], TRACKED, *CHANGE_ORDER)
 
 
+def _registrations(shop: Shop) -> DataFrame:
+    unchanged = {
+        "is_deleted": F.lit(False),
+        "effective_on": F.lit(None).cast("date"),
+        "change_id": F.lit(None).cast("bigint"),
+    }
+    registered = shop.table("shop_customers").withColumns(unchanged)
+    return registered.select("customer_id", "customer_name", *TRACKED, *CHANGE_ORDER)
+
+
+def _with_registrations(current: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Add new accounts, and name those whose changes had arrived before them."""
+    both = current.withColumn("is_stored", F.lit(True)).unionByName(
+        registrations.withColumn("is_stored", F.lit(False))
+    )
+    merged = both.groupBy("customer_id").agg(
+        F.min_by("customer_name", "is_stored").alias("customer_name"),
+        F.max_by(F.struct(*TRACKED, *CHANGE_ORDER), "is_stored").alias("state"),
+    )
+    return merged.select("customer_id", "customer_name", "state.*")
+
+
 def apply_scd1(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert each customer's latest change into ``current_customers``, and return that table.
 
@@ -32,19 +54,15 @@ def apply_scd1(spark: SparkSession, source_dir: str, warehouse_dir: str | None =
     known only from changes are added without a name; closed ones stay, flagged.
     """
     shop, warehouse = Shop(spark, source_dir), Warehouse(spark, warehouse_dir)
-    if CURRENT not in warehouse:
-        unchanged = {
-            "is_deleted": F.lit(False),
-            "effective_on": F.lit(None).cast("date"),
-            "change_id": F.lit(None).cast("bigint"),
-        }
-        registered = shop.table("shop_customers").withColumns(unchanged)
-        columns = ["customer_id", "customer_name", *TRACKED, *CHANGE_ORDER]
-        warehouse.replace(CURRENT, registered.select(columns))
+    if CURRENT in warehouse:
+        current = _with_registrations(warehouse.read(CURRENT), _registrations(shop))
+    else:
+        warehouse.replace(CURRENT, _registrations(shop))
         warehouse.publish()
+        current = warehouse.read(CURRENT)
 
     changes = shop.table("customer_changes").drop("recorded_at")
-    updated = history.apply_scd1(warehouse.read(CURRENT), changes, ["customer_id"], CHANGE_ORDER)
+    updated = history.apply_scd1(current, changes, ["customer_id"], CHANGE_ORDER)
     warehouse.replace(CURRENT, updated)
     warehouse.publish()
     current = warehouse.read(CURRENT).drop("effective_on")

@@ -45,7 +45,7 @@ def segment_sales(shop: Shop, versions: DataFrame) -> DataFrame:
         return lookup_as_of(rows, open_versions, ["customer_id"], "order_date", ["segment"])
 
     untouched = orders.join(restated.select("order_id").distinct(), "order_id", "left_anti")
-    kept_lines = shop.lines().join(with_segment(untouched), "order_id")
+    kept_lines = shop.lines(by_order=True).join(with_segment(untouched), "order_id")
     new_lines = with_segment(restated.where(~F.col("is_deleted")))
     columns = [*LINE_COLUMNS, "customer_id", "segment", "order_month"]
     return kept_lines.select(columns).union(new_lines.select(columns))
@@ -72,7 +72,7 @@ def check_summary(summary: DataFrame, fact: DataFrame) -> None:
         raise ReconciliationError(f"The summary differs from the fact: {wrong}")
 
 
-def _refresh(shop: Shop, warehouse: Warehouse, extracts: dict[str, str]) -> None:
+def _refresh(shop: Shop, warehouse: Warehouse, extracts: int) -> None:
     def step(table: str, build: Callable[[], DataFrame], partition_by: str | None) -> DataFrame:
         """Write a draft, unless a stopped run has finished it from the same extracts."""
         name = draft(table)
@@ -101,7 +101,7 @@ def nightly_refresh(
     unchanged extracts does nothing.
     """
     shop, warehouse = Shop(spark, source_dir), Warehouse(spark, warehouse_dir)
-    extracts = shop.stamps(SOURCES)
+    extracts = shop.stamp(SOURCES)
     if warehouse.progress.get("refreshed_from") != extracts:
         _refresh(shop, warehouse, extracts)
     return warehouse.read(SUMMARY).withColumns(as_doubles("net_sales"))

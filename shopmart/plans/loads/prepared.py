@@ -16,7 +16,7 @@ from shopmart.sources.warehouse import Warehouse
 
 
 def _store_sales(shop: Shop, warehouse: Warehouse) -> None:
-    lines = shop.with_order(shop.lines(), "left").drop("order_year")
+    lines = shop.with_order(shop.lines(by_order=True), "left").drop("order_year")
     warehouse.replace(PREPARED_LINES, lines, "order_month")
 
     sales = warehouse.read(PREPARED_LINES).where(F.col("order_month").isNotNull())
@@ -36,7 +36,7 @@ def prepare_sales(
     shop, warehouse = Shop(spark, source_dir), Warehouse(spark, warehouse_dir)
     origin = {
         "source_dir": Folder(spark, shop.source_dir).full_path(),
-        "stamps": shop.stamps(SALES_SOURCES),
+        "stamp": shop.stamp(SALES_SOURCES),
     }
     if warehouse.progress.get("sales_prepared_from") != origin:
         _store_sales(shop, warehouse)

@@ -74,9 +74,9 @@ def _order_headers(shop: Shop) -> DataFrame:
 def _checked_lines(shop: Shop, headers: DataFrame) -> DataFrame:
     """Each line with its dimension keys and the verdict of the quality rules."""
     products = shop.table("shop_products").withColumnRenamed("product_id", "product_key")
-    lines = shop.lines().drop("net_amount").withColumn("product_key", F.col("product_id"))
     on_lines = headers.select("order_id", "customer_key", "date_key", "order_month", "channel")
-    lines = resolve_key(lines, products, "product_key").join(on_lines, "order_id", "left")
+    lines = shop.lines(by_order=True).drop("net_amount").join(on_lines, "order_id", "left")
+    lines = resolve_key(lines.withColumn("product_key", lines.product_id), products, "product_key")
     rate = F.col("discount_rate")
     rules = {
         "order_known": F.col("order_month").isNotNull(),
@@ -133,7 +133,7 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 
 def store_star_schema(shop: Shop, warehouse: Warehouse) -> None:
     """Write and publish the star, unless the warehouse holds it for these very extracts."""
-    spark, extracts = shop.spark, shop.stamps(SOURCES)
+    spark, extracts = shop.spark, shop.stamp(SOURCES)
     if warehouse.progress.get("star_loaded_from") == extracts:
         return
     run_together(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmart.functions.dates import is_among
 from shopmart.functions.money import as_doubles
 from shopmart.functions.text import upper_label
 from shopmart.operators import history
@@ -75,10 +76,10 @@ def diff_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
     """The inserts, updates and deletes between the two latest copies of the catalogue."""
     snapshots = Shop(spark, source_dir).table("price_snapshots")
     latest = snapshots.select("snapshot_on").distinct().orderBy(F.desc("snapshot_on")).take(2)
-    new_day, old_day, *_ = [row.snapshot_on for row in latest] + [None, None]
+    days = [row.snapshot_on for row in latest]
     old, new = (
-        snapshots.where(F.col("snapshot_on") == day).select("product_id", *LISTING).distinct()
-        for day in (old_day, new_day)
+        snapshots.where(is_among("snapshot_on", day)).select("product_id", *LISTING).distinct()
+        for day in (days[1:], days[:1])
     )
     return history.diff_snapshots(old, new, ["product_id"]).select(
         "product_id",

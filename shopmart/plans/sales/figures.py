@@ -65,6 +65,8 @@ def discount_bands(
 
     A band includes its low edge but not its high one. Band 0 takes the rates outside all bands.
     """
+    if len(edges) < 2 or any(low >= high for low, high in pairwise(edges)):
+        raise ValueError("Give two or more edges in ascending order")
     limits = [(number, *band) for number, band in enumerate([(None, None), *pairwise(edges)])]
     bands = literal_rows(spark, limits, "band_no int, band_low double, band_high double")
 

@@ -74,7 +74,7 @@ def shipping_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
 def allocate_shipping_fees(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spread each order's shipping fee over its lines by gross amount, exactly to the cent."""
     shop = Shop(spark, source_dir)
-    lines = shop.lines().select("line_id", "order_id", "product_id", "gross_amount")
+    lines = shop.lines(by_order=True).select("line_id", "order_id", "product_id", "gross_amount")
     # Counting rows as delivered may overrate an order, which does no harm and saves a shuffle.
     crowded = crowded_keys(shop.table("order_lines"), ["order_id"], ROWS_PER_TASK)
     shares = allocate(
@@ -91,8 +91,8 @@ def build_fulfilment_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     shop = Shop(spark, source_dir)
     open_lines = F.count("*") - F.count("shipped_on")
-    lines_by_order = shop.lines().groupBy("order_id")
-    progress = lines_by_order.agg(
+    lines = shop.lines(by_order=True)
+    progress = lines.groupBy("order_id").agg(
         F.count("*").alias("line_count"),
         open_lines.alias("open_lines"),
         F.count_if("is_returned").alias("returned_lines"),

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from shopmart.functions import ColumnOrName
 from shopmart.functions.dates import day_of, month_of
 from shopmart.functions.money import net_amount
-from shopmart.operators.salting import salted_lookups
-from shopmart.sources.files import Folder
-from shopmart.sources.tables import read_table, with_row_no
+from shopmart.operators.skew import cluster_unless_skewed, salted_lookups
+from shopmart.sources.files import fingerprint
+from shopmart.sources.tables import extract_path, read_table, with_row_no
 from shopmart.sources.warehouse import Warehouse
 
 # What a sale tells of its order, beside the order's id and year.
@@ -55,7 +55,7 @@ def line_totals() -> list[Column]:
 
 
 class Shop:
-    """Lazy views of the extracts in one folder. Spark reads only the columns that a job uses.
+    """Views of the extracts in one folder. Spark reads only the columns that a job uses.
 
     The folder may also be one that ``prepare_sales`` has filled. Lines and sales are then read
     from there without any shuffle, for as long as the extracts behind them have not changed.
@@ -67,17 +67,16 @@ class Shop:
         folder = Warehouse(spark, source_dir)
         if origin := folder.progress.get("sales_prepared_from"):
             self.source_dir = origin["source_dir"]
-            if origin["stamps"] == self.stamps(SALES_SOURCES):
+            if origin["stamp"] == self.stamp(SALES_SOURCES):
                 self._prepared = folder
 
     def table(self, name: str) -> DataFrame:
         """An extract as it was delivered."""
         return read_table(self.spark, self.source_dir, name)
 
-    def stamps(self, names: Iterable[str]) -> dict[str, str]:
-        """A stamp for each extract that changes when the extract is delivered anew."""
-        folder = Folder(self.spark, self.source_dir)
-        return {name: folder.stamp(f"{name}.parquet") for name in names}
+    def stamp(self, names: Iterable[str]) -> int:
+        """A number that changes whenever one of the named extracts is delivered anew."""
+        return fingerprint(self.spark, [extract_path(self.source_dir, name) for name in names])
 
     def _read_prepared(self, name: str) -> DataFrame:
         # Taking the year from the partition column lets a filter on it skip whole months.
@@ -92,23 +91,30 @@ class Shop:
         joined = df.join(self.orders(), "order_id", how)
         return joined.select(*df.columns, *ORDER_COLUMNS, "order_year")
 
-    def lines(self) -> DataFrame:
-        """Each order line once, with its net amount, whether or not its order is known."""
+    def lines(self, by_order: bool = False) -> DataFrame:
+        """Each order line once, with its net amount, whether or not its order is known.
+
+        Ask for them ``by_order`` if they are next grouped or joined by it. That takes a quick
+        pass over their order ids, and saves a shuffle unless one order is very large.
+        """
         if self._prepared:
             return self._prepared.read(PREPARED_LINES).drop(*ORDER_COLUMNS)
-        return with_net_amount(self.table("order_lines").dropDuplicates(["order_id", "line_id"]))
+        rows = self.table("order_lines")
+        if by_order:
+            rows = cluster_unless_skewed(rows, "order_id")
+        return with_net_amount(rows.dropDuplicates(["order_id", "line_id"]))
 
     def sales(self) -> DataFrame:
         """One row per sale, with the columns of its order."""
         if self._prepared:
             return self._read_prepared(PREPARED_LINES).where(F.col("order_month").isNotNull())
-        return self.with_order(self.lines())
+        return self.with_order(self.lines(by_order=True))
 
     def order_sales(self) -> DataFrame:
         """One row per order that has lines, with their totals. Rows count distinct orders."""
         if self._prepared:
             return self._read_prepared(PREPARED_ORDERS)
-        return self.with_order(self.lines().groupBy("order_id").agg(*line_totals()))
+        return self.with_order(self.lines(by_order=True).groupBy("order_id").agg(*line_totals()))
 
     def orders_with_lines(self) -> DataFrame:
         """The orders of :meth:`order_sales`, for jobs that need no totals."""

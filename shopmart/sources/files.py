@@ -3,6 +3,16 @@
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from shopmart.concurrency import shuffle_tasks
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> int:
+    """A hash of the name, size and change time of all files under the paths. None is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    combined = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.coalesce(shuffle_tasks(spark)).agg(F.zeroifnull(combined)).first()[0]
 
 
 class Folder:
@@ -28,12 +38,6 @@ class Folder:
         found = (item.getPath().getName() for item in self._system.listStatus(self._locate(name)))
         return sorted(child for child in found if not child.startswith((".", "_")))
 
-    def stamp(self, name: str) -> str:
-        """The file count, size and change time of a file or subfolder, as one comparable text."""
-        content = self._system.getContentSummary(self._locate(name))
-        changed_at = self._system.getFileStatus(self._locate(name)).getModificationTime()
-        return f"{content.getFileCount()}:{content.getLength()}:{changed_at}"
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._locate(name))

@@ -40,9 +40,14 @@ def read_source(spark: SparkSession, path: str, file_format: str, schema: str) -
     return reader.options(**_TEXT_FORMATS.get(file_format, {})).schema(schema).load(path)
 
 
+def extract_path(source_dir: str, name: str) -> str:
+    """Where a raw extract lies, as one Parquet file or a folder of them."""
+    return f"{source_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read the raw extract ``name``, which is one Parquet file or a folder of them."""
-    return read_source(spark, f"{source_dir}/{name}.parquet", "parquet", SCHEMAS[name])
+    """Read the raw extract ``name`` with its declared schema."""
+    return read_source(spark, extract_path(source_dir, name), "parquet", SCHEMAS[name])
 
 
 def with_row_no(extract: DataFrame) -> DataFrame:

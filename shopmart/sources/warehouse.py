@@ -11,6 +11,7 @@ The same file records how far each load has got, so data and progress cannot dis
 """
 
 import json
+import logging
 import uuid
 from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
@@ -28,6 +29,8 @@ from shopmart.sources.tables import literal_rows, write_table
 
 Partition = date | int | None
 
+logger = logging.getLogger(__name__)
+
 _RELEASES = "_releases"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -183,6 +186,7 @@ class Warehouse:
         name = f"{_RELEASES}/{content['release']:010d}.json"
         self._folder.create_text(name, json.dumps(content, indent=1))
         self.release, self.progress = content["release"], content["progress"]
+        logger.info("Published release %d of %s: %s", self.release, self.path, progress)
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced rows and of writes that were never published.

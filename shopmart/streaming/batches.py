@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shopmart.functions.dates import day_of
 from shopmart.operators.olap import drill_across
 from shopmart.scratch import materialize
+from shopmart.sources.files import Folder
 from shopmart.sources.schemas import SCHEMAS
 from shopmart.sources.warehouse import Warehouse, partitions_in
 
@@ -44,7 +45,8 @@ def days_around(
 ) -> set[date]:
     """The given days, and all that can be reached from some moment of theirs."""
     back, ahead = (math.ceil(reach / timedelta(days=1)) for reach in (before, after))
-    return {day + timedelta(days=shift) for day in days for shift in range(-back, ahead + 1)}
+    reached = {day.toordinal() + shift for day in days for shift in range(-back, ahead + 1)}
+    return {date.fromordinal(day) for day in reached if 1 <= day <= date.max.toordinal()}
 
 
 def merge_stream(
@@ -55,7 +57,9 @@ def merge_stream(
     The batch number is published with the tables. Should the job stop before Spark has noted
     the batch as done, Spark delivers it again, and it is recognised and skipped.
     """
-    last_batch = f"{name}_batch"
+    last_batch, checkpoint = f"{name}_batch", f"{warehouse.path}/_streams/{name}"
+    if last_batch in warehouse.progress and not Folder(warehouse.spark, checkpoint).children(""):
+        raise RuntimeError(f"{checkpoint} is missing, so it is unknown which files were taken in")
 
     def merge_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id > warehouse.progress.get(last_batch, -1):
@@ -69,7 +73,7 @@ def merge_stream(
         stream.writeStream.outputMode("update")
         .foreachBatch(merge_once)
         .trigger(availableNow=True)
-        .option("checkpointLocation", f"{warehouse.path}/_streams/{name}")
+        .option("checkpointLocation", checkpoint)
         .start()
     )
     try:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.concurrency import run_together
+from shopmart.functions.dates import is_among
 from shopmart.plans.shop import with_order_dates
 from shopmart.scratch import materialize
 from shopmart.sources.warehouse import Warehouse, partitions_in
@@ -42,7 +43,7 @@ def _match_batch(warehouse: Warehouse, tolerance: timedelta, batch: DataFrame) -
     earlier_orders = warehouse.read(SEEN_ORDERS, {day.replace(day=1) for day in order_days})
     outcomes = match_purchases(
         warehouse.read(OUTCOMES, days).select(*_PURCHASE).union(purchases).distinct(),
-        earlier_orders.union(orders).where(F.col("order_date").isin(order_days)).distinct(),
+        earlier_orders.union(orders).where(is_among("order_date", order_days)).distinct(),
         tolerance,
     )
     run_together(

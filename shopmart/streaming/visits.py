@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.concurrency import run_together
-from shopmart.functions.dates import day_of, timestamp_literal
+from shopmart.functions.dates import day_of, is_among, timestamp_literal
 from shopmart.operators.events import merge_sessions, session_fragments
 from shopmart.operators.ordering import with_next
 from shopmart.plans.traffic.visits import SESSION_GAP
@@ -119,7 +119,7 @@ def _decide_carts(warehouse: Warehouse, patience: timedelta, batch: DataFrame) -
     days = days_around(changed, before=patience)
     events = warehouse.read(CART_EVENTS, days_around(days, after=patience)).unionByName(unseen)
     alerts = abandoned_carts(events, patience).where(
-        F.col("event_date").isin(days) & (F.col("abandoned_at") < timestamp_literal(clock))
+        is_among("event_date", days) & (F.col("abandoned_at") < timestamp_literal(clock))
     )
     run_together(
         warehouse.spark,

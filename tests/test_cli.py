@@ -2,10 +2,12 @@
 
 from datetime import date, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from shopmart.cli import build_parser, main
+from shopmart.jobs import all_jobs
 from tests.comparing import assert_rows
 from tests.extracts import line, order
 
@@ -23,8 +25,10 @@ def test_options_take_the_types_of_the_settings(command, setting, expected):
     assert getattr(build_parser().parse_args(command.split()), setting) == expected
 
 
-def test_help_lists_the_jobs():
-    assert "load_warehouse" in build_parser().format_help()
+def test_the_help_and_the_readme_list_every_job():
+    help_text = build_parser().format_help()
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if name not in help_text or name not in readme] == []
 
 
 def test_a_question_is_answered_into_a_folder(spark, deliver, tmp_path):

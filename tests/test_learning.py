@@ -10,10 +10,10 @@ import pytest
 from shopmart.plans.learning.clusters import cluster_customers
 from shopmart.plans.learning.forecast import forecast_demand
 from shopmart.plans.learning.lapse import predict_lapse
-from shopmart.plans.learning.recommendations import recommend_products
+from shopmart.plans.learning.recommendations import recommend_products, suggest
 from shopmart.plans.learning.returns import predict_returns
 from tests.comparing import assert_rows, connect
-from tests.extracts import line, order
+from tests.extracts import frame, line, order
 
 MIDYEAR = datetime(2024, 7, 1)
 
@@ -131,6 +131,14 @@ def test_every_customer_gets_ten_new_products_or_all_that_are_left(spark, awkwar
         assert [row.score for row in own] == sorted((row.score for row in own), reverse=True)
 
 
+def test_a_customer_who_owns_nearly_everything_is_offered_the_rest(spark):
+    owned = [(customer, product, product % 2) for customer in (1, 2) for product in range(2500)]
+    rare = [(3, product, None) for product in (7000, 7001)]
+    purchases = frame(spark, "customer_id long, product_id long, category_id long", owned + rare)
+    suggested = suggest(purchases, places=10).where("customer_id = 1")
+    assert_rows(suggested.select("place", "product_id"), [(1, 7000), (2, 7001)])
+
+
 def test_the_forecast_beats_the_naive_baseline(spark, medium_sample):
     rows = forecast_demand(spark, medium_sample).collect()
     error = sum(abs(row.forecast_units - row.actual_units) for row in rows)

@@ -11,7 +11,11 @@ from shopmart.plans.intake.partner_feeds import load_partner_feed
 from shopmart.plans.intake.staged_lines import validate_lines
 from shopmart.plans.loads import nightly
 from shopmart.plans.loads.corrections import refresh_aggregate, refresh_fact
-from shopmart.plans.loads.customers import erase_closed_accounts, maintain_customer_history
+from shopmart.plans.loads.customers import (
+    apply_scd1,
+    erase_closed_accounts,
+    maintain_customer_history,
+)
 from shopmart.plans.loads.orders import load_orders_incrementally
 from shopmart.plans.loads.star_schema import load_warehouse
 from shopmart.sources.warehouse import Warehouse
@@ -147,6 +151,18 @@ def test_a_backdated_change_turns_an_idle_change_into_a_version(spark, deliver,
     )
 
 
+def test_accounts_that_register_after_the_first_upsert_are_taken_in(spark, deliver, warehouse_dir):
+    early_change = change(7, "2024-01-01", "2024-01-01", "TRADE")
+    source = deliver(shop_customers=[], customer_changes=[early_change])
+    apply_scd1(spark, source, warehouse_dir)
+    accounts = [dict(customer_id=n, customer_name="N", segment="FAMILY") for n in (1, 2)]
+    deliver(shop_customers=accounts)
+    assert_rows(
+        apply_scd1(spark, source, warehouse_dir),
+        [(1, "N", "TRADE", None, False, 7), (2, "N", "FAMILY", None, False, None)],
+    )
+
+
 def test_only_accounts_that_stay_closed_are_erased(spark, deliver, warehouse_dir):
     source = deliver(
         shop_customers=[dict(customer_id=n) for n in (1, 2, 3)],

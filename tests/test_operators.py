@@ -18,8 +18,8 @@ from shopmart.operators.history import apply_scd1
 from shopmart.operators.joins import crowded_keys
 from shopmart.operators.ordering import running_sums, with_next
 from shopmart.operators.quantiles import exact_quantiles
-from shopmart.operators.salting import salted_lookups
 from shopmart.operators.similarity import near_duplicates
+from shopmart.operators.skew import salted_lookups
 from shopmart.operators.star import Star, query_star
 from tests.comparing import assert_rows
 from tests.extracts import frame
@@ -130,8 +130,12 @@ def test_paths_of_a_deep_tree_end_at_a_cycle(spark):
 
 
 @pytest.mark.parametrize("min_count", [1, 3])
-def test_pairs_are_counted_exactly_in_baskets_of_many_chunks(spark, dice, min_count):
-    baskets = [dice.sample(range(60), size) for size in [60, 50, 40, 30] + [1, 2, 3, 5] * 20]
+@pytest.mark.parametrize("medium_baskets", [0, 80])
+def test_pairs_are_counted_exactly_in_baskets_of_many_chunks(
+    spark, dice, min_count, medium_baskets
+):
+    sizes = [60, 50, 40, 30] + [1, 2, 3, 5] * 20 + [9] * medium_baskets
+    baskets = [dice.sample(range(60), size) for size in sizes]
     rows = [(no, item) for no, items in enumerate(baskets) for item in [*items, items[0], None]]
     counts = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
     pairs = frequent_pairs(frame(spark, "no int, item int", rows), "no", "item", min_count, 8)

@@ -6,9 +6,10 @@ import pytest
 
 from shopmart.jobs import all_jobs
 from shopmart.plans.sales.cubes import query_star
+from shopmart.plans.shop import Shop
 from shopmart.sources.schemas import SHOP
 from tests.comparing import connect
-from tests.inspecting import most_rows_in_a_task, scans_of
+from tests.inspecting import most_rows_in_a_task, plan_of, scans_of
 
 JOBS = all_jobs()
 FILES = 8
@@ -84,3 +85,13 @@ def test_events_are_filtered_before_their_repeats_are_dropped(spark, small_sampl
     (events,) = scans_of(JOBS["drill_across"](spark, small_sample), "shop_events")
     assert "In(event_type" in events
     assert "props" not in events
+
+
+def test_lines_are_shuffled_once_unless_an_order_is_hot(spark, medium_sample, hot_shop, configure):
+    def shuffles(source: str) -> int:
+        return plan_of(Shop(spark, source).order_sales()).count("hashpartitioning(order_id")
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    of_the_orders = 1
+    assert shuffles(medium_sample) == 1 + of_the_orders
+    assert shuffles(hot_shop) == 2 + of_the_orders

@@ -41,6 +41,18 @@ def test_shuffled_batches_and_a_restart_change_nothing(
     assert Warehouse(spark, warehouse_dir).release == 3
 
 
+def test_tables_without_their_stream_checkpoint_are_refused(spark, deliver, warehouse_dir):
+    Warehouse(spark, warehouse_dir).publish(sales_batch=0)
+    with pytest.raises(RuntimeError, match="is missing"):
+        stream_sales(spark, deliver(shop_events=[]), warehouse_dir)
+
+
+def test_device_clocks_at_the_ends_of_the_calendar_do_no_harm(spark, deliver):
+    events = [event(1, "0001-01-01 00:30", "cart"), event(2, "9999-12-31 10:00", "cart")]
+    alerts = stream_abandoned_carts(spark, deliver(shop_events=events))
+    assert_rows(alerts.select("event_id"), [(1,)])
+
+
 def test_late_purchases_are_set_aside_once(spark, deliver, warehouse_dir):
     on_the_limit = event(1, "2024-01-01 10:00", "purchase", received_at=datetime(2024, 1, 1, 11))
     late = event(2, "2024-01-01 10:00", "purchase", received_at=datetime(2024, 1, 1, 11, 0, 1))
