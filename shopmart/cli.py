@@ -13,7 +13,7 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import SparkSession
 
 from shopmart.jobs import Job, all_jobs
-from shopmart.session import build_session
+from shopmart.session import build_session, local_session
 from shopmart.sources.tables import FILE_FORMATS, write_table
 from shopmart.sources.warehouse import Warehouse
 
@@ -80,7 +80,9 @@ def build_parser() -> argparse.ArgumentParser:
     def add_command(name: str, described_by: Any) -> argparse.ArgumentParser:
         text = inspect.getdoc(described_by).replace("``", "")
         summary = text.splitlines()[0].replace("%", "%%")
-        return commands.add_parser(name, help=summary, description=text)
+        command = commands.add_parser(name, help=summary, description=text)
+        command.add_argument("--cores", type=int, metavar="N", help="run on this machine alone")
+        return command
 
     for name, job in sorted(all_jobs().items()):
         command = add_command(name, job)
@@ -107,4 +109,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shopmart").setLevel(logging.INFO)
-    arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        spark = local_session(arguments.cores) if arguments.cores else build_session()
+    arguments.run(spark, arguments)

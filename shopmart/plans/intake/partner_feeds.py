@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shopmart.concurrency import run_together
 from shopmart.functions.dates import month_of
+from shopmart.functions.money import total
 from shopmart.operators.dimensions import UNKNOWN_KEY
 from shopmart.operators.joins import join_null_safe
 from shopmart.operators.olap import drill_across
@@ -47,7 +48,11 @@ def read_json_orders(
 
 
 def _check_records(records: DataFrame, shop: Shop) -> DataFrame:
-    """Type and check CSV records. Partners may quote accounts that the shop does not know yet."""
+    """Type and check each distinct CSV record of a file, and count its ``copies``.
+
+    Partners may quote accounts that the shop does not know yet.
+    """
+    records = records.groupBy("file_name", "raw_text").agg(F.count("*").alias("copies"))
     reasons = F.when(F.col(CORRUPT_RECORD).isNotNull(), F.array(F.lit("well_formed"))).otherwise(
         F.array_remove("failed_rules", "customer_known")
     )
@@ -55,6 +60,7 @@ def _check_records(records: DataFrame, shop: Shop) -> DataFrame:
     accepted = F.size("failed_rules") == 0
     return checked.select(
         "file_name",
+        "copies",
         *feeds.LINE_FIELDS,
         "product_key",
         "customer_key",
@@ -80,9 +86,10 @@ def load_records(records: DataFrame, shop: Shop, warehouse: Warehouse) -> None:
     if LINES in warehouse:
         stored = warehouse.read(LINES, partitions_in(accepted, "order_month"))
         lines = join_null_safe(lines, stored, feeds.LINE_FIELDS, "left_anti")
-    rejects = checked.where(~F.col("accepted")).select("file_name", "raw_text", "failed_rules")
+    is_rejected = ~F.col("accepted")
+    rejects = checked.where(is_rejected).select("file_name", "raw_text", "failed_rules", "copies")
     files = checked.groupBy("file_name").agg(
-        F.count("*").alias("records"), F.count_if(~F.col("accepted")).alias("rejected")
+        total("copies").alias("records"), total("copies", where=is_rejected).alias("rejected")
     )
     warehouse.declare(LINES, lines.schema, "order_month")
     warehouse.declare(REJECTS, rejects.schema)

@@ -1,5 +1,6 @@
 WITH weighted AS (
-    SELECT line_id, order_id, product_id, (coalesce(shipping_fee, 0) * 100)::HUGEINT AS fee,
+    SELECT line_id, order_id, product_id,
+        (coalesce(shipping_fee, 0)::DECIMAL(24, 2) * 100)::HUGEINT AS fee,
         if(max(gross_amount) OVER (PARTITION BY order_id) > 0,
             (greatest(gross_amount, 0)::DECIMAL(24, 2) * 100)::HUGEINT, 1) AS weight
     FROM sales

@@ -22,12 +22,14 @@ _LANDED_RECORD_END = "\x1e\n"
 
 
 def land_records(records: DataFrame, folder: str) -> None:
-    """Write ``(file_name, raw_text)`` rows to a new folder as UTF-8 text, a subfolder per file.
+    """Write staged records to a new folder as UTF-8 text, with a subfolder per file.
 
-    A large file is split into parts, so no single task has to write all of it.
+    A large file is split into parts, so no single task has to write all of it. Each part keeps
+    its records in the order in which they were staged.
     """
-    named = records.select(F.url_encode("file_name").alias("file_name"), "raw_text")
-    writer = named.hint("rebalance", "file_name").write.partitionBy("file_name")
+    named = records.withColumn("file_name", F.url_encode("file_name"))
+    ordered = named.hint("rebalance", "file_name").sortWithinPartitions("file_name", "record_id")
+    writer = ordered.select("file_name", "raw_text").write.partitionBy("file_name")
     writer.text(folder, lineSep=_LANDED_RECORD_END)
 
 

@@ -213,15 +213,15 @@ def test_partner_files_load_once_and_rejects_keep_their_text(
     inbox.mkdir()
     # The records, broken ones included, are made up for the test.
     good, bad = "a-1,sk-8,2,1.50,01/02/2024 10:00,", "a-2,sk-9,0,1.50,01/02/2024 10:00,"
-    (inbox / "a +1.csv").write_text(f'{good}\r\n{bad}\r\n"cut off\r\n')
+    (inbox / "a +1.csv").write_text(f'{good}\r\n{bad}\r\n{bad}\r\n"cut off\r\n')
     load_partner_feed(spark, source, warehouse_dir, str(inbox))
     (inbox / "b.csv").write_text("A-1,SK-8,2,1.5,2024-02-01 10:00:00,\n")
 
     report = load_partner_feed(spark, source, warehouse_dir, str(inbox))
-    assert_rows(report, [("a +1.csv", 3, 2, 0, 1, 1, 3.0), ("b.csv", 1, 0, 1, 0, 0, 0.0)])
+    assert_rows(report, [("a +1.csv", 4, 3, 0, 1, 1, 3.0), ("b.csv", 1, 0, 1, 0, 0, 0.0)])
     assert_rows(
         Warehouse(spark, warehouse_dir).read("partner_rejects").drop("file_name"),
-        [(bad, ["product_known", "quantity_positive"]), ('"cut off', ["well_formed"])],
+        [(bad, ["product_known", "quantity_positive"], 2), ('"cut off', ["well_formed"], 1)],
     )
 
 
