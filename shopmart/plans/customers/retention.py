@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopmart.functions.dates import months_apart
-from shopmart.functions.money import ratio
+from shopmart.functions.money import as_doubles, ratio, total
 from shopmart.operators.calendar import fill_periods, rolling_distinct
 from shopmart.operators.olap import top_n
 from shopmart.operators.sketches import distinct_sketch, merged_distinct_count
@@ -21,26 +21,47 @@ def _buying_months(shop: Shop) -> DataFrame:
     return shop.orders_with_lines().select("customer_id", "order_month").distinct()
 
 
-def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The share of each month's first-time buyers that buys in each month from then on."""
+def _cohort_months(customer_months: DataFrame, *sums: str) -> DataFrame:
+    """Buyers and sums for each month of each cohort, from one row per customer and month."""
     first_month = F.min("order_month").over(Window.partitionBy("customer_id"))
-    buyers = (
-        _buying_months(Shop(spark, source_dir))
-        .withColumn("cohort_month", first_month)
+    is_customer = F.col("customer_id").isNotNull()
+    totals = (
+        customer_months.withColumn("cohort_month", first_month)
         .groupBy("cohort_month", "order_month")
-        .agg(F.count("customer_id").alias("buyers"))
+        .agg(
+            F.count_if(is_customer).alias("buyers"),
+            *[total(name, where=is_customer).alias(name) for name in sums],
+        )
     )
-    months = fill_periods(buyers, ["cohort_month"], "order_month", "month").select(
+    months = fill_periods(totals, ["cohort_month"], "order_month", "month").select(
         "cohort_month",
         months_apart("cohort_month", "order_month").alias("month_offset"),
         # All of a cohort buys in its first month.
         F.max("buyers").over(Window.partitionBy("cohort_month")).alias("cohort_size"),
         "buyers",
+        *sums,
     )
-    cohorts = months.where((F.col("month_offset") >= 0) & (F.col("cohort_size") > 0))
+    return months.where((F.col("month_offset") >= 0) & (F.col("cohort_size") > 0))
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The share of each month's first-time buyers that buys in each month from then on."""
+    cohorts = _cohort_months(_buying_months(Shop(spark, source_dir)))
     return cohorts.withColumn("retention", ratio("buyers", "cohort_size"))
 
 
+def cohort_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each month's first-time buyers have spent per head after so many months.
+
+    ``value_per_customer`` shows when a cohort has paid back the cost of winning it.
+    """
+    orders = Shop(spark, source_dir).order_sales().groupBy("customer_id", "order_month")
+    cohorts = _cohort_months(orders.agg(F.sum("net_sales").alias("net_sales")), "net_sales")
+    so_far = F.sum("net_sales").over(Window.partitionBy("cohort_month").orderBy("month_offset"))
+    valued = cohorts.withColumn("value_per_customer", ratio(so_far, "cohort_size"))
+    return valued.drop("buyers").withColumns(as_doubles("net_sales"))
+
+
 def customer_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Active customers per month, split into new, retained and reactivated, and those lapsed.
 
@@ -144,6 +165,7 @@ def distinct_rollup_approx(
 
 JOBS = (
     cohort_retention,
+    cohort_value,
     customer_activity,
     rolling_active_buyers,
     time_to_second_order,

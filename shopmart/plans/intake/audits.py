@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.functions.dates import day_of, seconds_between
-from shopmart.functions.money import rate_or_zero
+from shopmart.functions.money import rate_or_zero, ratio
 from shopmart.operators import quality
+from shopmart.operators.olap import drill_across
 from shopmart.plans.shop import Shop
+from shopmart.scratch import materialize
 from shopmart.sources.schemas import ASSUMPTIONS
 
 # Child table, the column that it shares with its parent, and the parent table.
@@ -126,4 +128,41 @@ def event_arrival_report(
     )
 
 
-JOBS = (check_extracts, find_orphans, profile_columns, reconcile_order_totals, event_arrival_report)
+def order_mix_drift(
+    spark: SparkSession,
+    source_dir: str,
+    attributes: Sequence[str] = ("channel", "ship_country", "order_status"),
+) -> DataFrame:
+    """How far the mix of each order attribute moved from one month to the next.
+
+    ``drift`` is the share of orders that would need another value to restore the earlier mix. A
+    jump often means that a source renamed a code or stopped sending some orders. A month has a
+    row only if both it and the month before had orders.
+    """
+    orders = Shop(spark, source_dir).orders()
+    values = orders.unpivot("order_month", list(attributes), "attribute", "value")
+    counts = materialize(values.groupBy("attribute", "order_month", "value").count())
+    now = counts.withColumnRenamed("count", "now")
+    before = counts.withColumn("order_month", F.add_months("order_month", 1))
+    month = ["attribute", "order_month"]
+    both = drill_across([now, before.withColumnRenamed("count", "before")], [*month, "value"])
+
+    sizes = both.groupBy(*month).agg(F.sum("now").alias("all"), F.sum("before").alias("all_before"))
+    # There is one size per attribute and calendar month.
+    compared = both.join(F.broadcast(sizes), month).where(F.least("all", "all_before") > 0)
+    return compared.groupBy(*month).agg(
+        F.sum("now").alias("order_count"),
+        F.count_if(F.col("before") == 0).alias("new_values"),
+        F.count_if(F.col("now") == 0).alias("vanished_values"),
+        (F.sum(F.abs(ratio("now", "all") - ratio("before", "all_before"))) / 2).alias("drift"),
+    )
+
+
+JOBS = (
+    check_extracts,
+    find_orphans,
+    profile_columns,
+    reconcile_order_totals,
+    event_arrival_report,
+    order_mix_drift,
+)

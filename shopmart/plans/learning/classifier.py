@@ -1,12 +1,13 @@
-"""Logistic regression on an array of features, with the model kept in the warehouse."""
+"""Logistic regression on a few features, with the model kept in the warehouse."""
 
 import uuid
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopmart.scratch import materialize
 from shopmart.sources.tables import literal_rows
 from shopmart.sources.warehouse import Warehouse
 
@@ -16,7 +17,7 @@ _STEPS_PER_UNIT = 16
 
 
 def _weighted(examples: DataFrame, features: list[Column], label: str) -> DataFrame:
-    """Merge examples with nearly equal features, so that the fit's many passes stay cheap."""
+    """Merge examples with nearly equal features, so that each pass of the fit stays cheap."""
     steps = {f"step_{n}": F.rint(feature * _STEPS_PER_UNIT) for n, feature in enumerate(features)}
     merged = examples.withColumns(steps).groupBy(*steps, label).count()
     rounded = F.array(*[F.col(step) / _STEPS_PER_UNIT for step in steps])
@@ -31,10 +32,11 @@ def train(
     neutral = [([0.0] * len(features), outcome, 1.0) for outcome in (0.0, 1.0)]
     rows = literal_rows(warehouse.spark, neutral, _EXAMPLE)
     rows = rows.union(_weighted(examples, features, label))
-    learner = LogisticRegression(
-        family="binomial", weightCol="weight", regParam=1e-3, tol=1e-5, maxIter=50
+    # With so few features, Newton's method needs far fewer passes than gradient steps do.
+    learner = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=1e-3, tol=1e-3
     )
-    model = learner.fit(rows.withColumn("features", array_to_vector("features")))
+    model = learner.fit(materialize(rows.withColumn("features", array_to_vector("features"))))
 
     folder = f"_models/{name}-{uuid.uuid4().hex}"
     model.save(f"{warehouse.path}/{folder}")
@@ -43,7 +45,7 @@ def train(
 
 def probability(warehouse: Warehouse, name: str, features: list[Column]) -> Column:
     """The stored model's probability as plain arithmetic, so that scoring builds no vectors."""
-    model = LogisticRegressionModel.load(f"{warehouse.path}/{warehouse.progress[name]}")
+    model = GeneralizedLinearRegressionModel.load(f"{warehouse.path}/{warehouse.progress[name]}")
     terms = zip(features, model.coefficients.toArray().tolist(), strict=True)
     log_odds = sum((feature * weight for feature, weight in terms), F.lit(model.intercept))
     return 1 / (1 + F.exp(-log_odds))

@@ -57,15 +57,18 @@ def _reach_by_batch(fact: DataFrame, corrections: DataFrame) -> dict[int, _Reach
     """What each batch may change, in batch order, from one pass over the fact's order ids."""
     named = materialize(corrections.select("order_id", "batch_no").distinct())
     order_counts = dict(named.groupBy("batch_no").count().collect())
+    named = broadcast_if_few(named, sum(order_counts.values()))
+    # Where the named orders are few, Spark applies the semi join before it shuffles anything.
     placed = (
         corrections.where(~F.col("is_deleted"))
         .select("order_id", "order_month", F.col("batch_no").alias("placed_by"))
         .unionByName(fact.select("order_id", "order_month"), allowMissingColumns=True)
         .distinct()
+        .join(named, "order_id", "left_semi")
     )
     is_in_time = F.col("placed_by").isNull() | (F.col("placed_by") <= F.col("batch_no"))
-    touched = placed.join(broadcast_if_few(named, sum(order_counts.values())), "order_id")
-    found = touched.where(is_in_time).select("batch_no", "order_month").distinct().collect()
+    touched = placed.join(named, "order_id").where(is_in_time)
+    found = touched.select("batch_no", "order_month").distinct().collect()
     return {
         batch_no: _Reach({month for number, month in found if number == batch_no}, order_count)
         for batch_no, order_count in sorted(order_counts.items())

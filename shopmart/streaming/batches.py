@@ -3,11 +3,13 @@
 import math
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.functions.dates import day_of
+from shopmart.operators.joins import broadcast_if_few
 from shopmart.operators.olap import drill_across
 from shopmart.scratch import materialize
 from shopmart.sources.files import Folder
@@ -88,13 +90,15 @@ def unseen_events(batch: DataFrame, warehouse: Warehouse, *tables: str) -> DataF
     The copies of an event share its date, so only the batch's own days are searched, and a
     copy is caught however much later it comes.
     """
-    events = batch.distinct()
-    if filled := [table for table in tables if warehouse.partitions(table)]:
-        events = materialize(events)
-        days = partitions_in(events, "event_date")
-        for table in filled:
-            events = events.join(warehouse.read(table, days), "event_id", "left_anti")
-    return materialize(events)
+    events = materialize(batch.distinct())
+    if not any(map(warehouse.partitions, tables)):
+        return events
+    per_day = dict(events.groupBy("event_date").count().collect())
+    stored = [warehouse.read(table, per_day.keys()).select("event_id") for table in tables]
+    # A small batch is sent to the stored events, which then need no shuffle.
+    ids = broadcast_if_few(events.select("event_id"), sum(per_day.values()))
+    seen = reduce(DataFrame.union, stored).join(ids, "event_id", "left_semi")
+    return materialize(events.join(seen, "event_id", "left_anti"))
 
 
 def add_to_totals(

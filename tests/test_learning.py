@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 from datetime import datetime
 
 import numpy as np
-import pytest
 
 from shopmart.plans.learning.clusters import cluster_customers
 from shopmart.plans.learning.forecast import forecast_demand
