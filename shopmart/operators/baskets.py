@@ -13,6 +13,7 @@ from shopmart.operators.olap import top_n
 from shopmart.operators.pairs import CHUNK_SIZE, chunk_members, pairs_within
 from shopmart.scratch import materialize
 
+# The number of large baskets that get a bit, and so the most rows in the broadcast of them.
 _MASK_BITS = 63
 
 

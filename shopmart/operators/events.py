@@ -52,6 +52,14 @@ def merge_sessions(fragments: DataFrame, key: str, gap: timedelta) -> DataFrame:
     )
 
 
+def _steps_taken(events: DataFrame, key: str, at: str, steps: Sequence[Column]) -> DataFrame:
+    """Each key's earliest time of ``_step`` 0, and the distinct times of its other steps."""
+    step = F.col("_step")
+    tested = events.select(key, at, F.posexplode(F.array(*steps)).alias("_step", "_is_taken"))
+    taken = tested.dropna().where("_is_taken").groupBy(key, step, F.when(step > 0, F.col(at)))
+    return taken.agg(F.min(at).alias(at)).select(key, step, at)
+
+
 def funnel(
     events: DataFrame, key: str, at: str, steps: Sequence[Column], within: timedelta
 ) -> DataFrame:
@@ -60,11 +68,7 @@ def funnel(
     A key starts at its earliest event of the first step. It reaches each further step at that
     step's earliest later event, provided that is no more than ``within`` after the start.
     """
-    step = F.col("_step")
-    tries = events.select(key, at, F.posexplode(F.array(*steps)).alias("_step", "_is_taken"))
-    # One pass keeps each key's earliest first step, and the distinct times of its other steps.
-    taken = tries.dropna().where("_is_taken").groupBy(key, step, F.when(step > 0, F.col(at)))
-    taken = materialize(taken.agg(F.min(at).alias(at)).select(key, step, at))
+    taken, step = materialize(_steps_taken(events, key, at, steps)), F.col("_step")
     start = {"_reached_at": F.col(at), "_deadline": F.col(at) + F.lit(within)}
     stages = [taken.where(step == 0).withColumns(start).select(key, *start)]
     for number in range(1, len(steps)):

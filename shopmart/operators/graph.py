@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmart.operators.joins import group_totals
+from shopmart.operators.joins import as_lookup, group_totals
 from shopmart.scratch import materialize
 
 
@@ -24,6 +24,25 @@ def ancestor_paths(nodes: DataFrame, key: str, parent: str) -> DataFrame:
             return paths.drop("_next")
 
 
+def distinct_per_subtree(rows: DataFrame, lineage: DataFrame, node: str, key: str) -> DataFrame:
+    """The exact ``count`` of distinct keys at or below each ``ancestor`` that has any.
+
+    ``lineage`` pairs each node with itself and its ancestors, whose ids are integers. Sets of
+    ancestors travel as bits, 64 ids to a word, instead of each row being copied to all of them.
+    """
+    bit = F.expr("shiftleft(1L, int(ancestor & 63))")
+    words = lineage.groupBy(node, F.shiftright("ancestor", 6).alias("word"))
+    masks = as_lookup(words.agg(F.bit_or(bit).alias("bits")))
+    reached = rows.join(masks, node).groupBy(key, "word").agg(F.bit_or("bits").alias("bits"))
+    counts = F.array(*[F.sum(F.getbit("bits", F.lit(position))) for position in range(64)])
+    return (
+        reached.groupBy("word")
+        .agg(F.posexplode(counts).alias("position", "count"))
+        .where(F.col("count") > 0)
+        .select((F.shiftleft("word", 6) + F.col("position")).alias("ancestor"), "count")
+    )
+
+
 def _with_least_neighbour(links: DataFrame) -> DataFrame:
     least = F.least(F.min("neighbour"), "node").alias("least")
     return links.join(group_totals(links, ["node"], least), "node")

@@ -23,10 +23,10 @@ def chunk_members(
     """
     chunks = F.coalesce(F.ceil(F.col(group_size) / size), F.lit(1))
     chunk = F.pmod(F.xxhash64(member), chunks)
-    # The salted name hides from Spark that a join may have clustered the rows by group, which
-    # would keep all chunks of a group in one task.
-    salted = F.struct(group, chunks.alias("chunks"), chunk.alias("chunk"))
-    gathered = rows.groupBy(salted.alias("name")).agg(F.collect_list(member).alias("members"))
+    # The struct hides from Spark that a join may have clustered the rows by group, which would
+    # keep all chunks of a group in one task. The hash before it is much faster to sort by.
+    name = F.struct(group, chunks.alias("chunks"), chunk.alias("chunk")).alias("name")
+    gathered = rows.groupBy(F.xxhash64(group), name).agg(F.collect_list(member).alias("members"))
     return materialize(gathered.select("name.*", F.sort_array("members").alias("members")))
 
 

@@ -111,9 +111,10 @@ def _catch_up(warehouse: Warehouse, pending: DataFrame) -> None:
     batches = [row.batch_no for row in pending.select("batch_no").distinct().collect()]
     if batches:
         latest = materialize(latest_restatements(pending))
-        as_one_batch = latest.withColumn("batch_no", F.lit(0))
-        (reach,) = _reach_by_batch(warehouse.read(FACT), as_one_batch).values()
-        _rewrite_months(warehouse, latest, batches, reach)
+        reaches = _reach_by_batch(warehouse.read(FACT), latest).values()
+        months = {month for reach in reaches for month in reach.months}
+        order_count = sum(reach.order_count for reach in reaches)
+        _rewrite_months(warehouse, latest, batches, _Reach(months, order_count))
 
 
 def _summarize(lines: DataFrame, refreshed: bool) -> DataFrame:

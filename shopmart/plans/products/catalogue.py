@@ -8,8 +8,7 @@ from shopmart.functions.money import as_doubles
 from shopmart.functions.text import upper_label
 from shopmart.operators import history
 from shopmart.operators.dimensions import UNKNOWN, add_unknown_member, look_up
-from shopmart.operators.graph import ancestor_paths
-from shopmart.operators.joins import as_lookup
+from shopmart.operators.graph import ancestor_paths, distinct_per_subtree
 from shopmart.operators.olap import drill_across
 from shopmart.plans.shop import Shop
 
@@ -49,9 +48,8 @@ def build_product_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 def category_tree_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Net sales and distinct orders of every category together with all its descendants."""
     shop = Shop(spark, source_dir)
-    lineage = as_lookup(
-        _category_paths(shop).select("category_id", F.explode("path.category_id").alias("ancestor"))
-    )
+    ancestors = F.explode("path.category_id").alias("ancestor")
+    lineage = _category_paths(shop).select("category_id", ancestors)
     sizes = lineage.select("ancestor", F.lit(1).alias("subtree_size"))
 
     lines = shop.with_product(shop.lines(), "category_id")
@@ -62,9 +60,8 @@ def category_tree_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("net").alias("subtree_sales"),
     )
     # Unlike sales, orders cannot be summed up the tree, since one may span several branches.
-    ordered = shop.order_categories().withColumn("category_id", F.explode("categories"))
-    reached = ordered.join(lineage, "category_id").select("order_id", "ancestor").distinct()
-    orders = reached.select("ancestor", F.lit(1).alias("subtree_orders"))
+    orders = distinct_per_subtree(shop.line_categories(), lineage, "category_id", "order_id")
+    orders = orders.withColumnRenamed("count", "subtree_orders")
     return (
         drill_across([sizes, sales, orders], ["ancestor"])
         .withColumns(as_doubles("own_sales", "subtree_sales"))

@@ -136,16 +136,20 @@ class Shop:
         products = self.table("shop_products").select("product_id", *columns)
         return df.join(products, "product_id", "left")
 
+    def line_categories(self) -> DataFrame:
+        """The ``order_id`` and ``category_id`` of each line, for jobs that repeats do not harm."""
+        products = {"product_id": self.table("shop_products").select("product_id", "category_id")}
+        lines = salted_lookups(with_row_no(self.table("order_lines")), products, "row_no")
+        return lines.select("order_id", "category_id")
+
     def order_categories(self) -> DataFrame:
         """The distinct ``categories`` on each order's lines; null stands for lines without one.
 
         However many lines an order has, it cannot have more categories than the catalogue.
         """
-        products = self.table("shop_products").select("product_id", "category_id")
-        lines = with_row_no(self.table("order_lines"))
-        orders = salted_lookups(lines, {"product_id": products}, "row_no").groupBy("order_id")
         unknown = F.array_repeat(F.lit(None), F.bool_or(F.isnull("category_id")).cast("int"))
-        return orders.agg(F.concat(F.collect_set("category_id"), unknown).alias("categories"))
+        categories = F.concat(F.collect_set("category_id"), unknown)
+        return self.line_categories().groupBy("order_id").agg(categories.alias("categories"))
 
     def regions(self) -> DataFrame:
         """The ``region_name`` of each ``ship_country``."""

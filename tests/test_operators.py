@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopmart.operators.allocation import allocate
 from shopmart.operators.baskets import association_rules, frequent_pairs
-from shopmart.operators.graph import ancestor_paths, connected_components
+from shopmart.operators.graph import ancestor_paths, connected_components, distinct_per_subtree
 from shopmart.operators.history import apply_scd1
 from shopmart.operators.joins import crowded_keys
 from shopmart.operators.ordering import running_sums, with_next
@@ -129,6 +129,19 @@ def test_paths_of_a_deep_tree_end_at_a_cycle(spark):
     assert paths[1] == [1, 0, 2]
 
 
+def test_keys_count_once_in_each_subtree_whatever_the_node_ids(spark, dice):
+    nodes = [-(2**63), -65, -1, 0, 1, 63, 64, 2**63 - 1]
+    above = {node: {node, *dice.sample(nodes, 2)} for node in nodes}
+    rows = [(dice.randrange(40), dice.choice([*nodes, 5, None])) for _ in range(100)]
+    links = [(node, ancestor) for node in nodes for ancestor in above[node]]
+    reached = {(key, ancestor) for key, node in rows for ancestor in above.get(node, ())}
+    lineage = frame(spark, "node long, ancestor long", links)
+    assert_rows(
+        distinct_per_subtree(frame(spark, "key int, node long", rows), lineage, "node", "key"),
+        Counter(ancestor for _, ancestor in reached).items(),
+    )
+
+
 @pytest.mark.parametrize("min_count", [1, 3])
 @pytest.mark.parametrize("medium_baskets", [0, 80])
 def test_pairs_are_counted_exactly_in_baskets_of_many_chunks(

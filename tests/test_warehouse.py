@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from shopmart.scratch import materialize, shared_folder
+from shopmart.sources.files import fingerprint
 from shopmart.sources.tables import read_source
 from shopmart.sources.warehouse import Warehouse
 from tests.comparing import assert_rows
@@ -86,6 +87,16 @@ def test_malformed_json_is_kept(spark, tmp_path):
     assert_rows(read_source(spark, str(tmp_path), "json", "n int"), [(1, None), (None, '{"n": ')])
 
 
+def test_a_file_that_is_rewritten_at_the_same_size_changes_the_fingerprint(spark, tmp_path):
+    part = tmp_path / "day=1" / "part"
+    part.parent.mkdir()
+    part.write_text("old")
+    before = fingerprint(spark, [str(tmp_path)])
+    assert fingerprint(spark, [str(tmp_path)]) == before
+    part.write_text("new")
+    assert fingerprint(spark, [str(tmp_path)]) != before
+
+
 def test_scratch_data_goes_to_the_configured_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("*/rdd-*"))
