@@ -29,8 +29,10 @@ def plain_sql(job: Job) -> str | None:
     The statements read the raw extracts as views under their names. They are written for
     clarity rather than scale, and the tests hold each job to its statement.
     """
-    statement = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
-    if not statement.is_file():
+    package = inspect.getmodule(job).__package__
+    if not package or not (statement := resources.files(package) / f"{job.__name__}.sql").is_file():
         return None
+    if not package.startswith((plans.__name__, streaming.__name__)):
+        return statement.read_text(encoding="utf-8")
     shared = (resources.files(plans) / "shared_definitions.sql").read_text(encoding="utf-8")
     return f"{shared}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"

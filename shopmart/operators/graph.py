@@ -1,9 +1,12 @@
 """Trees and graphs of any depth, in a number of passes that grows with its logarithm."""
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.operators.joins import as_lookup, group_totals
+from shopmart.operators.skew import join_lookup
 from shopmart.scratch import materialize
 
 
@@ -43,29 +46,32 @@ def distinct_per_subtree(rows: DataFrame, lineage: DataFrame, node: str, key: st
     )
 
 
-def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    least = F.least(F.min("neighbour"), "node").alias("least")
-    return links.join(group_totals(links, ["node"], least), "node")
+def _with_least_neighbour(links: DataFrame, nodes: int) -> DataFrame:
+    least = group_totals(links, ["node"], F.least(F.min("neighbour"), "node").alias("least"))
+    return join_lookup(links, least, "node", salt_by="neighbour", how="inner", row_count=nodes)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, nodes: int) -> DataFrame:
     """Point every node's greater neighbours to the least node around it."""
     links = edges.union(edges.select("neighbour", "node"))
-    greater = _with_least_neighbour(links).where(F.col("neighbour") > F.col("node"))
-    return greater.select("neighbour", "least").toDF("node", "neighbour")
+    greater = _with_least_neighbour(links, nodes).where(F.col("neighbour") > F.col("node"))
+    return greater.select("neighbour", "least").toDF("node", "neighbour").distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, nodes: int) -> DataFrame:
     """Point every node, and its lesser neighbours, to the least of those neighbours."""
     is_least = F.col("neighbour") == F.col("least")
     moved = F.when(is_least, F.col("node")).otherwise(F.col("neighbour"))
-    return _with_least_neighbour(edges).select(moved, "least").toDF("node", "neighbour").distinct()
+    pointed = _with_least_neighbour(edges, nodes).select(moved, "least")
+    return pointed.toDF("node", "neighbour").distinct()
 
 
-def _is_forest_of_stars(edges: DataFrame) -> bool:
+def _nodes_unless_stars(edges: DataFrame) -> int:
+    """The number of nodes, or 0 once each points only to a node that points nowhere."""
     ends = edges.select(F.posexplode(F.array("node", "neighbour")).alias("side", "node"))
     roles = ends.groupBy("node").agg(F.min("side").alias("side"), F.count("*").alias("edges"))
-    return roles.where((F.col("side") == 0) & (F.col("edges") > 1)).isEmpty()
+    is_unsettled = (F.col("side") == 0) & (F.col("edges") > 1)
+    return roles.agg(F.when(F.bool_or(is_unsettled), F.count("*")).otherwise(0)).first()[0]
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -78,8 +84,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbour"))
     edges = materialize(edges.where(F.col("node") != F.col("neighbour")).distinct())
-    while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    steps = cycle([_large_star, _small_star])
+    while nodes := _nodes_unless_stars(edges):
+        edges = materialize(next(steps)(edges, nodes))
     return edges.toDF("node", "component")
 
 
@@ -89,7 +96,8 @@ def link_by_shared_values(values: DataFrame, key: str) -> DataFrame:
     Each key is linked to the least key of its group only. That connects the same keys as
     linking all pairs would, with one link per row.
     """
-    shared = [name for name in values.columns if name != key]
-    values = values.dropna()
-    groups = group_totals(values, shared, F.min(key).alias("_least"), F.count("*").alias("_size"))
-    return values.join(groups.where(F.col("_size") > 1), shared).select(key, "_least")
+    shared = F.struct(*[name for name in values.columns if name != key])
+    values = values.dropna().select(key, shared.alias("_value"))
+    groups = values.groupBy("_value").agg(F.min(key).alias("_least"), F.count("*").alias("_size"))
+    groups = materialize(groups.where(F.col("_size") > 1))
+    return join_lookup(values, groups, "_value", salt_by=key, how="inner").select(key, "_least")

@@ -11,9 +11,14 @@ from shopmart.scratch import materialize
 BROADCAST_ROWS = 1_000_000
 
 
+def fits_broadcast(row_count: int) -> bool:
+    """Whether every executor can hold a narrow table of so many rows."""
+    return row_count <= BROADCAST_ROWS
+
+
 def broadcast_if_few(df: DataFrame, row_count: int) -> DataFrame:
     """Have a narrow table broadcast if its counted rows are few; else leave the join to Spark."""
-    return F.broadcast(df) if row_count <= BROADCAST_ROWS else df
+    return F.broadcast(df) if fits_broadcast(row_count) else df
 
 
 def as_lookup(df: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.concurrency import shuffle_tasks
+from shopmart.functions import ColumnOrName
+from shopmart.operators.joins import fits_broadcast
 
 MIN_ROWS_PER_SALT = 10_000
 _BUCKETS = 4096
@@ -52,17 +54,17 @@ def _salts_of_hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[str, dic
 
 
 def _salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, row_no: str, hot: Mapping[int, int]
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, row_no: Column, hot: Mapping[int, int]
 ) -> DataFrame:
     if not hot:
-        return rows.join(lookup, key, "left")
+        return rows.join(lookup, key, how)
     by_bucket = F.create_map(*map(F.lit, chain.from_iterable(hot.items())))
     salts = F.coalesce(by_bucket[_bucket_of(key)], F.lit(1))
     salted = rows.withColumn("_salt", F.pmod(row_no, salts))
     # Equal keys of different types would hash to different buckets.
     lookup = lookup.withColumn(key, F.col(key).cast(rows.schema[key].dataType))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [key, "_salt"], "left").drop("_salt")
+    return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def salted_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame], row_no: str) -> DataFrame:
@@ -72,5 +74,40 @@ def salted_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame], row_no: st
     in a file does. ``rows`` is read twice, the first time for its keys only.
     """
     for key, hot in _salts_of_hot_buckets(rows, list(lookups)).items():
-        rows = _salted_join(rows, lookups[key], key, row_no, hot)
+        rows = _salted_join(rows, lookups[key], key, "left", F.col(row_no), hot)
     return rows
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    salt_by: ColumnOrName,
+    how: str = "left",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join that deals out the rows of hot keys, null included.
+
+    ``salt_by`` should differ between the rows of a key. Hot keys are found in one more pass over
+    ``rows``, or over ``keys_like``, a table with much the same keys that is cheaper to read.
+    """
+    hot = _salts_of_hot_buckets(rows if keys_like is None else keys_like, [key])[key]
+    return _salted_join(rows, lookup, key, how, F.xxhash64(salt_by), hot)
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    salt_by: ColumnOrName,
+    how: str = "left",
+    keys_like: DataFrame | None = None,
+    row_count: int | None = None,
+) -> DataFrame:
+    """Join a narrow lookup to rows with hot keys: by broadcast if it is short, else salted.
+
+    The lookup is counted unless ``row_count`` bounds it, so it should be cheap to read twice.
+    """
+    if fits_broadcast(lookup.count() if row_count is None else row_count):
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, salt_by, how, keys_like)

@@ -35,3 +35,10 @@ def materialize(df: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return df.checkpoint()
+
+
+def set_aside(df: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, for wide results whose readers need few columns."""
+    path = new_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

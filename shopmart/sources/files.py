@@ -47,13 +47,23 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file, as :meth:`create` does."""
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all, and never replaces another."""
         draft, target = self._locate(f".draft-{uuid.uuid4().hex}"), self._locate(name)
         self._system.mkdirs(target.getParent())
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The content of a UTF-8 file that is small enough to hold in memory."""
+    folder, _, name = str(path).rpartition("/")
+    return Folder(spark, folder or ".").read_text(name)
