@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from shopmart.concurrency import shuffle_tasks
 from shopmart.llm.arrays import offsets_of, run_starts
+from shopmart.llm.tasks import BATCH_BYTES
 from shopmart.llm.words import mix
 
 PARCELS = "route int, records binary"
 # Text is turned into records in slices of this size; larger ones give fuller parcels.
-TEXT_PER_SLICE = 6 << 20
+TEXT_PER_SLICE = BATCH_BYTES
 RECORDS_PER_BUCKET = 1_000_000
 _FEWEST_PER_BUCKET = 20_000
 # A slice is split this many ways at most. With more buckets, parcels are regrouped on the way.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shopmart.concurrency import shuffle_tasks
 from shopmart.llm.corpus import bounded_sample, one_per_id
 from shopmart.llm.multiprobe import Hashing, HashTables, tune
-from shopmart.llm.tasks import ship_library
+from shopmart.llm.tasks import prepare_workers
 from shopmart.scratch import materialize
 
 # A shard, a block of queries and the tuning sample each hold at most about this many numbers.
@@ -117,7 +117,7 @@ class VectorIndex:
     def _nearest(self, queries: DataFrame, k: int, hashing: Hashing | None) -> DataFrame:
         if k < 1:
             raise ValueError("Ask for at least one neighbour.")
-        ship_library(queries.sparkSession)
+        prepare_workers(queries.sparkSession)
         busy = min(shuffle_tasks(queries.sparkSession), self._count // _SMALLEST_SHARD)
         parts = {
             "shard": max(math.ceil(self._count / self._rows_per_task), busy, 1),

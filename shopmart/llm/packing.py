@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.llm.corpus import one_per_id
-from shopmart.llm.tasks import ship_library
+from shopmart.llm.tasks import prepare_workers
 from shopmart.scratch import materialize
 
 # Each shard leaves about one bin partly empty, which is under a thousandth of its bins.
@@ -110,6 +110,6 @@ def pack_sequences(docs: DataFrame, capacity: int = 2048, per_source: int = 2) -
         shard["bin_id"] = shard["bin_id"] * shards + shard["shard"]
         return shard.drop(columns=["source", "cluster", "shard"])
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece"), shards))
     return dealt.groupBy("shard").applyInPandas(pack_shard, _PLACED)

@@ -19,11 +19,21 @@ from shopmart.scratch import new_folder
 from shopmart.sources.files import Folder
 
 SLICE_BYTES = 2 << 20
+# Spark's own 64 MB would be held several times over outside the heap, by the JVM and by Python.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 64
 _applications_served: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give Python workers this package, and small batches unless the session sets their size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, once, so that it need not be installed on them."""
     context, root = spark.sparkContext, Path(shopmart.__file__).parent
     # A package that was itself loaded from an archive came with ``--py-files``.
@@ -40,13 +50,14 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def _slices(batch: pa.RecordBatch, column: str, limit: int) -> Iterator[pa.RecordBatch]:
-    """Runs of rows whose ``column`` holds about ``limit`` bytes. No row is ever cut."""
+    """Even runs of rows whose ``column`` holds about ``limit`` bytes. No row is ever cut."""
     values = batch[column]
     measure, width = (
         (pc.list_value_length, 4) if pa.types.is_nested(values.type) else (pc.binary_length, 1)
     )
     sizes = measure(values).fill_null(0).to_numpy().astype(np.int64) * width + _ROW_BYTES
-    starts = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // limit, prepend=-1))
+    share = sizes.sum() / max(round(sizes.sum() / limit), 1)
+    starts = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // share, prepend=-1))
     for start, end in pairwise([*starts, len(batch)]):
         yield batch[start:end]
 
@@ -59,10 +70,12 @@ def map_slices(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """``mapInArrow`` over slices that are sized by the bytes of ``column``, not by their rows."""
-    ship_library(df.sparkSession)
+    prepare_workers(df.sparkSession)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from compute(part for rows in batches for part in _slices(rows, column, slice_bytes))
+        # The worker lives on, and should not sit on memory while it waits for another task.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from shopmart.llm.arrays import offsets_of, run_starts, to_binary, to_lists
 from shopmart.llm.corpus import texts_by_id
 from shopmart.llm.pfor import BLOCK, decode_blocks, encode_blocks
-from shopmart.llm.tasks import map_slices, ship_library
+from shopmart.llm.tasks import map_slices, prepare_workers
 from shopmart.operators.ordering import running_sums
 from shopmart.scratch import materialize
 from shopmart.sources.files import Folder
@@ -181,7 +181,7 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
 
     The ids are an array or, if ``packed``, little-endian 32-bit integers in a binary.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     folder = Folder(spark, path).full_path()
     manifest = read_manifest(spark, folder)
     kind = "binary" if packed else "array<int>"

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from shopmart.llm.buckets import PARCELS, RECORDS_PER_BUCKET, Buckets, bucket_count
 from shopmart.llm.corpus import bounded_sample, one_per_id
-from shopmart.llm.tasks import map_slices, ship_library
+from shopmart.llm.tasks import map_slices, prepare_workers
 from shopmart.llm.words import Words
 from tests.comparing import assert_rows
 from tests.llm.brute_force import with_clutter, words_of
@@ -62,7 +62,7 @@ def test_each_bucket_gets_all_of_its_records_however_many_hops_it_takes(spark, f
     def total(negated, ids):
         return pa.record_batch({"least": [int(ids.min())], "total": [int(negated.sum())]})
 
-    ship_library(spark)
+    prepare_workers(spark)
     parcels = spark.range(0, 2000, 1, 4).mapInArrow(send, PARCELS)
     expected = [(least, -sum(range(least, 2000, 20))) for least in range(20)]
     assert_rows(buckets.apply(parcels, total, "least long, total long"), expected)
