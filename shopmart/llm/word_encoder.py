@@ -1,7 +1,7 @@
 """Encoding with the ``tokenizers`` library, asking it about each distinct word only once."""
 
 import os
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import chain
 
 import numpy as np
@@ -11,12 +11,13 @@ from tokenizers import AddedToken, Tokenizer
 
 from shopmart.llm.arrays import flat_bytes, offsets_of, to_binary, to_strings
 from shopmart.llm.piece_cache import ID_TYPE, PieceCache
-from shopmart.llm.words import Words
+from shopmart.llm.words import Words, lower_ascii
 
 CACHE_BYTES = 64 << 20
 _WORDS_PER_CALL = 32
-# Shows whether a tokenizer encodes white space, or lets a word depend on its neighbours.
-_PROBE = " It's 12  o'clock,\tisn't it?\r\n\n\vÉté\f-- 3 4 . . the end "
+_IS_CLOSING_MARK = np.isin(np.arange(256), list(b".,;:!?"))
+# Shows whether a tokenizer encodes white space, or lets a word depend on what stands next to it.
+_PROBE = " It's 12  o'clock,\tisn't it?\r\n\n\vÉté\f-- 3 4 . . the end. so; as: no! "
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -25,6 +26,45 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
     return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(list(map(len, ids)))
 
 
+def _encode_joined(tokenizer: Tokenizer, words: pa.Array, gap: bytes) -> np.ndarray:
+    data, offsets = flat_bytes(pc.binary_join_element_wise(words, b"", gap))
+    return _encode(tokenizer, to_binary(data, np.append(offsets[::_WORDS_PER_CALL], len(data))))[0]
+
+
+def _encode_spaced(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """The packed ids of any words, told apart by a token that was added for the space."""
+    ids = _encode_joined(tokenizer, words, b" ")
+    ends = np.flatnonzero(ids == tokenizer.token_to_id(" "))
+    return to_binary(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+
+def _encode_words(tokenizer: Tokenizer, word_end_ids: np.ndarray, words: pa.Array) -> pa.Array:
+    """The packed ids of each word.
+
+    A word of letters has at least one token that ends a word. If there are no more of those
+    than words, they tell the words apart, which is much cheaper than a token for the space.
+    """
+    is_plain = pc.match_substring_regex(words.cast(pa.string(), safe=False), r"\A\pL+\z")
+    plain, others = words.filter(is_plain), words.filter(pc.invert(is_plain))
+    ids = _encode_joined(tokenizer, plain, b"\n")
+    offsets = np.append(0, np.flatnonzero(np.isin(ids, word_end_ids, kind="table")) + 1)
+    is_clear = len(offsets) == len(plain) + 1
+    of_plain = to_binary(ids, offsets) if is_clear else _encode_spaced(tokenizer, plain)
+    both = pa.concat_arrays([_encode_spaced(tokenizer, others), of_plain])
+    return both.take(pc.sort_indices(pc.sort_indices(is_plain)))
+
+
+def _pieces(words: Words) -> tuple[pa.Array, np.ndarray]:
+    """The words, with a closing mark after a letter as a piece of its own, and each text's first."""
+    follows_letter = lower_ascii(words.data.take(words.ends - 2, mode="clip")) - ord("a") < 26
+    is_closed = _IS_CLOSING_MARK[words.data[words.ends - 1]] & (words.ends - words.starts > 1)
+    is_closed &= follows_letter
+    edges = np.append(0, np.stack([words.starts, words.ends - is_closed, words.ends], axis=1))
+    wanted = np.tile([False, True, False], len(is_closed))
+    wanted[2::3] = is_closed
+    return to_binary(words.data, edges).filter(wanted), offsets_of(1 + is_closed)[words.firsts]
+
+
 class WordEncoder:
     """Gives the ids that a tokenizer, described by its JSON, gives without adding special tokens.
 
@@ -52,25 +92,17 @@ class WordEncoder:
 
     @cached_property
     def _cache(self) -> PieceCache:
-        # With a token for the space, one call encodes many words and shows where each ends.
         tokenizer = self._load()
         tokenizer.add_tokens([AddedToken(" ", normalized=False)])
-
-        def encode_words(words: pa.Array) -> pa.Array:
-            data, offsets = flat_bytes(pc.binary_join_element_wise(words, b"", b" "))
-            runs = to_binary(data, np.append(offsets[::_WORDS_PER_CALL], len(data)))
-            ids = _encode(tokenizer, runs)[0]
-            ends = np.flatnonzero(ids == tokenizer.token_to_id(" "))
-            return to_binary(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
-
-        return PieceCache(encode_words, CACHE_BYTES)
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ()
+        word_ends = [id_ for token, id_ in tokenizer.get_vocab().items() if token.endswith(suffix)]
+        encode = partial(_encode_words, tokenizer, np.array(word_ends, ID_TYPE))
+        return PieceCache(encode, CACHE_BYTES)
 
     def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words.of(texts)
-        edges = np.append(0, np.stack([words.starts, words.ends], axis=1))
-        gaps_and_words = to_binary(words.data, edges)
-        ids, by_word = self._cache.ids_of(gaps_and_words.take(np.arange(1, len(edges), 2)))
-        return ids, by_word[words.firsts]
+        pieces, firsts = _pieces(Words.of(texts))
+        ids, by_piece = self._cache.ids_of(pieces)
+        return ids, by_piece[firsts]
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offset of each text's ids."""
