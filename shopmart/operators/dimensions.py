@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from shopmart.operators.skew import join_lookup
 from shopmart.sources.tables import literal_rows
 
 UNKNOWN_KEY = -1
@@ -42,8 +43,14 @@ def build_dimension(
     return add_unknown_member(base.select(key, *attributes), key)
 
 
-def resolve_key(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Point the fact's column ``key`` to the Unknown member where the dimension lacks its value."""
-    members = dimension.select(F.col(key).alias("_member"))
-    matched = fact.join(members, F.col(key) == F.col("_member"), "left")
-    return matched.withColumn(key, F.coalesce("_member", F.lit(UNKNOWN_KEY))).drop("_member")
+def resolve_key(
+    fact: DataFrame, dimension: DataFrame, key: str, row_id: str, keys_like: DataFrame | None = None
+) -> DataFrame:
+    """Point the fact's column ``key`` to the Unknown member where the dimension lacks its value.
+
+    Hot keys, null included, are spread by ``row_id``. They are looked for in ``keys_like`` if
+    that is cheaper to read than the fact.
+    """
+    members = dimension.select(key, F.col(key).alias("_member"))
+    matched = join_lookup(fact, members, key, salt_by=row_id, keys_like=keys_like)
+    return matched.withColumn(key, F.coalesce("_member", F.lit(UNKNOWN_KEY))).select(fact.columns)

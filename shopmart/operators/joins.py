@@ -30,6 +30,25 @@ def as_lookup(df: DataFrame) -> DataFrame:
     return broadcast_if_few(df, df.count())
 
 
+def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys ``stored`` lacks. If they are few, ``stored`` is only scanned."""
+    keys = list(keys)
+    known = stored.select(keys).join(as_lookup(rows.select(keys).distinct()), keys, "semi")
+    return materialize(rows.join(known, keys, "anti").select(rows.columns))
+
+
+def prune_by_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, without a shuffle, rows that cannot match ``wanted`` on an integer key.
+
+    The range of the wanted keys reaches the scan. If they are few, they are also sent to it.
+    """
+    count, low, high = wanted.agg(F.count("*"), F.min(key), F.max(key)).first()
+    rows = rows.where(F.col(key).between(F.lit(low), F.lit(high)))
+    if not fits_broadcast(count):
+        return rows
+    return rows.join(F.broadcast(wanted.select(key)), key, "semi").select(rows.columns)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

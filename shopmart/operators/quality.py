@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from shopmart.functions.money import total
 from shopmart.functions.text import strip_padding
+from shopmart.operators.skew import join_lookup
+from shopmart.scratch import materialize
 
 Parser = Callable[[Column], Column]
 
@@ -80,8 +82,14 @@ def audit_keys(df: DataFrame, key: Sequence[str], required: Sequence[str]) -> Da
 
 
 def find_orphans(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The child rows whose foreign key is filled in but matches no parent."""
-    return child.dropna(subset=list(keys)).join(parent.select(*keys), list(keys), "left_anti")
+    """The child rows whose foreign key is filled in but matches no parent.
+
+    Only the distinct keys meet the parents. The broken ones, mostly few, then pick out the rows.
+    """
+    filled = child.dropna(subset=list(keys)).withColumn("_key", F.struct(*keys))
+    broken = filled.select(*keys).distinct().join(parent, list(keys), "anti")
+    broken = materialize(broken.select(F.struct(*keys).alias("_key")))
+    return join_lookup(filled, broken, "_key", salt_by="*", how="semi").drop("_key")
 
 
 def profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -25,19 +25,15 @@ def _bucket_of(key: str) -> Column:
     return F.pmod(F.hash(key), _BUCKETS)
 
 
-def cluster_unless_skewed(rows: DataFrame, key: str) -> DataFrame:
-    """Bring each key's rows into one task, unless some key would add a quarter to a task's load.
-
-    All steps that group or join by the key then share that one shuffle. Skewed rows are left as
-    they are, so that each such step shuffles on its own and can shrink or split the hot key.
-    """
+def has_hot_key(rows: DataFrame, key: str) -> bool:
+    """Whether some key has rows enough to be worth splitting, and to add a quarter to a task."""
     size = F.col("count")
     buckets = rows.groupBy(_bucket_of(key)).count()
     # A hot key shows as the amount by which its bucket stands out from the emptiest one.
     emptiest = F.when(F.count("*") == _BUCKETS, F.min(size)).otherwise(0)
     task_load = F.sum(size) / shuffle_tasks(rows.sparkSession)
-    (is_even,) = buckets.agg(F.max(size) - emptiest <= task_load / 4).first()
-    return rows.repartition(key) if is_even else rows
+    bearable = F.greatest(task_load / 4, F.lit(MIN_ROWS_PER_SALT))
+    return bool(buckets.agg(F.max(size) - emptiest > bearable).first()[0])
 
 
 def _salts_of_hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[str, dict[int, int]]:

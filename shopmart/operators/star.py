@@ -1,20 +1,28 @@
 """Slicing, dicing and drilling down a star schema."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopmart.operators.skew import join_lookup
+
 
 @dataclass(frozen=True)
 class Star:
-    """A fact, its dimensions by the key column that each shares with it, and its measures."""
+    """A fact, its dimensions by the key column that each shares with it, and its measures.
+
+    The rows of a hot key are spread by ``row_id``, or else by all their columns. ``keys_like`` may
+    give, by key, a table with the same hot keys that is cheaper to read than the fact.
+    """
 
     fact: DataFrame
     dimensions: Mapping[str, DataFrame]
     measures: Mapping[str, Column]
+    row_id: str = "*"
+    keys_like: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @property
     def attributes(self) -> set[str]:
@@ -23,11 +31,17 @@ class Star:
         return {name for table in tables for name in table.columns}
 
 
-def _condition(name: str, wanted: Callable[[Column], Column] | Any) -> Column:
+def listed_values(wanted: Any) -> list:
+    """The values of a filter that gives one value or several."""
+    return list(wanted) if isinstance(wanted, (list, tuple, set)) else [wanted]
+
+
+def condition(name: str, wanted: Callable[[Column], Column] | Any) -> Column:
+    """What one entry of a query's ``where`` asks of a row."""
     column = F.col(name)
     if callable(wanted):
         return wanted(column)
-    values = list(wanted) if isinstance(wanted, (list, tuple, set)) else [wanted]
+    values = listed_values(wanted)
     return column.isin(values) | column.isNull() if None in values else column.isin(values)
 
 
@@ -50,8 +64,9 @@ def query_star(
     rows = star.fact
     for key, dimension in star.dimensions.items():
         if needed := [name for name in dimension.columns if name in named - set(rows.columns)]:
-            rows = rows.join(dimension.select(key, *needed), key, "left")
+            lookup, keys_like = dimension.select(key, *needed), star.keys_like.get(key, star.fact)
+            rows = join_lookup(rows, lookup, key, star.row_id, keys_like=keys_like)
     for name, wanted in where.items():
-        rows = rows.where(_condition(name, wanted))
+        rows = rows.where(condition(name, wanted))
     groups = rows.groupBy(*by).agg(*[star.measures[name].alias(name) for name in measures])
     return groups if having is None else groups.where(having)

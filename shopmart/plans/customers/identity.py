@@ -9,8 +9,10 @@ from shopmart.operators.dimensions import UNKNOWN
 from shopmart.operators.graph import connected_components, link_by_shared_values
 from shopmart.operators.joins import group_totals
 from shopmart.operators.similarity import near_duplicates
+from shopmart.operators.skew import join_lookup
 from shopmart.plans.loads.customers import customer_versions
 from shopmart.plans.shop import Shop
+from shopmart.scratch import materialize
 
 
 def lookup_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,8 +71,10 @@ def match_customer_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
         "customer_id", "signed_up_on", F.coalesce("group", "customer_id").alias("group")
     )
     master = F.min_by("customer_id", F.struct("signed_up_on", "customer_id")).alias("master_id")
+    members = materialize(members)
     groups = group_totals(members, ["group"], master, F.count("*").alias("group_size"))
-    return members.join(groups, "group").select("customer_id", "master_id", "group_size")
+    matched = join_lookup(members, groups, "group", "customer_id", row_count=accounts.count())
+    return matched.select("customer_id", "master_id", "group_size")
 
 
 def similar_customer_names(spark: SparkSession, source_dir: str) -> DataFrame:

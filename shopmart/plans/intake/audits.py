@@ -52,8 +52,8 @@ def find_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
 
     def orphans_of(child_table: str, column: str, parent_table: str) -> DataFrame:
         rows = shop.table(child_table)
-        child = rows.select(F.col(rows.columns[0]).alias("child_id"), column).distinct()
-        return quality.find_orphans(child, shop.table(parent_table), [column]).select(
+        child = rows.select(F.col(rows.columns[0]).alias("child_id"), column)
+        return quality.find_orphans(child, shop.table(parent_table), [column]).distinct().select(
             F.lit(child_table).alias("child_table"),
             F.lit(column).alias("child_column"),
             "child_id",

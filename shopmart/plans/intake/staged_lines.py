@@ -8,6 +8,7 @@ from shopmart.functions.text import parse_integer, parse_price, parse_time, stri
 from shopmart.operators.dimensions import UNKNOWN_KEY
 from shopmart.operators.joins import group_totals
 from shopmart.operators.quality import deduplicate, standardize, validate
+from shopmart.operators.skew import join_lookup
 from shopmart.plans.shop import Shop
 from shopmart.scratch import materialize
 from shopmart.sources.feeds import LINE_FIELDS
@@ -29,17 +30,11 @@ def check_lines(staged: DataFrame, shop: Shop) -> DataFrame:
     Adds ``original`` (the fields as received), ``product_key``, ``customer_key`` (-1 unless
     known), ``failed_rules`` and ``accepted``.
     """
-    products = group_totals(
-        shop.table("shop_products"), ["sku"], F.min("product_id").alias("product_key")
-    )
-    customers = group_totals(
-        shop.table("shop_customers"), ["account_no"], F.min("customer_id").alias("customer_key")
-    )
-    lines = (
-        standardize(staged.withColumn("original", F.struct(*LINE_FIELDS)), PARSERS)
-        .join(products, "sku", "left")
-        .join(customers, "account_no", "left")
-    )
+    lines = typed = standardize(staged.withColumn("original", F.struct(*LINE_FIELDS)), PARSERS)
+    for code, kind in (("sku", "product"), ("account_no", "customer")):
+        members = shop.table(f"shop_{kind}s")
+        keys = group_totals(members, [code], F.min(f"{kind}_id").alias(f"{kind}_key"))
+        lines = join_lookup(lines, keys, code, "*", keys_like=typed, row_count=members.count())
     rules = {
         "order_present": F.col("order_no").isNotNull(),
         "product_known": F.col("product_key").isNotNull(),

@@ -18,7 +18,6 @@ from shopmart.sources.warehouse import Warehouse
 
 CLUSTERS = "customer_clusters"
 _CLUSTER_SCHEMA = "cluster_no int, centre array<double>, mean array<double>, stddev array<double>"
-_CELLS_PER_DEVIATION = 16
 
 
 def _logs() -> list[Column]:
@@ -29,20 +28,22 @@ def _point(mean: list[float], stddev: list[float]) -> list[Column]:
     return [(x - m) / s if s else F.lit(0.0) for x, m, s in zip(_logs(), mean, stddev)]
 
 
-def _weighted_cells(customers: DataFrame, point: list[Column]) -> DataFrame:
+def _weighted_cells(customers: DataFrame, point: list[Column], step: float) -> DataFrame:
     """The mean point and the count of each cell of a fine grid, which keeps the fit cheap."""
-    cells = customers.groupBy(*[F.rint(x * _CELLS_PER_DEVIATION) for x in point])
+    cells = customers.groupBy(*[F.rint(x / step) for x in point])
     features = array_to_vector(F.array(*map(F.avg, point))).alias("features")
     return materialize(cells.agg(features, F.count("*").alias("count")).select("features", "count"))
 
 
-def _fit_clusters(measures: DataFrame, clusters: int, seed: int, starts: int) -> list[tuple]:
+def _fit_clusters(
+    measures: DataFrame, clusters: int, seed: int, starts: int, grid_step: float
+) -> list[tuple]:
     """One row of the cluster table for each centre of the tightest of several fits."""
     moments = [F.array(*map(moment, _logs())) for moment in (F.avg, F.stddev_pop)]
     customers, mean, stddev = measures.agg(F.count("*"), *moments).first()
     if not customers:
         return []
-    points = _weighted_cells(measures, _point(mean, stddev))
+    points = _weighted_cells(measures, _point(mean, stddev), grid_step)
     # The block solver fails if there are fewer distinct points than clusters.
     learners = [
         KMeans(k=clusters, seed=seed + n, weightCol="count", solver="row", maxIter=50, tol=0.01)
@@ -79,16 +80,18 @@ def cluster_customers(
     clusters: int = 5,
     seed: int = 1,
     starts: int = 3,
+    grid_step: float = 1 / 16,
 ) -> DataFrame:
     """Group customers by recency, frequency and money spent; cluster 0 spends least.
 
     The measures are logged and standardised first. K-means can settle on a poor solution, so it
     is started several times. The scaling and the centres are stored in ``customer_clusters``.
+    The fit sees the weighted means of cells that are ``grid_step`` standard deviations wide.
     """
     measures = rfm_measures(Shop(spark, source_dir).order_sales(), as_of)
     measures = materialize(measures.withColumns(as_doubles("monetary")))
     warehouse = Warehouse(spark, warehouse_dir)
-    fitted = _fit_clusters(measures, clusters, seed, starts)
+    fitted = _fit_clusters(measures, clusters, seed, starts, grid_step)
     warehouse.replace(CLUSTERS, literal_rows(spark, fitted, _CLUSTER_SCHEMA))
     warehouse.publish(clusters_as_of=as_of.isoformat())
     return measures.withColumn("cluster_no", nearest_cluster(warehouse.read(CLUSTERS).collect()))

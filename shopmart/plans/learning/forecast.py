@@ -65,7 +65,7 @@ def forecast_demand(
     """
     shop, warehouse = Shop(spark, source_dir), Warehouse(spark, warehouse_dir)
     week = F.floor(F.datediff("order_date", F.lit(as_of)) / 7).cast("int").alias("week")
-    sales = shop.with_product(shop.sales(), "category_id").where(F.col("category_id").isNotNull())
+    sales = shop.lines_with_product(shop.sales(), "category_id").dropna(subset="category_id")
     weekly = materialize(sales.groupBy("category_id", week).agg(F.sum("quantity").alias("units")))
     forecast = _forecast(weekly.where(F.col("week") < 0), weeks)
     compared = forecast.join(weekly, ["category_id", "week"], "left").select(

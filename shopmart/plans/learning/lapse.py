@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmart.plans.learning import classifier
+from shopmart.plans.learning import regression
 from shopmart.plans.shop import Shop
 from shopmart.sources.warehouse import Warehouse
 
@@ -44,23 +44,25 @@ def predict_lapse(
     warehouse_dir: str | None = None,
     as_of: date = date(2024, 7, 1),
     months: int = 6,
+    grid_step: float = regression.GRID_STEP,
 ) -> DataFrame:
     """How likely each customer is to place no order in the ``months`` from ``as_of``.
 
     The model learns from the two earlier periods of that length, whose outcomes are known by
     ``as_of``. It is stored, and customers are scored with the stored copy. ``lapsed`` tells what
-    the orders on record show, for judging the model afterwards.
+    the orders on record show, for judging the model afterwards. For training, features are
+    rounded to multiples of ``grid_step``.
     """
     orders, warehouse = Shop(spark, source_dir).orders(), Warehouse(spark, warehouse_dir)
     earlier = [F.add_months(F.lit(as_of), -periods * months) for periods in (1, 2)]
     examples = _standing(orders.where(F.col("order_date") < as_of), earlier, months)
-    classifier.train(warehouse, MODEL, examples, _features(), "lapsed")
+    regression.train(warehouse, MODEL, examples, _features(), "lapsed", grid_step)
     return _standing(orders, [F.lit(as_of)], months).select(
         "customer_id",
         "order_count",
         "recency_days",
         "lapsed",
-        classifier.probability(warehouse, MODEL, _features()).alias("lapse_probability"),
+        regression.probability(warehouse, MODEL, _features()).alias("lapse_probability"),
     )
 
 

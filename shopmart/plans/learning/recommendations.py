@@ -15,6 +15,7 @@ from shopmart.concurrency import shuffle_tasks
 from shopmart.operators.joins import as_lookup, join_null_safe
 from shopmart.operators.olap import top_n
 from shopmart.operators.ordering import running_sums
+from shopmart.operators.skew import join_lookup
 from shopmart.plans.shop import Shop
 from shopmart.scratch import materialize
 from shopmart.sources.warehouse import Warehouse
@@ -30,7 +31,8 @@ def _purchases(shop: Shop, as_of: date) -> DataFrame:
     """Each catalogue product that a customer bought before ``as_of``, once."""
     sales = shop.sales().where(F.col("customer_id").isNotNull() & (F.col("order_date") < as_of))
     products = shop.table("shop_products").select("product_id", "category_id")
-    return sales.select("customer_id", "product_id").distinct().join(products, "product_id")
+    bought, lines = sales.select("customer_id", "product_id").distinct(), shop.table("order_lines")
+    return join_lookup(bought, products, "product_id", "customer_id", "inner", keys_like=lines)
 
 
 def _favourite_categories(interests: DataFrame, customers: int) -> DataFrame:
@@ -83,7 +85,8 @@ def suggest(purchases: DataFrame, places: int) -> DataFrame:
     popularity = materialize(popularity)
     favourites = materialize(_favourite_categories(interests, customers))
 
-    fan_purchases = purchases.drop("category_id").join(favourites, "customer_id")
+    bought = purchases.drop("category_id")
+    fan_purchases = join_lookup(bought, favourites, "customer_id", "product_id", "inner")
     members = favourites.join(owners, "customer_id").unionByName(owners, allowMissingColumns=True)
     wanted, rankings = _ranks_to_read(members, places), _rankings(fan_purchases, popularity)
     # A purchase has no score, so one aggregate both merges the audiences and strikes what is owned.

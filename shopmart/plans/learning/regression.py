@@ -1,6 +1,7 @@
-"""Logistic regression on a few features, with the model kept in the warehouse."""
+"""Logistic and Poisson regression on a few features, with the model kept in the warehouse."""
 
 import uuid
+from typing import Literal
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
@@ -13,28 +14,34 @@ from shopmart.sources.warehouse import Warehouse
 
 _EXAMPLE = "features array<double>, label double, weight double"
 # Features are logs and shares, for which a sixteenth is a fine enough step to train on.
-_STEPS_PER_UNIT = 16
+GRID_STEP = 1 / 16
 
 
-def _weighted(examples: DataFrame, features: list[Column], label: str) -> DataFrame:
+def _weighted(examples: DataFrame, features: list[Column], label: str, step: float) -> DataFrame:
     """Merge examples with nearly equal features, so that each pass of the fit stays cheap."""
-    steps = {f"step_{n}": F.rint(feature * _STEPS_PER_UNIT) for n, feature in enumerate(features)}
-    merged = examples.withColumns(steps).groupBy(*steps, label).count()
-    rounded = F.array(*[F.col(step) / _STEPS_PER_UNIT for step in steps])
-    return merged.select(rounded, F.col(label).cast("double"), "count")
+    rounded = {f"rounded_{n}": F.rint(feature / step) * step for n, feature in enumerate(features)}
+    cells = examples.withColumns(rounded).groupBy(*rounded)
+    merged = cells.agg(F.avg(F.col(label).cast("double")).alias("mean"), F.count("*").alias("rows"))
+    return merged.select(F.array(*rounded), "mean", "rows")
 
 
 def train(
-    warehouse: Warehouse, name: str, examples: DataFrame, features: list[Column], label: str
+    warehouse: Warehouse,
+    name: str,
+    examples: DataFrame,
+    features: list[Column],
+    label: str,
+    grid_step: float,
+    family: Literal["binomial", "poisson"] = "binomial",
 ) -> None:
-    """Fit a model of a boolean ``label``, and publish it as the current model ``name``."""
+    """Fit a model of ``label``, a boolean or a rate, and publish it as the model ``name``."""
     # One neutral example of each outcome keeps the fit defined if history is empty or one-sided.
     neutral = [([0.0] * len(features), outcome, 1.0) for outcome in (0.0, 1.0)]
     rows = literal_rows(warehouse.spark, neutral, _EXAMPLE)
-    rows = rows.union(_weighted(examples, features, label))
+    rows = rows.union(_weighted(examples, features, label, grid_step))
     # With so few features, Newton's method needs far fewer passes than gradient steps do.
     learner = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", regParam=1e-3, tol=1e-3
+        family=family, weightCol="weight", regParam=1e-3, tol=1e-3
     )
     model = learner.fit(materialize(rows.withColumn("features", array_to_vector("features"))))
 
@@ -43,9 +50,13 @@ def train(
     warehouse.publish(**{name: folder})
 
 
-def probability(warehouse: Warehouse, name: str, features: list[Column]) -> Column:
-    """The stored model's probability as plain arithmetic, so that scoring builds no vectors."""
+def linear_score(warehouse: Warehouse, name: str, features: list[Column]) -> Column:
+    """The stored model's log odds or log rate as plain arithmetic, which builds no vectors."""
     model = GeneralizedLinearRegressionModel.load(f"{warehouse.path}/{warehouse.progress[name]}")
     terms = zip(features, model.coefficients.toArray().tolist(), strict=True)
-    log_odds = sum((feature * weight for feature, weight in terms), F.lit(model.intercept))
-    return 1 / (1 + F.exp(-log_odds))
+    return sum((feature * weight for feature, weight in terms), F.lit(model.intercept))
+
+
+def probability(warehouse: Warehouse, name: str, features: list[Column]) -> Column:
+    """The probability that a stored model of a boolean gives."""
+    return 1 / (1 + F.exp(-linear_score(warehouse, name, features)))

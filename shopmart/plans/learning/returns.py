@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.functions.money import rate_or_zero, ratio
-from shopmart.plans.learning import classifier
+from shopmart.operators.skew import join_lookup
+from shopmart.plans.learning import regression
 from shopmart.plans.shop import Shop
 from shopmart.scratch import materialize
 from shopmart.sources.warehouse import Warehouse
@@ -33,7 +34,7 @@ def _with_rates(lines: DataFrame, warehouse: Warehouse, leave_own_out: bool) ->
     """
     overall = (F.sum("returns") + 1) / (F.sum("lines") + 2)
     overall = F.coalesce(warehouse.read(TRACK_RECORDS, [0]).agg(overall).scalar(), F.lit(0.5))
-    lines = lines.withColumn("overall_rate", overall)
+    rated = lines.withColumn("overall_rate", overall)
     own_lines, own_returns = (1, F.col("is_returned").cast("int")) if leave_own_out else (0, 0)
     priors = ("overall_rate", "category_id_rate", "overall_rate")
     for kind, (key, prior) in enumerate(zip(_KEYS, priors)):
@@ -41,9 +42,9 @@ def _with_rates(lines: DataFrame, warehouse: Warehouse, leave_own_out: bool) ->
         rate = (F.col("returns") - own_returns + _PRIOR_LINES * F.col(prior)) / (
             F.col("lines") - own_lines + _PRIOR_LINES
         )
-        lines = lines.join(record, key, "left").withColumn(f"{key}_rate", F.coalesce(rate, prior))
-        lines = lines.drop("lines", "returns")
-    return lines
+        rated = join_lookup(rated, record, key, salt_by="line_id", keys_like=lines)
+        rated = rated.withColumn(f"{key}_rate", F.coalesce(rate, prior)).drop("lines", "returns")
+    return rated
 
 
 def _features() -> list[Column]:
@@ -56,17 +57,19 @@ def predict_returns(
     source_dir: str,
     warehouse_dir: str | None = None,
     as_of: date = date(2024, 7, 1),
+    grid_step: float = regression.GRID_STEP,
 ) -> DataFrame:
     """How likely each line ordered on or after ``as_of`` is to be returned.
 
     The model weighs the line's price and discount, and how often its category, product and
     customer saw returns before ``as_of``. Unseen ones fall back on wider averages. The model
-    and those track records are stored, and lines are scored with the stored copies.
+    and those track records are stored, and lines are scored with the stored copies. For training,
+    features are rounded to multiples of ``grid_step``.
     """
     shop, warehouse = Shop(spark, source_dir), Warehouse(spark, warehouse_dir)
     unit_price = F.coalesce(ratio("gross_amount", "quantity"), "list_price", F.lit(0))
     discount = F.least(F.greatest(rate_or_zero("discount_rate"), F.lit(0.0)), F.lit(1.0))
-    sales = shop.with_product(shop.sales(), "category_id", "list_price").select(
+    sales = shop.lines_with_product(shop.sales(), "category_id", "list_price").select(
         "line_id",
         "is_returned",
         *_KEYS,
@@ -79,10 +82,10 @@ def predict_returns(
     history = sales.where(F.col("is_history") & F.col("is_returned").isNotNull())
     warehouse.replace(TRACK_RECORDS, _track_records(history), "kind")
     examples = _with_rates(history, warehouse, leave_own_out=True)
-    classifier.train(warehouse, MODEL, examples, _features(), "is_returned")
+    regression.train(warehouse, MODEL, examples, _features(), "is_returned", grid_step)
 
     new_lines = _with_rates(sales.where(~F.col("is_history")), warehouse, leave_own_out=False)
-    probability = classifier.probability(warehouse, MODEL, _features())
+    probability = regression.probability(warehouse, MODEL, _features())
     return new_lines.select("line_id", "is_returned", probability.alias("return_probability"))
 
 

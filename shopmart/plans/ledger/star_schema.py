@@ -112,18 +112,22 @@ def build_part_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_dimension(parts, {}, "product_key", parts.columns[1:])
 
 
+def _keyed_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    customers = read_table(spark, source_dir, "customer").select("c_custkey").toDF("customer_key")
+    return resolve_key(ledger_orders(spark, source_dir), customers, "customer_key", "order_id")
+
+
 def build_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The line-level fact, with dimension keys and exact money.
 
     No line is lost: a key that leads nowhere points to the Unknown member instead.
     """
-    customers = build_customer_dimension(spark, source_dir)
     parts = build_part_dimension(spark, source_dir)
     suppliers = build_supplier_dimension(spark, source_dir)
     lookups = {
         "product_key": parts.select("product_key", parts.product_key.alias("product")),
         "supplier_key": suppliers.select("supplier_key", suppliers.supplier_key.alias("supplier")),
-        "order_id": resolve_key(ledger_orders(spark, source_dir), customers, "customer_key"),
+        "order_id": _keyed_orders(spark, source_dir),
     }
     return salted_lookups(ledger_lines(spark, source_dir), lookups, "row_no").select(
         "order_id",
@@ -147,8 +151,7 @@ def build_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_order_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order-level fact: each header with the totals of its lines, zeros if it has none."""
-    customers = build_customer_dimension(spark, source_dir)
-    orders = resolve_key(ledger_orders(spark, source_dir), customers, "customer_key")
+    orders = _keyed_orders(spark, source_dir)
     fact = orders.join(order_totals(ledger_lines(spark, source_dir)), "order_id", "left")
     return fact.fillna(0, ["line_count", "quantity", "net_amount"])
 

@@ -16,7 +16,7 @@ from shopmart.sources.warehouse import Warehouse
 
 
 def _store_sales(shop: Shop, warehouse: Warehouse) -> None:
-    lines = shop.with_order(shop.lines(by_order=True), "left").drop("order_year")
+    lines = shop.lines_with_order(shop.lines(by_order=True), "left").drop("order_year")
     warehouse.replace(PREPARED_LINES, lines, "order_month")
 
     sales = warehouse.read(PREPARED_LINES).where(F.col("order_month").isNotNull())

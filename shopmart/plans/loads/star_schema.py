@@ -15,6 +15,7 @@ from shopmart.operators.quality import validate
 from shopmart.operators.star import Star, query_star
 from shopmart.plans.products.catalogue import build_product_dimension
 from shopmart.plans.shop import Shop, line_totals, with_net_amount
+from shopmart.scratch import materialize
 from shopmart.sources.warehouse import Warehouse
 
 SOURCES = (
@@ -68,15 +69,17 @@ def _order_headers(shop: Shop) -> DataFrame:
         "header_total",
     )
     customers = shop.table("shop_customers").withColumnRenamed("customer_id", "customer_key")
-    return resolve_key(headers, customers, "customer_key")
+    return resolve_key(headers, customers, "customer_key", "order_id")
 
 
 def _checked_lines(shop: Shop, headers: DataFrame) -> DataFrame:
     """Each line with its dimension keys and the verdict of the quality rules."""
     products = shop.table("shop_products").withColumnRenamed("product_id", "product_key")
     on_lines = headers.select("order_id", "customer_key", "date_key", "order_month", "channel")
-    lines = shop.lines(by_order=True).drop("net_amount").join(on_lines, "order_id", "left")
-    lines = resolve_key(lines.withColumn("product_key", lines.product_id), products, "product_key")
+    lines = shop.join_by_order(shop.lines(by_order=True).drop("net_amount"), on_lines, "left")
+    keyed = {"product_key": F.col("product_id")}
+    delivered = shop.table("order_lines").withColumns(keyed)
+    lines = resolve_key(lines.withColumns(keyed), products, "product_key", "line_id", delivered)
     rate = F.col("discount_rate")
     rules = {
         "order_known": F.col("order_month").isNotNull(),
@@ -87,7 +90,7 @@ def _checked_lines(shop: Shop, headers: DataFrame) -> DataFrame:
 
 def _store_facts(shop: Shop, warehouse: Warehouse) -> None:
     """Write both facts, the quarantine, and the calendar that covers the facts' dates."""
-    headers = _order_headers(shop)
+    headers = materialize(_order_headers(shop))
     columns = [*_LINE_KEYS, "order_month", "channel", *_LINE_VALUES, "net_amount"]
     rejected = warehouse.replace_with_accepted(
         "fact_sales", _checked_lines(shop, headers), columns, "order_month"
@@ -169,7 +172,7 @@ def stored_star(warehouse: Warehouse) -> Star:
         "units": F.sum("quantity"),
         "net_sales": F.sum("net_amount").cast("double"),
     }
-    return Star(warehouse.read("fact_sales"), dimensions, measures)
+    return Star(warehouse.read("fact_sales"), dimensions, measures, row_id="line_id")
 
 
 def query_warehouse(

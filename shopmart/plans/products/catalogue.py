@@ -52,7 +52,7 @@ def category_tree_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     lineage = _category_paths(shop).select("category_id", ancestors)
     sizes = lineage.select("ancestor", F.lit(1).alias("subtree_size"))
 
-    lines = shop.with_product(shop.lines(), "category_id")
+    lines = shop.lines_with_product(shop.lines(), "category_id")
     own = lines.groupBy("category_id").agg(F.sum("net_amount").alias("net"))
     sales = own.join(lineage, "category_id").select(
         "ancestor",

@@ -84,7 +84,8 @@ def sales_by_tag(spark: SparkSession, source_dir: str) -> DataFrame:
     splits a sale evenly among its tags, so that they add up to the year's net.
     """
     shop = Shop(spark, source_dir)
-    sales = shop.with_product(shop.sales(), F.array_distinct(F.array_compact("tags")).alias("tags"))
+    tags = F.array_distinct(F.array_compact("tags")).alias("tags")
+    sales = shop.lines_with_product(shop.sales(), tags)
     share = F.col("net_amount") / F.greatest(F.size("tags"), F.lit(1))
     tagged = sales.withColumn("share", share).withColumn("tag", F.explode_outer("tags"))
     return tagged.groupBy("order_year", "tag").agg(

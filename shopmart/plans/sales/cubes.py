@@ -1,6 +1,8 @@
 """Sales sliced, diced and totalled along several dimensions."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 from types import MappingProxyType
 from typing import Any
 
@@ -12,7 +14,7 @@ from shopmart.functions.money import as_doubles, total
 from shopmart.functions.text import upper_label
 from shopmart.operators import star
 from shopmart.operators.olap import crosstab, drill_across, subtotals
-from shopmart.plans.shop import Shop
+from shopmart.plans.shop import ORDER_COLUMNS, Shop, in_years
 from shopmart.sources.tables import literal_rows
 
 ONLINE_HOUSEHOLDS_2024 = MappingProxyType(
@@ -20,14 +22,27 @@ ONLINE_HOUSEHOLDS_2024 = MappingProxyType(
 )
 
 
-def sales_star(shop: Shop) -> star.Star:
+def _asked_of_orders(where: Mapping[str, Any]) -> Column | None:
+    """The part of a row filter that can be decided on the order headers alone."""
+    names = [name for name in (*ORDER_COLUMNS, "order_year") if name in where]
+    conditions = [star.condition(name, where[name]) for name in names]
+    years = star.listed_values(where.get("order_year"))
+    if years and all(isinstance(year, int) for year in years):
+        conditions.append(in_years(min(years), max(years)))
+    return reduce(and_, conditions) if conditions else None
+
+
+def sales_star(shop: Shop, of_orders: Column | None = None) -> star.Star:
     """The sales as a star over the raw extracts, with customer, product and region attributes."""
+    keys_like = {"product_id": shop.table("order_lines")}
+    if not shop.has_huge_order():
+        keys_like["customer_id"] = shop.table("shop_orders")
     customers = shop.table("shop_customers").select("customer_id", "segment", "country_code")
     products = shop.table("shop_products").select(
         "product_id", "sku", "product_name", "category_id", upper_label("brand").alias("brand")
     )
     return star.Star(
-        fact=shop.sales().withColumn("quarter_start", quarter_of("order_month")),
+        fact=shop.sales(of_orders).withColumn("quarter_start", quarter_of("order_month")),
         dimensions={
             "customer_id": customers,
             "product_id": products,
@@ -42,6 +57,8 @@ def sales_star(shop: Shop) -> star.Star:
             "gross_sales": F.sum("gross_amount").cast("double"),
             "net_sales": F.sum("net_amount").cast("double"),
         },
+        row_id="line_id",
+        keys_like=keys_like,
     )
 
 
@@ -58,7 +75,8 @@ def query_star(
     The default question is how each brand sold to households over web and app in 2024, per
     quarter and shipping region, leaving out groups with a single order.
     """
-    return star.query_star(sales_star(Shop(spark, source_dir)), by, measures, where, having)
+    sales = sales_star(Shop(spark, source_dir), _asked_of_orders(where or {}))
+    return star.query_star(sales, by, measures, where, having)
 
 
 def _order_totals(orders: DataFrame, by: Sequence[str]) -> DataFrame:

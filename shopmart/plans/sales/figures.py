@@ -100,7 +100,8 @@ def distribution_approx(
     The count and the range are exact.
     """
     shop = Shop(spark, source_dir)
-    lines = shop.with_product(shop.lines(), "category_id").withColumns(as_doubles("net_amount"))
+    lines = shop.lines_with_product(shop.lines(), "category_id")
+    lines = lines.withColumns(as_doubles("net_amount"))
     return lines.groupBy("category_id").agg(
         F.count("*").alias("line_count"),
         F.min("net_amount").alias("min_net"),

@@ -45,7 +45,7 @@ def shipping_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     shop = Shop(spark, source_dir)
     is_plausible = F.col("shipped_on").isNull() | (F.col("shipped_on") >= F.col("order_date"))
     waits = materialize(
-        shop.with_product(shop.sales().where(is_plausible), "category_id")
+        shop.lines_with_product(shop.sales().where(is_plausible), "category_id")
         .groupBy("category_id", "order_date", "shipped_on")
         .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shopmart.functions.money import as_doubles, ratio, total
 from shopmart.operators import calendar
-from shopmart.plans.shop import Shop
+from shopmart.plans.shop import Shop, in_years
 
 
 def compare_periods(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -14,8 +14,10 @@ def compare_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     A month without sales counts as 0, so "a month earlier" always means the calendar month.
     """
     shop = Shop(spark, source_dir)
-    sales = shop.with_product(shop.sales(), "category_id").groupBy("category_id", "order_month")
-    monthly = sales.agg(F.sum("net_amount").alias("net_sales"))
+    sales = shop.lines_with_product(shop.sales(), "category_id")
+    monthly = sales.groupBy("category_id", "order_month").agg(
+        F.sum("net_amount").alias("net_sales")
+    )
     months = calendar.compare_periods(monthly, ["category_id"], "order_month", "net_sales", [1, 12])
     month_change, year_change = (F.col("net_sales") - F.col(f"prior_{n}") for n in (1, 12))
     return months.select(
@@ -77,7 +79,7 @@ def price_volume_bridge(spark: SparkSession, source_dir: str, year: int = 2024)
     to the change. Only lines with a positive quantity count, as others have no unit price.
     """
     shop = Shop(spark, source_dir)
-    sales = shop.sales().where((F.col("quantity") > 0) & F.col("order_year").isin(year - 1, year))
+    sales = shop.sales(in_years(year - 1, year)).where(F.col("quantity") > 0)
 
     def sum_in(which_year: int, measure: str) -> Column:
         return F.sum(F.when(F.col("order_year") == which_year, F.col(measure)))

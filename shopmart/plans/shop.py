@@ -11,10 +11,12 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmart.concurrency import shuffle_tasks
 from shopmart.functions import ColumnOrName
 from shopmart.functions.dates import day_of, month_of
 from shopmart.functions.money import net_amount
-from shopmart.operators.skew import cluster_unless_skewed, salted_lookups
+from shopmart.operators.joins import prune_by_keys
+from shopmart.operators.skew import has_hot_key, join_lookup, salted_join, salted_lookups
 from shopmart.sources.files import fingerprint
 from shopmart.sources.tables import extract_path, read_table, with_row_no
 from shopmart.sources.warehouse import Warehouse
@@ -30,6 +32,8 @@ ORDER_COLUMNS = (
 )
 SALES_SOURCES = ("order_lines", "shop_orders")
 PREPARED_LINES, PREPARED_ORDERS = "prepared_lines", "prepared_orders"
+# By delivery of order lines. It only chooses between two plans, so it can never change a result.
+_has_huge_order: dict[int, bool] = {}
 
 
 def with_order_dates(df: DataFrame) -> DataFrame:
@@ -40,6 +44,12 @@ def with_order_dates(df: DataFrame) -> DataFrame:
     )
 
 
+def in_years(first: int, last: int) -> Column:
+    """Whether an order was placed in those years, as a range that reaches the scan."""
+    start, end = (F.make_date(*map(F.lit, day)) for day in ((first, 1, 1), (last, 12, 31)))
+    return F.col("order_date").between(start, end) & F.col("order_year").between(first, last)
+
+
 def with_net_amount(lines: DataFrame) -> DataFrame:
     """Add each line's ``net_amount``."""
     return lines.withColumn("net_amount", net_amount("gross_amount", "discount_rate"))
@@ -86,29 +96,60 @@ class Shop:
         """Order headers with their day, month and year."""
         return with_order_dates(self.table("shop_orders"))
 
-    def with_order(self, df: DataFrame, how: str = "inner") -> DataFrame:
-        """Add the customer, channel, country, status and dates of the row's order."""
-        joined = df.join(self.orders(), "order_id", how)
-        return joined.select(*df.columns, *ORDER_COLUMNS, "order_year")
+    def _headers(self) -> DataFrame:
+        return self.orders().select("order_id", *ORDER_COLUMNS, "order_year")
+
+    def has_huge_order(self) -> bool:
+        """Whether an order has too many lines for one task. Each delivery is looked at once."""
+        lines = self.table("order_lines")
+        delivery = hash((frozenset(lines.inputFiles()), shuffle_tasks(self.spark)))
+        if delivery not in _has_huge_order:
+            _has_huge_order[delivery] = has_hot_key(lines, "order_id")
+        return _has_huge_order[delivery]
+
+    def join_by_order(self, lines: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
+        """Join lines to a table with a row per order, spreading a huge order over many tasks."""
+        if not self.has_huge_order():
+            return lines.join(orders, "order_id", how)
+        return salted_join(lines, orders, "order_id", "line_id", how, self.table("order_lines"))
+
+    def with_order(self, df: DataFrame) -> DataFrame:
+        """Add the customer, channel, country, status and dates to totals per known order."""
+        return df.join(self._headers(), "order_id")
+
+    def lines_with_order(self, lines: DataFrame, how: str = "inner") -> DataFrame:
+        """Like :meth:`with_order`, for order lines, of which one order may have any share."""
+        joined = self.join_by_order(lines, self._headers(), how)
+        return joined.select(*lines.columns, *ORDER_COLUMNS, "order_year")
+
+    def _distinct_lines(self, rows: DataFrame, by_order: bool) -> DataFrame:
+        if by_order and not self.has_huge_order():
+            rows = rows.repartition("order_id")
+        return with_net_amount(rows.dropDuplicates(["order_id", "line_id"]))
 
     def lines(self, by_order: bool = False) -> DataFrame:
         """Each order line once, with its net amount, whether or not its order is known.
 
-        Ask for them ``by_order`` if they are next grouped or joined by it. That takes a quick
-        pass over their order ids, and saves a shuffle unless one order is very large.
+        Ask for them ``by_order`` if they are next grouped or joined by it. Unless one order is
+        huge, all those steps then share one shuffle.
         """
         if self._prepared:
             return self._prepared.read(PREPARED_LINES).drop(*ORDER_COLUMNS)
-        rows = self.table("order_lines")
-        if by_order:
-            rows = cluster_unless_skewed(rows, "order_id")
-        return with_net_amount(rows.dropDuplicates(["order_id", "line_id"]))
+        return self._distinct_lines(self.table("order_lines"), by_order)
 
-    def sales(self) -> DataFrame:
-        """One row per sale, with the columns of its order."""
+    def sales(self, of_orders: Column | None = None) -> DataFrame:
+        """One row per sale, with the columns of its order.
+
+        ``of_orders`` is a condition on those columns, applied before any line is shuffled.
+        """
         if self._prepared:
-            return self._read_prepared(PREPARED_LINES).where(F.col("order_month").isNotNull())
-        return self.with_order(self.lines(by_order=True))
+            sales = self._read_prepared(PREPARED_LINES).where(F.col("order_month").isNotNull())
+        else:
+            rows = self.table("order_lines")
+            if of_orders is not None:
+                rows = prune_by_keys(rows, self._headers().where(of_orders), "order_id")
+            sales = self.lines_with_order(self._distinct_lines(rows, by_order=True))
+        return sales if of_orders is None else sales.where(of_orders)
 
     def order_sales(self) -> DataFrame:
         """One row per order that has lines, with their totals. Rows count distinct orders."""
@@ -132,10 +173,16 @@ class Shop:
         return self.table("shop_events").select("event_id", *columns).distinct()
 
     def with_product(self, df: DataFrame, *columns: ColumnOrName) -> DataFrame:
-        """Add columns of the row's product; they are null if the product is missing or unknown."""
+        """Add columns of the product to totals per product; null if it is missing or unknown."""
         products = self.table("shop_products").select("product_id", *columns)
         return df.join(products, "product_id", "left")
 
+    def lines_with_product(self, lines: DataFrame, *columns: ColumnOrName) -> DataFrame:
+        """Like :meth:`with_product`, for order lines, of which one product may have any share."""
+        products = self.table("shop_products").select("product_id", *columns)
+        delivered = self.table("order_lines")
+        return join_lookup(lines, products, "product_id", salt_by="line_id", keys_like=delivered)
+
     def line_categories(self) -> DataFrame:
         """The ``order_id`` and ``category_id`` of each line, for jobs that repeats do not harm."""
         products = {"product_id": self.table("shop_products").select("product_id", "category_id")}

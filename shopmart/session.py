@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the hot keys of a join even where that costs one more shuffle after it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark would average the sizes of blocks, and so overlook hot ones.
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
     # Join without sorting when every partition of one side is measured to fit in memory.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Let Spark clear a checkpoint once no DataFrame uses it.

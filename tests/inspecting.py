@@ -30,8 +30,7 @@ def task_log_settings(folder: Path) -> dict[str, str]:
     }
 
 
-def most_rows_in_a_task(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
-    """Run a job, and tell how many shuffled rows its busiest task had to read."""
+def _task_metrics(spark: SparkSession, job: Callable[[], DataFrame]) -> list[dict]:
     (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("*.inprogress")
     listeners = spark.sparkContext._jsc.sc().listenerBus()
     listeners.waitUntilEmpty()
@@ -39,10 +38,26 @@ def most_rows_in_a_task(spark: SparkSession, job: Callable[[], DataFrame]) -> in
         lines.seek(0, io.SEEK_END)
         job().write.format("noop").mode("append").save()
         listeners.waitUntilEmpty()
-        tasks = [json.loads(line)["Task Metrics"] for line in lines if '"Task Metrics"' in line]
+        return [json.loads(line)["Task Metrics"] for line in lines if '"Task Metrics"' in line]
+
+
+def most_rows_in_a_task(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
+    """Run a job, and tell how many shuffled rows its busiest task had to read."""
+    tasks = _task_metrics(spark, job)
     return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
 
 
+def rows_shuffled(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
+    """Run a job, and tell how many rows it shuffled in all."""
+    tasks = _task_metrics(spark, job)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+def rows_written(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
+    """Run a job, and tell how many rows it wrote to tables."""
+    return sum(task["Output Metrics"]["Records Written"] for task in _task_metrics(spark, job))
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan, with the details of every step."""
     with redirect_stdout(io.StringIO()) as printed:
