@@ -5,6 +5,7 @@ stray quotes, and they stop reading after the first JSON value. These wrappers g
 any record that is not wholly well-formed.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -15,6 +16,10 @@ from shopmart.functions import ColumnOrName, as_column
 # One CSV field: wholly enclosed in quotes with inner quotes doubled, or free of quotes and commas.
 _CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# All that lies before the next number outside a string, and that number.
+_NEXT_JSON_NUMBER = rf'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)({_JSON_NUMBER})'
+# Drawn anew by each process, so that no sender can put it in a string.
+_NUMBER_MARK = f"n{uuid.uuid4().hex}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -36,21 +41,44 @@ def csv_fields(text: ColumnOrName, field_count: int) -> Column:
     return F.when(well_formed, fields.otherwise(F.split(text, ",")))
 
 
-def json_object(text: ColumnOrName, members: str) -> Column:
+def json_object(text: ColumnOrName, members: str, number_mark: str | None = None) -> Column:
     """The declared ``members`` of a text that is exactly one JSON object of that shape.
 
-    The text is parsed inside an envelope, whose last member is reached only if nothing trails
-    the object.
+    The text has to be the only value both in a list and in a member of an object. Whatever
+    trails the value may close one of these envelopes, but then breaks the other.
+
+    Spark respells the numbers that it reads. With a ``number_mark``, each is read as a string
+    instead, as it was written and with the mark at both ends.
     """
 
     def unwrap(envelope: Column) -> Column:
-        is_whole = envelope["broken"].isNull() & envelope["closed"]
-        return F.when(is_whole & (F.size(envelope["values"]) == 1), F.get(envelope["values"], 0))
+        return F.when(envelope["broken"].isNull() & envelope["closed"], envelope["value"])
 
-    wrapped = F.concat(F.lit('{"values":['), as_column(text), F.lit('],"closed":true}'))
-    schema = f"values array<struct<{members}>>, closed boolean, broken string"
+    value = text = as_column(text)
+    if number_mark is not None:
+        value = F.regexp_replace(text, _NEXT_JSON_NUMBER, f'$1"{number_mark}$2{number_mark}"')
+    wrapped = F.concat(F.lit('{"value":'), value, F.lit(',"closed":true}'))
+    schema = f"value struct<{members}>, closed boolean, broken string"
     # Passing the envelope through a lambda parses it once, however often unwrap looks at it.
-    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), unwrap)[0]
+    parsed = F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), unwrap)[0]
+    return F.when(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, parsed)
+
+
+def json_member_texts(text: ColumnOrName, names: Sequence[str]) -> Column:
+    """Members of a JSON object: strings unescaped, other values as JSON with numbers as written."""
+
+    def unmark(found: Column) -> Column:
+        marks = f'"{_NUMBER_MARK}|{_NUMBER_MARK}"?'
+        texts = [F.regexp_replace(found[name], marks, "").alias(name) for name in names]
+        return F.when(found.isNotNull(), F.struct(*texts))
+
+    members = ", ".join(f"`{name}` string" for name in names)
+    return F.transform(F.array(json_object(text, members, _NUMBER_MARK)), unmark)[0]
+
+
+def is_json_container(value: Column) -> Column:
+    """Whether a member that was read as a variant holds an object or a list."""
+    return F.coalesce(F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)"), F.lit(False))
 
 
 def json_string_member(text: ColumnOrName, name: str) -> Column:
@@ -64,9 +92,3 @@ def json_string_member(text: ColumnOrName, name: str) -> Column:
     may_hold_member = text.contains(f'"{name}"') | text.contains("\\u")
     member = json_object(text, f"`{name}` variant")[name]
     return F.when(may_hold_member, F.transform(F.array(member), if_string)[0])
-
-
-def quote_json_numbers(text: ColumnOrName, names: Sequence[str]) -> Column:
-    """JSON text in which the named members' numbers are strings, so that no digit is altered."""
-    member = rf'("(?:{"|".join(names)})"\s*+:\s*+)({_JSON_NUMBER})'
-    return F.regexp_replace(text, member, '$1"$2"')

@@ -7,15 +7,15 @@ per file, as :func:`land_records` writes it.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmart.functions.records import csv_fields, json_object, quote_json_numbers
+from shopmart.functions.records import csv_fields, is_json_container, json_object
 from shopmart.functions.text import null_if_empty, parse_integer, parse_price, strip_padding
 from shopmart.sources.files import Folder
 from shopmart.sources.tables import CORRUPT_RECORD, literal_rows
 
 LINE_FIELDS = ("order_no", "sku", "quantity", "price", "ordered_at", "account_no")
 ORDER_DOCUMENT = """
-    order_no string, ordered_at string, buyer struct<account_no string>,
-    lines array<struct<sku string, quantity string, price string>>"""
+    order_no variant, ordered_at variant, buyer struct<account_no variant>,
+    lines array<struct<sku variant, quantity string, price string>>"""
 
 # A staged record may hold line breaks, so landed records end in an ASCII record separator too.
 _LANDED_RECORD_END = "\x1e\n"
@@ -64,14 +64,20 @@ def parse_json_orders(records: DataFrame) -> DataFrame:
     """Flatten order documents to typed lines.
 
     A document without lines still gives one row, and so does a malformed record, whose text is
-    kept in ``corrupt_record``.
+    kept in ``corrupt_record``. An object or a list in the place of a text makes a record
+    malformed, while a number there is kept as it was written.
     """
-    document = json_object(quote_json_numbers("raw_text", ["quantity", "price"]), ORDER_DOCUMENT)
-    lines = records.withColumn("document", document).select(
+    headers = {
+        "order_no": F.col("document.order_no"),
+        "ordered_at": F.col("document.ordered_at"),
+        "account_no": F.col("document.buyer.account_no"),
+    }
+    texts = F.concat(F.array(*headers.values()), F.coalesce("document.lines.sku", F.array()))
+    if_flat = F.when(~F.exists(texts, is_json_container), F.col("document"))
+    parsed = records.withColumn("document", json_object("raw_text", ORDER_DOCUMENT, number_mark=""))
+    lines = parsed.withColumn("document", if_flat).select(
         "file_name",
-        "document.order_no",
-        "document.ordered_at",
-        "document.buyer.account_no",
+        *[value.cast("string").alias(name) for name, value in headers.items()],
         F.when(F.col("document").isNull(), F.col("raw_text")).alias(CORRUPT_RECORD),
         F.posexplode_outer("document.lines").alias("position", "line"),
     )
@@ -81,7 +87,7 @@ def parse_json_orders(records: DataFrame) -> DataFrame:
         "ordered_at",
         "account_no",
         (F.col("position") + 1).alias("line_no"),
-        "line.sku",
+        F.col("line.sku").cast("string").alias("sku"),
         parse_integer(strip_padding("line.quantity")).alias("quantity"),
         parse_price(strip_padding("line.price")).alias("price"),
         CORRUPT_RECORD,

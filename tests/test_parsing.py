@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from shopmart.functions.records import csv_fields
+from shopmart.functions.records import csv_fields, json_member_texts, json_string_member
 from shopmart.functions.text import parse_time
 from shopmart.sources.feeds import parse_json_orders
 from tests.comparing import assert_rows
@@ -60,3 +60,37 @@ def test_json_of_the_wrong_shape_gives_nothing_but_its_text(spark):
     wrong = ['"lines":{}', '"lines":"none"', '"lines":[{"sku":"a"},7]', '"buyer":[]', '"x":NaN']
     documents = [f'{{"order_no":"1",{member}}}' for member in wrong] + ["[]", "null", " "]
     assert_rows(json_lines(spark, *documents), [(*[None] * 8, text) for text in documents])
+
+
+def test_nothing_may_trail_a_json_object(spark):
+    forged = [
+        '{"q":"b"}],"z":[1',
+        '{"q":"a","campaign":"c"}],"closed":true} junk',
+        '{"q":"a"},"closed":true} junk',
+        '{"q":"a"},"value":{"q":"b"}',
+        '{"q":"a"}]',
+        '{"q":"a"}}',
+        '{"q":"a",1:2}',
+        '{"q":"a","n":01}',
+    ]
+    expected = dict.fromkeys(forged) | {' {"q":"}]"} ': "}]"}
+    assert parsed(spark, lambda text: json_string_member(text, "q"), expected) == expected
+    assert parsed(spark, lambda text: json_member_texts(text, ["q"])["q"], expected) == expected
+    assert_rows(json_lines(spark, *forged).select("corrupt_record"), zip(forged))
+
+
+def test_members_keep_their_numbers_as_written(spark):
+    numbers = ["1.50", "1e3", "-0", "12345678901234567890.123", '{"a":[1.50,"2.50 \\" 3",true]}']
+    expected = {f'{{"n 1":7, "q": {text}}}': text for text in numbers}
+    expected |= {'{"q":"\\u0031.50\\\\"}': "1.50\\"}
+    expected |= {'{"q":"' + '\\"1' * 50_000 + '"}': '"1' * 50_000}
+    assert parsed(spark, lambda text: json_member_texts(text, ["q"])["q"], expected) == expected
+
+
+def test_an_order_has_no_objects_or_lists_in_its_texts(spark):
+    nested = ['{"order_no":{"x":1}}', '{"lines":[{"sku":["a"]}]}', '{"buyer":{"account_no":[]}}']
+    flat = ['{"order_no":1.50}', '{"order_no":"[1]"}', '{"order_no":null}']
+    assert_rows(
+        json_lines(spark, *nested, *flat).select("order_no", "corrupt_record"),
+        [*((None, text) for text in nested), ("1.50", None), ("[1]", None), (None, None)],
+    )
