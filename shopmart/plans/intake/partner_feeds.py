@@ -1,22 +1,24 @@
 """Reading and loading the order files that partners send."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.concurrency import run_together
 from shopmart.functions.dates import month_of
 from shopmart.functions.money import total
 from shopmart.operators.dimensions import UNKNOWN_KEY
-from shopmart.operators.joins import join_null_safe
+from shopmart.operators.joins import as_lookup
 from shopmart.operators.olap import drill_across
+from shopmart.operators.skew import join_lookup
 from shopmart.plans.intake.staged_lines import check_lines
 from shopmart.plans.shop import Shop
 from shopmart.scratch import materialize, new_folder
 from shopmart.sources import feeds
 from shopmart.sources.tables import CORRUPT_RECORD
-from shopmart.sources.warehouse import Warehouse, partitions_in
+from shopmart.sources.warehouse import Partition, Warehouse, partitions_in
 
-LINES, REJECTS, FILES = "partner_lines", "partner_rejects", "partner_files"
+LINES, DUPLICATES = "partner_lines", "partner_duplicates"
+REJECTS, FILES = "partner_rejects", "partner_files"
 
 
 def _feed(shop: Shop, file_format: str, feed_dir: str | None) -> DataFrame:
@@ -61,6 +63,7 @@ def _check_records(records: DataFrame, shop: Shop) -> DataFrame:
     return checked.select(
         "file_name",
         "copies",
+        _checksum(F.col("copies")),
         *feeds.LINE_FIELDS,
         "product_key",
         "customer_key",
@@ -71,32 +74,61 @@ def _check_records(records: DataFrame, shop: Shop) -> DataFrame:
     )
 
 
+def _checksum(copies: Column) -> Column:
+    """A number that stands for all the records of a file, in any order."""
+    return (F.xxhash64("raw_text").cast("decimal(19)") * copies).alias("checksum")
+
+
+def _of_changed_files(records: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The records of the files that are new, or differ from when they were loaded."""
+    files = records.groupBy("file_name").agg(F.sum(_checksum(F.lit(1))).alias("checksum"))
+    changed = files.join(warehouse.read(FILES), files.columns, "anti").select("file_name")
+    return join_lookup(records, materialize(changed), "file_name", "raw_text", "semi")
+
+
+def _forget_files(names: DataFrame, warehouse: Warehouse) -> set[Partition]:
+    """Drop the reports and rejects of files that came again; give the months of their lines."""
+    if warehouse.read(FILES).join(names, "file_name", "semi").isEmpty():
+        return set()
+    for table in (FILES, REJECTS):
+        warehouse.replace(table, warehouse.read(table).join(names, "file_name", "anti"))
+    sent = warehouse.read(LINES).union(warehouse.read(DUPLICATES))
+    return partitions_in(sent.join(names, "file_name", "semi"), "order_month")
+
+
 def load_records(records: DataFrame, shop: Shop, warehouse: Warehouse) -> None:
-    """Load the CSV records of those files that the warehouse has not seen before."""
-    if FILES in warehouse:
-        records = records.join(warehouse.read(FILES), "file_name", "left_anti")
-    checked = materialize(_check_records(records, shop))
-    if FILES in warehouse and checked.isEmpty():
-        return
-
-    accepted = checked.where("accepted")
-    lines = accepted.groupBy(*feeds.LINE_FIELDS, "product_key", "customer_key", "order_month").agg(
-        F.min("file_name").alias("file_name")
-    )
-    if LINES in warehouse:
-        stored = warehouse.read(LINES, partitions_in(accepted, "order_month"))
-        lines = join_null_safe(lines, stored, feeds.LINE_FIELDS, "left_anti")
+    """Load the CSV records of those files that the warehouse does not hold as they now are."""
+    is_first_load, months = FILES not in warehouse, set()
+    waiting = records if is_first_load else _of_changed_files(records, warehouse)
+    checked = materialize(_check_records(waiting, shop))
+    line = [*feeds.LINE_FIELDS, "order_month"]
+    details = ["file_name", "product_key", "customer_key"]
+    sent = checked.where("accepted").select(*line, *details)
+    if not is_first_load:
+        if checked.isEmpty():
+            return
+        names = as_lookup(checked.select("file_name").distinct())
+        months = partitions_in(sent, "order_month") | _forget_files(names, warehouse)
+        for table in (LINES, DUPLICATES):
+            sent = sent.unionByName(warehouse.read(table, months).join(names, "file_name", "anti"))
+
+    first = F.min(F.struct(*details)).alias("first")
+    lines = sent.groupBy(line).agg(first).select(*line, "first.*")
     is_rejected = ~F.col("accepted")
     rejects = checked.where(is_rejected).select("file_name", "raw_text", "failed_rules", "copies")
     files = checked.groupBy("file_name").agg(
-        total("copies").alias("records"), total("copies", where=is_rejected).alias("rejected")
+        total("copies").alias("records"),
+        total("copies", where=is_rejected).alias("rejected"),
+        F.sum("checksum").alias("checksum"),
     )
-    warehouse.declare(LINES, lines.schema, "order_month")
+    for table in (LINES, DUPLICATES):
+        warehouse.declare(table, lines.schema, "order_month")
     warehouse.declare(REJECTS, rejects.schema)
     warehouse.declare(FILES, files.schema)
     run_together(
         shop.spark,
-        lambda: warehouse.append(LINES, lines),
+        lambda: warehouse.replace_partitions(LINES, lines, months),
+        lambda: warehouse.replace_partitions(DUPLICATES, sent.subtract(lines), months),
         lambda: warehouse.append(REJECTS, rejects),
         lambda: warehouse.append(FILES, files),
     )
@@ -112,8 +144,8 @@ def load_partner_feed(
     """Load partners' CSV files into ``partner_lines``, and report on each file.
 
     Bad records go to ``partner_rejects`` with their text and reasons. A line sent in several
-    files is loaded once, under the first file by name. Files are known by their names, so
-    loading one again adds nothing.
+    files is loaded once, under the first file by name, and ``partner_duplicates`` tells the
+    others. Loading a file again adds nothing, and one that has changed replaces what it held.
     """
     shop, warehouse = Shop(spark, source_dir), Warehouse(spark, warehouse_dir)
     load_records(_feed(shop, "csv", feed_dir), shop, warehouse)
@@ -123,7 +155,7 @@ def load_partner_feed(
         (F.col("customer_key") == UNKNOWN_KEY).cast("int").alias("unknown_customers"),
         (F.col("quantity") * F.col("price")).alias("gross_sales"),
     )
-    return drill_across([warehouse.read(FILES), loaded], ["file_name"]).select(
+    return drill_across([warehouse.read(FILES).drop("checksum"), loaded], ["file_name"]).select(
         "file_name",
         "records",
         "rejected",

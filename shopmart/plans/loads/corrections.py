@@ -9,17 +9,24 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopmart.concurrency import run_together
 from shopmart.functions.money import as_doubles
 from shopmart.operators.history import replace_groups
-from shopmart.operators.joins import broadcast_if_few, distinct_keys
+from shopmart.operators.joins import (
+    absent_from,
+    as_lookup,
+    broadcast_if_few,
+    distinct_keys,
+    fits_broadcast,
+)
 from shopmart.plans.shop import Shop, line_totals
 from shopmart.scratch import materialize
 from shopmart.sources.warehouse import Warehouse
 
-FACT, SUMMARY = "corrected_sales", "monthly_product_sales"
+FACT, SUMMARY, APPLIED = "corrected_sales", "monthly_product_sales", "applied_corrections"
 LINE_COLUMNS = ("order_id", "line_id", "order_date", "product_id", "quantity", "net_amount")
 
 
@@ -44,13 +51,31 @@ def latest_restatements(corrections: DataFrame) -> DataFrame:
 
 
 def _pending_corrections(shop: Shop, warehouse: Warehouse) -> DataFrame:
-    """Create the fact if it is missing, and give the batches that it has not taken yet."""
+    """Create the fact if it is missing, and give the restatements that it has not taken yet.
+
+    Rows that arrive late complete their batch's restatement of an order, unless a higher batch
+    has restated it since. ``is_new`` tells them from the rows that were applied before.
+    """
+    delivered = shop.corrections().select(*LINE_COLUMNS, "batch_no", "order_month", "is_deleted")
+    warehouse.declare(APPLIED, delivered.schema)
     if FACT not in warehouse:
         warehouse.replace(FACT, uncorrected_sales(shop), "order_month")
         warehouse.publish(applied_batches=[], stale_months=[])
-    applied = warehouse.progress["applied_batches"]
-    pending = shop.corrections().where(~F.col("batch_no").isin(applied))
-    return materialize(pending.select(*LINE_COLUMNS, "batch_no", "order_month", "is_deleted"))
+    pending = delivered.withColumn("is_new", F.lit(True))
+    if warehouse.is_blank(APPLIED):
+        return materialize(pending)
+
+    new = absent_from(pending, warehouse.read(APPLIED), ["batch_no", "line_id"])
+    named = as_lookup(new.select("order_id").distinct())
+    in_force = latest_restatements(warehouse.read(APPLIED).join(named, "order_id", "semi"))
+    both = materialize(new.unionByName(in_force.withColumn("is_new", F.lit(False))))
+    versions = both.groupBy("order_id", "batch_no").agg(
+        F.bool_or("is_new").alias("has_new_rows"), (~F.bool_and("is_new")).alias("is_in_force")
+    )
+    higher = Window.partitionBy("order_id").orderBy(F.desc("batch_no"))
+    is_overtaken = F.count_if("is_in_force").over(higher.rowsBetween(Window.unboundedPreceding, -1))
+    due = versions.withColumn("is_due", F.col("has_new_rows") & (is_overtaken == 0)).where("is_due")
+    return materialize(both.join(due, ["order_id", "batch_no"], "semi"))
 
 
 def _reach_by_batch(fact: DataFrame, corrections: DataFrame) -> dict[int, _Reach]:
@@ -58,13 +83,14 @@ def _reach_by_batch(fact: DataFrame, corrections: DataFrame) -> dict[int, _Reach
     named = materialize(corrections.select("order_id", "batch_no").distinct())
     order_counts = dict(named.groupBy("batch_no").count().collect())
     named = broadcast_if_few(named, sum(order_counts.values()))
-    # Where the named orders are few, Spark applies the semi join before it shuffles anything.
+    # Where the named orders are few, the other lines are dropped before anything is shuffled.
+    if fits_broadcast(sum(order_counts.values())):
+        fact = fact.join(named, "order_id", "left_semi")
     placed = (
         corrections.where(~F.col("is_deleted"))
         .select("order_id", "order_month", F.col("batch_no").alias("placed_by"))
         .unionByName(fact.select("order_id", "order_month"), allowMissingColumns=True)
         .distinct()
-        .join(named, "order_id", "left_semi")
     )
     is_in_time = F.col("placed_by").isNull() | (F.col("placed_by") <= F.col("batch_no"))
     touched = placed.join(named, "order_id").where(is_in_time)
@@ -79,15 +105,17 @@ def _rewrite_months(
     warehouse: Warehouse, corrections: DataFrame, batches: Collection[int], reach: _Reach
 ) -> None:
     """Merge corrections that name each order in one batch only, and record that as done."""
-    applied = warehouse.progress["applied_batches"]
-    if applied and min(batches) < max(applied):
-        raise ValueError(f"Batch {min(batches)} arrived after batch {max(applied)} was applied")
     orders = broadcast_if_few(distinct_keys(corrections, ["order_id"]), reach.order_count)
     new_lines = corrections.where(~F.col("is_deleted"))
     lines = replace_groups(warehouse.read(FACT, reach.months), orders, new_lines)
-    warehouse.replace_partitions(FACT, lines, reach.months)
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.replace_partitions(FACT, lines, reach.months),
+        lambda: warehouse.append(APPLIED, corrections.where("is_new")),
+    )
+    applied = {*warehouse.progress["applied_batches"], *batches}
     stale = {*warehouse.progress["stale_months"], *map(date.isoformat, reach.months)}
-    warehouse.publish(applied_batches=sorted([*applied, *batches]), stale_months=sorted(stale))
+    warehouse.publish(applied_batches=sorted(applied), stale_months=sorted(stale))
 
 
 def refresh_fact(
@@ -95,9 +123,9 @@ def refresh_fact(
 ) -> DataFrame:
     """Merge new batches of corrections into ``corrected_sales``, one by one; return the fact.
 
-    Each batch is published together with its number, so a stopped run resumes at the next
-    batch, and a batch that is delivered again is passed over. ``batch_no`` tells which batch
-    wrote a line.
+    Each batch is published together with its rows in ``applied_corrections``, so a stopped run
+    resumes at the next batch, and rows that are delivered again are passed over. Batches may come
+    in parts and in any order. ``batch_no`` tells which batch wrote a line.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     pending = _pending_corrections(Shop(spark, source_dir), warehouse)

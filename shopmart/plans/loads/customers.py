@@ -1,18 +1,24 @@
 """Stored customer tables: the current state, the full history, and erasure of closed accounts."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.concurrency import run_together
 from shopmart.operators import history
 from shopmart.operators.dimensions import UNKNOWN_KEY
-from shopmart.operators.joins import as_lookup, broadcast_if_few, distinct_keys
+from shopmart.operators.joins import absent_from, as_lookup, broadcast_if_few
 from shopmart.operators.quality import deduplicate
-from shopmart.plans.loads.runs import Run, arrived_since, yearly_runs
+from shopmart.operators.skew import join_lookup
+from shopmart.plans.loads.runs import Delivery, yearly_runs
 from shopmart.plans.shop import Shop
 from shopmart.scratch import materialize
+from shopmart.sources.upserts import KeyedTable
 from shopmart.sources.warehouse import Warehouse, partitions_in
 
+logger = logging.getLogger(__name__)
+
 CURRENT, HISTORY, CHANGE_LOG = "current_customers", "customer_history", "customer_change_log"
 ACCOUNTS, ACCOUNT_ORDERS = "accounts", "account_orders"
 
@@ -25,20 +31,24 @@ def customer_versions(changes: DataFrame) -> DataFrame:
     return history.build_scd2(changes, ["customer_id"], TRACKED, *CHANGE_ORDER)
 
 
-def _registrations(shop: Shop) -> DataFrame:
+def _named_in(rows: DataFrame) -> DataFrame:
+    return as_lookup(rows.select("customer_id").distinct())
+
+
+def _registrations(accounts: DataFrame) -> DataFrame:
     unchanged = {
         "is_deleted": F.lit(False),
         "effective_on": F.lit(None).cast("date"),
         "change_id": F.lit(None).cast("bigint"),
     }
-    registered = shop.table("shop_customers").withColumns(unchanged)
+    registered = accounts.withColumns(unchanged)
     return registered.select("customer_id", "customer_name", *TRACKED, *CHANGE_ORDER)
 
 
-def _with_registrations(current: DataFrame, registrations: DataFrame) -> DataFrame:
+def _with_registrations(current: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add new accounts, and name those whose changes had arrived before them."""
     both = current.withColumn("is_stored", F.lit(True)).unionByName(
-        registrations.withColumn("is_stored", F.lit(False))
+        _registrations(accounts).withColumn("is_stored", F.lit(False))
     )
     merged = both.groupBy("customer_id").agg(
         F.min_by("customer_name", "is_stored").alias("customer_name"),
@@ -47,41 +57,41 @@ def _with_registrations(current: DataFrame, registrations: DataFrame) -> DataFra
     return merged.select("customer_id", "customer_name", "state.*")
 
 
+def _with_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
+    return history.apply_scd1(current, changes.drop("recorded_at"), ["customer_id"], CHANGE_ORDER)
+
+
 def apply_scd1(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert each customer's latest change into ``current_customers``, and return that table.
 
     The latest change is the one that takes effect last, whenever it was recorded. Accounts
-    known only from changes are added without a name; closed ones stay, flagged.
+    known only from changes are added without a name; closed ones stay, flagged. Only new files
+    are read, and only the customers that they change are written.
     """
     shop, warehouse = Shop(spark, source_dir), Warehouse(spark, warehouse_dir)
-    if CURRENT in warehouse:
-        current = _with_registrations(warehouse.read(CURRENT), _registrations(shop))
-    else:
-        warehouse.replace(CURRENT, _registrations(shop))
-        warehouse.publish()
-        current = warehouse.read(CURRENT)
-
-    changes = shop.table("customer_changes").drop("recorded_at")
-    updated = history.apply_scd1(current, changes, ["customer_id"], CHANGE_ORDER)
-    warehouse.replace(CURRENT, updated)
-    warehouse.publish()
-    current = warehouse.read(CURRENT).drop("effective_on")
-    return current.withColumnRenamed("change_id", "last_change_id")
-
-
-def _merge_changes(run: Run, warehouse: Warehouse) -> None:
-    """Rebuild the versions of the customers that a run names, and keep all others."""
-    changes = materialize(run.rows.distinct())
-    touched = broadcast_if_few(distinct_keys(changes, ["customer_id"]), run.row_count)
-    earlier = warehouse.read(CHANGE_LOG).join(touched, "customer_id", "left_semi")
-    rebuilt = customer_versions(earlier.unionByName(changes))
-    merged = history.replace_groups(warehouse.read(HISTORY), touched, rebuilt)
+    accounts = Delivery(shop, "shop_customers", warehouse, CURRENT)
+    changes = Delivery(shop, "customer_changes", warehouse, CURRENT)
+    current = KeyedTable(warehouse, CURRENT, ["customer_id"])
+    current.declare(_registrations(accounts.rows).schema)
+    for delivery, merge in ((accounts, _with_registrations), (changes, _with_changes)):
+        if delivery:
+            stored = current.read(_named_in(delivery.rows))
+            current.upsert(merge(stored, delivery.rows).subtract(stored))
+            delivery.mark_loaded()
+            warehouse.publish()
+    return current.read().drop("effective_on").withColumnRenamed("change_id", "last_change_id")
+
+
+def _merge_changes(run: DataFrame, versions: KeyedTable, warehouse: Warehouse) -> None:
+    """Rebuild the versions of the customers that a run names, and leave all others alone."""
+    changes = materialize(run.distinct())
+    earlier = warehouse.read(CHANGE_LOG).join(_named_in(changes), "customer_id", "left_semi")
     run_together(
         warehouse.spark,
-        lambda: warehouse.replace(HISTORY, merged),
+        lambda: versions.upsert(customer_versions(earlier.unionByName(changes))),
         lambda: warehouse.append(CHANGE_LOG, changes),
     )
-    warehouse.publish(changes_merged_until=run.last_arrival)
+    warehouse.publish()
 
 
 def maintain_customer_history(
@@ -94,43 +104,55 @@ def maintain_customer_history(
     the start of a version.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    changes = Shop(spark, source_dir).table("customer_changes")
+    delivery = Delivery(Shop(spark, source_dir), "customer_changes", warehouse, HISTORY)
+    changes, versions = delivery.rows, KeyedTable(warehouse, HISTORY, ["customer_id"])
     warehouse.declare(CHANGE_LOG, changes.schema)
-    warehouse.declare(HISTORY, customer_versions(changes).schema)
-
-    mark = warehouse.progress.get("changes_merged_until")
-    waiting = arrived_since(changes, warehouse.read(CHANGE_LOG), "change_id", "recorded_at", mark)
-    for run in yearly_runs(waiting, "recorded_at"):
-        _merge_changes(run, warehouse)
-    return warehouse.read(HISTORY)
+    versions.declare(customer_versions(changes).schema)
+
+    if delivery:
+        if not warehouse.is_blank(CHANGE_LOG):
+            changes = absent_from(changes.distinct(), warehouse.read(CHANGE_LOG), ["change_id"])
+        for run in yearly_runs(changes, "recorded_at"):
+            _merge_changes(run, versions, warehouse)
+        delivery.mark_loaded()
+        warehouse.publish()
+    return versions.read()
 
 
-def erase_accounts(warehouse: Warehouse, closed: DataFrame) -> None:
-    """Delete the accounts in ``closed``, and anonymise the months that hold orders of theirs."""
+def erase_accounts(warehouse: Warehouse, closed: DataFrame) -> bool:
+    """Delete the ``closed`` accounts and anonymise their orders; tell whether there were any."""
+    count = closed.count()
+    closed = broadcast_if_few(closed.withColumn("is_closed", F.lit(True)), count)
     orders = warehouse.read(ACCOUNT_ORDERS).where(~F.col("erased"))
-    months = partitions_in(orders.join(closed, "customer_id", "left_semi"), "order_month")
-    accounts = warehouse.read(ACCOUNTS)
+    of_closed = join_lookup(orders, closed, "customer_id", "order_id", "semi", row_count=count)
+    months, accounts = partitions_in(of_closed, "order_month"), warehouse.read(ACCOUNTS)
     if not months and accounts.join(closed, "customer_id", "left_semi").isEmpty():
-        return
-
-    is_open = F.col("is_closed").isNull()
-    anonymised = (
-        warehouse.read(ACCOUNT_ORDERS, months)
-        .join(closed.withColumn("is_closed", F.lit(True)), "customer_id", "left")
-        .withColumns(
-            {
-                "customer_id": F.when(is_open, F.col("customer_id")).otherwise(UNKNOWN_KEY),
-                "buyer_note": F.when(is_open, F.col("buyer_note")),
-                "erased": F.col("erased") | ~is_open,
-            }
-        )
+        return False
+
+    is_open, orders = F.col("is_closed").isNull(), warehouse.read(ACCOUNT_ORDERS, months)
+    marked = join_lookup(orders, closed, "customer_id", "order_id", row_count=count)
+    anonymised = marked.withColumns(
+        {
+            "customer_id": F.when(is_open, F.col("customer_id")).otherwise(UNKNOWN_KEY),
+            "buyer_note": F.when(is_open, F.col("buyer_note")),
+            "erased": F.col("erased") | ~is_open,
+        }
     )
     run_together(
         warehouse.spark,
         lambda: warehouse.replace(ACCOUNTS, accounts.join(closed, "customer_id", "left_anti")),
         lambda: warehouse.replace_partitions(ACCOUNT_ORDERS, anonymised, months),
     )
-    warehouse.publish()
+    return True
+
+
+def _copy_accounts(shop: Shop, warehouse: Warehouse) -> None:
+    orders = shop.orders().drop("order_date", "order_year").withColumn("erased", F.lit(False))
+    run_together(
+        shop.spark,
+        lambda: warehouse.replace(ACCOUNTS, shop.table("shop_customers")),
+        lambda: warehouse.replace(ACCOUNT_ORDERS, orders, "order_month"),
+    )
 
 
 def erase_closed_accounts(
@@ -139,22 +161,26 @@ def erase_closed_accounts(
     """Remove closed accounts' personal data from stored tables; return the stored orders.
 
     Closed accounts are deleted from ``accounts``. Their rows in ``account_orders`` lose the
-    customer and the buyer's note but keep their amounts, so sales totals do not change. The
-    replaced files stay on disk until retention clears ``Warehouse.unused_folders``.
+    customer and the buyer's note but keep their amounts, so sales totals do not change.
+
+    The copies that a run writes and then replaces are deleted from disk, even if it fails. Files
+    of earlier runs are not its to delete: once replaced, they are listed by
+    ``Warehouse.unused_folders``, and the job warns that retention has to remove them.
     """
     shop, warehouse = Shop(spark, source_dir), Warehouse(spark, warehouse_dir)
-    if ACCOUNTS not in warehouse:
-        orders = shop.orders().drop("order_date", "order_year").withColumn("erased", F.lit(False))
-        run_together(
-            spark,
-            lambda: warehouse.replace(ACCOUNTS, shop.table("shop_customers")),
-            lambda: warehouse.replace(ACCOUNT_ORDERS, orders, "order_month"),
-        )
-        warehouse.publish()
-
     changes = shop.table("customer_changes").select("customer_id", "is_deleted", *CHANGE_ORDER)
     closed = deduplicate(changes, ["customer_id"], CHANGE_ORDER).where("is_deleted")
-    erase_accounts(warehouse, as_lookup(closed.select("customer_id")))
+    closed = materialize(closed.select("customer_id"))
+    try:
+        if ACCOUNTS not in warehouse:
+            _copy_accounts(shop, warehouse)
+            erase_accounts(warehouse, closed)
+            warehouse.publish()
+        elif erase_accounts(warehouse, closed):
+            warehouse.publish()
+            logger.warning("Erased data remains in the unused folders of %s", warehouse.path)
+    finally:
+        warehouse.discard_own_leftovers()
     return warehouse.read(ACCOUNT_ORDERS).select(
         "order_id", "customer_id", "ordered_at", "header_total", "buyer_note", "erased"
     )

@@ -44,8 +44,9 @@ def segment_sales(shop: Shop, versions: DataFrame) -> DataFrame:
         open_versions = versions.where(~F.col("is_deleted"))
         return lookup_as_of(rows, open_versions, ["customer_id"], "order_date", ["segment"])
 
-    untouched = orders.join(restated.select("order_id").distinct(), "order_id", "left_anti")
-    kept_lines = shop.lines(by_order=True).join(with_segment(untouched), "order_id")
+    named = restated.select("order_id").distinct()
+    untouched = with_segment(orders).join(named, "order_id", "left_anti")
+    kept_lines = shop.join_by_order(shop.lines(by_order=True), untouched)
     new_lines = with_segment(restated.where(~F.col("is_deleted")))
     columns = [*LINE_COLUMNS, "customer_id", "segment", "order_month"]
     return kept_lines.select(columns).union(new_lines.select(columns))
@@ -72,22 +73,26 @@ def check_summary(summary: DataFrame, fact: DataFrame) -> None:
         raise ReconciliationError(f"The summary differs from the fact: {wrong}")
 
 
-def _refresh(shop: Shop, warehouse: Warehouse, extracts: int) -> None:
+def _refresh(shop: Shop, warehouse: Warehouse, stale: dict[str, int]) -> None:
+    """Rebuild the ``stale`` tables, given with the stamps of their extracts."""
+
     def step(table: str, build: Callable[[], DataFrame], partition_by: str | None) -> DataFrame:
         """Write a draft, unless a stopped run has finished it from the same extracts."""
+        if table not in stale:
+            return warehouse.read(table)
         name = draft(table)
-        if name not in warehouse or warehouse.progress.get(name) != extracts:
+        if name not in warehouse or warehouse.progress.get(name) != stale[table]:
             warehouse.replace(name, build(), partition_by)
-            warehouse.publish(**{name: extracts})
+            warehouse.publish(**{name: stale[table]})
         return warehouse.read(name)
 
     versions = step(HISTORY, lambda: customer_versions(shop.table("customer_changes")), None)
     fact = step(FACT, lambda: segment_sales(shop, versions), "order_month")
     summary = step(SUMMARY, lambda: summarize(fact), None)
     check_summary(summary, fact)
-    for table in (HISTORY, FACT, SUMMARY):
+    for table in stale:
         warehouse.rename(draft(table), table)
-    warehouse.publish(refreshed_from=extracts)
+    warehouse.publish(**stale)
 
 
 def nightly_refresh(
@@ -97,13 +102,16 @@ def nightly_refresh(
 
     The tables are ``segment_history``, ``segment_sales`` and ``monthly_segment_sales``. They
     are built as drafts and replace the published ones in a single release, and only if the
-    summary adds up to the fact. A run that was stopped keeps its finished drafts, and a run on
-    unchanged extracts does nothing.
+    summary adds up to the fact. A run that was stopped keeps its finished drafts, and a table whose
+    own extracts have not changed is not rebuilt.
     """
     shop, warehouse = Shop(spark, source_dir), Warehouse(spark, warehouse_dir)
-    extracts = shop.stamp(SOURCES)
-    if warehouse.progress.get("refreshed_from") != extracts:
-        _refresh(shop, warehouse, extracts)
+    of_changes, of_all = run_together(
+        spark, lambda: shop.stamp(["customer_changes"]), lambda: shop.stamp(SOURCES)
+    )
+    stamps = {HISTORY: of_changes, FACT: of_all, SUMMARY: of_all}
+    if stale := {name: new for name, new in stamps.items() if warehouse.progress.get(name) != new}:
+        _refresh(shop, warehouse, stale)
     return warehouse.read(SUMMARY).withColumns(as_doubles("net_sales"))
 
 

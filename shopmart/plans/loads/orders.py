@@ -1,4 +1,4 @@
-"""The incremental load of order headers, driven by their time of arrival."""
+"""The incremental load of order headers, from the files that have arrived."""
 
 from datetime import timedelta
 
@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopmart.concurrency import run_together
-from shopmart.functions.dates import day_of
+from shopmart.functions.dates import day_of, month_of
 from shopmart.functions.money import total
-from shopmart.plans.loads.runs import Run, arrived_since, yearly_runs
+from shopmart.operators.joins import absent_from
+from shopmart.plans.loads.runs import Delivery, yearly_runs
 from shopmart.plans.shop import Shop
 from shopmart.sources.warehouse import Warehouse
 
@@ -25,14 +26,14 @@ def _audit_of(orders: DataFrame) -> DataFrame:
     )
 
 
-def _load(run: Run, warehouse: Warehouse) -> None:
-    """Publish a run's orders, its audit rows and its place in the feed in one step."""
+def _load(orders: DataFrame, warehouse: Warehouse) -> None:
+    """Publish a run's orders and its audit rows in one step."""
     run_together(
         warehouse.spark,
-        lambda: warehouse.append(ORDERS, run.rows),
-        lambda: warehouse.append(AUDIT, _audit_of(run.rows)),
+        lambda: warehouse.append(ORDERS, orders),
+        lambda: warehouse.append(AUDIT, _audit_of(orders)),
     )
-    warehouse.publish(orders_loaded_until=run.last_arrival)
+    warehouse.publish()
 
 
 def load_orders_incrementally(
@@ -44,14 +45,18 @@ def load_orders_incrementally(
     was placed, however late it comes, without rewriting what that month already holds.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    orders = Shop(spark, source_dir).orders().drop("order_date", "order_year")
+    delivery = Delivery(Shop(spark, source_dir), "shop_orders", warehouse, ORDERS)
+    orders = delivery.rows.withColumn("order_month", month_of("ordered_at"))
     warehouse.declare(ORDERS, orders.schema, "order_month")
     warehouse.declare(AUDIT, _audit_of(orders).schema)
 
-    mark = warehouse.progress.get("orders_loaded_until")
-    waiting = arrived_since(orders, warehouse.read(ORDERS), "order_id", "loaded_at", mark)
-    for run in yearly_runs(waiting, "loaded_at"):
-        _load(run, warehouse)
+    if delivery:
+        if not warehouse.is_blank(ORDERS):
+            orders = absent_from(orders, warehouse.read(ORDERS), ["order_id"])
+        for run in yearly_runs(orders, "loaded_at"):
+            _load(run, warehouse)
+        delivery.mark_loaded()
+        warehouse.publish()
 
     audit = warehouse.read(AUDIT).groupBy("load_year", "order_month")
     so_far = Window.partitionBy("order_month").orderBy("load_year")

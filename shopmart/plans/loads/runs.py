@@ -1,42 +1,47 @@
-"""Cutting a backlog of arrived rows into runs, each of which is published on its own."""
-
-from dataclasses import dataclass
+"""Finding what has been delivered since a load last ran, and cutting it into runs."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.functions.dates import day_of, timestamp_literal
+from shopmart.plans.shop import Shop
+from shopmart.sources.files import file_versions
+from shopmart.sources.tables import extract_path
+from shopmart.sources.warehouse import Warehouse
+
 
+class Delivery:
+    """The new and changed files of an extract, which is false if there are none.
 
-@dataclass(frozen=True)
-class Run:
-    """The rows that arrived in one year, their number, and the time of the last arrival as text."""
+    Files are known by name, size and change time, so the times written in their rows play no
+    part. ``rows`` holds all rows of those files, and may hold some that were loaded before.
+    """
 
-    rows: DataFrame
-    row_count: int
-    last_arrival: str
+    def __init__(self, shop: Shop, extract: str, warehouse: Warehouse, target: str):
+        self._warehouse, self._ledger = warehouse, f"{target}_{extract}_files"
+        self._files = file_versions(shop.spark, [extract_path(shop.source_dir, extract)])
+        self.rows, self._is_new = shop.table(extract), True
+        if self._ledger in warehouse:
+            unknown = self._files.join(warehouse.read(self._ledger), "version", "anti")
+            (oldest,) = unknown.agg(F.unix_micros(F.min("changed_at"))).first()
+            self._is_new = oldest is not None
+            # Spark decides this on the listing, and opens none of the older files.
+            since = F.timestamp_micros(F.lit(oldest).cast("long"))
+            self.rows = self.rows.where(F.col("_metadata.file_modification_time") >= since)
 
+    def __bool__(self) -> bool:
+        return self._is_new
 
-def arrived_since(
-    rows: DataFrame, stored: DataFrame, key: str, arrived_at: str, mark: str | None
-) -> DataFrame:
-    """The rows that are still to load, given the last arrival that ``stored`` has taken in."""
-    if mark is None:
-        return rows
-    # More rows may have arrived within the very instant at which the last run ended.
-    at_mark = stored.where(F.col(arrived_at) == timestamp_literal(mark))
-    return rows.where(F.col(arrived_at) >= timestamp_literal(mark)).join(at_mark, key, "left_anti")
+    def mark_loaded(self) -> None:
+        """Have the warehouse's next release record that these files were taken in."""
+        self._warehouse.replace(self._ledger, self._files)
 
 
-def yearly_runs(rows: DataFrame, arrived_at: str) -> list[Run]:
-    """One run per calendar year in which rows arrived, oldest first."""
+def yearly_runs(rows: DataFrame, arrived_at: str) -> list[DataFrame]:
+    """The rows of each calendar year in which some arrived, oldest first."""
 
     def since_start_of(year: int) -> Column:
         return F.col(arrived_at) >= timestamp_literal(f"{year:04d}-01-01")
 
-    years = rows.groupBy(F.year(day_of(arrived_at)))
-    found = years.agg(F.count("*"), F.max(arrived_at).cast("string")).collect()
-    return [
-        Run(rows.where(since_start_of(year) & ~since_start_of(year + 1)), row_count, last_arrival)
-        for year, row_count, last_arrival in sorted(found)
-    ]
+    years = rows.select(F.year(day_of(arrived_at))).distinct().collect()
+    return [rows.where(since_start_of(y) & ~since_start_of(y + 1)) for (y,) in sorted(years)]

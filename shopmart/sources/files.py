@@ -2,17 +2,24 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.concurrency import shuffle_tasks
 
 
+def file_versions(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each file's ``changed_at`` and ``version``, a hash of that, its name and its size."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return files.coalesce(shuffle_tasks(spark)).select(
+        F.xxhash64("path", "length", "modificationTime").alias("version"),
+        F.col("modificationTime").alias("changed_at"),
+    )
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> int:
     """A hash of the name, size and change time of all files under the paths. None is opened."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    combined = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return files.coalesce(shuffle_tasks(spark)).agg(F.zeroifnull(combined)).first()[0]
+    return file_versions(spark, paths).agg(F.zeroifnull(F.bit_xor("version"))).first()[0]
 
 
 class Folder:
@@ -31,9 +38,13 @@ class Folder:
         """The path with its file system, so that it holds from any working directory."""
         return self._system.makeQualified(self._locate("")).toString()
 
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or subfolder of that name."""
+        return self._system.exists(self._locate(name))
+
     def children(self, name: str) -> list[str]:
         """The sorted names in a subfolder, leaving out hidden files and markers."""
-        if not self._system.exists(self._locate(name)):
+        if not self.exists(name):
             return []
         found = (item.getPath().getName() for item in self._system.listStatus(self._locate(name)))
         return sorted(child for child in found if not child.startswith((".", "_")))
@@ -62,6 +73,11 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
+    def discard(self, name: str) -> None:
+        """Delete a subfolder that the caller has itself just written."""
+        if not self._system.delete(self._locate(name), True) and self.exists(name):
+            raise OSError(f"{self.path}/{name} could not be deleted")
+
 
 def read_small_file(spark: SparkSession, path: str) -> str:
     """The content of a UTF-8 file that is small enough to hold in memory."""

@@ -67,6 +67,21 @@ def _partition_of(folder: str) -> Partition:
     return int(text) if text.lstrip("-").isdigit() else date.fromisoformat(text)
 
 
+def _release_file(number: int) -> str:
+    return f"{_RELEASES}/{number:010d}.json"
+
+
+def _latest_release(folder: Folder) -> int:
+    """Releases are numbered without gaps, so a few probes find the last however many there are."""
+    known, step = 0, 1
+    while step:
+        if folder.exists(_release_file(known + step)):
+            known, step = known + step, 2 * step
+        else:
+            step //= 2
+    return known
+
+
 def partitions_in(df: DataFrame, column: str) -> set[Partition]:
     """The distinct values of a partition column: days, months or years, so always few."""
     return {row[0] for row in df.select(column).distinct().collect()}
@@ -84,12 +99,13 @@ class Warehouse:
         self.spark = spark
         self._folder = Folder(spark, path or new_folder(spark, "warehouse"))
         self.path = self._folder.path
-        self.release = 0
+        self.release = _latest_release(self._folder)
         self.progress: dict[str, Any] = {}
         self._tables: dict[str, _Table] = {}
-        if releases := self._folder.children(_RELEASES):
-            latest = json.loads(self._folder.read_text(f"{_RELEASES}/{releases[-1]}"))
-            self.release, self.progress = latest["release"], latest["progress"]
+        self._own_folders: set[str] = set()
+        if self.release:
+            latest = json.loads(self._folder.read_text(_release_file(self.release)))
+            self.progress = latest["progress"]
             self._tables = {name: _Table(**table) for name, table in latest["tables"].items()}
 
     def __contains__(self, name: str) -> bool:
@@ -98,6 +114,10 @@ class Warehouse:
     def __iter__(self) -> Iterator[str]:
         return iter(sorted(self._tables))
 
+    def is_blank(self, name: str) -> bool:
+        """Whether a table has no files, as when it has only just been declared."""
+        return not self._tables[name].folders
+
     def partitions(self, name: str) -> set[Partition]:
         """The partitions of a partitioned table that hold rows."""
         return {_partition_of(folder) for folder in self._tables[name].folders}
@@ -142,6 +162,10 @@ class Warehouse:
         self._tables[name] = table.with_folders(written.without([None]).folders)
         return self._scan(written.only([None])).select("set_aside.*")
 
+    def clear(self, name: str) -> None:
+        """Leave a table without rows."""
+        self._tables[name] = self._tables[name].with_folders([])
+
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to a table. Columns are matched by name, and surplus ones are ignored."""
         self._tables[name] = self._extended(self._tables[name], df)
@@ -155,11 +179,12 @@ class Warehouse:
     def _extended(self, table: _Table, df: DataFrame) -> _Table:
         write = f"write=w{uuid.uuid4().hex}"
         rows = df.to(StructType.fromJson(table.schema))
-        if not table.partition_by:
-            write_table(rows, f"{self.path}/{table.home}/{write}")
-            return table.with_folders([*table.folders, write])
-        write_table(rows, f"{self.path}/{table.home}/{write}", [table.partition_by])
-        added = [f"{write}/{child}" for child in self._folder.children(f"{table.home}/{write}")]
+        partition_by = [table.partition_by] if table.partition_by else []
+        write_table(rows, f"{self.path}/{table.home}/{write}", partition_by)
+        added = [write]
+        if partition_by:
+            added = [f"{write}/{child}" for child in self._folder.children(f"{table.home}/{write}")]
+        self._own_folders.update([f"{table.home}/{folder}" for folder in added])
         return table.with_folders(table.folders + added)
 
     def compact(self, name: str) -> None:
@@ -183,18 +208,25 @@ class Warehouse:
             "progress": {**self.progress, **progress},
             "tables": {name: asdict(table) for name, table in self._tables.items()},
         }
-        name = f"{_RELEASES}/{content['release']:010d}.json"
-        self._folder.create_text(name, json.dumps(content, indent=1))
+        self._folder.create_text(_release_file(content["release"]), json.dumps(content, indent=1))
         self.release, self.progress = content["release"], content["progress"]
         logger.info("Published release %d of %s: %s", self.release, self.path, progress)
 
+    def _used_folders(self) -> set[str]:
+        return {f"{t.home}/{folder}" for t in self._tables.values() for folder in t.folders}
+
+    def discard_own_leftovers(self) -> None:
+        """Delete the folders that this very object wrote and the latest release does not use."""
+        for folder in self._own_folders - Warehouse(self.spark, self.path)._used_folders():
+            self._folder.discard(folder)
+
     def unused_folders(self) -> list[str]:
         """The folders of replaced rows and of writes that were never published.
 
-        Nothing is ever deleted here, since a reader may still be on an earlier release. A
+        They are not deleted here, since a reader may still be on an earlier release. A
         retention job may remove these folders once such readers, and any writer, are done.
         """
-        used = {f"{t.home}/{folder}" for t in self._tables.values() for folder in t.folders}
+        used = self._used_folders()
         partly_used = {folder.rpartition("/")[0] for folder in used}
         found = []
         for home in self._folder.children(""):

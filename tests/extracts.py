@@ -56,6 +56,24 @@ def event(event_id: int, event_at: str, event_type: str, visitor_id: int = 1, **
     return {**row, "event_type": event_type, **others}
 
 
+def correction(batch_no, line_id, order_id, day, gross="5", is_deleted=False) -> dict:
+    """A restated line of product 1."""
+    details = dict(batch_no=batch_no, ordered_at=datetime.fromisoformat(day), is_deleted=is_deleted)
+    return line(line_id, order_id, 1, gross, **details)
+
+
+def change(change_id, effective_on, recorded_at, segment, customer_id=1, is_deleted=False) -> dict:
+    """A customer's state after one change."""
+    return dict(
+        change_id=change_id,
+        customer_id=customer_id,
+        effective_on=date.fromisoformat(effective_on),
+        recorded_at=datetime.fromisoformat(recorded_at),
+        segment=segment,
+        is_deleted=is_deleted,
+    )
+
+
 class _Dice(random.Random):
     """Draws from few values, so that ties, boundaries and hot keys are common."""
 

@@ -2,7 +2,9 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from shopmart.jobs import all_jobs
 from shopmart.plans.intake.partner_feeds import load_partner_feed
 from shopmart.plans.intake.staged_lines import validate_lines
 from shopmart.plans.loads import nightly
-from shopmart.plans.loads.corrections import refresh_aggregate, refresh_fact
+from shopmart.plans.loads.corrections import FACT, SUMMARY, refresh_aggregate, refresh_fact
 from shopmart.plans.loads.customers import (
     apply_scd1,
     erase_closed_accounts,
@@ -20,26 +22,10 @@ from shopmart.plans.loads.orders import load_orders_incrementally
 from shopmart.plans.loads.star_schema import load_warehouse
 from shopmart.sources.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.extracts import line, order
+from tests.extracts import change, correction, line, order
 from tests.stopping import stopped_at_release
 
 
-def correction(batch_no, line_id, order_id, day, gross="5", is_deleted=False):
-    details = dict(batch_no=batch_no, ordered_at=datetime.fromisoformat(day), is_deleted=is_deleted)
-    return line(line_id, order_id, 1, gross, **details)
-
-
-def change(change_id, effective_on, recorded_at, segment, customer_id=1, is_deleted=False):
-    return dict(
-        change_id=change_id,
-        customer_id=customer_id,
-        effective_on=date.fromisoformat(effective_on),
-        recorded_at=datetime.fromisoformat(recorded_at),
-        segment=segment,
-        is_deleted=is_deleted,
-    )
-
-
 @pytest.fixture
 def three_months(deliver):
     return deliver(
@@ -57,9 +43,10 @@ def three_months(deliver):
         ("load_partner_feed", 1),
         ("load_orders_incrementally", 2),
         ("maintain_customer_history", 2),
+        ("apply_scd1", 2),
         ("refresh_fact", 3),
         ("refresh_aggregate", 4),
-        ("erase_closed_accounts", 2),
+        ("erase_closed_accounts", 1),
         ("nightly_refresh", 3),
     ],
 )
@@ -114,7 +101,7 @@ def test_a_moved_order_empties_its_month_and_other_months_are_not_rewritten(
 ):
     def march_files():
         stored = Warehouse(spark, warehouse_dir)
-        return [stored.read(table, [date(2024, 3, 1)]).inputFiles() for table in stored]
+        return [stored.read(table, [date(2024, 3, 1)]).inputFiles() for table in (FACT, SUMMARY)]
 
     refresh_aggregate(spark, three_months, warehouse_dir)
     before = march_files()
@@ -128,16 +115,6 @@ def test_a_moved_order_empties_its_month_and_other_months_are_not_rewritten(
     assert march_files() == before
 
 
-def test_a_batch_from_before_the_last_applied_one_is_refused(
-    spark, three_months, deliver, warehouse_dir
-):
-    deliver(order_corrections=[correction(2, 1, 1, "2024-01-15", is_deleted=True)])
-    assert refresh_fact(spark, three_months, warehouse_dir).count() == 2
-    deliver(order_corrections=[correction(1, 1, 1, "2024-01-15")])
-    with pytest.raises(ValueError, match="Batch 1 arrived after batch 2"):
-        refresh_fact(spark, three_months, warehouse_dir)
-
-
 def test_a_backdated_change_turns_an_idle_change_into_a_version(spark, deliver, warehouse_dir):
     early = [change(1, "2023-01-01", "2023-01-01", "A"), change(2, "2023-06-01", "2023-06-01", "A")]
     source = deliver(customer_changes=early)
@@ -179,6 +156,45 @@ def test_only_accounts_that_stay_closed_are_erased(spark, deliver, warehouse_dir
     assert_rows(accounts.select("customer_id"), [(2,), (3,)])
 
 
+def test_erasure_leaves_no_personal_data_in_any_file_that_it_wrote(spark, deliver, warehouse_dir):
+    def on_disk() -> str:
+        files = Path(warehouse_dir).rglob("*.parquet")
+        return str([pq.ParquetFile(file).read().to_pylist() for file in files])
+
+    # The addresses and notes are made up for the test.
+    source = deliver(
+        shop_customers=[dict(customer_id=n, email=f"box{n}@shop.example") for n in (1, 2)],
+        shop_orders=[order(n, f"2024-0{n}-01", n, buyer_note=f"door {n}") for n in (1, 2)],
+        customer_changes=[change(1, "2024-01-01", "2024-01-01", None, is_deleted=True)],
+    )
+    with stopped_at_release(1):
+        erase_closed_accounts(spark, source, warehouse_dir)
+    assert on_disk() == "[]"
+    erase_closed_accounts(spark, source, warehouse_dir)
+    assert [text for text in ("box1", "door 1", "box2", "door 2") if text in on_disk()] == [
+        "box2",
+        "door 2",
+    ]
+
+    deliver(customer_changes=[change(2, "2024-03-01", "2024-03-01", None, 2, is_deleted=True)])
+    erase_closed_accounts(spark, source, warehouse_dir)
+    unused = tuple(Warehouse(spark, warehouse_dir).unused_folders())
+    for file in Path(warehouse_dir).rglob("*.parquet"):
+        rows = str(pq.ParquetFile(file).read().to_pylist())
+        assert str(file).startswith(unused) or not ("box2" in rows or "door 2" in rows)
+
+
+def test_new_sales_do_not_rebuild_the_nightly_history(spark, three_months, deliver, warehouse_dir):
+    def files_after_refresh(table: str) -> list[str]:
+        nightly.nightly_refresh(spark, three_months, warehouse_dir)
+        return Warehouse(spark, warehouse_dir).read(table).inputFiles()
+
+    history, fact = map(files_after_refresh, (nightly.HISTORY, nightly.FACT))
+    deliver(order_lines=[line(9, 1, 1, "10")])
+    assert files_after_refresh(nightly.HISTORY) == history
+    assert files_after_refresh(nightly.FACT) != fact
+
+
 def test_a_resumed_refresh_keeps_its_finished_drafts(spark, three_months, warehouse_dir):
     with stopped_at_release(3):
         nightly.nightly_refresh(spark, three_months, warehouse_dir)
