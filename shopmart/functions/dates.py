@@ -48,7 +48,7 @@ def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return (as_column(later) - as_column(earlier)).cast("decimal(18,6)")
 
 
-def timestamp_literal(text: str) -> Column:
+def timestamp_literal(text: str | None) -> Column:
     """A zoneless timestamp. ``lit(datetime)`` would be read in the machine's time zone."""
     return F.lit(text).cast("timestamp_ntz")
 

@@ -1,7 +1,7 @@
-"""Structured Streaming jobs. Each call takes in the files that have arrived, then returns.
+"""Structured Streaming jobs. A call takes in the files that have arrived, or goes on doing so.
 
 Rows may come in any order and any number of times, and no result may depend on that. A
-watermark would drop rows by their place in the stream, so the jobs that keep tables hold their
-state in those tables instead: a batch is checked against, and merged into, only the days that
-it touches. ``live`` has the watermarked alternative, for dashboards that want speed first.
+watermark would drop rows by their place in the stream, so the jobs hold their state in their
+tables instead: a batch is checked against, and merged into, only the days that it touches.
+``live`` uses watermarked state for speed, and falls back on its tables for what is behind it.
 """

@@ -52,9 +52,15 @@ def days_around(
 
 
 def merge_stream(
-    stream: DataFrame, warehouse: Warehouse, name: str, merge: Callable[[DataFrame], None]
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    merge: Callable[[DataFrame], None],
+    every: timedelta | None = None,
 ) -> None:
-    """Pass every micro-batch that is available now to ``merge``, and publish what it wrote.
+    """Pass each micro-batch to ``merge``, and publish what it wrote.
+
+    Returns once the files available now are done, unless it is to look for more ``every`` so often.
 
     The batch number is published with the tables. Should the job stop before Spark has noted
     the batch as done, Spark delivers it again, and it is recognised and skipped.
@@ -71,10 +77,11 @@ def merge_stream(
             # Spark saves a stream's own state only for batches that were read to the end.
             batch.count()
 
+    trigger = {"processingTime": duration_text(every)} if every else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(merge_once)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .option("checkpointLocation", checkpoint)
         .start()
     )

@@ -1,10 +1,12 @@
 """Streaming the raw events into the event fact."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.concurrency import run_together
-from shopmart.functions.records import json_object
+from shopmart.functions.records import json_member_texts
 from shopmart.sources.warehouse import Warehouse
 from shopmart.streaming.batches import merge_stream, read_events, unseen_events
 
@@ -14,7 +16,7 @@ _UNPACKED = ("device", "campaign", "search_text")
 
 def unpack_props(events: DataFrame) -> DataFrame:
     """Turn the JSON payload into columns. Only ``quarantined`` events keep their raw ``props``."""
-    payload = json_object("props", "device string, campaign string, q string")
+    payload = json_member_texts("props", ["device", "campaign", "q"])
     is_broken = F.col("props").isNotNull() & F.col("payload").isNull()
     columns = {
         "device": F.col("payload.device"),
@@ -39,6 +41,7 @@ def stream_event_load(
     source_dir: str,
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
+    every: timedelta | None = None,
 ) -> DataFrame:
     """Store each event exactly once, with its JSON unpacked, and return all stored events.
 
@@ -58,7 +61,7 @@ def stream_event_load(
             lambda: warehouse.append(QUARANTINE, _broken(unseen)),
         )
 
-    merge_stream(events, warehouse, "event_load", merge)
+    merge_stream(events, warehouse, "event_load", merge, every)
     sound = warehouse.read(FACT).withColumn("quarantined", F.lit(False))
     broken = warehouse.read(QUARANTINE).withColumn("quarantined", F.lit(True))
     return sound.unionByName(broken, allowMissingColumns=True).select(

@@ -1,17 +1,20 @@
 """Low-latency sales figures from Spark's own streaming state, bounded by a watermark."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmart.functions.dates import duration_text, to_instant
+from shopmart.concurrency import run_together
+from shopmart.functions.dates import duration_text, timestamp_literal, to_instant
 from shopmart.functions.money import as_doubles
+from shopmart.scratch import materialize
 from shopmart.sources.warehouse import Warehouse
-from shopmart.streaming.batches import add_to_totals, merge_stream, read_stream
+from shopmart.streaming.batches import add_to_totals, merge_stream, read_events, unseen_events
 from shopmart.streaming.totals import WINDOW_KEYS, sales_per_window
 
-LIVE_SALES = "live_sales"
+LIVE_SALES, IDS = "live_sales", "live_purchase_ids"
 
 
 def first_deliveries(events: DataFrame, at: str, delay: timedelta) -> DataFrame:
@@ -31,32 +34,53 @@ def first_deliveries(events: DataFrame, at: str, delay: timedelta) -> DataFrame:
     )
 
 
+def _count_purchases(
+    warehouse: Warehouse, duration: timedelta, delay: timedelta, batch: DataFrame
+) -> None:
+    """Count what the stream's state calls new, and look up what is too old for the state."""
+    batch, clock = materialize(batch), timestamp_literal(warehouse.progress.get("live_clock"))
+    is_old = F.coalesce(F.col("received_at") + F.lit(delay) <= clock, F.lit(False))
+    latest = F.greatest(F.max("received_at"), clock).cast("string")
+    warehouse.progress["live_clock"], has_old = batch.agg(latest, F.bool_or(is_old)).first()
+    new = batch.where(F.col("is_first") & ~is_old)
+    if has_old:
+        old = batch.where(~F.col("is_first") & is_old)
+        new = new.unionByName(unseen_events(old, warehouse, IDS))
+    windows = sales_per_window(new, duration)
+    run_together(
+        warehouse.spark,
+        lambda: add_to_totals(warehouse, LIVE_SALES, windows, WINDOW_KEYS),
+        lambda: warehouse.append(IDS, new),
+    )
+
+
 def stream_live_sales(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
     duration: timedelta = timedelta(minutes=15),
-    delay: timedelta = timedelta(days=5),
+    delay: timedelta = timedelta(days=1),
+    every: timedelta | None = None,
 ) -> DataFrame:
     """Keep purchases and their value per short window in ``live_sales``, for a sales dashboard.
 
-    A batch neither stores events nor reads stored ones. In exchange, a purchase that falls more
-    than ``delay`` behind the stream is not counted; ``event_arrival_report`` shows how long a
-    delay is needed.
+    Every purchase counts once, whatever its device's clock says. Spark's streaming state catches
+    the copies of what the collector received within the last ``delay``, so a batch reads stored
+    purchases only if it holds older ones.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     purchases = (
-        read_stream(spark, source_dir, "shop_events", files_per_batch)
+        read_events(spark, source_dir, files_per_batch)
         .where(F.col("event_type") == "purchase")
-        .select("event_id", "event_at", "amount")
+        .select("event_id", "event_date", "event_at", "received_at", "amount")
     )
     warehouse.declare(LIVE_SALES, sales_per_window(purchases, duration).schema, "month")
-
-    def merge(batch: DataFrame) -> None:
-        add_to_totals(warehouse, LIVE_SALES, sales_per_window(batch, duration), WINDOW_KEYS)
-
-    merge_stream(first_deliveries(purchases, "event_at", delay), warehouse, "live_sales", merge)
+    warehouse.declare(IDS, purchases.select("event_id", "event_date").schema, "event_date")
+    firsts = first_deliveries(purchases, "received_at", delay).withColumn("is_first", F.lit(True))
+    both = firsts.union(purchases.withColumn("is_first", F.lit(False)))
+    merge = partial(_count_purchases, warehouse, duration, delay)
+    merge_stream(both, warehouse, "live_sales", merge, every)
     return warehouse.read(LIVE_SALES).drop("month").withColumns(as_doubles("purchase_value"))
 
 

@@ -59,6 +59,7 @@ def stream_purchase_matching(
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
     tolerance: timedelta = timedelta(minutes=10),
+    every: timedelta | None = None,
 ) -> DataFrame:
     """Expose tracking errors by matching each tracked purchase with its order.
 
@@ -75,7 +76,7 @@ def stream_purchase_matching(
     warehouse.declare(OUTCOMES, match_purchases(purchases, orders, tolerance).schema, "event_date")
 
     both = purchases.unionByName(orders, allowMissingColumns=True)
-    merge_stream(both, warehouse, "matching", partial(_match_batch, warehouse, tolerance))
+    merge_stream(both, warehouse, "matching", partial(_match_batch, warehouse, tolerance), every)
     return warehouse.read(OUTCOMES).drop("event_at", "event_date")
 
 

@@ -1,4 +1,3 @@
--- Holds as long as no purchase falls behind the watermark.
 SELECT time_bucket(INTERVAL 15 MINUTE, event_at) AS window_start,
     window_start + INTERVAL 15 MINUTE AS window_end,
     count(*) AS purchases, coalesce(sum(amount), 0)::DOUBLE AS purchase_value

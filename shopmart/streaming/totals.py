@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.concurrency import run_together
-from shopmart.functions.dates import duration_text, month_of
+from shopmart.functions.dates import day_of, duration_text, month_of
 from shopmart.functions.money import as_doubles, total
+from shopmart.operators.joins import broadcast_if_few
 from shopmart.plans.shop import Shop
 from shopmart.scratch import materialize
-from shopmart.sources.warehouse import Warehouse, partitions_in
+from shopmart.sources.upserts import KeyedTable
+from shopmart.sources.warehouse import Warehouse
 from shopmart.streaming.batches import (
     LATENESS,
     add_to_totals,
@@ -50,6 +52,7 @@ def stream_sales(
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
     lateness: timedelta = LATENESS,
+    every: timedelta | None = None,
 ) -> DataFrame:
     """Keep ``hourly_sales`` up to date from the event stream, and return it.
 
@@ -77,24 +80,23 @@ def stream_sales(
             lambda: warehouse.append(LATE_PURCHASES, unseen.where(is_late(lateness))),
         )
 
-    merge_stream(purchases, warehouse, "sales", merge)
+    merge_stream(purchases, warehouse, "sales", merge, every)
     return warehouse.read(HOURLY_SALES).drop("month").withColumns(as_doubles("purchase_value"))
 
 
 def _views_per_sliding_hour(events: DataFrame, shop: Shop) -> DataFrame:
-    """Count per quarter of an hour first, so that only those counts go to four windows each."""
-    quarters = (
-        shop.with_product(events, "category_id")
-        .groupBy(F.window("event_at", "15 minutes"), "category_id")
-        .agg(F.count_if("is_view").alias("views"), F.count_if(~F.col("is_view")).alias("carts"))
-        .select(F.col("window.start").alias("quarter"), "category_id", "views", "carts")
-    )
-    hours = quarters.groupBy(F.window("quarter", "1 hour", "15 minutes"), "category_id").agg(
-        F.sum("views").alias("views"), F.sum("carts").alias("carts")
+    """Count per product and quarter of an hour first, so that a hot product joins as few rows."""
+    quarter = F.window("event_at", "15 minutes")["start"].alias("quarter")
+    products = events.select(quarter, "product_id", "is_view").groupBy("quarter", "product_id")
+    products = products.agg(
+        F.count_if("is_view").alias("views"), F.count_if(~F.col("is_view")).alias("carts")
     )
+    sums = [F.sum(name).alias(name) for name in ("views", "carts")]
+    quarters = shop.with_product(products, "category_id").groupBy("quarter", "category_id")
+    hours = quarters.agg(*sums).groupBy(F.window("quarter", "1 hour", "15 minutes"), "category_id")
     start = F.col("window.start")
-    return hours.select(
-        month_of(start).alias("month"), start.alias("window_start"), "category_id", "views", "carts"
+    return hours.agg(*sums).select(
+        day_of(start).alias("day"), start.alias("window_start"), "category_id", "views", "carts"
     )
 
 
@@ -104,6 +106,7 @@ def stream_category_views(
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
     lateness: timedelta = LATENESS,
+    every: timedelta | None = None,
 ) -> DataFrame:
     """Keep views and cart additions per category and sliding hour in ``category_views``.
 
@@ -118,26 +121,26 @@ def stream_category_views(
         .select("event_id", "event_date", "event_at", "product_id", is_view)
     )
     warehouse.declare(COUNTED_VIEWS, events.select("event_id", "event_date").schema, "event_date")
-    warehouse.declare(CATEGORY_VIEWS, _views_per_sliding_hour(events, shop).schema, "month")
+    warehouse.declare(CATEGORY_VIEWS, _views_per_sliding_hour(events, shop).schema, "day")
 
     def merge(batch: DataFrame) -> None:
         unseen = unseen_events(batch, warehouse, COUNTED_VIEWS)
         counts = _views_per_sliding_hour(unseen, shop)
-        keys = ["month", "window_start", "category_id"]
+        keys = ["day", "window_start", "category_id"]
         run_together(
             spark,
             lambda: add_to_totals(warehouse, CATEGORY_VIEWS, counts, keys),
             lambda: warehouse.append(COUNTED_VIEWS, unseen),
         )
 
-    merge_stream(events, warehouse, "category_views", merge)
-    return warehouse.read(CATEGORY_VIEWS).drop("month")
+    merge_stream(events, warehouse, "category_views", merge, every)
+    return warehouse.read(CATEGORY_VIEWS).drop("day")
 
 
 def _combine_customers(totals: DataFrame) -> DataFrame:
     """Merge rows of partial totals per customer, with the same result in any order."""
     latest = F.struct("last_order_at", "last_order_id")
-    return totals.groupBy("bucket", "customer_id").agg(
+    return totals.groupBy("customer_id").agg(
         F.sum("order_count").alias("order_count"),
         total("total_charged").alias("total_charged"),
         F.min("first_order_at").alias("first_order_at"),
@@ -152,19 +155,17 @@ def stream_customer_totals(
     source_dir: str,
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
-    buckets: int = 16,
+    every: timedelta | None = None,
 ) -> DataFrame:
     """Upsert each customer's running totals into ``customer_totals`` as orders stream in.
 
     An old order that arrives late adds to the totals but does not displace the channel of a
-    newer one. The table is kept in hash buckets, and a batch rewrites those that it touches.
-    The first run fixes the number of ``buckets``.
+    newer one. A batch writes only the customers who ordered in it.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    buckets = warehouse.progress.setdefault("customer_buckets", buckets)
+    totals = KeyedTable(warehouse, CUSTOMER_TOTALS, ["customer_id"])
     orders = read_stream(spark, source_dir, "shop_orders", files_per_batch)
     orders = orders.where(F.col("customer_id").isNotNull()).select(
-        F.pmod(F.xxhash64("customer_id"), buckets).alias("bucket"),
         "customer_id",
         F.lit(1).alias("order_count"),
         F.col("header_total").alias("total_charged"),
@@ -173,17 +174,15 @@ def stream_customer_totals(
         F.col("channel").alias("last_channel"),
         F.col("order_id").alias("last_order_id"),
     )
-    warehouse.declare(CUSTOMER_TOTALS, _combine_customers(orders).schema, "bucket")
+    totals.declare(_combine_customers(orders).schema)
 
     def merge(batch: DataFrame) -> None:
         increments = materialize(_combine_customers(batch))
-        touched = partitions_in(increments, "bucket")
-        both = warehouse.read(CUSTOMER_TOTALS, touched).unionByName(increments)
-        warehouse.replace_partitions(CUSTOMER_TOTALS, _combine_customers(both), touched)
+        buyers = broadcast_if_few(increments.select("customer_id"), increments.count())
+        totals.upsert(_combine_customers(totals.read(buyers).unionByName(increments)))
 
-    merge_stream(orders, warehouse, "customer_totals", merge)
-    stored = warehouse.read(CUSTOMER_TOTALS).drop("bucket", "last_order_id")
-    return stored.withColumns(as_doubles("total_charged"))
+    merge_stream(orders, warehouse, "customer_totals", merge, every)
+    return totals.read().drop("last_order_id").withColumns(as_doubles("total_charged"))
 
 
 JOBS = (stream_sales, stream_category_views, stream_customer_totals)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from shopmart.concurrency import run_together
 from shopmart.functions.dates import day_of, is_among, timestamp_literal
 from shopmart.operators.events import merge_sessions, session_fragments
+from shopmart.operators.history import replace_groups
+from shopmart.operators.joins import broadcast_if_few
 from shopmart.operators.ordering import with_next
 from shopmart.plans.traffic.visits import SESSION_GAP
 from shopmart.scratch import materialize
@@ -48,14 +50,26 @@ def _with_end_date(sessions: DataFrame) -> DataFrame:
 
 
 def _extend_sessions(warehouse: Warehouse, events: DataFrame, gap: timedelta) -> None:
-    """Merge events into the sessions that end late enough to be within their reach."""
-    earliest = events.agg(day_of(F.min("event_at") - F.lit(gap))).first()[0]
-    if earliest is None:
+    """Merge events into their visitors' sessions within reach, rewriting only those days."""
+    fragments = materialize(_fragments(events, gap))
+    since, until = F.min("session_start") - F.lit(gap), F.max("session_end") + F.lit(gap)
+    earliest, count = fragments.agg(day_of(since), F.count("*")).first()
+    if not count:
         return
-    days = {day for day in warehouse.partitions(SESSIONS) if day >= earliest}
-    stored = warehouse.read(SESSIONS, days).drop("end_date")
-    merged = merge_sessions(stored.unionByName(_fragments(events, gap)), "visitor_id", gap)
-    warehouse.replace_partitions(SESSIONS, _with_end_date(merged), days)
+    reach = fragments.groupBy("visitor_id").agg(since.alias("since"), until.alias("until"))
+    reached = materialize(
+        warehouse.read(SESSIONS, {day for day in warehouse.partitions(SESSIONS) if day >= earliest})
+        .join(broadcast_if_few(reach, count), "visitor_id")
+        .where(F.col("session_end") >= F.col("since"))
+        .where(F.col("session_start") <= F.col("until"))
+        .select(fragments.columns)
+    )
+    merged = merge_sessions(reached.union(fragments), "visitor_id", gap).select(fragments.columns)
+    # A merged session ends where one of its parts did.
+    days = partitions_in(_with_end_date(reached.union(fragments)), "end_date")
+    key = reached.select("visitor_id", "session_start")
+    sessions = replace_groups(warehouse.read(SESSIONS, days), key, _with_end_date(merged))
+    warehouse.replace_partitions(SESSIONS, sessions, days)
 
 
 def stream_sessions(
@@ -65,6 +79,7 @@ def stream_sessions(
     files_per_batch: int | None = None,
     lateness: timedelta = LATENESS,
     gap: timedelta = SESSION_GAP,
+    every: timedelta | None = None,
 ) -> DataFrame:
     """Keep the table ``sessions`` up to date from the event stream, and return it.
 
@@ -84,7 +99,7 @@ def stream_sessions(
             lambda: warehouse.append(SESSION_EVENTS, unseen),
         )
 
-    merge_stream(events.drop("product_id"), warehouse, "sessions", merge)
+    merge_stream(events.drop("product_id"), warehouse, "sessions", merge, every)
     sessions = warehouse.read(SESSIONS).withColumn("converted", F.col("purchases") > 0)
     return sessions.drop("purchases", "end_date")
 
@@ -136,6 +151,7 @@ def stream_abandoned_carts(
     files_per_batch: int | None = None,
     lateness: timedelta = LATENESS,
     patience: timedelta = timedelta(hours=2),
+    every: timedelta | None = None,
 ) -> DataFrame:
     """Keep one alert in ``abandoned_carts`` for each cart left alone too long; return them.
 
@@ -147,7 +163,7 @@ def stream_abandoned_carts(
     events = _visitor_events(read_events(spark, source_dir, files_per_batch), lateness)
     warehouse.declare(CART_EVENTS, events.schema, "event_date")
     warehouse.declare(ALERTS, _as_alerts(events, patience).schema, "event_date")
-    merge_stream(events, warehouse, "carts", partial(_decide_carts, warehouse, patience))
+    merge_stream(events, warehouse, "carts", partial(_decide_carts, warehouse, patience), every)
     return warehouse.read(ALERTS).drop("event_date")
 
 

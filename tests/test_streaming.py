@@ -7,6 +7,7 @@ import pytest
 
 from shopmart.jobs import all_jobs
 from shopmart.sources.warehouse import Warehouse
+from shopmart.streaming.batches import merge_stream, read_stream
 from shopmart.streaming.live import stream_live_sales
 from shopmart.streaming.matching import stream_purchase_matching
 from shopmart.streaming.totals import stream_sales
@@ -20,6 +21,7 @@ from tests.stopping import stopped_at_release
     ("name", "published"),
     [
         ("stream_sales", True),
+        ("stream_live_sales", False),
         ("stream_event_load", False),
         ("stream_sessions", False),
         ("stream_category_views", True),
@@ -38,7 +40,20 @@ def test_shuffled_batches_and_a_restart_change_nothing(
     with stopped_at_release(2, published):
         job(spark, source, warehouse_dir, files_per_batch=1)
     assert_matches_sql(job(spark, source, warehouse_dir, files_per_batch=1), job, source)
-    assert Warehouse(spark, warehouse_dir).release == 3
+    # Moving the watermark takes one more batch, without rows.
+    assert Warehouse(spark, warehouse_dir).release in ({3, 4} if "live" in name else {3})
+
+
+def test_a_stream_with_a_trigger_keeps_taking_in_files(spark, deliver, warehouse_dir):
+    source = deliver(shop_events=[event(1, "2024-01-01 10:00", "view")])
+
+    def deliver_another(batch):
+        deliver(shop_events=[event(batch.first().event_id + 1, "2024-01-01 10:00", "view")])
+
+    stream, warehouse = read_stream(spark, source, "shop_events"), Warehouse(spark, warehouse_dir)
+    with stopped_at_release(3, published=True):
+        merge_stream(stream, warehouse, "views", deliver_another, every=timedelta(seconds=0.1))
+    assert warehouse.progress == {"views_batch": 2}
 
 
 def test_tables_without_their_stream_checkpoint_are_refused(spark, deliver, warehouse_dir):
@@ -95,7 +110,7 @@ def test_a_purchase_is_matched_when_its_order_comes_later(spark, deliver, wareho
     assert_rows(stream_purchase_matching(spark, source, warehouse_dir), [(1, 9, 5, 5, "matched")])
 
 
-def test_live_sales_survive_a_restart_and_drop_only_what_is_behind_the_watermark(
+def test_live_sales_survive_a_restart_and_count_what_is_behind_the_watermark_once(
     spark, deliver, warehouse_dir
 ):
     def run_after(*events):
@@ -106,6 +121,10 @@ def test_live_sales_survive_a_restart_and_drop_only_what_is_behind_the_watermark
     with stopped_at_release(1, published=True):
         run_after(first)
     run_after(first)
-    too_old = event(3, "2024-03-01", "purchase")
-    windows = run_after(event(2, "2024-03-10 02:31", "purchase"), too_old)
-    assert_rows(windows, [(datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 2, 45), 2, 0.0)])
+    old = event(3, "2024-03-01", "purchase")
+    next_day = event(4, "2024-03-11", "purchase")
+    run_after(event(2, "2024-03-10 02:31", "purchase"), next_day, old, old)
+    assert_rows(
+        run_after(first, old).select("window_start", "purchases"),
+        [(datetime(2024, 3, 1), 1), (datetime(2024, 3, 10, 2, 30), 2), (datetime(2024, 3, 11), 1)],
+    )
