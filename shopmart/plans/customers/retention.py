@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from shopmart.functions.dates import months_apart
 from shopmart.functions.money import as_doubles, ratio, total
 from shopmart.operators.calendar import fill_periods, rolling_distinct
-from shopmart.operators.olap import top_n
+from shopmart.operators.olap import drill_across, top_n
 from shopmart.operators.sketches import distinct_sketch, merged_distinct_count
 from shopmart.plans.shop import Shop
+from shopmart.sources.tables import literal_rows
 from shopmart.sources.warehouse import Warehouse
 
 DAILY_BUYERS = "daily_buyer_sketches"
@@ -140,9 +141,11 @@ def buyers_per_period(daily: DataFrame) -> DataFrame:
     periods = daily.withColumns(starts).unpivot(
         ["order_count", "sketch"], list(starts), "period_kind", "period_start"
     )
-    return periods.groupBy("period_kind", "period_start").agg(
+    estimates = periods.groupBy("period_kind", "period_start").agg(
         F.sum("order_count").alias("order_count"), merged_distinct_count("sketch").alias("buyers")
     )
+    of_nothing = literal_rows(daily.sparkSession, [("all", None, 0, 0)], estimates.schema)
+    return drill_across([estimates, of_nothing], ["period_kind", "period_start"])
 
 
 def distinct_rollup_approx(

@@ -51,4 +51,5 @@ def test_on_empty_extracts(spark, empty_shop, name):
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - set(STATED)))
 def test_estimates_and_models_of_empty_extracts_are_empty(spark, empty_shop, name):
-    assert JOBS[name](spark, empty_shop).collect() == []
+    overall = [("all", None, 0, 0)] if name == "distinct_rollup_approx" else []
+    assert JOBS[name](spark, empty_shop).collect() == overall
