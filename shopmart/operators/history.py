@@ -128,6 +128,30 @@ def lookup_as_of(
     return fact.join(in_force, [*keys, day], "left").select(*fact.columns, *attributes)
 
 
+def lookup_overlapping(
+    days: DataFrame, spans: DataFrame, key: str, day: str, sequence: str
+) -> DataFrame:
+    """Add ``span``, the row of ``spans`` that holds on each distinct key and day; null if none.
+
+    Spans run from ``valid_from`` until before ``valid_to``, which is null for no end. Where they
+    overlap, the one that starts last holds, and then the one with the highest ``sequence``.
+    """
+    # A span that a later entry of the same start outlasts never holds, which leaves few per day.
+    ends = F.coalesce(F.unix_date("valid_to"), F.lit(2**31 - 1))
+    later = Window.partitionBy(key, "valid_from").orderBy(F.desc(sequence))
+    outlasted = ends <= F.max(ends).over(later.rowsBetween(Window.unboundedPreceding, -1))
+    contenders = (
+        deduplicate(spans, [key, "valid_from", "valid_to"], [sequence])
+        .select(F.struct("*").alias("span"), outlasted.eqNullSafe(True).alias("_is_outlasted"))
+        .where(~F.col("_is_outlasted"))
+    )
+    span, today = F.col("span"), F.col(day)
+    holds = (span["valid_from"] <= today) & F.coalesce(today < span["valid_to"], F.lit(True))
+    matches = days.join(contenders, (F.col(key) == span[key]) & holds, "left")
+    winner = F.max_by(span, F.struct(span["valid_from"], span[sequence]))
+    return matches.groupBy(days.columns).agg(winner.alias("span"))
+
+
 def replace_groups(stored: DataFrame, keys: DataFrame, replacements: DataFrame) -> DataFrame:
     """Drop all stored rows of the distinct ``keys`` and add ``replacements``.
 

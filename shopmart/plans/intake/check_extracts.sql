@@ -17,6 +17,11 @@ WITH all_rows (table_name, may_repeat, key, content, required) AS (
         product_id || sku FROM shop_products t
     UNION ALL SELECT 'price_snapshots', true, (product_id, snapshot_on)::TEXT, to_json(t),
         product_id || snapshot_on FROM price_snapshots t
+    UNION ALL SELECT 'product_costs', true, cost_id::TEXT, to_json(t),
+        cost_id || product_id || valid_from FROM product_costs t
+    UNION ALL SELECT 'stock_movements', true, movement_id::TEXT, to_json(t),
+        movement_id || product_id || moved_on || booked_on || movement_type || quantity
+        FROM stock_movements t
     UNION ALL SELECT 'shop_events', true, event_id::TEXT, to_json(t),
         event_id || event_at || received_at || event_type FROM shop_events t
     UNION ALL SELECT 'dirty_lines', false, record_id::TEXT, to_json(t),

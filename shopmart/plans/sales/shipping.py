@@ -71,16 +71,21 @@ def shipping_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def allocate_shipping_fees(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Spread each order's shipping fee over its lines by gross amount, exactly to the cent."""
-    shop = Shop(spark, source_dir)
-    lines = shop.lines(by_order=True).select("line_id", "order_id", "product_id", "gross_amount")
+def with_shipping_fees(shop: Shop, lines: DataFrame) -> DataFrame:
+    """Add ``allocated_fee`` to the lines of known orders, each given with all its lines."""
     # Counting rows as delivered may overrate an order, which does no harm and saves a shuffle.
     crowded = crowded_keys(shop.table("order_lines"), ["order_id"], ROWS_PER_TASK)
     shares = allocate(
         shop.orders(), lines, "order_id", "shipping_fee", "gross_amount", "line_id", crowded
     )
-    return shares.drop("gross_amount").withColumnRenamed("allocated", "allocated_fee")
+    return shares.withColumnRenamed("allocated", "allocated_fee")
+
+
+def allocate_shipping_fees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spread each order's shipping fee over its lines by gross amount, exactly to the cent."""
+    shop = Shop(spark, source_dir)
+    lines = shop.lines(by_order=True).select("line_id", "order_id", "product_id", "gross_amount")
+    return with_shipping_fees(shop, lines).drop("gross_amount")
 
 
 def build_fulfilment_fact(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -30,6 +30,12 @@ SHOP = {
         list_price decimal(18,2), tags array<string>, blurb string""",
     "price_snapshots": """
         product_id bigint, snapshot_on date, list_price decimal(18,2), shelf_state string""",
+    "product_costs": """
+        cost_id bigint, product_id bigint, valid_from date, valid_to date,
+        unit_cost decimal(18,2)""",
+    "stock_movements": """
+        movement_id bigint, product_id bigint, moved_on date, booked_on date,
+        movement_type string, quantity int, unit_cost decimal(18,2), line_id bigint""",
     "shop_events": """
         event_id bigint, event_at timestamp_ntz, received_at timestamp_ntz, visitor_id bigint,
         customer_id bigint, event_type string, product_id bigint, order_id bigint,
@@ -92,6 +98,12 @@ ASSUMPTIONS = {
     ),
     "shop_products": Assumptions(["product_id"], ["sku"]),
     "price_snapshots": Assumptions(["product_id", "snapshot_on"], may_repeat=True),
+    "product_costs": Assumptions(["cost_id"], ["product_id", "valid_from"], may_repeat=True),
+    "stock_movements": Assumptions(
+        ["movement_id"],
+        ["product_id", "moved_on", "booked_on", "movement_type", "quantity"],
+        may_repeat=True,
+    ),
     "shop_events": Assumptions(
         ["event_id"], ["event_at", "received_at", "event_type"], may_repeat=True
     ),

@@ -365,8 +365,37 @@ def _ledger(dice: _Dice) -> dict[str, list[dict]]:
     }
 
 
+def _stock(dice: _Dice) -> dict[str, list[dict]]:
+    costs = [
+        dict(
+            cost_id=n,
+            product_id=dice.key(20) or 1,
+            valid_from=(start := dice.moment().date()),
+            valid_to=dice.pick(None, *[start + timedelta(days) for days in (-1, 0, 7, 31, 310)]),
+            unit_cost=dice.money("0", "1.25", "7", "12345678.91", None),
+        )
+        for n in range(200)
+    ]
+    movements = [
+        dict(
+            movement_id=n,
+            product_id=dice.key(20) or 1,
+            moved_on=(day := dice.moment().date()),
+            booked_on=day + timedelta(dice.pick(0, 0, 0, -1, 40, 400)),
+            movement_type=dice.pick("receipt", "receipt", "Receipt", "shipment", "return"),
+            quantity=dice.choice((-9, -5, -1, 0, 1, 5, 9) if n % 100 else (-(2**31), 2**31 - 1)),
+            unit_cost=dice.money("0", "1.25", "7", "-1", None),
+        )
+        for n in range(500)
+    ]
+    return {
+        "product_costs": dice.with_repeats(costs),
+        "stock_movements": dice.with_repeats(movements),
+    }
+
+
 def awkward_extracts(seed: int) -> dict[str, list[dict]]:
     """Rows for all extracts, full of nulls, repeats, ties, cycles, hot keys and broken links."""
     dice = _Dice(seed)
     tables = _catalogue(dice) | _customers(dice) | _sales(dice) | _text_lines(dice) | _ledger(dice)
-    return tables | {"shop_events": _events(dice, tables["shop_orders"])}
+    return tables | {"shop_events": _events(dice, tables["shop_orders"])} | _stock(dice)

@@ -11,6 +11,7 @@ from shopmart.plans.learning.forecast import forecast_demand
 from shopmart.plans.learning.lapse import predict_lapse
 from shopmart.plans.learning.recommendations import recommend_products, suggest
 from shopmart.plans.learning.returns import predict_returns
+from shopmart.plans.learning.spend import predict_customer_spend
 from tests.comparing import assert_rows, connect
 from tests.extracts import frame, line, order
 
@@ -159,3 +160,24 @@ def test_the_forecast_ignores_later_sales_and_is_never_negative(spark, deliver):
     assert [row.actual_units for row in rows] == [70] + [0] * 15
     assert [row.baseline_units for row in rows] == [2] * 8 + [-1] * 8
     assert all(math.isfinite(row.forecast_units) and row.forecast_units >= 0 for row in rows)
+
+
+def test_predicted_spend_finds_the_best_customers_and_the_total(spark, samples):
+    judged = predict_customer_spend(spark, str(samples / "sf0.1")).where("order_count <= 300")
+    baseline, actual, predicted = np.array(judged.orderBy("customer_id").collect())[:, 2:].T
+
+    def share_of_top_fifth(estimates):
+        best = np.argsort(-estimates, kind="stable")[: len(actual) // 5]
+        return actual[best].sum() / actual.sum()
+
+    assert share_of_top_fifth(predicted) > max(share_of_top_fifth(baseline), 0.78)
+    assert abs(predicted - actual).sum() <= 1.1 * abs(baseline - actual).sum()
+    assert 0.8 <= predicted.sum() / actual.sum() <= 1.2
+
+
+def test_predicted_spend_is_finite_and_blind_to_the_future(spark, deliver, awkward_rows):
+    source = deliver(**{name: awkward_rows[name] for name in ("shop_orders", "order_lines")})
+    before = predict_customer_spend(spark, source).drop("actual_sales").collect()
+    assert all(0 <= row.predicted_sales < math.inf for row in before)
+    deliver(shop_orders=[order(9000, "2024-07-01")], order_lines=[line(9000, 9000, 1, "500")])
+    assert_rows(predict_customer_spend(spark, source).drop("actual_sales"), before)

@@ -43,6 +43,7 @@ def three_months(deliver):
         ("load_partner_feed", 1),
         ("load_orders_incrementally", 2),
         ("maintain_customer_history", 2),
+        ("maintain_stock_fact", 2),
         ("apply_scd1", 2),
         ("refresh_fact", 3),
         ("refresh_aggregate", 4),

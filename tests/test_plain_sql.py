@@ -16,6 +16,11 @@ ON_SAMPLE = [
     "segment_customers",
     "association_rules",
     "stream_sales",
+    "promotion_lift",
+    "gross_margin",
+    "maintain_stock_fact",
+    "stock_cover",
+    "value_stock_fifo",
 ]
 # Jobs that size or store something before they know that there are rows.
 ON_EMPTY = [

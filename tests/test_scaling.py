@@ -6,10 +6,10 @@ import pytest
 
 from shopmart.jobs import all_jobs
 from shopmart.plans.sales.cubes import query_star
-from shopmart.plans.shop import Shop
+from shopmart.plans.shop import Shop, in_years
 from shopmart.sources.schemas import SHOP
-from tests.comparing import connect
-from tests.inspecting import most_rows_in_a_task, plan_of, scans_of
+from tests.comparing import assert_matches_sql, connect
+from tests.inspecting import most_rows_in_a_task, plan_of, rows_shuffled, scans_of
 
 JOBS = all_jobs()
 FILES = 8
@@ -31,15 +31,12 @@ AS_IF_LARGE = {
 }
 
 
-@pytest.fixture(scope="module")
-def hot_shop(medium_sample, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("hot")
-    with connect(medium_sample) as sample:
+def _in_several_files(sample_dir: str, folder: Path, changes: dict[str, str]) -> str:
+    with connect(sample_dir) as sample:
         for name in SHOP:
             rows = sample.view(name)
-            if name in HOT_KEYS:
-                row_id, key = HOT_KEYS[name]
-                rows = rows.project(f"* REPLACE (if({row_id} % 3 = 0, 1, {key}) AS {key})")
+            if name in changes:
+                rows = rows.project(f"* REPLACE ({changes[name]})")
             Path(folder, f"{name}.parquet").mkdir()
             for part in range(FILES):
                 share = rows.filter(f"hash({rows.columns[0]}) % {FILES} = {part}")
@@ -47,6 +44,78 @@ def hot_shop(medium_sample, tmp_path_factory) -> str:
     return str(folder)
 
 
+def _every_third(row_id: str, key: str, value: str = "1") -> str:
+    return f"if({row_id} % 3 = 0, {value}, {key}) AS {key}"
+
+
+@pytest.fixture(scope="module")
+def hot_shop(medium_sample, tmp_path_factory) -> str:
+    changes = {name: _every_third(*columns) for name, columns in HOT_KEYS.items()}
+    return _in_several_files(medium_sample, tmp_path_factory.mktemp("hot"), changes)
+
+
+@pytest.fixture(scope="module")
+def hot_members(medium_sample, tmp_path_factory) -> str:
+    """One product, one customer, one phone number and the guests each make up a third."""
+    changes = {
+        "order_lines": _every_third("line_id", "product_id"),
+        "shop_orders": _every_third("order_id", "customer_id"),
+        "shop_events": _every_third("event_id", "product_id"),
+        "stock_movements": _every_third("movement_id", "product_id"),
+        "shop_customers": _every_third("customer_id", "phone", "'1'"),
+        # With few categories, a result by category and day cannot outweigh the hot product.
+        "shop_products": "category_id % 8 AS category_id",
+        "dirty_lines": _every_third("record_id", "account_no", "NULL"),
+    }
+    return _in_several_files(medium_sample, tmp_path_factory.mktemp("hot-members"), changes)
+
+
+@pytest.fixture(autouse=True)
+def small_salts(monkeypatch):
+    monkeypatch.setattr("shopmart.operators.skew.MIN_ROWS_PER_SALT", 100)
+
+
+@pytest.fixture
+def unaided(configure, monkeypatch):
+    """Only fixed tables are broadcast, and adaptive execution is blind to hot keys."""
+    configure(AS_IF_LARGE | {"spark.sql.adaptive.skewJoin.enabled": "false"})
+    monkeypatch.setattr("shopmart.operators.joins.BROADCAST_ROWS", 300)
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("compare_periods", "order_lines"),
+        ("sales_by_tag", "order_lines"),
+        ("distribution_approx", "order_lines"),
+        ("shipping_backlog", "order_lines"),
+        ("forecast_demand", "order_lines"),
+        ("category_tree_rollup", "order_lines"),
+        ("predict_returns", "order_lines"),
+        ("recommend_products", "order_lines"),
+        ("query_warehouse", "order_lines"),
+        ("query_star", "order_lines"),
+        ("find_orphans", "order_lines"),
+        ("gross_margin", "order_lines"),
+        ("value_stock_fifo", "stock_movements"),
+        ("erase_closed_accounts", "shop_orders"),
+        ("stream_category_views", "shop_events"),
+        ("validate_lines", "dirty_lines"),
+        ("load_partner_feed", "feed_records"),
+        ("match_customer_accounts", "shop_customers"),
+    ],
+)
+def test_jobs_split_hot_members_by_themselves(spark, hot_members, unaided, name, table):
+    [(row_count,)] = connect(hot_members).sql(f"SELECT count(*) FROM {table}").fetchall()
+    assert most_rows_in_a_task(spark, lambda: JOBS[name](spark, hot_members)) < row_count / 4
+
+
+def test_sales_split_a_huge_order_by_themselves(spark, hot_shop, unaided):
+    shop = Shop(spark, hot_shop)
+    assert most_rows_in_a_task(spark, shop.sales) < shop.table("order_lines").count() / 4
+    assert_matches_sql(query_star(spark, hot_shop), query_star, hot_shop)
+
+
 @pytest.mark.parametrize(
     ("name", "table"),
     [
@@ -76,11 +145,17 @@ def test_a_report_reads_only_the_columns_that_it_uses(spark, small_sample):
 
 def test_filters_reach_the_scans_and_unused_dimensions_are_not_read(spark, small_sample):
     answer = query_star(spark, small_sample, by=["region_name"])
-    (orders,) = scans_of(answer, "shop_orders")
-    assert "In(channel" in orders
+    for orders in scans_of(answer, "shop_orders") or [""]:
+        assert "In(channel" in orders and "GreaterThanOrEqual(ordered_at,2024-01-01" in orders
     assert scans_of(answer, "shop_products") == []
 
 
+def test_lines_of_other_years_are_not_shuffled(spark, medium_sample):
+    shop = Shop(spark, medium_sample)
+    sales = shop.sales(in_years(2023, 2023))
+    assert rows_shuffled(spark, lambda: sales) < shop.table("order_lines").count() / 2
+
+
 def test_events_are_filtered_before_their_repeats_are_dropped(spark, small_sample):
     (events,) = scans_of(JOBS["drill_across"](spark, small_sample), "shop_events")
     assert "In(event_type" in events
