@@ -17,7 +17,9 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is not shown as part of the page.
-_UNSEEN = frozenset("audio canvas datalist iframe noscript object select svg template video".split())
+_UNSEEN = frozenset(
+    "audio canvas datalist iframe noscript object select svg template video".split()
+)
 # The open elements that a start tag ends, beside a paragraph.
 _ENDS = {
     "body": ("head",),
@@ -93,7 +95,8 @@ class _Scanner:
     def end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                self.page.blocks.append(Block(text, min(self._link_chars, len(text)), self._current))
+                link_chars = min(self._link_chars, len(text))
+                self.page.blocks.append(Block(text, link_chars, self._current))
             self._parts, self._link_chars = [], 0
 
     def _leave(self) -> str:

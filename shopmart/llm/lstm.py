@@ -82,7 +82,8 @@ class BiLstm:
         for before, step in reversed(list(pairwise([None, *schedule.steps]))):
             if before:
                 before = slice(before.start, before.start + step.stop - step.start)
-                earlier_states[:, step], earlier_cells[:, step] = states[:, before], cells[:, before]
+                earlier_states[:, step] = states[:, before]
+                earlier_cells[:, step] = cells[:, before]
             let_in, keep, let_out, candidate = self._split(gates[:, step])
             squashed = np.tanh(cells[:, step])
             to_cell = to_cells[:, step] + to_states[:, step] * let_out * (1 - squashed**2)
@@ -123,7 +124,8 @@ class BiLstm:
         means, squares = ({name: 0.0 for name in self.weights} for _ in range(2))
         for update in range(1, updates + 1):
             batch = self._random.integers(len(sequences), size=batch_size)
-            rows, wanted = (np.concatenate([all_[at] for at in batch]) for all_ in (sequences, labels))
+            rows = np.concatenate([sequences[at] for at in batch])
+            wanted = np.concatenate([labels[at] for at in batch])
             lengths = np.array([len(sequences[at]) for at in batch])
             unbiased = (1 - 0.99**update) ** 0.5 / (1 - 0.9**update)
             pace = rate * unbiased * min(1, 2 * (1 - update / (updates + 1)))

@@ -71,7 +71,8 @@ def _in_packing_order(pieces: pd.DataFrame, capacity: int, per_source: int) -> p
     Left to the end, their short pieces would each open a bin that nothing is left to fill.
     """
     of_source, of_cluster = (
-        pieces[name].map(pieces[name].value_counts()).astype(float) for name in ("source", "cluster")
+        pieces[name].map(pieces[name].value_counts()).astype(float)
+        for name in ("source", "cluster")
     )
     many = max(_CROWDED_SHARE * pieces["n_tokens"].sum() / capacity, _FEW_BINS)
     ranked = pieces.assign(crowded=(of_source / per_source > many) | (of_cluster > many))

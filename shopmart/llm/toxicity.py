@@ -105,7 +105,7 @@ def _training_rows(examples: DataFrame, lexicons: list[pd.Series]) -> list[np.nd
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A learned lexicon and calibrated trees. Both are missing if there was nothing to learn from."""
+    """A learned lexicon and calibrated trees, or neither if there was nothing to learn from."""
 
     lexicon: pd.Series | None = None
     trees: CalibratedTrees | None = None

@@ -79,7 +79,8 @@ def _lookups(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     deepest = [F.zeroifnull(F.max(name)) for name in ("labels", "folders")]
     most_labels, most_folders = map(F.lit, intervals.agg(*deepest).first())
     parts = {"labels": _labels_of(F.col("host")), "folders": _folders_of("url")}
-    label_counts = F.sequence(F.lit(1), F.least(F.size("labels"), F.greatest(most_labels, F.lit(1))))
+    most_labels = F.greatest(most_labels, F.lit(1))
+    label_counts = F.sequence(F.lit(1), F.least(F.size("labels"), most_labels))
     folder_counts = F.sequence(F.lit(0), F.least(F.size("folders"), most_folders))
     domain = F.array_join(F.slice("labels", -F.col("label_count"), F.col("label_count")), ".")
     pattern = F.concat_ws("/", domain, F.slice("folders", 1, F.col("folder_count")))

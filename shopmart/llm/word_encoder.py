@@ -55,7 +55,7 @@ def _encode_words(tokenizer: Tokenizer, word_end_ids: np.ndarray, words: pa.Arra
 
 
 def _pieces(words: Words) -> tuple[pa.Array, np.ndarray]:
-    """The words, with a closing mark after a letter as a piece of its own, and each text's first."""
+    """The words, cut before a closing mark that follows a letter, and each text's first piece."""
     follows_letter = lower_ascii(words.data.take(words.ends - 2, mode="clip")) - ord("a") < 26
     is_closed = _IS_CLOSING_MARK[words.data[words.ends - 1]] & (words.ends - words.starts > 1)
     is_closed &= follows_letter

@@ -24,7 +24,9 @@ def test_only_texts_equal_but_for_ascii_case_are_copies(docs_of, monkeypatch, as
         {10: long + "b"},
         {-1: "jello"},
     ]
-    expected = [(key, max(group), len(group), key == max(group)) for group in groups for key in group]
+    expected = [
+        (key, max(group), len(group), key == max(group)) for group in groups for key in group
+    ]
     assert_rows(find_copies(docs_of(row for group in groups for row in group.items())), expected)
 
 

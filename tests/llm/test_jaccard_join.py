@@ -18,9 +18,10 @@ def _edited(words: list[str], draw: random.Random, edits: int) -> str:
 
 @pytest.fixture(scope="module")
 def texts() -> dict[int, str | None]:
-    """Crowds near the threshold, a long chain, shared passages, and texts that are short or long."""
+    """Crowds near the threshold, a long chain, shared passages, and short and long texts."""
     draw, chain, long = random.Random(1), prose(2, 300), prose(3, 30_000)
-    texts = [None, "", " ", "one two", "ONE\ttwo ", "one two three", "É", "é", "la " * 50, "la " * 5]
+    texts = [None, "", " ", "one two", "ONE\ttwo ", "one two three", "É", "é"]
+    texts += ["la " * 50, "la " * 5]
     for seed, size in enumerate([2, 3, 5, 10, 30, 150], 10):
         texts += [_edited(prose(seed, 80), draw, draw.randrange(5)) for _ in range(size)]
     texts += [" ".join(chain[start : start + 60]) for start in range(0, 240, 6)]
