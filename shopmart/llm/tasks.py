@@ -23,6 +23,8 @@ SLICE_BYTES = 2 << 20
 BATCH_BYTES = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 64
+# Spark ends a batch just after its limit, which should not cost one more slice.
+_SLACK = 1.1
 _applications_served: set[str] = set()
 
 
@@ -56,7 +58,7 @@ def _slices(batch: pa.RecordBatch, column: str, limit: int) -> Iterator[pa.Recor
         (pc.list_value_length, 4) if pa.types.is_nested(values.type) else (pc.binary_length, 1)
     )
     sizes = measure(values).fill_null(0).to_numpy().astype(np.int64) * width + _ROW_BYTES
-    share = sizes.sum() / max(round(sizes.sum() / limit), 1)
+    share = sizes.sum() / (sizes.sum() // (_SLACK * limit) + 1)
     starts = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // share, prepend=-1))
     for start, end in pairwise([*starts, len(batch)]):
         yield batch[start:end]

@@ -1,6 +1,5 @@
 """The pieces that the operators share: words, ids, samples and the shuffle of small records."""
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
