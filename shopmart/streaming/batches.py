@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmart.functions.dates import day_of
+from shopmart.functions.dates import day_of, duration_text
 from shopmart.operators.joins import broadcast_if_few
 from shopmart.operators.olap import drill_across
 from shopmart.scratch import materialize
