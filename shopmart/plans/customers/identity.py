@@ -83,7 +83,9 @@ def similar_customer_names(spark: SparkSession, source_dir: str) -> DataFrame:
     Case, padding and the way in which accents are encoded make no difference.
     """
     accounts = Shop(spark, source_dir).table("shop_customers")
-    named = accounts.withColumn("name", lower_label(compose_accents("customer_name")))
+    names = accounts.select("customer_name").distinct()
+    names = materialize(names.withColumn("name", lower_label(compose_accents("customer_name"))))
+    named = join_lookup(accounts, names, "customer_name", salt_by="customer_id")
     pairs = near_duplicates(named, key="customer_id", block="country_code", text="name")
     return pairs.withColumnsRenamed({"low": "customer_a", "high": "customer_b"})
 
