@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from shopmart.operators.joins import fits_broadcast
 from shopmart.operators.skew import join_lookup
+from shopmart.scratch import materialize
 from shopmart.sources.tables import literal_rows
 
 UNKNOWN_KEY = -1
@@ -44,13 +46,23 @@ def build_dimension(
 
 
 def resolve_key(
-    fact: DataFrame, dimension: DataFrame, key: str, row_id: str, keys_like: DataFrame | None = None
+    fact: DataFrame, dimension: DataFrame, key: str, row_id: str, all_keys: DataFrame | None = None
 ) -> DataFrame:
     """Point the fact's column ``key`` to the Unknown member where the dimension lacks its value.
 
-    Hot keys, null included, are spread by ``row_id``. They are looked for in ``keys_like`` if
-    that is cheaper to read than the fact.
+    A short dimension is broadcast. A long one meets only the fact's distinct keys, and the fact is
+    joined to the orphans among them, so it is shuffled only if those are many. Hot keys are then
+    spread by ``row_id``. ``all_keys`` may be a table that holds at least the fact's keys and is
+    cheaper to read.
     """
-    members = dimension.select(key, F.col(key).alias("_member"))
-    matched = join_lookup(fact, members, key, salt_by=row_id, keys_like=keys_like)
-    return matched.withColumn(key, F.coalesce("_member", F.lit(UNKNOWN_KEY))).select(fact.columns)
+    members, all_keys = dimension.select(key), fact if all_keys is None else all_keys
+    if fits_broadcast(members.count()):
+        matched = fact.join(F.broadcast(members.withColumn("_found", F.lit(True))), key, "left")
+        is_known = F.col("_found")
+    else:
+        orphans = materialize(all_keys.select(key).dropna().distinct().join(members, key, "anti"))
+        orphans = orphans.withColumn("_found", F.lit(True))
+        matched = join_lookup(fact, orphans, key, salt_by=row_id, keys_like=all_keys)
+        is_known = F.isnull("_found")
+    resolved = F.coalesce(F.when(is_known, F.col(key)), F.lit(UNKNOWN_KEY))
+    return matched.withColumn(key, resolved).select(fact.columns)

@@ -8,11 +8,12 @@ Ledger lines have no key, and so every row counts, however alike two of them loo
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmart.concurrency import run_together
 from shopmart.functions.dates import date_key, day_of, month_of
-from shopmart.functions.money import AMOUNT, RATE, total
+from shopmart.functions.money import AMOUNT, RATE, to_two_decimals, total
 from shopmart.operators.calendar import date_dimension
 from shopmart.operators.dimensions import UNKNOWN_KEY, build_dimension, resolve_key
-from shopmart.operators.skew import salted_lookups
+from shopmart.operators.skew import salted_join
 from shopmart.sources.tables import read_table, with_row_no
 
 
@@ -26,9 +27,9 @@ def ledger_lines(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("l_suppkey").alias("supplier_key"),
         day_of("l_shipdate").alias("ship_date"),
         F.col("l_quantity").try_cast("bigint").alias("quantity"),
-        F.col("l_extendedprice").try_cast(AMOUNT).alias("gross_amount"),
-        F.col("l_discount").try_cast(RATE).alias("discount_rate"),
-        F.col("l_tax").try_cast(RATE).alias("tax_rate"),
+        to_two_decimals("l_extendedprice", AMOUNT).alias("gross_amount"),
+        to_two_decimals("l_discount", RATE).alias("discount_rate"),
+        to_two_decimals("l_tax", RATE).alias("tax_rate"),
         F.col("l_returnflag").eqNullSafe("R").alias("is_returned"),
     )
 
@@ -48,7 +49,7 @@ def ledger_orders(spark: SparkSession, source_dir: str) -> DataFrame:
         day.alias("order_date"),
         F.col("o_orderstatus").alias("status"),
         F.col("o_orderpriority").alias("priority"),
-        F.col("o_totalprice").try_cast(AMOUNT).alias("header_total"),
+        to_two_decimals("o_totalprice", AMOUNT).alias("header_total"),
     )
 
 
@@ -117,24 +118,30 @@ def _keyed_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return resolve_key(ledger_orders(spark, source_dir), customers, "customer_key", "order_id")
 
 
+def _keyed_lines(delivered: DataFrame, source_dir: str) -> DataFrame:
+    spark = delivered.sparkSession
+    parts = read_table(spark, source_dir, "part").select("p_partkey").toDF("product_key")
+    suppliers = read_table(spark, source_dir, "supplier").select("s_suppkey").toDF("supplier_key")
+    lines = resolve_key(delivered, parts, "product_key", "row_no")
+    return resolve_key(lines, suppliers, "supplier_key", "row_no", delivered)
+
+
 def build_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The line-level fact, with dimension keys and exact money.
 
-    No line is lost: a key that leads nowhere points to the Unknown member instead.
+    No line is lost: a key that leads nowhere points to the Unknown member instead. Unless very
+    many keys do so, the lines are shuffled only to meet their orders.
     """
-    parts = build_part_dimension(spark, source_dir)
-    suppliers = build_supplier_dimension(spark, source_dir)
-    lookups = {
-        "product_key": parts.select("product_key", parts.product_key.alias("product")),
-        "supplier_key": suppliers.select("supplier_key", suppliers.supplier_key.alias("supplier")),
-        "order_id": _keyed_orders(spark, source_dir),
-    }
-    return salted_lookups(ledger_lines(spark, source_dir), lookups, "row_no").select(
+    delivered = ledger_lines(spark, source_dir)
+    lines, orders = run_together(
+        spark, lambda: _keyed_lines(delivered, source_dir), lambda: _keyed_orders(spark, source_dir)
+    )
+    return salted_join(lines, orders, "order_id", "row_no", keys_like=delivered).select(
         "order_id",
         "line_number",
         F.coalesce("customer_key", F.lit(UNKNOWN_KEY)).alias("customer_key"),
-        F.coalesce("product", F.lit(UNKNOWN_KEY)).alias("product_key"),
-        F.coalesce("supplier", F.lit(UNKNOWN_KEY)).alias("supplier_key"),
+        "product_key",
+        "supplier_key",
         date_key("order_date").alias("date_key"),
         "order_date",
         month_of("order_date").alias("order_month"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shopmart.operators.allocation import allocate
 from shopmart.operators.baskets import association_rules, frequent_pairs
+from shopmart.operators.dimensions import resolve_key
 from shopmart.operators.graph import ancestor_paths, connected_components, distinct_per_subtree
 from shopmart.operators.history import apply_scd1
 from shopmart.operators.joins import crowded_keys
@@ -23,7 +24,7 @@ from shopmart.operators.skew import salted_lookups
 from shopmart.operators.star import Star, query_star
 from tests.comparing import assert_rows
 from tests.extracts import frame
-from tests.inspecting import most_rows_in_a_task
+from tests.inspecting import most_rows_in_a_task, rows_shuffled
 
 
 @pytest.fixture
@@ -212,3 +213,17 @@ def test_a_star_is_filtered_by_values_nulls_and_conditions(spark):
     assert_rows(query_star(star, ["colour"], ["sum"], where), [("red", 1), (None, 100)])
     with pytest.raises(ValueError, match="shade"):
         query_star(star, ["shade"], ["sum"])
+
+
+@pytest.mark.parametrize(("broadcast_rows", "is_shuffled"), [(500, False), (50, False), (5, True)])
+def test_keys_are_resolved_without_shuffling_the_fact_unless_orphans_are_many(
+    spark, configure, monkeypatch, broadcast_rows, is_shuffled
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("shopmart.operators.joins.BROADCAST_ROWS", broadcast_rows)
+    rows = [(n, n % 110 if n % 7 else None) for n in range(20_000)]
+    fact, dimension = frame(spark, "id long, key long", rows), spark.range(100).toDF("key")
+    expected = [(n, key if key in range(100) else -1) for n, key in rows]
+    assert sorted(resolve_key(fact, dimension, "key", "id").collect()) == expected
+    shuffled = rows_shuffled(spark, lambda: resolve_key(fact, dimension, "key", "id"))
+    assert (shuffled > len(rows) / 10) == is_shuffled
