@@ -13,7 +13,7 @@ from shopmart.operators.olap import top_n
 from shopmart.operators.pairs import CHUNK_SIZE, chunk_members, pairs_within
 from shopmart.scratch import materialize
 
-# The number of large baskets that get a bit, and so the most rows in the broadcast of them.
+# The number of large baskets that get a bit.
 _MASK_BITS = 63
 
 
@@ -21,6 +21,14 @@ def _contents(df: DataFrame, basket: str, item: str) -> DataFrame:
     return materialize(df.select(basket, item).toDF("basket", "item").dropna().distinct())
 
 
+def _large_baskets(sizes: DataFrame, chunk_size: int) -> DataFrame:
+    """The ``count`` of the baskets that need several chunks, and a ``bit`` for the very largest."""
+    largest = top_n(sizes, [], [F.desc("count"), "basket"], _MASK_BITS)
+    marks = largest.select("basket", "count", F.expr("shiftleft(1L, place - 1)").alias("bit"))
+    both = marks.unionByName(sizes.where(F.col("count") > chunk_size), allowMissingColumns=True)
+    return as_lookup(both.groupBy("basket", "count").agg(F.max("bit").alias("bit")))
+
+
 def frequent_pairs(
     df: DataFrame, basket: str, item: str, min_count: int, chunk_size: int = CHUNK_SIZE
 ) -> DataFrame:
@@ -34,9 +42,7 @@ def frequent_pairs(
     """
     contents = _contents(df, basket, item)
     sizes = materialize(contents.groupBy("basket").count())
-    largest = top_n(sizes, [], [F.desc("count"), "basket"], _MASK_BITS)
-    marks = materialize(largest.select("basket", F.expr("shiftleft(1L, place - 1)").alias("bit")))
-    marked = contents.join(F.broadcast(marks), "basket", "left")
+    marked = contents.join(_large_baskets(sizes, chunk_size), "basket", "left")
     items = marked.groupBy("item").agg(F.count("*").alias("baskets"), total("bit").alias("bits"))
     items = as_lookup(items.where(F.col("baskets") >= min_count))
 
@@ -45,7 +51,6 @@ def frequent_pairs(
     members = (
         marked.join(items, "item")
         .where(is_unmarked | (larger_baskets >= min_count - 1))
-        .join(as_lookup(sizes.where(F.col("count") > chunk_size)), "basket", "left")
         .withColumn("member", F.struct("item", "bits", is_unmarked.alias("is_unmarked")))
     )
     pairs = pairs_within(chunk_members(members, "basket", "member", "count", chunk_size), "basket")
