@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopmart.concurrency import run_together
 from shopmart.operators.skew import join_lookup
 
 
@@ -45,6 +46,19 @@ def condition(name: str, wanted: Callable[[Column], Column] | Any) -> Column:
     return column.isin(values) | column.isNull() if None in values else column.isin(values)
 
 
+def _with_attributes(star: Star, names: set[str]) -> DataFrame:
+    """The fact, with each of the named attributes from the first dimension that has it."""
+    rows, missing, lookups = star.fact, names - set(star.fact.columns), {}
+    for key, dimension in star.dimensions.items():
+        if needed := [name for name in dimension.columns if name in missing]:
+            lookups[key], missing = dimension.select(key, *needed), missing - set(needed)
+    counts = run_together(rows.sparkSession, *[lookup.count for lookup in lookups.values()])
+    for (key, lookup), count in zip(lookups.items(), counts):
+        keys_like = star.keys_like.get(key, star.fact)
+        rows = join_lookup(rows, lookup, key, star.row_id, keys_like=keys_like, row_count=count)
+    return rows
+
+
 def query_star(
     star: Star,
     by: Sequence[str],
@@ -61,11 +75,7 @@ def query_star(
     named = {*by, *where}
     if unknown := (named - star.attributes) | (set(measures) - set(star.measures)):
         raise ValueError(f"The star has no attribute or measure named {sorted(unknown)}")
-    rows = star.fact
-    for key, dimension in star.dimensions.items():
-        if needed := [name for name in dimension.columns if name in named - set(rows.columns)]:
-            lookup, keys_like = dimension.select(key, *needed), star.keys_like.get(key, star.fact)
-            rows = join_lookup(rows, lookup, key, star.row_id, keys_like=keys_like)
+    rows = _with_attributes(star, named)
     for name, wanted in where.items():
         rows = rows.where(condition(name, wanted))
     groups = rows.groupBy(*by).agg(*[star.measures[name].alias(name) for name in measures])

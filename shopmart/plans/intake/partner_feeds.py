@@ -128,7 +128,7 @@ def load_records(records: DataFrame, shop: Shop, warehouse: Warehouse) -> None:
     run_together(
         shop.spark,
         lambda: warehouse.replace_partitions(LINES, lines, months),
-        lambda: warehouse.replace_partitions(DUPLICATES, sent.subtract(lines), months),
+        lambda: warehouse.replace_partitions(DUPLICATES, sent.exceptAll(lines), months),
         lambda: warehouse.append(REJECTS, rejects),
         lambda: warehouse.append(FILES, files),
     )

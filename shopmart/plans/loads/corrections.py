@@ -32,9 +32,10 @@ LINE_COLUMNS = ("order_id", "line_id", "order_date", "product_id", "quantity", "
 
 @dataclass(frozen=True)
 class _Reach:
-    """The months that some corrections may change, and how many orders they name."""
+    """The months that some corrections may change, and the distinct orders that they name."""
 
     months: set[date]
+    orders: DataFrame
     order_count: int
 
 
@@ -50,17 +51,28 @@ def latest_restatements(corrections: DataFrame) -> DataFrame:
     return corrections.join(latest, ["order_id", "batch_no"])
 
 
+def _create_fact(shop: Shop, warehouse: Warehouse) -> None:
+    if FACT not in warehouse:
+        warehouse.replace(FACT, uncorrected_sales(shop), "order_month")
+        warehouse.publish(applied_batches=[], stale_months=[])
+
+
 def _pending_corrections(shop: Shop, warehouse: Warehouse) -> DataFrame:
-    """Create the fact if it is missing, and give the restatements that it has not taken yet.
+    """Create the fact if it is missing, and give the restatements that it has not taken yet."""
+    delivered = shop.corrections().select(*LINE_COLUMNS, "batch_no", "order_month", "is_deleted")
+    warehouse.declare(APPLIED, delivered.schema)
+    _, pending = run_together(
+        shop.spark, lambda: _create_fact(shop, warehouse), lambda: _still_due(delivered, warehouse)
+    )
+    return pending
+
+
+def _still_due(delivered: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The restatements that have new rows, which ``is_new`` tells from those applied before.
 
     Rows that arrive late complete their batch's restatement of an order, unless a higher batch
-    has restated it since. ``is_new`` tells them from the rows that were applied before.
+    has restated it since.
     """
-    delivered = shop.corrections().select(*LINE_COLUMNS, "batch_no", "order_month", "is_deleted")
-    warehouse.declare(APPLIED, delivered.schema)
-    if FACT not in warehouse:
-        warehouse.replace(FACT, uncorrected_sales(shop), "order_month")
-        warehouse.publish(applied_batches=[], stale_months=[])
     pending = delivered.withColumn("is_new", F.lit(True))
     if warehouse.is_blank(APPLIED):
         return materialize(pending)
@@ -80,9 +92,9 @@ def _pending_corrections(shop: Shop, warehouse: Warehouse) -> DataFrame:
 
 def _reach_by_batch(fact: DataFrame, corrections: DataFrame) -> dict[int, _Reach]:
     """What each batch may change, in batch order, from one pass over the fact's order ids."""
-    named = materialize(corrections.select("order_id", "batch_no").distinct())
-    order_counts = dict(named.groupBy("batch_no").count().collect())
-    named = broadcast_if_few(named, sum(order_counts.values()))
+    orders = materialize(corrections.select("order_id", "batch_no").distinct())
+    order_counts = dict(orders.groupBy("batch_no").count().collect())
+    named = broadcast_if_few(orders, sum(order_counts.values()))
     # Where the named orders are few, the other lines are dropped before anything is shuffled.
     if fits_broadcast(sum(order_counts.values())):
         fact = fact.join(named, "order_id", "left_semi")
@@ -96,7 +108,11 @@ def _reach_by_batch(fact: DataFrame, corrections: DataFrame) -> dict[int, _Reach
     touched = placed.join(named, "order_id").where(is_in_time)
     found = touched.select("batch_no", "order_month").distinct().collect()
     return {
-        batch_no: _Reach({month for number, month in found if number == batch_no}, order_count)
+        batch_no: _Reach(
+            {month for number, month in found if number == batch_no},
+            orders.where(F.col("batch_no") == batch_no).select("order_id"),
+            order_count,
+        )
         for batch_no, order_count in sorted(order_counts.items())
     }
 
@@ -105,7 +121,7 @@ def _rewrite_months(
     warehouse: Warehouse, corrections: DataFrame, batches: Collection[int], reach: _Reach
 ) -> None:
     """Merge corrections that name each order in one batch only, and record that as done."""
-    orders = broadcast_if_few(distinct_keys(corrections, ["order_id"]), reach.order_count)
+    orders = broadcast_if_few(reach.orders, reach.order_count)
     new_lines = corrections.where(~F.col("is_deleted"))
     lines = replace_groups(warehouse.read(FACT, reach.months), orders, new_lines)
     run_together(
@@ -141,8 +157,9 @@ def _catch_up(warehouse: Warehouse, pending: DataFrame) -> None:
         latest = materialize(latest_restatements(pending))
         reaches = _reach_by_batch(warehouse.read(FACT), latest).values()
         months = {month for reach in reaches for month in reach.months}
+        orders = distinct_keys(latest, ["order_id"])
         order_count = sum(reach.order_count for reach in reaches)
-        _rewrite_months(warehouse, latest, batches, _Reach(months, order_count))
+        _rewrite_months(warehouse, latest, batches, _Reach(months, orders, order_count))
 
 
 def _summarize(lines: DataFrame, refreshed: bool) -> DataFrame:
