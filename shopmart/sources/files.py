@@ -51,9 +51,13 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
+        return self.read(name).decode()
+
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
         stream = self._system.open(self._locate(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
