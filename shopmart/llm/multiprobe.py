@@ -15,8 +15,8 @@ import numpy as np
 from shopmart.llm.arrays import ranges
 
 _PERTURBATIONS_PER_TABLE = 256
-_QUERIES_AT_ONCE = 64
-_TUNING_QUERIES = 200
+QUERIES_AT_ONCE = 64
+TUNING_QUERIES = 200
 # Bucket keys are sums of slot numbers times factors below this, which doubles add exactly.
 _KEY_FACTORS = 1 << 36
 
@@ -91,8 +91,8 @@ class HashTables:
         keys = self.buckets(units).ravel()
         order = keys.argsort()
         keys, rows = keys[order], order // self._shape[0]
-        for start in range(0, len(queries), _QUERIES_AT_ONCE):
-            for probes in np.sort(self.probes(queries[start : start + _QUERIES_AT_ONCE])):
+        for start in range(0, len(queries), QUERIES_AT_ONCE):
+            for probes in np.sort(self.probes(queries[start : start + QUERIES_AT_ONCE])):
                 low, merged = keys.searchsorted(probes), np.zeros(len(units), bool)
                 merged[rows[ranges(low, keys.searchsorted(probes, "right") - low)]] = True
                 yield np.flatnonzero(merged)
@@ -101,11 +101,11 @@ class HashTables:
 def tune(units: np.ndarray, k: int, recall: float) -> Hashing:
     """The cheapest settings that find a share ``recall`` of the ``k`` nearest within a sample.
 
-    Neighbours are closer in the whole table than in a sample of it, and so are found more often.
+    The first :data:`TUNING_QUERIES` of the sample serve as queries.
     """
     if len(units) <= k + 1:
         return Hashing()
-    queries = units[:_TUNING_QUERIES]
+    queries = units[:TUNING_QUERIES]
     cosines = queries @ units.T
     np.fill_diagonal(cosines, -np.inf)
     nearest = np.argpartition(cosines, -k, axis=1)[:, -k:]

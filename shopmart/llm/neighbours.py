@@ -1,12 +1,18 @@
 """Nearest neighbours by cosine: multiprobe hashing finds candidates, and exact cosines rank them.
 
 Vectors are dealt by id into shards of bounded size, so a bucket of a million equal vectors is
-split like any other. Queries go to every shard in blocks. A task builds the hash tables of its
-shard, merges what each query finds in them and returns only its best few.
+split like any other. Queries go to the shards in blocks, and a task returns only each query's best
+few. The same candidates can meet in two ways, and the one that shuffles fewer rows is taken:
+
+* Every block goes to every shard, whose task builds its own hash tables. This is cheapest while
+  blocks are few, but grows with the product of vectors and queries.
+* Vectors go to their buckets and queries to those that they probe, and only within a bucket does
+  every block go to every shard. A row is then shuffled about once per table or probe.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
@@ -15,15 +21,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmart.concurrency import shuffle_tasks
+from shopmart.llm.arrays import to_lists
 from shopmart.llm.corpus import bounded_sample, one_per_id
-from shopmart.llm.multiprobe import Hashing, HashTables, tune
-from shopmart.llm.tasks import prepare_workers
-from shopmart.scratch import materialize
+from shopmart.llm.multiprobe import QUERIES_AT_ONCE, TUNING_QUERIES, Hashing, HashTables, tune
+from shopmart.llm.tasks import map_slices, prepare_workers
+from shopmart.operators.skew import join_lookup
+from shopmart.scratch import materialize, set_aside
 
 # A shard, a block of queries and the tuning sample each hold at most about this many numbers.
 NUMBERS_PER_TASK = 1 << 22
 _NUMBERS_FOR_KEYS = 64
 _SMALLEST_SHARD = 4096
+_HASHED = "vec_id bigint, embedding array<double>, length int, buckets array<bigint>"
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -62,6 +71,78 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, hashing: Hashing | N
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
 
+@dataclass(frozen=True)
+class _Meeting:
+    """Vectors and queries by ``bucket``, with its numbers of ``shards`` and ``blocks``."""
+
+    vectors: DataFrame
+    queries: DataFrame
+    rows_shuffled: int
+    # How a task picks candidates from its shard; without it, all are.
+    hashing: Hashing | None = None
+
+    def best_of_each_tile(self, k: int) -> DataFrame:
+        """Each query's ``k`` nearest in each shard that it meets."""
+        hashing = self.hashing
+
+        def dealt(rows: DataFrame, one: str, each: str):
+            own = F.pmod(F.xxhash64("vec_id"), F.col(f"{one}s")).cast("int")
+            others = F.sequence(F.lit(0), F.col(f"{each}s").cast("int") - 1)
+            places = own.alias(one), F.explode(others).alias(each)
+            rows = rows.select("vec_id", "embedding", "length", "bucket", *places)
+            return rows.groupBy("length", "bucket", "shard", "block")
+
+        def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+            return _search_shard(shard, block, k, hashing)
+
+        queries = self.queries.toDF(*self.queries.columns)
+        tiles = dealt(self.vectors, "shard", "block").cogroup(dealt(queries, "block", "shard"))
+        return tiles.applyInArrow(search, _FOUND)
+
+
+def _in_buckets(
+    vectors: DataFrame, hashing: Hashing, keys_of: Callable[[HashTables, np.ndarray], np.ndarray]
+) -> DataFrame:
+    """A row for each vector and each ``bucket`` that ``keys_of`` gives it."""
+
+    def hashed(rows: pa.RecordBatch, tables: HashTables) -> pa.RecordBatch:
+        values, norms = _matrix(pa.Table.from_batches([rows]))
+        keys = keys_of(tables, values / norms[:, None]).astype(np.int64)
+        offsets = np.arange(len(keys) + 1) * keys.shape[1]
+        return rows.append_column("buckets", to_lists(keys.ravel(), offsets))
+
+    def run(slices: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices:
+            lengths = rows["length"].to_numpy()
+            for length in np.unique(lengths).tolist():
+                alike, tables = rows.filter(lengths == length), HashTables(hashing, length)
+                for start in range(0, len(alike), QUERIES_AT_ONCE):
+                    yield hashed(alike[start : start + QUERIES_AT_ONCE], tables)
+
+    rows = set_aside(map_slices(vectors, "embedding", run, _HASHED), "hashed-vectors")
+    return rows.select(*vectors.columns, F.explode("buckets").alias("bucket"))
+
+
+def _meeting_in_buckets(
+    vectors: DataFrame, queries: DataFrame, hashing: Hashing, rows_per_task: int
+) -> _Meeting:
+    """Only the buckets that hold vectors and are probed take part."""
+    vectors = _in_buckets(vectors, hashing, HashTables.buckets)
+    queries = _in_buckets(queries, hashing, HashTables.probes)
+    held = vectors.groupBy("bucket").agg(F.count("*").alias("held"))
+    asked = queries.groupBy("bucket").agg(F.count("*").alias("asked"))
+    shards, blocks = (F.ceil(F.col(name) / rows_per_task) for name in ("held", "asked"))
+    sizes = materialize(held.join(asked, "bucket"))
+    shuffled = F.sum(F.col("held") * blocks + F.col("asked") * shards)
+    count, rows_shuffled = sizes.agg(F.count("*"), F.zeroifnull(shuffled)).first()
+    parts = sizes.select("bucket", shards.alias("shards"), blocks.alias("blocks"))
+    sides = [
+        join_lookup(rows, parts, "bucket", salt_by="vec_id", how="inner", row_count=count)
+        for rows in (vectors, queries)
+    ]
+    return _Meeting(*sides, rows_shuffled)
+
+
 class VectorIndex:
     """Searches a table of ``vec_id`` and ``embedding``.
 
@@ -70,7 +151,7 @@ class VectorIndex:
     left out, rows that share one count once, and other columns are ignored.
 
     The hashing is tuned to find a share ``recall`` of the true neighbours, on a sample of at most
-    ``sample_size`` vectors. Every vector is indexed.
+    ``sample_size`` vectors and the true neighbours of 200 of them. Every vector is indexed.
     """
 
     def __init__(self, vectors: DataFrame, recall: float = 0.98, sample_size: int = 16_384):
@@ -83,9 +164,15 @@ class VectorIndex:
     def tune(self, k: int) -> Hashing:
         """The settings that :meth:`search` uses unless it is given others."""
         usual = self._vectors.where(F.col("length") == self._usual_length)
-        sample = bounded_sample(usual, "vec_id", self._sample_size, self._count).toArrow()
-        if not len(sample):
+        chosen = bounded_sample(usual, "vec_id", self._sample_size, self._count)
+        if not len(sample := chosen.toArrow()):
             return Hashing()
+        if self._count > self._sample_size:
+            # Neighbours are closer in a larger table, which allows it smaller buckets.
+            found = self.search_exactly(chosen.limit(TUNING_QUERIES), k).select("vec_id")
+            near = usual.join(F.broadcast(found), "vec_id", "semi").toArrow().sort_by("vec_id")
+            near = near.filter(~np.isin(near["vec_id"], sample["vec_id"]))
+            sample = pa.concat_tables([sample, near], promote_options="default")
         vectors, norms = _matrix(sample)
         return tune(vectors / norms[:, None], k, self._recall)
 
@@ -114,28 +201,28 @@ class VectorIndex:
         truth = self.search_exactly(queries, k).join(found, ["query_id", "vec_id"], "left")
         return truth.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
 
+    def _cheapest_meeting(self, queries: DataFrame, hashing: Hashing | None) -> _Meeting:
+        asked = queries.count()
+        busy = min(shuffle_tasks(queries.sparkSession), self._count // _SMALLEST_SHARD)
+        shards = max(math.ceil(self._count / self._rows_per_task), busy, 1)
+        blocks = max(math.ceil(asked / self._rows_per_task), 1)
+        as_one = {"bucket": F.lit(0), "shards": F.lit(shards), "blocks": F.lit(blocks)}
+        sides = [rows.withColumns(as_one) for rows in (self._vectors, queries)]
+        everywhere = _Meeting(*sides, self._count * blocks + asked * shards, hashing)
+        if not hashing:
+            return everywhere
+        if everywhere.rows_shuffled <= self._count * hashing.tables + asked * hashing.probes:
+            return everywhere
+        in_buckets = _meeting_in_buckets(self._vectors, queries, hashing, self._rows_per_task)
+        return min(everywhere, in_buckets, key=lambda meeting: meeting.rows_shuffled)
+
     def _nearest(self, queries: DataFrame, k: int, hashing: Hashing | None) -> DataFrame:
         if k < 1:
             raise ValueError("Ask for at least one neighbour.")
         prepare_workers(queries.sparkSession)
-        busy = min(shuffle_tasks(queries.sparkSession), self._count // _SMALLEST_SHARD)
-        parts = {
-            "shard": max(math.ceil(self._count / self._rows_per_task), busy, 1),
-            "block": max(math.ceil(queries.count() / self._rows_per_task), 1),
-        }
-
-        def dealt(rows: DataFrame, one: str, each: str):
-            own = F.pmod(F.xxhash64("vec_id"), parts[one]).cast("int").alias(one)
-            all_others = F.explode(F.sequence(F.lit(0), F.lit(parts[each] - 1))).alias(each)
-            return rows.select("*", own, all_others).groupBy("length", "shard", "block")
-
-        def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-            return _search_shard(shard, block, k, hashing)
-
-        queries = queries.toDF(*queries.columns)
-        tiles = dealt(self._vectors, "shard", "block").cogroup(dealt(queries, "block", "shard"))
+        found = self._cheapest_meeting(queries, hashing).best_of_each_tile(k)
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        ranked = tiles.applyInArrow(search, _FOUND).select(
-            "query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score"
-        )
-        return ranked.where(F.col("rank") <= k)
+        # A neighbour that several tables find has the same dense rank each time.
+        rank = F.dense_rank().over(nearest_first)
+        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
+        return ranked.where(F.col("rank") <= k).distinct()

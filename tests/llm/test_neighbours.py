@@ -1,6 +1,7 @@
 """Approximate nearest neighbours, against comparing every pair."""
 
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from shopmart.llm.multiprobe import Hashing, HashTables, tune
 from shopmart.llm.neighbours import VectorIndex
 from tests.comparing import assert_rows
+from tests.inspecting import rows_shuffled
 from tests.llm.brute_force import with_clutter
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -49,6 +51,26 @@ def test_recall_holds_over_many_shards_and_blocks(spark, monkeypatch):
     assert index.measure_recall(queries) == pytest.approx(recall)
 
 
+def test_many_queries_meet_the_same_candidates_in_their_buckets(spark, monkeypatch):
+    draw, hashing = np.random.default_rng(2), Hashing(tables=2, width=1.5, probes=4)
+    vectors = np.tile(draw.normal(size=(100, 16)), (30, 1)) + draw.normal(0, 0.02, (3000, 16))
+    vectors[1::3] = vectors[1]
+    rows = [*enumerate(vectors.tolist()), (-1, [1.0, 2.0]), (-2, [2.0, 1.0]), (-3, None)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    monkeypatch.setattr("shopmart.llm.neighbours.NUMBERS_PER_TASK", 8000)
+    index, found = VectorIndex(table), []
+
+    def search():
+        found.append(index.search(table, hashing=hashing))
+        return found[-1]
+
+    in_buckets, never = rows_shuffled(spark, search), SimpleNamespace(rows_shuffled=math.inf)
+    monkeypatch.setattr("shopmart.llm.neighbours._meeting_in_buckets", lambda *_: never)
+    everywhere = rows_shuffled(spark, search)
+    assert in_buckets < 0.75 * everywhere
+    assert sorted(found[0].collect()) == sorted(found[1].collect())
+
+
 def test_odd_vectors_take_no_part_and_short_lists_are_complete(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [1e300, 0.0]), (2, [2.0, 0.0]), (4, [-1.0, 0.0])]
     rows += [(5, None), (6, []), (7, [0.0, -0.0]), (8, [1.0, None]), (9, [math.nan, 1.0])]
