@@ -30,6 +30,10 @@ _FEWEST_PER_BUCKET = 20_000
 # A slice is split this many ways at most. With more buckets, parcels are regrouped on the way.
 FAN_OUT = 4096
 
+# Takes the buckets and the columns of some records, and notes in the columns what these alone
+# decide. Gives the positions of the records that may now go to any bucket, and keys to spread them.
+Settle = Callable[..., tuple[np.ndarray, np.ndarray]]
+
 
 def bucket_count(spark: SparkSession, records: int) -> int:
     """Enough buckets to bound their size, and to give all tasks the same number of them."""
@@ -69,27 +73,41 @@ class Buckets:
         return pa.record_batch([addresses, pa.array(parcels, pa.binary())], ["route", "records"])
 
     def apply(
-        self, parcels: DataFrame, compute: Callable[..., pa.RecordBatch], schema: str
+        self,
+        parcels: DataFrame,
+        compute: Callable[..., pa.RecordBatch],
+        schema: str,
+        settle: Settle | None = None,
     ) -> DataFrame:
-        """Call ``compute`` with the columns of all records of each bucket, in no fixed order."""
+        """Call ``compute`` with the columns of all records of each bucket, in no fixed order.
+
+        Where parcels are regrouped on the way, ``settle`` thins out a key that most slices send.
+        """
         routes = self.fan_out
         while routes < self.count:
             lane = F.pmod(F.xxhash64("records"), math.ceil(self.count / routes))
             routes *= self.fan_out
             groups = parcels.withColumn("lane", lane).groupBy("route", "lane")
-            regroup = _on_records([*self.fields, "i4"], partial(self._repack, routes))
+            regroup = _on_records([*self.fields, "i4"], partial(self._repack, routes, settle))
             parcels = groups.applyInArrow(regroup, PARCELS)
         tasks = min(self.count, shuffle_tasks(parcels.sparkSession))
         groups = parcels.repartitionById(tasks, "route").groupBy("route")
         return groups.applyInArrow(_on_records(self.fields, compute), schema)
 
-    def _repack(self, routes: int, *columns: np.ndarray) -> pa.RecordBatch:
-        return self.pack(columns[-1], *columns[:-1], routes=routes)
+    def _repack(self, routes: int, settle: Settle | None, *records: np.ndarray) -> pa.RecordBatch:
+        *columns, buckets = records
+        if settle:
+            # Settled records stay among the buckets of their route, so the fan-out holds.
+            (settled, keys), step = settle(buckets, *columns), routes // self.fan_out
+            reachable = np.arange(buckets[0] % step, self.count, step)
+            buckets[settled] = reachable[mix(keys) % np.uint64(len(reachable))]
+        return self.pack(buckets, *columns, routes=routes)
 
 
 def _unpack(parcels: pa.Table, fields: Sequence[str]) -> list[np.ndarray]:
     bounds = offsets_of([np.dtype(kind).itemsize for kind in fields])
-    contents = map(zstandard.ZstdDecompressor().decompress, parcels["records"].to_pylist())
+    # Sorted, a retried task packs the same bytes, which then take the same lane.
+    contents = map(zstandard.ZstdDecompressor().decompress, sorted(parcels["records"].to_pylist()))
     planes = np.hstack([np.frombuffer(each, np.uint8).reshape(bounds[-1], -1) for each in contents])
     return [
         np.stack(planes[low:high], axis=1).view(kind).ravel()

@@ -114,6 +114,17 @@ class _Search:
         return self.repeats.pack(self.repeats.of(doc_ids[found]), doc_ids[found], starts[found])
 
 
+def settle_repeats(buckets, keys, doc_ids, starts, known) -> tuple[np.ndarray, np.ndarray]:
+    """Mark as repeats all but the two earliest occurrences of a key, which go on to its bucket."""
+    rivals = np.flatnonzero(~known)
+    rivals = rivals[pd.Index(keys[rivals]).duplicated(keep=False)]
+    rivals = rivals[np.lexsort([column[rivals] for column in (starts, doc_ids, keys, buckets)])]
+    earlier, later = rivals[:-2], rivals[2:]
+    repeats = later[(keys[earlier] == keys[later]) & (buckets[earlier] == buckets[later])]
+    known[repeats] = True
+    return repeats, doc_ids[repeats]
+
+
 def _flat_spans(spans: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, the start and the end of every span."""
     rows = owners(pc.list_value_length(spans).fill_null(0).to_numpy())
@@ -185,7 +196,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
         rows = rows.sortWithinPartitions("doc_id")
         occurrences = map_slices(rows, "text", find, PARCELS, TEXT_PER_SLICE)
         match, merge = partial(search.match, spare_earliest), partial(_merge_spans, before, after)
-        repeats = search.occurrences.apply(occurrences, match, PARCELS)
+        repeats = search.occurrences.apply(occurrences, match, PARCELS, settle_repeats)
         spans = search.repeats.apply(repeats, merge, f"doc_id bigint, spans {_SPANS}")
         return texts.join(spans, "doc_id", "left")
 

@@ -1,10 +1,15 @@
 """Repeated passages, against a brute-force search. All texts are made up."""
 
 import random
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from shopmart.llm.substring_dedup import COVERS, remove_repeats
+from shopmart.llm.buckets import PARCELS, Buckets
+from shopmart.llm.substring_dedup import COVERS, remove_repeats, settle_repeats
+from shopmart.llm.tasks import prepare_workers
 from tests.comparing import assert_rows
 from tests.llm.brute_force import kept_words, prose, with_clutter, words_of
 
@@ -36,6 +41,35 @@ def test_exactly_the_repeated_windows_go(docs_of, monkeypatch, many_tasks, windo
         assert row.n_removed == sum(span.end - span.start for span in row.removed)
 
 
+def test_regrouping_on_the_way_to_the_buckets_changes_no_result(docs_of, monkeypatch):
+    monkeypatch.setattr("shopmart.llm.substring_dedup.Buckets", partial(Buckets, fan_out=2))
+    monkeypatch.setattr("shopmart.llm.substring_dedup.bucket_count", lambda *_: 3)
+    monkeypatch.setattr("shopmart.llm.substring_dedup.TEXT_PER_SLICE", 1)
+    texts = {n: " ".join([*prose(n, n % 17), *prose(1000 + n % 4, 20 + n % 3)]) for n in range(200)}
+    rows = remove_repeats(docs_of(texts.items())).collect()
+    assert {row.doc_id: words_of(row.text) for row in rows} == kept_words(texts, 20)
+
+
+def test_a_key_that_every_slice_sends_does_not_crowd_its_bucket(spark):
+    buckets = Buckets(36, ["u8", "i8", "i4", "?"], fan_out=6)
+
+    def send(batches):
+        for ids in (batch["id"].to_numpy() for batch in batches):
+            zero = np.zeros(1, int)
+            yield from (buckets.pack(zero, zero, doc_id, zero, zero) for doc_id in ids[:, None])
+
+    def tally(keys, doc_ids, starts, known):
+        undecided = pa.array([sorted(doc_ids[~known].tolist())], pa.list_(pa.int64()))
+        return pa.record_batch({"records": [len(keys)], "undecided": undecided})
+
+    prepare_workers(spark)
+    parcels = spark.range(0, 1200, 1, 4).mapInArrow(send, PARCELS)
+    schema = "records long, undecided array<long>"
+    sizes, undecided = zip(*buckets.apply(parcels, tally, schema, settle_repeats).collect())
+    assert sum(sizes) == 1200 and max(sizes) < 300
+    assert [doc_ids[:2] for doc_ids in undecided if doc_ids] == [[0, 1]]
+
+
 def test_what_is_left_keeps_its_layout_and_its_other_columns(docs_of):
     rows = [(1, " a b\tc\n"), (1, " a b\tc\n"), (2, "x\na  b c y\n"), (3, "z\n\na b c\n")]
     rows += [(4, "A b c"), (5, " a b c "), (6, None), (None, "x a b")]
