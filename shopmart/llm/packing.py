@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shopmart.llm.corpus import one_per_id
 from shopmart.llm.tasks import prepare_workers
-from shopmart.scratch import materialize
+from shopmart.scratch import materialize, set_aside
 
 # Each shard leaves about one bin partly empty, which is under a thousandth of its bins.
 PIECES_PER_SHARD = 4096
@@ -114,3 +114,22 @@ def pack_sequences(docs: DataFrame, capacity: int = 2048, per_source: int = 2) -
     prepare_workers(docs.sparkSession)
     dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece"), shards))
     return dealt.groupBy("shard").applyInPandas(pack_shard, _PLACED)
+
+
+def fill_sequences(docs: DataFrame, capacity: int = 2048, per_source: int = 2) -> DataFrame:
+    """Like :func:`pack_sequences`, for documents that bring their ``ids`` instead of a length.
+
+    Gives each ``bin_id`` with its ``ids``, unpadded, and with the ``doc_ids`` and ``offsets`` of
+    its pieces, from which a trainer masks attention. A document without ids is in no sequence.
+    """
+    docs = set_aside(docs.select("doc_id", "source", "cluster", "ids"), "token-ids")
+    docs = one_per_id(docs, content="ids").where(F.size("ids") > 0)
+    places = pack_sequences(docs.withColumn("n_tokens", F.size("ids")), capacity, per_source)
+    # Cutting before the join keeps a long document from being shuffled once for each piece.
+    starts = F.sequence(F.lit(1), F.size("ids"), F.lit(capacity))
+    cut = F.transform(starts, lambda start: F.slice("ids", start, capacity))
+    pieces = docs.select("doc_id", F.posexplode(cut).alias("piece", "ids"))
+    held = F.sort_array(F.collect_list(F.struct("bin_offset", "doc_id", "ids"))).alias("held")
+    bins = pieces.join(places, ["doc_id", "piece"]).groupBy("bin_id").agg(held)
+    sequences = bins.select("bin_id", F.flatten("held.ids"), "held.doc_id", "held.bin_offset")
+    return sequences.toDF("bin_id", "ids", "doc_ids", "offsets")

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shopmart.llm.packing import best_fit, pack_sequences
+from shopmart.llm.packing import best_fit, fill_sequences, pack_sequences
 from tests.comparing import assert_rows
 from tests.llm.brute_force import with_clutter
 
@@ -64,3 +64,16 @@ def test_odd_rows_have_their_defined_places(spark):
     assert_rows(pack_sequences(docs, capacity=10, per_source=1), expected)
     assert_rows(pack_sequences(docs.where("doc_id = 4")), expected[-1:])
     assert pack_sequences(docs.limit(0)).collect() == []
+
+
+def test_sequences_hold_the_ids_of_their_pieces(spark):
+    rows = [(1, [1, 2, 3, 4, 5, 6], "a", 1), (2, [7, 8], "b", 1), (3, [9], "c", None)]
+    rows += [rows[-1], (4, [], "a", 2), (5, None, None, None), (None, [10], "a", 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, ids array<int>, source string, cluster long")
+    docs = with_clutter(docs, "n_tokens", "held", "piece")
+    assert sorted(fill_sequences(docs, capacity=4).collect()) == [
+        (0, [1, 2, 3, 4], [1], [0]),
+        (1, [5, 6, 9], [1, 3], [0, 2]),
+        (2, [7, 8], [2], [0]),
+    ]
+    assert fill_sequences(docs.limit(0)).collect() == []
