@@ -10,7 +10,7 @@ from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.llm.arrays import offsets_of, to_strings
@@ -19,10 +19,12 @@ from shopmart.llm.html_blocks import split_page
 from shopmart.llm.html_features import FEATURES, leaf_vectors, markup_labels
 from shopmart.llm.html_layouts import rearranged_page
 from shopmart.llm.lstm import BiLstm
+from shopmart.llm.model_files import load_arrays, save_arrays
 from shopmart.llm.tasks import replace_column
 
 # Larger pages are not trained on, which bounds the sample's memory and the time of each update.
 _LARGEST_EXAMPLE_BYTES, _LONGEST_EXAMPLE_BLOCKS = 200_000, 400
+_FILE_NAME = "block-labeller"
 _OUTPUTS = "text string, n_blocks int, n_kept int"
 
 
@@ -55,6 +57,17 @@ class BlockLabeller:
             network.fit(np.split(leaf_vectors(shown), borders), labels, updates)
         return cls(network)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the labeller, so that later crawls are extracted alike."""
+        save_arrays(spark, folder, _FILE_NAME, self.network.weights)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "BlockLabeller":
+        """The labeller that was saved to a folder."""
+        network = BiLstm(FEATURES)
+        network.weights = load_arrays(spark, folder, _FILE_NAME)
+        return cls(network)
+
     def extract(self, pages: DataFrame) -> DataFrame:
         """Replace ``html`` by its main ``text``, its ``n_blocks`` and how many were kept.
 

@@ -7,18 +7,19 @@ features come from the lexicon of the others.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.llm.arrays import to_lists
-from shopmart.llm.boosting import CalibratedTrees
+from shopmart.llm.boosting import CalibratedTrees, Trees
 from shopmart.llm.buckets import TEXT_PER_SLICE
 from shopmart.llm.corpus import bounded_sample, texts_by_id
+from shopmart.llm.model_files import load_arrays, save_arrays
 from shopmart.llm.tasks import map_slices, replace_column
 from shopmart.llm.toxicity_features import Reading
 from shopmart.llm.words import mix
@@ -29,6 +30,7 @@ FOLDS = 5
 # A term is toxic if so many different toxic texts hold it, and that many for each clean one.
 _FEWEST_TEXTS, _TOXIC_PER_CLEAN = 2, 3
 _MOST_TERMS = 50_000
+_FILE_NAME = "toxicity"
 
 
 def _folds(examples: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -128,6 +130,24 @@ class ToxicityModel:
         lexicons = _learn_lexicons(examples)
         return cls(lexicons[-1], CalibratedTrees.fit(*_training_rows(examples, lexicons)))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model, so that it can score corpora that have no labels."""
+        arrays = {}
+        if self.trees is not None:
+            arrays = asdict(self.trees.trees)
+            arrays |= {"terms": self.lexicon.index.to_numpy(), "texts": self.lexicon.to_numpy()}
+            arrays |= {"margins": self.trees.margins, "chances": self.trees.chances}
+        save_arrays(spark, folder, _FILE_NAME, arrays)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        """The model that was saved to a folder."""
+        if not (arrays := load_arrays(spark, folder, _FILE_NAME)):
+            return cls()
+        lexicon = pd.Series(arrays.pop("texts"), arrays.pop("terms"))
+        curve = arrays.pop("margins"), arrays.pop("chances")
+        return cls(lexicon, CalibratedTrees(Trees(float(arrays.pop("base")), **arrays), *curve))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Replace ``text`` by its ``score``, the probability that it is toxic.
 

@@ -110,6 +110,15 @@ def test_every_row_gives_its_whole_article(spark, labeller):
     assert [row.text == text for row, (_, text) in zip(found, cases)] == [True] * len(cases)
 
 
+def test_a_saved_labeller_extracts_alike_and_is_never_replaced(spark, labeller, tmp_path):
+    labeller.save(spark, str(tmp_path))
+    pages = spark.createDataFrame([(html,) for html in LAYOUTS], "html string")
+    found = BlockLabeller.load(spark, str(tmp_path)).extract(pages).collect()
+    assert [row.text for row in found] == [STORY_TEXT] * len(LAYOUTS)
+    with pytest.raises(FileExistsError):
+        labeller.save(spark, str(tmp_path))
+
+
 def test_an_empty_table_can_be_trained_on_and_stays_empty(spark):
     pages = spark.createDataFrame([], "html string")
     assert BlockLabeller.fit(pages, layouts=10, updates=2).extract(pages).collect() == []

@@ -75,3 +75,14 @@ def test_without_toxic_examples_nothing_is_toxic(spark, docs_of, labels):
     docs = docs_of([(1, "you idiot"), (2, None)])
     model = ToxicityModel.fit(docs, spark.createDataFrame(labels, LABELS))
     assert all(row.score < 0.01 for row in model.score(docs).collect())
+
+
+@pytest.mark.parametrize("labelled", [0, 60])
+def test_a_saved_model_scores_alike(spark, docs_of, tmp_path, labelled):
+    docs = docs_of((n, " ".join(prose(n, 30) + ["grumblewort"] * (n % 2))) for n in range(80))
+    labels = spark.createDataFrame([(n, n % 2) for n in range(labelled)], LABELS)
+    model = ToxicityModel.fit(docs, labels)
+    model.save(spark, str(tmp_path))
+    scores = ToxicityModel.load(spark, str(tmp_path)).score(docs).collect()
+    assert scores == model.score(docs).collect()
+    assert sum(row.score >= 0.5 for row in scores) == (40 if labelled else 0)
