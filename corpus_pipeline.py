@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Toxic documents go, then exact copies, then near copies, then repeated passages, and what is left
-is packed. Each stage takes the documents that the one before kept, and its result is written to
-the cluster's shared folder, so that a lost executor never makes an earlier stage run again.
+is packed. Each stage takes the documents that the one before kept, and its result is stored as
+a table, so that neither a lost executor nor a stopped run makes an earlier stage run again.
 
 Stages before the last return the columns that they were given, whatever their names. A null text
 counts as an empty one, and nulls in other columns are passed on. A row without a ``doc_id`` goes,
@@ -19,7 +19,9 @@ from shopmart.llm.queries import TOXIC_FROM, pack_documents
 from shopmart.llm.substring_dedup import remove_repeats
 from shopmart.llm.toxicity import ToxicityModel
 from shopmart.operators.joins import as_lookup
-from shopmart.scratch import set_aside
+from shopmart.sources.files import fingerprint
+from shopmart.sources.tables import extract_path
+from shopmart.sources.warehouse import Warehouse
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -74,9 +76,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, and return what the last one gives."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = set_aside(stage(spark, docs, sf_dir), f"corpus-{name}")
+def run(spark: SparkSession, sf_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``, and return what the last one gives.
+
+    Each result is published in ``warehouse_dir`` under its stage's name, so ``substring_dedup``
+    holds the cleaned texts. Unless the documents or the labels have changed, another run goes on
+    after the last stage that was published.
+    """
+    warehouse, docs = Warehouse(spark, warehouse_dir), read_corpus(spark, sf_dir, "documents")
+    stamp = fingerprint(spark, [extract_path(sf_dir, name) for name in ("documents", "labels")])
+    is_resumed = warehouse.progress.get("corpus_stamp") == stamp
+    done = warehouse.progress["corpus_stages"] if is_resumed else 0
+    for number, (name, stage) in enumerate(STAGES, 1):
+        if number > done:
+            warehouse.replace(name, stage(spark, docs, sf_dir))
+            warehouse.publish(corpus_stamp=stamp, corpus_stages=number)
+        docs = warehouse.read(name)
     return docs
