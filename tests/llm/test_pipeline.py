@@ -5,6 +5,7 @@ import pytest
 from corpus_pipeline import STAGES, run
 from shopmart.llm.corpus import SCHEMAS
 from shopmart.scratch import set_aside
+from shopmart.sources.warehouse import Warehouse
 from tests.llm.brute_force import prose, with_clutter
 
 CLEAN = {n: " ".join(prose(n, 120)) for n in range(60)}
@@ -53,6 +54,34 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus):
     assert sorted(run(spark, corpus).collect()) == sorted(packed)
 
 
+def test_a_stopped_run_resumes_and_new_documents_start_it_anew(
+    spark, tmp_path, warehouse_dir, monkeypatch
+):
+    calls = []
+
+    def without(doc_id: int):
+        def stage(spark, docs, sf_dir):
+            calls.append(doc_id)
+            if calls == [1, 2]:
+                raise InterruptedError
+            return docs.where(f"doc_id != {doc_id}")
+
+        return f"without_{doc_id}", stage
+
+    def left_after(*doc_ids: int) -> list[int]:
+        for name in ("documents", "labels") if doc_ids else ():
+            rows = spark.createDataFrame([(n,) for n in doc_ids], "doc_id long")
+            rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+        return sorted(row.doc_id for row in run(spark, str(tmp_path), warehouse_dir).collect())
+
+    monkeypatch.setattr("corpus_pipeline.STAGES", [without(1), without(2)])
+    with pytest.raises(InterruptedError):
+        left_after(1, 2, 3)
+    assert left_after() == left_after() == [3] and calls == [1, 2, 2]
+    assert left_after(4) == [3, 4] and calls == [1, 2, 2, 1, 2]
+    assert Warehouse(spark, warehouse_dir).read("without_1").count() == 3
+
+
 @pytest.mark.parametrize(("name", "stage"), STAGES)
 def test_an_empty_table_stays_empty(spark, corpus, name, stage):
     docs = spark.read.parquet(f"{corpus}/documents.parquet").where("doc_id < 0")
