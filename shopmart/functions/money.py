@@ -1,7 +1,5 @@
 """Exact money. Amounts stay decimal through every sum and become doubles only for display."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,19 +9,6 @@ AMOUNT = "decimal(18,2)"
 RATE = "decimal(4,2)"
 
 
-def to_two_decimals(double: ColumnOrName, decimal_type: str) -> Column:
-    """A double rounded half up to two decimals; null if it is not finite or too large.
-
-    Spark casts a double by way of its text, which is slow. Nearly all amounts are whole hundredths
-    of up to 15 digits, which a double tells apart, and those get the same result by arithmetic.
-    """
-    double = as_column(double)
-    hundredths = F.rint(double * 100)
-    is_whole = (F.abs(hundredths) < 1e15) & (hundredths / 100 == double)
-    scaled = hundredths.cast("long").cast("decimal(15)") * Decimal("0.01")
-    return F.when(is_whole, scaled.try_cast(decimal_type)).otherwise(double.try_cast(decimal_type))
-
-
 def rate_or_zero(rate: ColumnOrName) -> Column:
     """A discount or tax rate, where a missing rate means that none applies."""
     return F.coalesce(rate, F.lit(0).cast(RATE))

@@ -2,14 +2,12 @@
 
 import csv
 import io
-import math
 import random
 from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from shopmart.functions.money import AMOUNT, RATE, to_two_decimals
 from shopmart.functions.records import csv_fields, json_member_texts, json_string_member
 from shopmart.functions.text import parse_time
 from shopmart.sources.feeds import parse_json_orders
@@ -96,15 +94,3 @@ def test_an_order_has_no_objects_or_lists_in_its_texts(spark):
         json_lines(spark, *nested, *flat).select("order_no", "corrupt_record"),
         [*((None, text) for text in nested), ("1.50", None), ("[1]", None), (None, None)],
     )
-
-
-def test_doubles_become_the_decimals_that_a_cast_gives(spark):
-    draw = random.Random(0)
-    doubles = [None, math.nan, math.inf, -math.inf, 1e308, -0.0, 1.005, -2.675, 99.99, 99.995, 1e2]
-    for digits in range(1, 21):
-        doubles += [draw.randrange(-(10**digits), 10**digits) / d for d in (100, 1000) * 200]
-    table = frame(spark, "value double", [(value,) for value in doubles])
-    for kind in (AMOUNT, RATE):
-        ours = table.select(to_two_decimals("value", kind).alias("value"))
-        plain = table.select(F.col("value").try_cast(kind).alias("value"))
-        assert ours.dtypes == plain.dtypes and ours.collect() == plain.collect()
