@@ -2,4 +2,6 @@
 
 All of them assume that a single key may hold a third of the rows. They aggregate before they
 shuffle, and open a window only over a group that the calendar or a chunk size keeps small.
+Given a large ``row_count``, some shuffle first, by keys as fine as a product and a day, so that
+the number of tasks can follow the input.
 """

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shopmart.concurrency import shuffle_tasks
 from shopmart.functions import ColumnOrName
 from shopmart.operators.joins import fits_broadcast
+from shopmart.operators.partitioning import TASK_ROWS, spread
 
 MIN_ROWS_PER_SALT = 10_000
 _BUCKETS = 4096
@@ -26,37 +27,44 @@ def _bucket_of(key: str) -> Column:
 
 
 def has_hot_key(rows: DataFrame, key: str) -> bool:
-    """Whether some key has rows enough to be worth splitting, and to add a quarter to a task."""
+    """Whether some key is worth splitting, as it would fill a task or add a quarter to one."""
     size = F.col("count")
     buckets = rows.groupBy(_bucket_of(key)).count()
     # A hot key shows as the amount by which its bucket stands out from the emptiest one.
     emptiest = F.when(F.count("*") == _BUCKETS, F.min(size)).otherwise(0)
     task_load = F.sum(size) / shuffle_tasks(rows.sparkSession)
-    bearable = F.greatest(task_load / 4, F.lit(MIN_ROWS_PER_SALT))
+    bearable = F.greatest(F.least(task_load / 4, F.lit(TASK_ROWS)), F.lit(MIN_ROWS_PER_SALT))
     return bool(buckets.agg(F.max(size) - emptiest > bearable).first()[0])
 
 
-def _salts_of_hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[str, dict[int, int]]:
-    """Per key, the hash buckets that need more than one salt, and how many each needs."""
+def _count_and_salts(rows: DataFrame, keys: Sequence[str]) -> tuple[int, dict[str, dict[int, int]]]:
+    """The number of rows and, per key, the salts of each hash bucket that needs more than one."""
     hashed = rows.select(F.posexplode(F.array(*map(_bucket_of, keys))).alias("position", "bucket"))
     sizes = hashed.groupBy("position", "bucket").count().collect()
-    mean_size = sum(size for _, _, size in sizes) / (len(keys) * _BUCKETS)
+    row_count = sum(size for _, _, size in sizes) // len(keys)
+    mean_size = row_count / _BUCKETS
     rows_per_salt = max(_BUCKETS_PER_SALT * mean_size, MIN_ROWS_PER_SALT)
     salts = {key: {} for key in keys}
     for position, bucket, size in sizes:
         if size > rows_per_salt:
             salts[keys[position]][bucket] = math.ceil(size / rows_per_salt)
-    return salts
+    return row_count, salts
 
 
 def _salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str, row_no: Column, hot: Mapping[int, int]
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str,
+    row_no: Column,
+    hot: Mapping[int, int],
+    row_count: int | None = None,
 ) -> DataFrame:
     if not hot:
-        return rows.join(lookup, key, how)
+        return spread(rows, [key], row_count).join(lookup, key, how)
     by_bucket = F.create_map(*map(F.lit, chain.from_iterable(hot.items())))
     salts = F.coalesce(by_bucket[_bucket_of(key)], F.lit(1))
-    salted = rows.withColumn("_salt", F.pmod(row_no, salts))
+    salted = spread(rows.withColumn("_salt", F.pmod(row_no, salts)), [key, "_salt"], row_count)
     # Equal keys of different types would hash to different buckets.
     lookup = lookup.withColumn(key, F.col(key).cast(rows.schema[key].dataType))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -69,7 +77,8 @@ def salted_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame], row_no: st
     ``row_no`` must tell copies apart and stay the same when a task is retried, as the position
     in a file does. ``rows`` is read twice, the first time for its keys only.
     """
-    for key, hot in _salts_of_hot_buckets(rows, list(lookups)).items():
+    _, salts = _count_and_salts(rows, list(lookups))
+    for key, hot in salts.items():
         rows = _salted_join(rows, lookups[key], key, "left", F.col(row_no), hot)
     return rows
 
@@ -87,8 +96,8 @@ def salted_join(
     ``salt_by`` should differ between the rows of a key. Hot keys are found in one more pass over
     ``rows``, or over ``keys_like``, a table with much the same keys that is cheaper to read.
     """
-    hot = _salts_of_hot_buckets(rows if keys_like is None else keys_like, [key])[key]
-    return _salted_join(rows, lookup, key, how, F.xxhash64(salt_by), hot)
+    row_count, salts = _count_and_salts(rows if keys_like is None else keys_like, [key])
+    return _salted_join(rows, lookup, key, how, F.xxhash64(salt_by), salts[key], row_count)
 
 
 def join_lookup(

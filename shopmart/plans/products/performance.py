@@ -85,7 +85,7 @@ def sales_by_tag(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     shop = Shop(spark, source_dir)
     tags = F.array_distinct(F.array_compact("tags")).alias("tags")
-    sales = shop.lines_with_product(shop.sales(), tags)
+    sales = shop.spread_by_order(shop.lines_with_product(shop.sales(), tags))
     share = F.col("net_amount") / F.greatest(F.size("tags"), F.lit(1))
     tagged = sales.withColumn("share", share).withColumn("tag", F.explode_outer("tags"))
     return tagged.groupBy("order_year", "tag").agg(

@@ -16,6 +16,7 @@ from shopmart.functions import ColumnOrName
 from shopmart.functions.dates import day_of, month_of
 from shopmart.functions.money import net_amount
 from shopmart.operators.joins import prune_by_keys
+from shopmart.operators.partitioning import spread, tasks_for
 from shopmart.operators.skew import has_hot_key, join_lookup, salted_join, salted_lookups
 from shopmart.sources.files import fingerprint
 from shopmart.sources.tables import extract_path, read_table, with_row_no
@@ -32,8 +33,9 @@ ORDER_COLUMNS = (
 )
 SALES_SOURCES = ("order_lines", "shop_orders")
 PREPARED_LINES, PREPARED_ORDERS = "prepared_lines", "prepared_orders"
-# By delivery of order lines. It only chooses between two plans, so it can never change a result.
-_has_huge_order: dict[int, bool] = {}
+# By delivery of an extract. They only choose between plans, so they can never change a result.
+_row_counts: dict[int, int] = {}
+_hot_keys: dict[int, bool] = {}
 
 
 def with_order_dates(df: DataFrame) -> DataFrame:
@@ -99,13 +101,38 @@ class Shop:
     def _headers(self) -> DataFrame:
         return self.orders().select("order_id", *ORDER_COLUMNS, "order_year")
 
+    def row_count(self, name: str) -> int:
+        """The rows of an extract, repeats included. Each delivery is counted once."""
+        rows = self.table(name)
+        delivery = hash(frozenset(rows.inputFiles()))
+        if delivery not in _row_counts:
+            _row_counts[delivery] = rows.count()
+        return _row_counts[delivery]
+
+    def _has_hot_key(self, name: str, key: str) -> bool:
+        rows = self.table(name)
+        delivery = hash((frozenset(rows.inputFiles()), key, shuffle_tasks(self.spark)))
+        if delivery not in _hot_keys:
+            _hot_keys[delivery] = has_hot_key(rows, key)
+        return _hot_keys[delivery]
+
+    def spread_extract(self, rows: DataFrame, name: str, key: str) -> DataFrame:
+        """Spread rows of the extract ``name`` by ``key`` over tasks of bounded size.
+
+        If a key is hot they are left to Spark, whose aggregates shrink it before the shuffle.
+        """
+        row_count = self.row_count(name)
+        if not tasks_for(self.spark, row_count) or self._has_hot_key(name, key):
+            return rows
+        return spread(rows, [key], row_count)
+
+    def spread_by_order(self, lines: DataFrame) -> DataFrame:
+        """Bring each order's lines together in tasks of bounded size, unless an order is huge."""
+        return self.spread_extract(lines, "order_lines", "order_id")
+
     def has_huge_order(self) -> bool:
         """Whether an order has too many lines for one task. Each delivery is looked at once."""
-        lines = self.table("order_lines")
-        delivery = hash((frozenset(lines.inputFiles()), shuffle_tasks(self.spark)))
-        if delivery not in _has_huge_order:
-            _has_huge_order[delivery] = has_hot_key(lines, "order_id")
-        return _has_huge_order[delivery]
+        return self._has_hot_key("order_lines", "order_id")
 
     def join_by_order(self, lines: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
         """Join lines to a table with a row per order, spreading a huge order over many tasks."""
@@ -124,7 +151,10 @@ class Shop:
 
     def _distinct_lines(self, rows: DataFrame, by_order: bool) -> DataFrame:
         if by_order and not self.has_huge_order():
-            rows = rows.repartition("order_id")
+            tasks = tasks_for(self.spark, self.row_count("order_lines"))
+            rows = rows.repartition(tasks, "order_id") if tasks else rows.repartition("order_id")
+        else:
+            rows = self.spread_extract(rows, "order_lines", "line_id")
         return with_net_amount(rows.dropDuplicates(["order_id", "line_id"]))
 
     def lines(self, by_order: bool = False) -> DataFrame:
