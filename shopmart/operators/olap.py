@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shopmart.functions import ColumnOrName
 from shopmart.functions.money import ratio, total
 from shopmart.operators.joins import group_totals, join_null_safe
+from shopmart.operators.partitioning import spread
 from shopmart.operators.quality import deduplicate
 from shopmart.scratch import materialize
 
@@ -51,13 +52,17 @@ def crosstab(
     return df.groupBy(*rows).agg(*cells)
 
 
-def drill_across(facts: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
+def drill_across(
+    facts: Sequence[DataFrame], by: Sequence[str], row_count: int | None = None
+) -> DataFrame:
     """Total several facts side by side at the grain ``by``; a fact without rows there gives 0.
 
     Each fact holds ``by`` and additive measures of its own. The facts are stacked rather than
-    joined, so no row is counted twice and null keys meet.
+    joined, so no row is counted twice and null keys meet. Where the grain is so fine that its
+    groups grow with the facts, their ``row_count`` keeps the tasks of bounded size.
     """
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), facts)
+    stacked = spread(stacked, by, row_count)
     measures = [total(name).alias(name) for name in stacked.columns if name not in by]
     return stacked.groupBy(*by).agg(*measures)
 

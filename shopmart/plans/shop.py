@@ -200,7 +200,8 @@ class Shop:
 
     def events(self, *columns: ColumnOrName) -> DataFrame:
         """Each event once, with ``event_id`` and the given columns."""
-        return self.table("shop_events").select("event_id", *columns).distinct()
+        rows = self.table("shop_events").select("event_id", *columns)
+        return self.spread_extract(rows, "shop_events", "event_id").distinct()
 
     def with_product(self, df: DataFrame, *columns: ColumnOrName) -> DataFrame:
         """Add columns of the product to totals per product; null if it is missing or unknown."""

@@ -90,7 +90,8 @@ def drill_across(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("quantity").alias("units"),
         F.col("net_amount").alias("net_sales"),
     )
-    both = olap.drill_across([traffic, sales], ["month_start", "product_id"])
+    row_count = shop.row_count("shop_events") + shop.row_count("order_lines")
+    both = olap.drill_across([traffic, sales], ["month_start", "product_id"], row_count)
     return both.withColumns({**as_doubles("net_sales"), "units_per_view": ratio("units", "views")})
 
 
