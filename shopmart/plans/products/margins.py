@@ -19,11 +19,13 @@ def gross_margin(spark: SparkSession, source_dir: str) -> DataFrame:
     gets a null margin, rather than one that is too high.
     """
     shop = Shop(spark, source_dir)
-    daily = with_shipping_fees(shop, shop.sales()).groupBy("product_id", "order_date")
+    key = ["product_id", "order_date"]
+    daily = shop.spread_lines(with_shipping_fees(shop, shop.sales()), *key).groupBy(key)
     daily = daily.agg(
         F.count("*").alias("lines"),
         *[F.sum(name).alias(name) for name in ("quantity", "net_amount", "allocated_fee")],
     )
+    daily = shop.spread_lines(daily, "product_id")
     costs = shop.table("product_costs").dropna(subset="unit_cost")
     costed = lookup_overlapping(daily, costs, "product_id", "order_date", sequence="cost_id")
     unit_cost = F.col("span.unit_cost")

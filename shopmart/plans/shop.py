@@ -130,6 +130,10 @@ class Shop:
         """Bring each order's lines together in tasks of bounded size, unless an order is huge."""
         return self.spread_extract(lines, "order_lines", "order_id")
 
+    def spread_lines(self, lines: DataFrame, *keys: str) -> DataFrame:
+        """Spread lines, or totals of them, over tasks of bounded size by keys that are not hot."""
+        return spread(lines, keys, self.row_count("order_lines"))
+
     def has_huge_order(self) -> bool:
         """Whether an order has too many lines for one task. Each delivery is looked at once."""
         return self._has_hot_key("order_lines", "order_id")
