@@ -50,6 +50,7 @@ def test_tasks_grow_in_number_with_the_rows(spark, configure):
         ("sales_by_tag", "medium_sample"),
         ("drill_across", "medium_sample"),
         ("gross_margin", "medium_sample"),
+        ("predict_returns", "few_groups"),
     ],
 )
 def test_no_task_holds_a_fixed_share_of_the_lines(spark, request, small_tasks, name, shop):
