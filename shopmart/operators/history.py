@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopmart.operators.partitioning import spread
 from shopmart.operators.quality import deduplicate
 
 
@@ -105,17 +106,24 @@ def compress_snapshots(
 
 
 def lookup_as_of(
-    fact: DataFrame, history: DataFrame, keys: Sequence[str], day: str, attributes: Sequence[str]
+    fact: DataFrame,
+    history: DataFrame,
+    keys: Sequence[str],
+    day: str,
+    attributes: Sequence[str],
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add the attributes of the version in force on the fact's day; null if there is none.
 
     A range join would compare each of a hot key's rows with each of its versions. Instead, the
     version is found once per key and day, and then joined on equality. ``fact`` is read twice.
+    If it has few rows per key and day, its ``row_count`` keeps the tasks of bounded size.
     """
     version = F.struct("valid_to", *attributes).alias("_version")
     versions = history.select(*keys, F.col("valid_from").alias(day), version)
+    fact = spread(fact, [*keys, day], row_count)
     wanted = fact.select(*keys, day).dropna().distinct()
-    timeline = versions.unionByName(wanted, allowMissingColumns=True)
+    timeline = spread(versions.unionByName(wanted, allowMissingColumns=True), keys, row_count)
     is_wanted = F.col("_version").isNull()
     so_far = Window.partitionBy(*keys).orderBy(day, is_wanted)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)

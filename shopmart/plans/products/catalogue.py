@@ -90,7 +90,8 @@ def diff_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def price_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each product's price and shelf state as validity intervals, with gaps while delisted."""
-    snapshots = Shop(spark, source_dir).table("price_snapshots")
+    shop = Shop(spark, source_dir)
+    snapshots = shop.spread_extract(shop.table("price_snapshots"), "price_snapshots", "product_id")
     return history.compress_snapshots(snapshots, ["product_id"], LISTING, "snapshot_on")
 
 

@@ -18,12 +18,14 @@ def price_realization(spark: SparkSession, source_dir: str) -> DataFrame:
     lines were priced below that value, and ``discounts`` what was then taken off them. Sales
     without a positive quantity or without a list price on their day take no part.
     """
-    sales = Shop(spark, source_dir).sales().where(F.col("quantity") > 0)
+    shop = Shop(spark, source_dir)
+    sales = shop.spread_lines(shop.sales().where(F.col("quantity") > 0), "product_id", "order_date")
     daily = sales.groupBy("product_id", "order_date").agg(
         *line_totals(), F.sum("gross_amount").alias("gross_sales")
     )
     listings = price_history(spark, source_dir)
-    listed = lookup_as_of(materialize(daily), listings, ["product_id"], "order_date", LISTING)
+    daily, row_count = materialize(daily), shop.row_count("order_lines")
+    listed = lookup_as_of(daily, listings, ["product_id"], "order_date", LISTING, row_count)
     at_list = F.sum(F.col("units") * F.col("list_price"))
     gross, net = F.sum("gross_sales"), F.sum("net_sales")
     return (
