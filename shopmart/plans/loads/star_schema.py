@@ -92,17 +92,19 @@ def _store_facts(shop: Shop, warehouse: Warehouse) -> None:
     """Write both facts, the quarantine, and the calendar that covers the facts' dates."""
     headers = materialize(_order_headers(shop))
     columns = [*_LINE_KEYS, "order_month", "channel", *_LINE_VALUES, "net_amount"]
+    line_count, order_count = shop.row_count("order_lines"), shop.row_count("shop_orders")
     rejected = warehouse.replace_with_accepted(
-        "fact_sales", _checked_lines(shop, headers), columns, "order_month"
+        "fact_sales", _checked_lines(shop, headers), columns, "order_month", line_count
     ).select("line_id", "order_id", "product_id", "order_month", *_LINE_VALUES, "failed_rules")
 
     sales = warehouse.read("fact_sales")
-    orders = headers.join(sales.groupBy("order_id").agg(*line_totals()), "order_id", "left")
+    totals = shop.spread_by_order(sales).groupBy("order_id").agg(*line_totals())
+    orders = headers.join(totals, "order_id", "left")
     orders = orders.fillna(0, ["line_count", "units", "net_sales"])
     days = shop.orders().select("order_date").union(sales.select("shipped_on"))
     run_together(
         shop.spark,
-        lambda: warehouse.replace("fact_orders", orders, "order_month"),
+        lambda: warehouse.replace("fact_orders", orders, "order_month", order_count),
         lambda: warehouse.replace("rejected_lines", rejected),
         lambda: warehouse.replace("dim_date", date_dimension(days, "order_date")),
     )

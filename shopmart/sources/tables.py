@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from shopmart.operators.partitioning import tasks_for
 from shopmart.sources.schemas import SCHEMAS
 
 CORRUPT_RECORD = "corrupt_record"
@@ -65,13 +66,20 @@ def literal_rows(
 
 
 def write_table(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    file_format: str = "parquet",
+    row_count: int | None = None,
 ) -> None:
     """Write a table to a path that does not exist yet.
 
-    Rebalancing gives a small partition one file and splits a large one over many tasks.
+    Rebalancing gives a small partition one file and splits a large one over many tasks. A large
+    ``row_count`` has the rows cut into even ranges instead, which bounds what a task must sort.
     """
-    if partition_by:
+    if partition_by and (tasks := tasks_for(df.sparkSession, row_count)):
+        df = df.repartitionByRange(tasks, *partition_by, df.columns[0], F.xxhash64(*df.columns))
+    elif partition_by:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.format(file_format).options(**_TEXT_FORMATS.get(file_format, {}))
     writer.partitionBy(*partition_by).save(path)

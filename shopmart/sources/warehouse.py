@@ -141,23 +141,35 @@ class Warehouse:
         """Create an empty table, unless there is one of that name."""
         self._tables.setdefault(name, _Table.empty(name, schema, partition_by))
 
-    def replace(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
-        """Create a table, or replace its rows and schema."""
-        self._tables[name] = self._extended(_Table.empty(name, df.schema, partition_by), df)
+    def replace(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: str | None = None,
+        row_count: int | None = None,
+    ) -> None:
+        """Create a table, or replace its rows and schema. A rough ``row_count`` sizes the tasks."""
+        empty = _Table.empty(name, df.schema, partition_by)
+        self._tables[name] = self._extended(empty, df, row_count)
 
     def replace_with_accepted(
-        self, name: str, df: DataFrame, columns: Sequence[str], partition_by: str
+        self,
+        name: str,
+        df: DataFrame,
+        columns: Sequence[str],
+        partition_by: str,
+        row_count: int | None = None,
     ) -> DataFrame:
         """Make a table of the rows that are ``accepted`` and have a partition; return the rest.
 
-        ``df`` is computed only once. The other rows are written along, whole, to the null
+        ``df`` is written only once. The other rows are written along, whole, to the null
         partition, which is then left out of the table.
         """
         partition = F.when(F.col("accepted"), F.col(partition_by))
         routed = df.withColumns(
             {"set_aside": F.when(partition.isNull(), F.struct("*")), partition_by: partition}
         ).select(*columns, "set_aside")
-        written = self._extended(_Table.empty(name, routed.schema, partition_by), routed)
+        written = self._extended(_Table.empty(name, routed.schema, partition_by), routed, row_count)
         table = _Table.empty(name, df.select(*columns).schema, partition_by)
         self._tables[name] = table.with_folders(written.without([None]).folders)
         return self._scan(written.only([None])).select("set_aside.*")
@@ -176,11 +188,11 @@ class Warehouse:
         """Drop the given partitions, also those for which ``df`` has no rows, and add ``df``."""
         self._tables[name] = self._extended(self._tables[name].without(partitions), df)
 
-    def _extended(self, table: _Table, df: DataFrame) -> _Table:
+    def _extended(self, table: _Table, df: DataFrame, row_count: int | None = None) -> _Table:
         write = f"write=w{uuid.uuid4().hex}"
         rows = df.to(StructType.fromJson(table.schema))
         partition_by = [table.partition_by] if table.partition_by else []
-        write_table(rows, f"{self.path}/{table.home}/{write}", partition_by)
+        write_table(rows, f"{self.path}/{table.home}/{write}", partition_by, row_count=row_count)
         added = [write]
         if partition_by:
             added = [f"{write}/{child}" for child in self._folder.children(f"{table.home}/{write}")]
