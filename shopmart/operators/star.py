@@ -16,7 +16,8 @@ class Star:
     """A fact, its dimensions by the key column that each shares with it, and its measures.
 
     The rows of a hot key are spread by ``row_id``, or else by all their columns. ``keys_like`` may
-    give, by key, a table with the same hot keys that is cheaper to read than the fact.
+    give, by key, a table with the same hot keys that is cheaper to read than the fact. ``arrange``
+    may partition the joined and filtered rows before they are totalled.
     """
 
     fact: DataFrame
@@ -24,6 +25,7 @@ class Star:
     measures: Mapping[str, Column]
     row_id: str = "*"
     keys_like: Mapping[str, DataFrame] = field(default_factory=dict)
+    arrange: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def attributes(self) -> set[str]:
@@ -78,5 +80,7 @@ def query_star(
     rows = _with_attributes(star, named)
     for name, wanted in where.items():
         rows = rows.where(condition(name, wanted))
+    if star.arrange:
+        rows = star.arrange(rows)
     groups = rows.groupBy(*by).agg(*[star.measures[name].alias(name) for name in measures])
     return groups if having is None else groups.where(having)

@@ -1,6 +1,7 @@
 """The full load of the shop's extracts into a stored star schema."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -191,9 +192,12 @@ def query_warehouse(
     The default question is what each department sold per year and customer region. A filter on
     ``order_month`` keeps the other months from being read at all.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    store_star_schema(Shop(spark, source_dir), warehouse)
-    return query_star(stored_star(warehouse), by, measures, where, having)
+    shop, warehouse = Shop(spark, source_dir), Warehouse(spark, warehouse_dir)
+    store_star_schema(shop, warehouse)
+    star = stored_star(warehouse)
+    if "order_count" in measures:
+        star = replace(star, arrange=shop.spread_by_order)
+    return query_star(star, by, measures, where, having)
 
 
 JOBS = (load_warehouse, query_warehouse)
