@@ -51,11 +51,12 @@ def price_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     shop = Shop(spark, source_dir)
     paid = shop.sales().where((F.col("quantity") > 0) & (F.col("net_amount") > 0))
-    monthly = paid.dropna(subset=["product_id"]).groupBy("product_id", "order_month")
+    paid = shop.spread_lines(paid.dropna(subset=["product_id"]), "product_id", "order_month")
+    monthly = paid.groupBy("product_id", "order_month").agg(*line_totals())
     in_order = Window.partitionBy("product_id").orderBy("order_month")
     previous = F.lag(F.struct("order_month", "units", "net_sales", "price")).over(in_order)
     matched = (
-        monthly.agg(*line_totals())
+        shop.spread_lines(monthly, "product_id")
         .withColumn("price", ratio("net_sales", "units"))
         .withColumn("old", previous)
         .where(months_apart("old.order_month", "order_month") == 1)

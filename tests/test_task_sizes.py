@@ -54,6 +54,7 @@ def test_tasks_grow_in_number_with_the_rows(spark, configure):
         ("price_realization", "medium_sample"),
         ("load_warehouse", "medium_sample"),
         ("query_warehouse", "medium_sample"),
+        ("price_index", "medium_sample"),
     ],
 )
 def test_no_task_holds_a_fixed_share_of_the_lines(spark, request, small_tasks, name, shop):
