@@ -44,6 +44,13 @@ def test_tasks_grow_in_number_with_the_rows(spark, configure):
     assert [tasks_for(spark, size) for size in sizes] == [None, None, None, 2, 600]
 
 
+def test_the_joins_of_a_star_query_take_few_lines_at_a_time(spark, few_groups, small_tasks):
+    busiest = most_rows_in_a_task(
+        spark, lambda: JOBS["query_star"](spark, few_groups, by=["region_name"])
+    )
+    assert busiest < Shop(spark, few_groups).table("order_lines").count() / 3
+
+
 @pytest.mark.parametrize(
     ("name", "shop"),
     [
