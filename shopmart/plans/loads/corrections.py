@@ -22,6 +22,7 @@ from shopmart.operators.joins import (
     distinct_keys,
     fits_broadcast,
 )
+from shopmart.operators.partitioning import spread
 from shopmart.plans.shop import Shop, line_totals
 from shopmart.scratch import materialize
 from shopmart.sources.warehouse import Warehouse
@@ -53,7 +54,8 @@ def latest_restatements(corrections: DataFrame) -> DataFrame:
 
 def _create_fact(shop: Shop, warehouse: Warehouse) -> None:
     if FACT not in warehouse:
-        warehouse.replace(FACT, uncorrected_sales(shop), "order_month")
+        line_count = shop.row_count("order_lines")
+        warehouse.replace(FACT, uncorrected_sales(shop), "order_month", line_count)
         warehouse.publish(applied_batches=[], stale_months=[])
 
 
@@ -162,7 +164,8 @@ def _catch_up(warehouse: Warehouse, pending: DataFrame) -> None:
         _rewrite_months(warehouse, latest, batches, _Reach(months, orders, order_count))
 
 
-def _summarize(lines: DataFrame, refreshed: bool) -> DataFrame:
+def _summarize(lines: DataFrame, refreshed: bool, row_count: int) -> DataFrame:
+    lines = spread(lines, ["order_month", "product_id"], row_count)
     line_count, units, net_sales = line_totals()
     order_count = F.count_distinct("order_id").alias("order_count")
     return lines.groupBy("order_month", "product_id").agg(
@@ -181,11 +184,15 @@ def refresh_aggregate(
     warehouse = Warehouse(spark, warehouse_dir)
     pending = _pending_corrections(Shop(spark, source_dir), warehouse)
     if SUMMARY not in warehouse:
-        warehouse.replace(SUMMARY, _summarize(warehouse.read(FACT), False), "order_month")
+        lines = warehouse.read(FACT)
+        row_count = lines.count()
+        warehouse.replace(SUMMARY, _summarize(lines, False, row_count), "order_month", row_count)
         warehouse.publish(stale_months=[])
     _catch_up(warehouse, pending)
     if stale := set(map(date.fromisoformat, warehouse.progress["stale_months"])):
-        warehouse.replace_partitions(SUMMARY, _summarize(warehouse.read(FACT, stale), True), stale)
+        lines = warehouse.read(FACT, stale)
+        row_count = lines.count()
+        warehouse.replace_partitions(SUMMARY, _summarize(lines, True, row_count), stale, row_count)
         warehouse.publish(stale_months=[])
     return warehouse.read(SUMMARY).withColumns(as_doubles("net_sales"))
 

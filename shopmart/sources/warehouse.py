@@ -183,10 +183,14 @@ class Warehouse:
         self._tables[name] = self._extended(self._tables[name], df)
 
     def replace_partitions(
-        self, name: str, df: DataFrame, partitions: Collection[Partition]
+        self,
+        name: str,
+        df: DataFrame,
+        partitions: Collection[Partition],
+        row_count: int | None = None,
     ) -> None:
         """Drop the given partitions, also those for which ``df`` has no rows, and add ``df``."""
-        self._tables[name] = self._extended(self._tables[name].without(partitions), df)
+        self._tables[name] = self._extended(self._tables[name].without(partitions), df, row_count)
 
     def _extended(self, table: _Table, df: DataFrame, row_count: int | None = None) -> _Table:
         write = f"write=w{uuid.uuid4().hex}"
