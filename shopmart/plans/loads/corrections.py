@@ -23,6 +23,7 @@ from shopmart.operators.joins import (
     fits_broadcast,
 )
 from shopmart.operators.partitioning import spread
+from shopmart.operators.skew import has_hot_key
 from shopmart.plans.shop import Shop, line_totals
 from shopmart.scratch import materialize
 from shopmart.sources.warehouse import Warehouse
@@ -125,10 +126,14 @@ def _rewrite_months(
     """Merge corrections that name each order in one batch only, and record that as done."""
     orders = broadcast_if_few(reach.orders, reach.order_count)
     new_lines = corrections.where(~F.col("is_deleted"))
-    lines = replace_groups(warehouse.read(FACT, reach.months), orders, new_lines)
+    stored = warehouse.read(FACT, reach.months)
+    row_count = stored.count()
+    if not fits_broadcast(reach.order_count) and not has_hot_key(stored, "order_id"):
+        stored = spread(stored, ["order_id"], row_count)
+    lines = replace_groups(stored, orders, new_lines)
     run_together(
         warehouse.spark,
-        lambda: warehouse.replace_partitions(FACT, lines, reach.months),
+        lambda: warehouse.replace_partitions(FACT, lines, reach.months, row_count),
         lambda: warehouse.append(APPLIED, corrections.where("is_new")),
     )
     applied = {*warehouse.progress["applied_batches"], *batches}
