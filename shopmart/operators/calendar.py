@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shopmart.functions import ColumnOrName
 from shopmart.functions.dates import date_key, month_of
 from shopmart.functions.money import total
+from shopmart.operators.partitioning import spread
 from shopmart.scratch import materialize
 
 Step = Literal["day", "month"]
@@ -69,13 +70,20 @@ def compare_periods(
 
 
 def running_totals(
-    df: DataFrame, by: Sequence[str], day: str, measure: str, days: int
+    df: DataFrame,
+    by: Sequence[str],
+    day: str,
+    measure: str,
+    days: int,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Total a measure per group and day, adding its ``year_to_date`` and ``trailing`` sums.
 
-    The trailing sum covers ``days`` calendar days that end on the row's day.
+    The trailing sum covers ``days`` calendar days that end on the row's day. With many groups,
+    the ``row_count`` of ``df`` keeps the tasks of bounded size.
     """
-    daily = df.groupBy(*by, day).agg(F.sum(measure).alias(measure))
+    daily = spread(df, [*by, day], row_count).groupBy(*by, day).agg(F.sum(measure).alias(measure))
+    daily = spread(daily, by, row_count)
     recent = Window.partitionBy(*by).orderBy(F.unix_date(day)).rangeBetween(1 - days, 0)
     this_year = Window.partitionBy(*by, F.year(day)).orderBy(day)
     return daily.withColumns(

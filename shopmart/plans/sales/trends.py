@@ -38,8 +38,12 @@ def running_totals(spark: SparkSession, source_dir: str, days: int = 28) -> Data
 
     The trailing mean is per calendar day, so days without sales lower it.
     """
-    sales = Shop(spark, source_dir).sales()
-    return calendar.running_totals(sales, ["product_id"], "order_date", "net_amount", days).select(
+    shop = Shop(spark, source_dir)
+    row_count = shop.row_count("order_lines")
+    totals = calendar.running_totals(
+        shop.sales(), ["product_id"], "order_date", "net_amount", days, row_count
+    )
+    return totals.select(
         "product_id",
         "order_date",
         F.col("net_amount").cast("double").alias("net_sales"),
