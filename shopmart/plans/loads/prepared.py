@@ -17,12 +17,12 @@ from shopmart.sources.warehouse import Warehouse
 
 def _store_sales(shop: Shop, warehouse: Warehouse) -> None:
     lines = shop.lines_with_order(shop.lines(by_order=True), "left").drop("order_year")
-    warehouse.replace(PREPARED_LINES, lines, "order_month")
+    warehouse.replace(PREPARED_LINES, lines, "order_month", shop.row_count("order_lines"))
 
     sales = warehouse.read(PREPARED_LINES).where(F.col("order_month").isNotNull())
-    orders = sales.groupBy("order_id", *ORDER_COLUMNS).agg(*line_totals())
+    orders = shop.spread_by_order(sales).groupBy("order_id", *ORDER_COLUMNS).agg(*line_totals())
     orders = orders.select("order_id", "line_count", "units", "net_sales", *ORDER_COLUMNS)
-    warehouse.replace(PREPARED_ORDERS, orders, "order_month")
+    warehouse.replace(PREPARED_ORDERS, orders, "order_month", shop.row_count("shop_orders"))
 
 
 def prepare_sales(
