@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.functions.money import ratio, total
-from shopmart.operators.joins import as_lookup, group_totals
+from shopmart.operators.joins import as_lookup, broadcast_if_few, group_totals
 from shopmart.operators.olap import top_n
-from shopmart.operators.pairs import CHUNK_SIZE, chunk_members, pairs_within
+from shopmart.operators.pairs import CHUNK_SIZE, chunk_members, pairs_within, rough_pair_count
+from shopmart.operators.partitioning import TASK_ROWS, spread
+from shopmart.operators.skew import join_lookup
 from shopmart.scratch import materialize
 
 # The number of large baskets that get a bit.
@@ -29,6 +31,31 @@ def _large_baskets(sizes: DataFrame, chunk_size: int) -> DataFrame:
     return as_lookup(both.groupBy("basket", "count").agg(F.max("bit").alias("bit")))
 
 
+def _count_pairs(chunks: DataFrame, min_count: int) -> DataFrame:
+    """The pairs that share at least ``min_count`` baskets, with that number of ``baskets``."""
+    shared_bits = F.bit_count(F.col("low.bits").bitwiseAND(F.col("high.bits")))
+    # Only a pair of two common items can be too much for a task, so those are counted in parts.
+    salts = F.least("low.salts", "high.salts")
+    pairs = pairs_within(chunks, "basket")
+    pairs = pairs.where(F.col("low.is_unmarked") | (shared_bits >= min_count)).select(
+        F.col("low.item").alias("item_a"),
+        F.col("high.item").alias("item_b"),
+        F.when(salts > 1, F.pmod(F.xxhash64("basket"), salts)).alias("salt"),
+        "low.is_unmarked",
+        shared_bits.alias("marked"),
+    )
+    key = ["item_a", "item_b", "salt"]
+    return (
+        spread(pairs, key, rough_pair_count(chunks))
+        .groupBy(key)
+        .agg(F.count_if("is_unmarked").alias("unmarked"), F.max("marked").alias("marked"))
+        .where(F.col("salt").isNotNull() | (F.col("unmarked") + F.col("marked") >= min_count))
+        .groupBy("item_a", "item_b")
+        .agg((F.sum("unmarked") + F.max("marked")).alias("baskets"))
+        .where(F.col("baskets") >= min_count)
+    )
+
+
 def frequent_pairs(
     df: DataFrame, basket: str, item: str, min_count: int, chunk_size: int = CHUNK_SIZE
 ) -> DataFrame:
@@ -44,23 +71,22 @@ def frequent_pairs(
     sizes = materialize(contents.groupBy("basket").count())
     marked = contents.join(_large_baskets(sizes, chunk_size), "basket", "left")
     items = marked.groupBy("item").agg(F.count("*").alias("baskets"), total("bit").alias("bits"))
-    items = as_lookup(items.where(F.col("baskets") >= min_count))
+    items = materialize(items.where(F.col("baskets") >= min_count))
+    item_count, row_count = items.agg(F.count("*"), F.sum("baskets")).first()
 
     is_unmarked = F.col("bit").isNull()
     larger_baskets = F.bit_count(F.col("bits").bitwiseAND(F.col("bit") - 1))
+    salts = F.ceil(F.col("baskets") / TASK_ROWS).alias("salts")
     members = (
-        marked.join(items, "item")
+        join_lookup(marked, items, "item", "basket", "inner", contents, item_count)
         .where(is_unmarked | (larger_baskets >= min_count - 1))
-        .withColumn("member", F.struct("item", "bits", is_unmarked.alias("is_unmarked")))
+        .withColumn("member", F.struct("item", "bits", is_unmarked.alias("is_unmarked"), salts))
     )
-    pairs = pairs_within(chunk_members(members, "basket", "member", "count", chunk_size), "basket")
+    chunks = chunk_members(members, "basket", "member", "count", chunk_size, row_count)
 
-    shared_bits = F.bit_count(F.col("low.bits").bitwiseAND(F.col("high.bits")))
+    items = broadcast_if_few(items, item_count)
     counted = (
-        pairs.where(F.col("low.is_unmarked") | (shared_bits >= min_count))
-        .groupBy(F.col("low.item").alias("item_a"), F.col("high.item").alias("item_b"))
-        .agg((F.count_if("low.is_unmarked") + F.max(shared_bits)).alias("baskets"))
-        .where(F.col("baskets") >= min_count)
+        _count_pairs(chunks, min_count)
         .join(items.select("item", "baskets").toDF("item_a", "baskets_a"), "item_a")
         .join(items.select("item", "baskets").toDF("item_b", "baskets_b"), "item_b")
         .withColumn("all_baskets", sizes.agg(F.count("*")).scalar())

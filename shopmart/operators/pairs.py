@@ -8,28 +8,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.concurrency import shuffle_tasks
+from shopmart.operators import partitioning
 from shopmart.scratch import materialize
 
 CHUNK_SIZE = 512
 
 
 def chunk_members(
-    rows: DataFrame, group: str, member: str, group_size: str, size: int = CHUNK_SIZE
+    rows: DataFrame,
+    group: str,
+    member: str,
+    group_size: str,
+    size: int = CHUNK_SIZE,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Gather each group into arrays of about ``size`` members at most.
 
     ``group_size`` may overrate a group, and may be null for one that fits into a chunk. Gives
-    ``group``, its number of ``chunks``, the ``chunk`` number and the ``members``.
+    ``group``, its number of ``chunks``, the ``chunk`` number and the ``members``. A
+    ``row_count`` keeps the tasks of bounded size.
     """
     chunks = F.coalesce(F.ceil(F.col(group_size) / size), F.lit(1))
     chunk = F.pmod(F.xxhash64(member), chunks)
     # The struct hides from Spark that a join may have clustered the rows by group, which would
     # keep all chunks of a group in one task. The hash before it is much faster to sort by.
     name = F.struct(group, chunks.alias("chunks"), chunk.alias("chunk")).alias("name")
-    gathered = rows.groupBy(F.xxhash64(group), name).agg(F.collect_list(member).alias("members"))
+    named = rows.select(F.xxhash64(group).alias("_hash"), name, F.col(member).alias("_member"))
+    named = partitioning.spread(named, ["_hash", "name"], row_count)
+    gathered = named.groupBy("_hash", "name").agg(F.collect_list("_member").alias("members"))
     return materialize(gathered.select("name.*", F.sort_array("members").alias("members")))
 
 
+def rough_pair_count(chunks: DataFrame) -> int:
+    """How many pairs the chunks yield, if all chunks of a group are taken to be of one size."""
+    size = F.size("members").cast("double")
+    return int(chunks.agg(F.sum(size * (size * F.col("chunks") - 1) / 2)).first()[0] or 0)
+
+
 def pair_up(chunk_pairs: DataFrame, *carried: str) -> DataFrame:
     """Pair each of the array ``members`` with each of ``partners``, as ``low`` and ``high``."""
     # These rows are small but yield many pairs, so adaptive execution must not merge them.

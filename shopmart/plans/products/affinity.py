@@ -11,7 +11,8 @@ from shopmart.plans.shop import Shop
 
 def basket_pairs(spark: SparkSession, source_dir: str, min_orders: int = 3) -> DataFrame:
     """Support, confidence and lift of the product pairs that share at least ``min_orders``."""
-    lines = Shop(spark, source_dir).table("order_lines")
+    shop = Shop(spark, source_dir)
+    lines = shop.spread_by_order(shop.table("order_lines"))
     return baskets.frequent_pairs(lines, "order_id", "product_id", min_orders).withColumnsRenamed(
         {"item_a": "product_a", "item_b": "product_b", "baskets": "pair_orders"}
     )

@@ -71,6 +71,7 @@ def test_the_joins_of_a_star_query_take_few_lines_at_a_time(spark, few_groups, s
         ("top_products", "few_groups"),
         ("compare_periods", "few_groups"),
         ("allocate_shipping_fees", "medium_sample"),
+        ("basket_pairs", "medium_sample"),
     ],
 )
 def test_no_task_holds_a_fixed_share_of_the_lines(spark, request, small_tasks, name, shop):
@@ -83,3 +84,9 @@ def test_no_task_holds_a_fixed_share_of_the_lines(spark, request, small_tasks, n
     assert most_rows_in_a_task(spark, run) < Shop(spark, source).table("order_lines").count() / 3
     if plain_sql(job):
         assert_matches_sql(results[0], job, source)
+
+
+def test_pairs_counted_in_parts_add_up(spark, medium_sample, small_tasks, monkeypatch):
+    monkeypatch.setattr("shopmart.operators.baskets.TASK_ROWS", 5)
+    job = JOBS["basket_pairs"]
+    assert_matches_sql(job(spark, medium_sample), job, medium_sample)
