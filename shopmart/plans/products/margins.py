@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shopmart.functions.dates import month_of, quarter_of
 from shopmart.functions.money import as_doubles, ratio, total
 from shopmart.operators.history import lookup_overlapping
+from shopmart.operators.partitioning import spread
 from shopmart.plans.sales.shipping import with_shipping_fees
 from shopmart.plans.shop import Shop
 
@@ -47,13 +48,18 @@ def _after_a_regular_quarter(shop: Shop) -> DataFrame:
     """Each product's state and units in the quarters that follow one in which it was regular."""
     key = ["product_id", "quarter_start"]
     snapshots = shop.table("price_snapshots").withColumn("quarter_start", quarter_of("snapshot_on"))
+    listing_count = shop.row_count("price_snapshots")
+    # With as many tasks for the states as for the sales, their join needs no further shuffle.
+    row_count = max(listing_count, shop.row_count("order_lines"))
+    snapshots = spread(snapshots, key, row_count)
     states = snapshots.groupBy(key).agg(F.min_by("shelf_state", "snapshot_on").alias("shelf_state"))
     sales = shop.sales().withColumn("quarter_start", quarter_of("order_date"))
-    sold = sales.where(F.col("quantity") > 0).groupBy(key).agg(F.sum("quantity").alias("units"))
+    sales = spread(sales.where(F.col("quantity") > 0), key, row_count)
+    sold = sales.groupBy(key).agg(F.sum("quantity").alias("units"))
     in_order = Window.partitionBy("product_id").orderBy("quarter_start")
     before = F.lag(F.struct("quarter_start", "shelf_state", "units")).over(in_order)
     return (
-        states.join(sold, key, "left")
+        spread(states.join(sold, key, "left"), ["product_id"], listing_count)
         .withColumn("before", before)
         .where(F.col("before.quarter_start") == F.add_months("quarter_start", -3))
         .where(F.col("before.shelf_state") == REGULAR)

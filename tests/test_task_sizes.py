@@ -72,6 +72,7 @@ def test_the_joins_of_a_star_query_take_few_lines_at_a_time(spark, few_groups, s
         ("compare_periods", "few_groups"),
         ("allocate_shipping_fees", "medium_sample"),
         ("basket_pairs", "medium_sample"),
+        ("promotion_lift", "medium_sample"),
     ],
 )
 def test_no_task_holds_a_fixed_share_of_the_lines(spark, request, small_tasks, name, shop):
