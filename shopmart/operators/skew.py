@@ -51,6 +51,13 @@ def _count_and_salts(rows: DataFrame, keys: Sequence[str]) -> tuple[int, dict[st
     return row_count, salts
 
 
+def _salt_count(key: str, hot: Mapping[int, int]) -> Column:
+    if not hot:
+        return F.lit(1)
+    by_bucket = F.create_map(*map(F.lit, chain.from_iterable(hot.items())))
+    return F.coalesce(by_bucket[_bucket_of(key)], F.lit(1))
+
+
 def _salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -62,8 +69,7 @@ def _salted_join(
 ) -> DataFrame:
     if not hot:
         return spread(rows, [key], row_count).join(lookup, key, how)
-    by_bucket = F.create_map(*map(F.lit, chain.from_iterable(hot.items())))
-    salts = F.coalesce(by_bucket[_bucket_of(key)], F.lit(1))
+    salts = _salt_count(key, hot)
     salted = spread(rows.withColumn("_salt", F.pmod(row_no, salts)), [key, "_salt"], row_count)
     # Equal keys of different types would hash to different buckets.
     lookup = lookup.withColumn(key, F.col(key).cast(rows.schema[key].dataType))
@@ -90,13 +96,16 @@ def salted_join(
     salt_by: ColumnOrName,
     how: str = "left",
     keys_like: DataFrame | None = None,
+    lookup_count: int = 0,
 ) -> DataFrame:
     """An inner, left, semi or anti join that deals out the rows of hot keys, null included.
 
     ``salt_by`` should differ between the rows of a key. Hot keys are found in one more pass over
-    ``rows``, or over ``keys_like``, a table with much the same keys that is cheaper to read.
+    ``rows``, or over ``keys_like``, a table with much the same keys that is cheaper to read. A
+    lookup that may be the longer side needs its ``lookup_count`` to keep tasks of bounded size.
     """
     row_count, salts = _count_and_salts(rows if keys_like is None else keys_like, [key])
+    row_count = max(row_count, lookup_count)
     return _salted_join(rows, lookup, key, how, F.xxhash64(salt_by), salts[key], row_count)
 
 
@@ -113,6 +122,28 @@ def join_lookup(
 
     The lookup is counted unless ``row_count`` bounds it, so it should be cheap to read twice.
     """
-    if fits_broadcast(lookup.count() if row_count is None else row_count):
+    lookup_count = lookup.count() if row_count is None else row_count
+    if fits_broadcast(lookup_count):
         return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, key, salt_by, how, keys_like)
+    return salted_join(rows, lookup, key, salt_by, how, keys_like, lookup_count)
+
+
+def partial_sums(
+    rows: DataFrame,
+    key: str,
+    by: Sequence[str],
+    values: Mapping[str, ColumnOrName],
+    salt_by: ColumnOrName,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """Sum ``values`` per ``key`` and ``by``, in tasks of bounded size however many the keys are.
+
+    A hot key is summed in several parts, each a row of the result. No group has many rows then,
+    so the result can be spread by key to finish the sums. Hot keys are found as in
+    :func:`salted_join`.
+    """
+    row_count, salts = _count_and_salts(rows if keys_like is None else keys_like, [key])
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), _salt_count(key, salts[key])))
+    grain = [key, *by, "_salt"]
+    sums = [F.sum(value).alias(name) for name, value in values.items()]
+    return spread(salted, grain, row_count).groupBy(*grain).agg(*sums).drop("_salt")

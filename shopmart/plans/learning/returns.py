@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.functions.money import rate_or_zero, ratio
-from shopmart.operators.skew import join_lookup
+from shopmart.operators.partitioning import spread, tasks_for
+from shopmart.operators.skew import join_lookup, partial_sums
 from shopmart.plans.learning import regression
 from shopmart.plans.shop import Shop
 from shopmart.scratch import materialize
@@ -18,12 +19,18 @@ _KEYS = ("category_id", "product_id", "customer_id")
 _PRIOR_LINES = 20
 
 
-def _track_records(examples: DataFrame) -> DataFrame:
-    """Lines and returns per category, product and customer. ``kind`` numbers the three."""
-    keyed = examples.select("is_returned", F.posexplode(F.array(*_KEYS)).alias("kind", "key"))
-    return keyed.groupBy("kind", "key").agg(
-        F.count("*").alias("lines"), F.count_if("is_returned").alias("returns")
-    )
+def _store_track_records(warehouse: Warehouse, examples: DataFrame, line_count: int) -> None:
+    """Store lines and returns per category, product and customer. ``kind`` numbers the three."""
+    counts = {"lines": F.lit(1), "returns": F.col("is_returned").cast("int")}
+    keyed = examples.select("*", F.posexplode(F.array(*_KEYS)).alias("kind", "key"))
+    if tasks_for(warehouse.spark, line_count):
+        parts = materialize(partial_sums(keyed, "key", ["kind"], counts, salt_by="line_id"))
+        part_count = parts.count()
+    else:
+        parts, part_count = keyed.withColumns(counts), None
+    members = spread(parts, ["kind", "key"], part_count).groupBy("kind", "key")
+    records = members.agg(*[F.sum(name).alias(name) for name in counts])
+    warehouse.replace(TRACK_RECORDS, records, "kind", part_count)
 
 
 def _with_rates(lines: DataFrame, warehouse: Warehouse, leave_own_out: bool) -> DataFrame:
@@ -80,7 +87,7 @@ def predict_returns(
     sales = materialize(sales)
 
     history = sales.where(F.col("is_history") & F.col("is_returned").isNotNull())
-    warehouse.replace(TRACK_RECORDS, _track_records(history), "kind")
+    _store_track_records(warehouse, history, shop.row_count("order_lines"))
     examples = _with_rates(history, warehouse, leave_own_out=True)
     regression.train(warehouse, MODEL, examples, _features(), "is_returned", grid_step)
 

@@ -47,6 +47,19 @@ def most_rows_in_a_task(spark: SparkSession, job: Callable[[], DataFrame]) -> in
     return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
 
 
+def most_rows_through_a_task(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
+    """Like :func:`most_rows_in_a_task`, among the tasks that write to a shuffle or a table.
+
+    This leaves out the merging of histograms, which reads many rows into a fixed few groups.
+    """
+    return max(
+        task["Shuffle Read Metrics"]["Total Records Read"]
+        for task in _task_metrics(spark, job)
+        if task["Shuffle Write Metrics"]["Shuffle Records Written"]
+        or task["Output Metrics"]["Records Written"]
+    )
+
+
 def rows_shuffled(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
     """Run a job, and tell how many rows it shuffled in all."""
     tasks = _task_metrics(spark, job)

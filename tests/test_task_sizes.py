@@ -1,17 +1,31 @@
 """A larger input gets more tasks rather than larger ones, however few the session asks for."""
 
+from pathlib import Path
+
 import pytest
 
 from shopmart.jobs import all_jobs, plain_sql
 from shopmart.operators.partitioning import TASK_ROWS, tasks_for
+from shopmart.plans.learning.returns import TRACK_RECORDS
 from shopmart.plans.shop import Shop
 from shopmart.sources.schemas import SHOP
-from tests.comparing import assert_matches_sql, connect
-from tests.inspecting import most_rows_in_a_task
+from shopmart.sources.warehouse import Warehouse
+from tests.comparing import assert_matches_sql, assert_rows, connect
+from tests.inspecting import most_rows_in_a_task, most_rows_through_a_task
 
 JOBS = all_jobs()
 
 
+def _changed(sample_dir: str, folder: Path, changes: dict[str, str]) -> str:
+    with connect(sample_dir) as sample:
+        for name in SHOP:
+            rows = sample.view(name)
+            if name in changes:
+                rows = rows.project(f"* REPLACE ({changes[name]})")
+            rows.write_parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture(scope="module")
 def few_groups(medium_sample, tmp_path_factory) -> str:
     """The sample with many lines to each product, customer and day, as a large shop has."""
@@ -20,14 +34,24 @@ def few_groups(medium_sample, tmp_path_factory) -> str:
         "shop_orders": """customer_id % 128 + 1 AS customer_id,
             TIMESTAMP '2024-05-01' + INTERVAL (order_id % 4) MONTH AS ordered_at""",
     }
-    folder = tmp_path_factory.mktemp("few-groups")
-    with connect(medium_sample) as sample:
-        for name in SHOP:
-            rows = sample.view(name)
-            if name in changes:
-                rows = rows.project(f"* REPLACE ({changes[name]})")
-            rows.write_parquet(f"{folder}/{name}.parquet")
-    return str(folder)
+    return _changed(medium_sample, tmp_path_factory.mktemp("few-groups"), changes)
+
+
+@pytest.fixture(scope="module")
+def long_tail(medium_sample, tmp_path_factory) -> str:
+    """One product and one customer make up a third; each of the others occurs only once."""
+    changes = {
+        "order_lines": """if(line_id % 3 = 0, 1, line_id) AS product_id,
+            (10 * quantity)::DECIMAL(18,2) AS gross_amount, 0::DECIMAL(4,2) AS discount_rate""",
+        "shop_orders": """if(order_id % 3 = 0, 1, order_id) AS customer_id,
+            TIMESTAMP '2023-01-01' + INTERVAL (order_id % 20) MONTH AS ordered_at""",
+    }
+    return _changed(medium_sample, tmp_path_factory.mktemp("long-tail"), changes)
+
+
+@pytest.fixture
+def small_salts(monkeypatch):
+    monkeypatch.setattr("shopmart.operators.skew.MIN_ROWS_PER_SALT", 100)
 
 
 @pytest.fixture
@@ -91,3 +115,23 @@ def test_pairs_counted_in_parts_add_up(spark, medium_sample, small_tasks, monkey
     monkeypatch.setattr("shopmart.operators.baskets.TASK_ROWS", 5)
     job = JOBS["basket_pairs"]
     assert_matches_sql(job(spark, medium_sample), job, medium_sample)
+
+
+def test_track_records_of_many_members_take_many_tasks(
+    spark, long_tail, warehouse_dir, small_tasks, small_salts
+):
+    job = JOBS["predict_returns"]
+    busiest = most_rows_through_a_task(spark, lambda: job(spark, long_tail, warehouse_dir))
+    assert busiest < Shop(spark, long_tail).row_count("order_lines") / 4
+    with connect(long_tail) as sample:
+        expected = sample.sql("""
+            SELECT kind, [category_id, product_id, customer_id][kind + 1],
+                count(*), count(*) FILTER (is_returned)
+            FROM (SELECT DISTINCT * FROM order_lines)
+            JOIN shop_orders USING (order_id)
+            LEFT JOIN shop_products USING (product_id)
+            CROSS JOIN range(3) AS kinds (kind)
+            WHERE ordered_at < DATE '2024-07-01' AND is_returned IS NOT NULL
+            GROUP BY ALL""").fetchall()
+    records = Warehouse(spark, warehouse_dir).read(TRACK_RECORDS)
+    assert_rows(records.select("kind", "key", "lines", "returns"), expected)
