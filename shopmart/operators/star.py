@@ -2,13 +2,34 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.concurrency import run_together
-from shopmart.operators.skew import join_lookup
+from shopmart.functions import ColumnOrName, as_column
+from shopmart.operators.partitioning import spread, tasks_for
+from shopmart.operators.skew import join_lookup, partial_sums
+
+
+@dataclass(frozen=True)
+class Additive:
+    """A measure that adds up a ``value`` of each row. ``total`` may also be given partial sums."""
+
+    value: ColumnOrName
+    total: Callable[[ColumnOrName], Column] = F.sum
+
+
+@dataclass(frozen=True)
+class Distinct:
+    """A measure that counts the distinct values of a ``key``. A star's keys have one type."""
+
+    key: str
+
+
+Measure = Column | Additive | Distinct
 
 
 @dataclass(frozen=True)
@@ -18,14 +39,18 @@ class Star:
     The rows of a hot key are spread by ``row_id``, or else by all their columns. ``keys_like`` may
     give, by key, a table with the same hot keys that is cheaper to read than the fact. ``arrange``
     may partition the joined and filtered rows before they are totalled.
+
+    A measure may be any aggregate. If a query's are all :class:`Additive` or :class:`Distinct`,
+    the fact's ``row_count`` keeps the tasks that count distinct keys of bounded size.
     """
 
     fact: DataFrame
     dimensions: Mapping[str, DataFrame]
-    measures: Mapping[str, Column]
+    measures: Mapping[str, Measure]
     row_id: str = "*"
     keys_like: Mapping[str, DataFrame] = field(default_factory=dict)
     arrange: Callable[[DataFrame], DataFrame] | None = None
+    row_count: int | None = None
 
     @property
     def attributes(self) -> set[str]:
@@ -61,6 +86,46 @@ def _with_attributes(star: Star, names: set[str]) -> DataFrame:
     return rows
 
 
+def _aggregate(measure: Measure) -> Column:
+    if isinstance(measure, Distinct):
+        return F.count_distinct(measure.key)
+    return measure.total(measure.value) if isinstance(measure, Additive) else measure
+
+
+def _once_per_key(
+    star: Star, rows: DataFrame, by: Sequence[str], keys: list[str], values: Mapping[str, Column]
+) -> DataFrame:
+    """One row per group and distinct ``_key``, where ``_kind`` is the key's position in ``keys``.
+
+    The rows of the first kind carry the sums of ``values``.
+    """
+    stacked = rows.select("*", F.posexplode(F.array(*keys)).alias("_kind", "_key"))
+    carried = {name: F.when(F.col("_kind") == 0, value) for name, value in values.items()}
+    # A grouping needs something to sum.
+    carried = carried or {"_rows": F.lit(1)}
+    keys_like = [star.keys_like.get(key, star.fact).select(key).toDF("_key") for key in keys]
+    keys_like = reduce(lambda a, b: a.union(b), keys_like)
+    parts = partial_sums(stacked, "_key", [*by, "_kind"], carried, star.row_id, keys_like)
+    grain = [*by, "_kind", "_key"]
+    sums = [F.sum(name).alias(name) for name in carried]
+    return spread(parts, grain, star.row_count).groupBy(*grain).agg(*sums)
+
+
+def _totals(star: Star, rows: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
+    measures = {name: star.measures[name] for name in names}
+    keys = {name: each.key for name, each in measures.items() if isinstance(each, Distinct)}
+    sums = {name: each for name, each in measures.items() if isinstance(each, Additive)}
+    if keys and {*keys, *sums} == set(names) and tasks_for(rows.sparkSession, star.row_count):
+        values = {f"_sum_{name}": as_column(each.value) for name, each in sums.items()}
+        rows = _once_per_key(star, rows, by, list(keys.values()), values)
+        totals = {name: each.total(f"_sum_{name}") for name, each in sums.items()}
+        for kind, name in enumerate(keys):
+            totals[name] = F.count(F.when(F.col("_kind") == kind, F.col("_key")))
+    else:
+        totals = {name: _aggregate(each) for name, each in measures.items()}
+    return rows.groupBy(*by).agg(*[totals[name].alias(name) for name in names])
+
+
 def query_star(
     star: Star,
     by: Sequence[str],
@@ -82,5 +147,5 @@ def query_star(
         rows = rows.where(condition(name, wanted))
     if star.arrange:
         rows = star.arrange(rows)
-    groups = rows.groupBy(*by).agg(*[star.measures[name].alias(name) for name in measures])
+    groups = _totals(star, rows, by, measures)
     return groups if having is None else groups.where(having)

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmart.functions import ColumnOrName
 from shopmart.functions.dates import quarter_of
 from shopmart.functions.money import as_doubles, total
 from shopmart.functions.text import upper_label
@@ -32,9 +33,13 @@ def _asked_of_orders(where: Mapping[str, Any]) -> Column | None:
     return reduce(and_, conditions) if conditions else None
 
 
+def _sum_as_double(amounts: ColumnOrName) -> Column:
+    return F.sum(amounts).cast("double")
+
+
 def sales_star(shop: Shop, of_orders: Column | None = None) -> star.Star:
     """The sales as a star over the raw extracts, with customer, product and region attributes."""
-    keys_like = {"product_id": shop.table("order_lines")}
+    keys_like = dict.fromkeys(["order_id", "product_id"], shop.table("order_lines"))
     if not shop.has_huge_order():
         keys_like["customer_id"] = shop.table("shop_orders")
     customers = shop.table("shop_customers").select("customer_id", "segment", "country_code")
@@ -49,16 +54,17 @@ def sales_star(shop: Shop, of_orders: Column | None = None) -> star.Star:
             "ship_country": shop.regions(),
         },
         measures={
-            "line_count": F.count("*"),
-            "order_count": F.count_distinct("order_id"),
-            "buyers": F.count_distinct("customer_id"),
-            "units": F.sum("quantity"),
-            "returned_lines": F.count_if("is_returned"),
-            "gross_sales": F.sum("gross_amount").cast("double"),
-            "net_sales": F.sum("net_amount").cast("double"),
+            "line_count": star.Additive(F.lit(1), total),
+            "order_count": star.Distinct("order_id"),
+            "buyers": star.Distinct("customer_id"),
+            "units": star.Additive("quantity"),
+            "returned_lines": star.Additive(F.col("is_returned").cast("int"), total),
+            "gross_sales": star.Additive("gross_amount", _sum_as_double),
+            "net_sales": star.Additive("net_amount", _sum_as_double),
         },
         row_id="line_id",
         keys_like=keys_like,
+        row_count=shop.row_count("order_lines"),
     )
 
 

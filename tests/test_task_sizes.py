@@ -135,3 +135,36 @@ def test_track_records_of_many_members_take_many_tasks(
             GROUP BY ALL""").fetchall()
     records = Warehouse(spark, warehouse_dir).read(TRACK_RECORDS)
     assert_rows(records.select("kind", "key", "lines", "returns"), expected)
+
+
+def test_distinct_counts_of_a_star_query_take_many_tasks(
+    spark, long_tail, small_tasks, small_salts
+):
+    job = JOBS["query_star"]
+    busiest = most_rows_in_a_task(spark, lambda: job(spark, long_tail, by=["quantity"], where={}))
+    assert busiest < Shop(spark, long_tail).row_count("order_lines") / 3
+    assert_matches_sql(job(spark, long_tail), job, long_tail)
+
+
+@pytest.mark.parametrize(
+    ("by", "measures", "where"),
+    [
+        (["quantity"], ["units", "buyers", "line_count", "order_count", "returned_lines"], {}),
+        (["customer_id"], ["buyers"], {}),
+        ([], ["order_count", "line_count", "returned_lines", "gross_sales"], {"quantity": 10**6}),
+    ],
+)
+def test_a_star_query_in_parts_equals_one_grouping(
+    spark, awkward_shop, configure, monkeypatch, by, measures, where
+):
+    def answer():
+        return JOBS["query_star"](spark, awkward_shop, by, measures, where, having=None)
+
+    configure({"spark.sql.shuffle.partitions": "2"})
+    at_once = answer()
+    line_count = Shop(spark, awkward_shop).row_count("order_lines")
+    monkeypatch.setattr("shopmart.operators.partitioning.TASK_ROWS", line_count // 4)
+    monkeypatch.setattr("shopmart.operators.skew.MIN_ROWS_PER_SALT", 5)
+    in_parts = answer()
+    assert in_parts.schema == at_once.schema
+    assert_rows(in_parts, at_once)
