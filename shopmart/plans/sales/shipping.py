@@ -44,16 +44,17 @@ def shipping_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     shop = Shop(spark, source_dir)
     is_plausible = F.col("shipped_on").isNull() | (F.col("shipped_on") >= F.col("order_date"))
-    waits = materialize(
+    key = ["category_id", "calendar_date"]
+    # Totalled apart, the two days give two groups per category and day, however long lines wait.
+    days = F.posexplode(F.array("order_date", "shipped_on")).alias("step", "calendar_date")
+    daily = materialize(
         shop.lines_with_product(shop.sales().where(is_plausible), "category_id")
-        .groupBy("category_id", "order_date", "shipped_on")
+        .select("category_id", "quantity", days)
+        .groupBy("step", *key)
         .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
     )
-    key = ["category_id", "calendar_date"]
-    entries = waits.select("category_id", "order_date", "lines", "units")
-    exits = waits.where(F.col("shipped_on") <= waits.agg(F.max("order_date")).scalar()).select(
-        "category_id", "shipped_on", "lines", "units"
-    )
+    entries, exits = (daily.where(F.col("step") == step).drop("step") for step in (0, 1))
+    exits = exits.where(F.col("calendar_date") <= entries.agg(F.max("calendar_date")).scalar())
     movements = drill_across(
         [
             entries.toDF(*key, "opened_lines", "opened_units"),

@@ -168,3 +168,16 @@ def test_a_star_query_in_parts_equals_one_grouping(
     in_parts = answer()
     assert in_parts.schema == at_once.schema
     assert_rows(in_parts, at_once)
+
+
+def test_the_backlog_holds_no_group_per_pair_of_days(spark, medium_sample, tmp_path, small_tasks):
+    changes = {
+        "order_lines": """product_id % 128 + 1 AS product_id,
+            DATE '2024-04-01' + (hash(line_id) % 200)::INT AS shipped_on""",
+        "shop_orders": "TIMESTAMP '2024-01-01' + INTERVAL (order_id % 100) DAY AS ordered_at",
+        "shop_products": "product_id % 2 AS category_id",
+    }
+    job, source = JOBS["shipping_backlog"], _changed(medium_sample, tmp_path, changes)
+    busiest = most_rows_in_a_task(spark, lambda: job(spark, source))
+    assert busiest < Shop(spark, source).row_count("order_lines") / 4
+    assert_matches_sql(job(spark, source), job, source)
