@@ -84,6 +84,7 @@ def price_volume_bridge(spark: SparkSession, source_dir: str, year: int = 2024)
     """
     shop = Shop(spark, source_dir)
     sales = shop.sales(in_years(year - 1, year)).where(F.col("quantity") > 0)
+    sales = shop.gather_by_product(sales, ["order_year"], ["net_amount", "quantity"])
 
     def sum_in(which_year: int, measure: str) -> Column:
         return F.sum(F.when(F.col("order_year") == which_year, F.col(measure)))

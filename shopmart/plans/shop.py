@@ -6,7 +6,7 @@
   lines with negative amounts are sales too; returns are reported on their own.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,14 @@ from shopmart.functions.dates import day_of, month_of
 from shopmart.functions.money import net_amount
 from shopmart.operators.joins import prune_by_keys
 from shopmart.operators.partitioning import spread, tasks_for
-from shopmart.operators.skew import has_hot_key, join_lookup, salted_join, salted_lookups
+from shopmart.operators.skew import (
+    has_hot_key,
+    join_lookup,
+    partial_sums,
+    salted_join,
+    salted_lookups,
+)
+from shopmart.scratch import materialize
 from shopmart.sources.files import fingerprint
 from shopmart.sources.tables import extract_path, read_table, with_row_no
 from shopmart.sources.warehouse import Warehouse
@@ -134,6 +141,20 @@ class Shop:
         """Spread lines, or totals of them, over tasks of bounded size by keys that are not hot."""
         return spread(lines, keys, self.row_count("order_lines"))
 
+    def gather_by_product(
+        self, lines: DataFrame, by: Sequence[str], measures: Sequence[str]
+    ) -> DataFrame:
+        """Ready lines for summing ``measures`` per product and ``by``, and joining the catalogue.
+
+        Many lines are replaced by partial sums, so that both steps run in tasks of bounded size,
+        whatever share one product has. Only the named columns are sure to be kept.
+        """
+        if not tasks_for(self.spark, self.row_count("order_lines")):
+            return lines
+        values, delivered = {name: name for name in measures}, self.table("order_lines")
+        parts = materialize(partial_sums(lines, "product_id", by, values, "line_id", delivered))
+        return spread(parts, ["product_id"], parts.count() + self.row_count("shop_products"))
+
     def has_huge_order(self) -> bool:
         """Whether an order has too many lines for one task. Each delivery is looked at once."""
         return self._has_hot_key("order_lines", "order_id")

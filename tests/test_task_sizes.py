@@ -181,3 +181,14 @@ def test_the_backlog_holds_no_group_per_pair_of_days(spark, medium_sample, tmp_p
     busiest = most_rows_in_a_task(spark, lambda: job(spark, source))
     assert busiest < Shop(spark, source).row_count("order_lines") / 4
     assert_matches_sql(job(spark, source), job, source)
+
+
+@pytest.mark.parametrize("name", ["price_volume_bridge"])
+def test_totals_of_many_products_take_many_tasks(
+    spark, long_tail, medium_sample, small_tasks, small_salts, name
+):
+    job = JOBS[name]
+    busiest = most_rows_through_a_task(spark, lambda: job(spark, long_tail))
+    assert busiest < Shop(spark, long_tail).row_count("order_lines") / 4
+    for source in (long_tail, medium_sample):
+        assert_matches_sql(job(spark, source), job, source)
