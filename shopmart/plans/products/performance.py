@@ -19,8 +19,9 @@ def _net_sales(lines: DataFrame, *by: str) -> DataFrame:
 def top_products(spark: SparkSession, source_dir: str, places: int = 3) -> DataFrame:
     """The best and the worst selling catalogue products of each category and year, with ties."""
     shop = Shop(spark, source_dir)
+    sales = shop.gather_by_product(shop.sales(), ["order_year"], ["net_amount"])
     contenders = (
-        _net_sales(shop.sales(), "order_year", "product_id")
+        _net_sales(sales, "order_year", "product_id")
         .join(shop.table("shop_products"), "product_id")
         .withColumn("side", F.explode(F.lit(["best", "worst"])))
     )

@@ -183,7 +183,7 @@ def test_the_backlog_holds_no_group_per_pair_of_days(spark, medium_sample, tmp_p
     assert_matches_sql(job(spark, source), job, source)
 
 
-@pytest.mark.parametrize("name", ["price_volume_bridge"])
+@pytest.mark.parametrize("name", ["price_volume_bridge", "top_products"])
 def test_totals_of_many_products_take_many_tasks(
     spark, long_tail, medium_sample, small_tasks, small_salts, name
 ):
