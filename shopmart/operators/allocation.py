@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shopmart.functions.money import AMOUNT
 from shopmart.operators.joins import broadcast_if_few, crowded_keys, group_totals
 from shopmart.operators.ordering import running_sums
+from shopmart.operators.partitioning import spread
 from shopmart.scratch import materialize
 
 ROWS_PER_TASK = 200_000
@@ -64,6 +65,7 @@ def allocate(
     weight: str,
     tie_break: str,
     crowded: DataFrame | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add ``allocated`` to the parts of each whole: their share of its amount, by weight.
 
@@ -72,7 +74,8 @@ def allocate(
     0, and parts that all weigh 0 share equally. A null amount is 0.
 
     The keys in ``crowded``, by default those with more than ``ROWS_PER_TASK`` parts, get the
-    same result by a slower route that spreads each of them over many tasks.
+    same result by a slower route that spreads each of them over many tasks. The ``row_count`` of
+    ``parts`` keeps the tasks of the other keys of bounded size.
     """
     wholes = wholes.select(key, F.coalesce(amount, F.lit(0)).alias(amount))
     weighted = parts.withColumn("_weight", F.greatest(weight, F.lit(0)))
@@ -82,11 +85,13 @@ def allocate(
     if key_count := crowded.count():
         crowded = broadcast_if_few(crowded, key_count)
         large_wholes = broadcast_if_few(wholes.join(crowded, key, "left_semi"), key_count)
-        ordinary = weighted.join(crowded, key, "left_anti").join(wholes, key)
+        ordinary = weighted.join(crowded, key, "left_anti")
+        ordinary = spread(ordinary, [key], row_count).join(wholes, key)
         large = weighted.join(large_wholes, key)
         shares = _allocate_in_windows(ordinary, key, amount, tie_break).unionByName(
             _allocate_across_tasks(large, key, amount, tie_break, key_count)
         )
     else:
-        shares = _allocate_in_windows(weighted.join(wholes, key), key, amount, tie_break)
+        ordinary = spread(weighted, [key], row_count).join(wholes, key)
+        shares = _allocate_in_windows(ordinary, key, amount, tie_break)
     return shares.select(*parts.columns, "allocated")

@@ -1,14 +1,18 @@
 """Joins on keys that may be null or hot."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopmart.operators.partitioning import tasks_for
 from shopmart.scratch import materialize
 
 # A hash table of this many narrow rows takes some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
+# A crowded key has the rows of this many average hash buckets, so its own stands out clearly.
+_BUCKETS_PER_CROWD = 16
 
 
 def fits_broadcast(row_count: int) -> bool:
@@ -73,7 +77,18 @@ def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return group_totals(rows, keys, F.count("*")).select(*keys)
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """The keys that hold more than ``limit`` rows, with their ``row_count``."""
+def crowded_keys(
+    rows: DataFrame, keys: Sequence[str], limit: int, row_count: int | None = None
+) -> DataFrame:
+    """The keys that hold more than ``limit`` rows, with their ``row_count``.
+
+    Given a large ``row_count``, ``rows`` is read twice: hash buckets are counted first, and then
+    only the keys of those that are full enough, so no task holds a fixed share of all keys.
+    """
+    if tasks_for(rows.sparkSession, row_count):
+        buckets = math.ceil(_BUCKETS_PER_CROWD * row_count / (limit + 1))
+        rows = rows.select(*keys, F.pmod(F.xxhash64(*keys), buckets).alias("_bucket"))
+        full = rows.groupBy("_bucket").count().where(F.col("count") > limit)
+        rows = rows.join(as_lookup(full.select("_bucket")), "_bucket", "semi")
     sizes = group_totals(rows, keys, F.count("*").alias("row_count"))
     return sizes.where(F.col("row_count") > limit)

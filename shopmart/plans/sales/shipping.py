@@ -74,10 +74,11 @@ def shipping_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def with_shipping_fees(shop: Shop, lines: DataFrame) -> DataFrame:
     """Add ``allocated_fee`` to the lines of known orders, each given with all its lines."""
+    orders, row_count = shop.orders(), shop.row_count("order_lines")
     # Counting rows as delivered may overrate an order, which does no harm and saves a shuffle.
-    crowded = crowded_keys(shop.table("order_lines"), ["order_id"], ROWS_PER_TASK)
+    crowded = crowded_keys(shop.table("order_lines"), ["order_id"], ROWS_PER_TASK, row_count)
     shares = allocate(
-        shop.orders(), lines, "order_id", "shipping_fee", "gross_amount", "line_id", crowded
+        orders, lines, "order_id", "shipping_fee", "gross_amount", "line_id", crowded, row_count
     )
     return shares.withColumnRenamed("allocated", "allocated_fee")
 

@@ -192,3 +192,15 @@ def test_totals_of_many_products_take_many_tasks(
     assert busiest < Shop(spark, long_tail).row_count("order_lines") / 4
     for source in (long_tail, medium_sample):
         assert_matches_sql(job(spark, source), job, source)
+
+
+@pytest.mark.parametrize("order_id", ["line_id", "if(line_id % 8 = 0, 1, order_id)"])
+def test_fees_take_many_tasks_with_tiny_orders_and_beside_a_huge_one(
+    spark, medium_sample, tmp_path, small_tasks, small_salts, monkeypatch, order_id
+):
+    monkeypatch.setattr("shopmart.plans.sales.shipping.ROWS_PER_TASK", 2000)
+    source = _changed(medium_sample, tmp_path, {"order_lines": f"{order_id} AS order_id"})
+    job = JOBS["allocate_shipping_fees"]
+    busiest = most_rows_in_a_task(spark, lambda: job(spark, source))
+    assert busiest < Shop(spark, source).row_count("order_lines") / 4
+    assert_matches_sql(job(spark, source), job, source)
